@@ -1,0 +1,61 @@
+"""Usage records as a stream, and how a streaming job is started."""
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from roamledger.sources.folders import Folder
+from roamledger.sources.schemas import USAGE_RECORDS
+from roamledger.sources.tables import ParquetTables
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def usage_stream(tables: ParquetTables, files_per_batch: int | None = None) -> DataFrame:
+    """The usage table as a stream: its present files first, then each file that is added."""
+    path = tables.path("usage_records")
+    if Folder(tables.spark, path).is_file():
+        # The file source takes a folder or a pattern, so make a pattern that matches just this file.
+        path = re.sub(r"(.)$", r"[\1]", path)
+    reader = tables.spark.readStream.schema(USAGE_RECORDS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def start_stream(
+    updates: DataFrame, handle: Callable[[DataFrame, int], None], state_path: str, interval: str | None
+) -> StreamingQuery:
+    """Hand each micro-batch of `updates` to `handle`, which must be safe to repeat after a stop.
+
+    With an `interval` such as "10 minutes" the query runs until stopped; without, it works off what
+    has arrived and ends. State goes to RocksDB, off the heap, unless the session names another store.
+    """
+
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        # Every further read of an uncached batch would run the stateful operators again.
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(handle_once)
+        .option("checkpointLocation", f"{state_path}/checkpoint")
+        .trigger(**trigger)
+    )
+    settings = updates.sparkSession.conf
+    if settings.get(_STATE_STORE_SETTING, None):
+        return writer.start()
+    # A query copies the session's settings when it starts.
+    settings.set(_STATE_STORE_SETTING, _ROCKSDB_STORE)
+    try:
+        return writer.start()
+    finally:
+        settings.unset(_STATE_STORE_SETTING)
