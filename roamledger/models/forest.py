@@ -19,18 +19,21 @@ _TARGET_STEPS = 2**36
 _SORTED_ROW = np.dtype([("target", "i8"), ("row", "i4"), ("rank", "i4")])
 # Each node derives its randomness from its parent's, so a tree is the same whichever branches are grown.
 _SEED_MULTIPLIER = np.uint64(6364136223846793005)
-_SEED_OFFSETS = np.array([1, 2], np.uint64)
 
 
 @dataclass(frozen=True)
-class Sampling:
-    """What a tree sees: a bootstrap sample or else a share of the rows, and a share of the features.
+class TreeRules:
+    """How a forest's trees differ and how far they grow. The defaults are the usual ones for regression.
 
-    Each split is the best on a random few of those features, the square root of their number.
+    A tree sees a bootstrap sample of the rows, or `row_share` of them without replacement, and
+    `feature_share` of the features. A node with at least `min_split_rows` distinct rows takes the
+    best split on `split_features` of those, by default the square root of their number.
     """
 
     row_share: float | None = None
     feature_share: float = 1.0
+    split_features: int | None = None
+    min_split_rows: int = 5
 
     def draw(self, rng: np.random.Generator, trees: int, shape: tuple[int, int]) -> tuple[np.ndarray, ...]:
         """Per tree, how often each row was drawn, and its feature columns in random order."""
@@ -41,25 +44,32 @@ class Sampling:
         else:
             weights = rng.permuted(np.tile(np.arange(rows) < self.row_share * rows, (trees, 1)), axis=1)
         columns = rng.permuted(np.tile(np.arange(features), (trees, 1)), axis=1)
-        return weights.astype(np.int32), columns[:, : math.ceil(self.feature_share * features)]
+        return weights.astype(np.int32), columns[:, : max(1, int(self.feature_share * features))]
+
+
+class _Level(NamedTuple):
+    """The samples of the nodes still growing, one node after another, and each node's number of them."""
+
+    rows: np.ndarray
+    weights: np.ndarray
+    sizes: np.ndarray
 
 
 class _Splits(NamedTuple):
-    """Per node its mean and best split, and its samples reordered so that the left ones come first."""
+    """Each node's best split. Its children are at twice its index and the next."""
 
-    mean: np.ndarray
     gain: np.ndarray
     feature: np.ndarray
-    last_left: np.ndarray
-    rows: np.ndarray
-    weights: np.ndarray
+    rows_around: np.ndarray
+    child_means: np.ndarray
+    children: _Level
 
 
 def tree_predictions(
     x: np.ndarray,
     y: np.ndarray,
     queries: np.ndarray,
-    sampling: Sampling,
+    rules: TreeRules,
     trees: int,
     depths: Sequence[int],
     rng: np.random.Generator,
@@ -72,42 +82,40 @@ def tree_predictions(
     feature's reduction of squared error is added to it. If not, branches without a query aren't grown.
     """
     step = np.ptp(y) / _TARGET_STEPS or 1.0
-    table, positions = _sort_features(x, np.rint((y - y.min()) / step))
-    limits = np.array([np.inf if depth == UNLIMITED_DEPTH else depth for depth in depths])
-    draws, columns = sampling.draw(rng, trees, x.shape)
-    rows, weights, sizes = draws.nonzero()[1], draws[draws > 0], np.count_nonzero(draws, axis=1)
+    target = np.rint((y - y.min()) / step)
+    table, positions = _sort_features(x, target)
+    limits = [math.inf if depth == UNLIMITED_DEPTH else depth for depth in depths]
+    draws, columns = rules.draw(rng, trees, x.shape)
+    drawn = np.flatnonzero(draws > 0)
+    level = _Level(drawn % len(x), draws.take(drawn), np.count_nonzero(draws, axis=1))
     tree, seed = np.arange(trees), rng.integers(2**64, size=trees, dtype=np.uint64)
-    tried = np.arange(math.isqrt(columns.shape[1]))[:, None]
+    tried = np.arange(rules.split_features or math.isqrt(columns.shape[1]))[:, None]
     query, query_node = np.arange(trees * len(queries)), tree.repeat(len(queries))
     query_values = np.tile(queries, (trees, 1))
-    reached = np.empty((len(limits), len(query)))
+    reached = np.tile((draws @ target / draws.sum(axis=1))[query_node], (len(limits), 1))
 
-    depth = 0
-    while len(sizes) and depth <= limits.max():
+    depth = 1
+    while len(tree) and depth <= max(limits):
         slots = ((seed >> 40).astype(np.intp) + tried) % columns.shape[1]
-        best = _best_splits(table, positions, rows, weights, sizes, columns[tree, slots])
-        means = best.mean[query_node]
-        for level in np.flatnonzero(limits >= depth):
-            reached[level, query] = means
-        if importance is not None and depth < limits.max():
-            importance += np.bincount(best.feature, best.gain * step**2, len(importance))
-
-        splits = best.gain > 0
-        below, above = (x[best.rows[at], best.feature] for at in (best.last_left, best.last_left + splits))
-        moving = splits[query_node]
-        query, query_node = query[moving], query_node[moving]
-        goes_right = query_values[query, best.feature[query_node]] > ((below + above) / 2)[query_node]
+        best = _best_splits(table, positions, level, columns.take(tree * columns.shape[1] + slots))
+        threshold = np.where(best.gain > 0, x[best.rows_around, best.feature].sum(axis=0) / 2, np.inf)
+        goes_right = query_values.take(query * x.shape[1] + best.feature[query_node]) > threshold[query_node]
         query_child = 2 * query_node + goes_right
+        means = best.child_means[query_child]
+        for prediction, limit in zip(reached, limits):
+            if depth <= limit:
+                prediction[query] = means
 
-        grown = splits.repeat(2)
+        rows, weights, sizes = best.children
+        grows = (best.gain > 0).repeat(2) & (sizes >= rules.min_split_rows)
         if importance is None:
-            grown = np.bincount(query_child, minlength=len(grown)) > 0
-        right_sizes = sizes.cumsum() - best.last_left - 1
-        child_sizes = np.column_stack([sizes - right_sizes, right_sizes]).ravel()
-        kept = grown.repeat(child_sizes)
-        rows, weights, sizes = best.rows[kept], best.weights[kept], child_sizes[grown]
-        tree, seed = tree.repeat(2)[grown], ((seed[:, None] + _SEED_OFFSETS) * _SEED_MULTIPLIER).ravel()[grown]
-        query_node = (grown.cumsum() - 1)[query_child]
+            grows &= np.bincount(query_child, minlength=len(grows)) > 0
+        else:
+            importance += np.bincount(best.feature, best.gain, len(importance)) * step**2
+        child, kept, moving = (np.flatnonzero(mask) for mask in (grows, grows.repeat(sizes), grows[query_child]))
+        level = _Level(rows.take(kept), weights.take(kept), sizes[child])
+        tree, seed = tree[child >> 1], (seed[child >> 1] + (child & 1).astype(np.uint64)) * _SEED_MULTIPLIER
+        query, query_node = query[moving], (grows.cumsum() - 1)[query_child[moving]]
         depth += 1
     return np.minimum(y.min() + step * reached, y.max()).reshape(len(limits), trees, len(queries))
 
@@ -122,15 +130,9 @@ def _sort_features(x: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.nd
     return table, order.argsort(axis=1).astype(np.int32)
 
 
-def _best_splits(
-    table: np.ndarray,
-    positions: np.ndarray,
-    rows: np.ndarray,
-    weights: np.ndarray,
-    sizes: np.ndarray,
-    features: np.ndarray,
-) -> _Splits:
-    """Try every threshold of `features[:, node]`. The nodes' samples lie one node after another."""
+def _best_splits(table: np.ndarray, positions: np.ndarray, level: _Level, features: np.ndarray) -> _Splits:
+    """Try every threshold of `features[:, node]`. A node that gains nothing sends all its samples left."""
+    rows, weights, sizes = level
     ends = sizes.cumsum() - 1
     starts = ends + 1 - sizes
 
@@ -146,24 +148,32 @@ def _best_splits(
 
     def running(values: np.ndarray) -> np.ndarray:
         sums = values.cumsum(axis=1, dtype=values.dtype)
-        sums -= (sums[0, starts] - values[0, starts]).repeat(sizes)
+        sums -= (sums[0].take(starts) - values[0].take(starts)).repeat(sizes)
         return sums
 
     left_total, left_weight = running(samples["target"] * weights), running(weights).astype(np.float32)
-    weight = left_weight[0, ends]
-    mean = left_total[0, ends] / weight
+    total, weight = left_total[0].take(ends), left_weight[0].take(ends)
+    score = left_total.astype(np.float32) - left_weight * (total / weight).astype(np.float32).repeat(sizes)
     balance = left_weight * (weight.repeat(sizes) - left_weight)
-    balance[:, ends] = np.inf
-    score = np.square(left_total.astype(np.float32) - left_weight * mean.astype(np.float32).repeat(sizes))
-    score /= balance
-    score[:, :-1] *= samples["rank"][:, 1:] != samples["rank"][:, :-1]
+    separates = balance > 0
+    separates[:, :-1] &= samples["rank"][:, 1:] != samples["rank"][:, :-1]
+    score *= score * separates / np.maximum(balance, 1)
 
     by_position = score.max(axis=0)
     top = np.maximum.reduceat(by_position, starts)
     winners = np.flatnonzero(by_position == top.repeat(sizes))
-    last_left = winners[np.searchsorted(winners, starts)]
-    slot = score[:, last_left].argmax(axis=0)
-    chosen = (slot * len(rows)).repeat(sizes) + np.arange(len(rows))
+    last_left = winners[np.searchsorted(winners, ends, side="right") - 1]
+    slot = score.take(last_left, axis=1).argmax(axis=0)
+    chosen, cut = (slot * len(rows)).repeat(sizes) + np.arange(len(rows)), slot * len(rows) + last_left
+    rows = samples.take(chosen)["row"].copy()
+
+    def halves(whole: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return np.array([left, whole - left]).ravel(order="F")
+
     return _Splits(
-        mean, top * weight, features[slot, nodes], last_left, samples.take(chosen)["row"], weights.take(chosen)
+        gain=top * weight,
+        feature=features[slot, nodes],
+        rows_around=rows.take([last_left, last_left + 1], mode="clip"),
+        child_means=halves(total, left_total.take(cut)) / np.maximum(halves(weight, left_weight.take(cut)), 1),
+        children=_Level(rows, weights.take(chosen), halves(sizes, last_left + 1 - starts)),
     )

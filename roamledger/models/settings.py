@@ -2,27 +2,27 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from roamledger.models.forest import UNLIMITED_DEPTH, Sampling
+from roamledger.models.forest import UNLIMITED_DEPTH, TreeRules
 
 FOREST = "forest"
 SAMPLED_FOREST = "sampled_forest"
 ARIMA = "arima"
 
 
-@dataclass(frozen=True)
-class ForestGrid:
+class ForestGrid(NamedTuple):
     """A kind of forest, and the numbers of trees and depths among which it is tuned."""
 
-    sampling: Sampling
+    rules: TreeRules
     trees: tuple[int, ...] = (10, 50, 100)
     depths: tuple[int, ...] = (3, 5, 10, UNLIMITED_DEPTH)
 
 
 def default_grids() -> dict[str, ForestGrid]:
     return {
-        FOREST: ForestGrid(Sampling()),
-        SAMPLED_FOREST: ForestGrid(Sampling(row_share=0.8, feature_share=0.8)),
+        FOREST: ForestGrid(TreeRules()),
+        SAMPLED_FOREST: ForestGrid(TreeRules(row_share=0.8, feature_share=0.8)),
     }
 
 
@@ -37,7 +37,7 @@ class ForecastSettings:
     tuning_folds: int = 10
     selection_folds: int = 5
     selection_trees: int = 20
-    selection_depth: int = 8
+    selection_depth: int = 6
     season_rows: int = 12
     seed: int = 0
 

@@ -30,24 +30,24 @@ def subsequence_ratio(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def closest_names(
     offers: np.ndarray, candidates: np.ndarray, cutoff: float, scorer: Scorer
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each offer, the position and score of its best candidate, the first if tied.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The offers whose best score reaches `cutoff`, the first candidate with that score, and the score.
 
-    Exact wherever that score reaches `cutoff`. The candidate with the highest upper bound is scored
+    Offers and candidates are given by position. The candidate with the highest upper bound is scored
     first, and after it only those whose bound reaches both that score and the cutoff.
     """
-    positions, scores = [], []
-    for batch, bounds in _score_bounds(offers, candidates):
-        floor = np.maximum(scorer(batch, candidates[bounds.argmax(axis=1)]), cutoff) - _BOUND_SLACK
+    best, scores = np.zeros(len(offers), np.intp), np.full(len(offers), -np.inf)
+    for batch, bounds in _score_bounds(offers, candidates) if len(candidates) else ():
+        floor = np.maximum(scorer(offers[batch], candidates[bounds.argmax(axis=1)]), cutoff) - _BOUND_SLACK
         rows, columns = np.nonzero(bounds >= floor.astype(np.float32)[:, None])
         found = np.full(bounds.shape, -np.inf)
-        found[rows, columns] = scorer(batch[rows], candidates[columns])
-        positions.append(found.argmax(axis=1))
-        scores.append(found.max(axis=1))
-    return np.concatenate(positions), np.concatenate(scores)
+        found[rows, columns] = scorer(offers[batch][rows], candidates[columns])
+        best[batch], scores[batch] = found.argmax(axis=1), found.max(axis=1)
+    matched = np.flatnonzero(scores >= cutoff)
+    return matched, best[matched], scores[matched]
 
 
-def _score_bounds(offers: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _score_bounds(offers: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Batches of offers, each with an upper bound of its score against every candidate.
 
     A name is seen as a set of tokens such as "second e", so shared characters are a matrix product.
@@ -69,7 +69,7 @@ def _score_bounds(offers: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[
         batch = slice(start, start + _OFFERS_PER_BATCH)
         held, rest, lengths = profiles(offer_tokens[batch])
         shared = held @ known.T + np.minimum.outer(rest, known_rest)
-        yield offers[batch], 200 * shared / np.add.outer(lengths, known_lengths)
+        yield batch, 200 * shared / np.add.outer(lengths, known_lengths)
 
 
 def _tokens(name: str) -> list[tuple[str, int]]:

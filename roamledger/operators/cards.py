@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from roamledger.functions.dates import Month, hour_of, midnight
 from roamledger.functions.numbers import record_gb
 from roamledger.operators.combine import stack
-from roamledger.operators.running import with_running_total
+from roamledger.operators.running import LARGE_GROUP_ROWS, large_groups, with_running_total
 from roamledger.operators.usage import filed_in
+from roamledger.sources.scratch import materialize
 
 CARD_MONTH = ["imsi", "usage_year", "usage_month"]
 
@@ -36,16 +37,17 @@ def card_utilization(cards: DataFrame, records: DataFrame, terms: DataFrame, mon
     )
 
 
-def usage_per_cycle(cycles: DataFrame, records: DataFrame) -> DataFrame:
+def usage_per_cycle(cycles: DataFrame, records: DataFrame, busy_rows: int = LARGE_GROUP_ROWS) -> DataFrame:
     """Give each distinct cycle the `usage_gb` of its card from cycle_time until next_cycle_time.
 
     A range join would pair every record of a card with every cycle of that card. Instead the
     card's records drive a meter, which is read at both ends of each cycle. Readings are exact for
-    whole byte counts up to 8 PB per card.
+    whole byte counts up to 8 PB per card. A card with `busy_rows` rows is metered hour by hour.
     """
+    records = records.where(F.col("imsi").isNotNull())
+    busy = large_groups(records.select("imsi").union(cycles.select("imsi")), ["imsi"], busy_rows)
     traffic = (
-        records.where(F.col("imsi").isNotNull())
-        .select("record_id", "imsi", F.col("start_time").alias("time"), record_gb().alias("gb"))
+        records.select("record_id", "imsi", F.col("start_time").alias("time"), record_gb().alias("gb"))
         .distinct()
         .select("imsi", "time", F.coalesce("gb", F.lit(0.0)).alias("gb"), F.lit(True).alias("is_traffic"))
     )
@@ -53,15 +55,16 @@ def usage_per_cycle(cycles: DataFrame, records: DataFrame) -> DataFrame:
         F.struct(F.col("cycle_time").alias("time"), F.lit(-1).alias("sign")),
         F.struct(F.col("next_cycle_time").alias("time"), F.lit(1).alias("sign")),
     )
-    readings = cycles.select("*", F.inline(ends), F.lit(0.0).alias("gb"), F.lit(False).alias("is_traffic"))
-    # A reading sorts before the traffic of its own instant, which so falls to the cycle that starts then.
-    meter = with_running_total(
-        stack(readings, traffic), ["imsi"], ["time", "is_traffic"], "gb", stretch=hour_of("time")
+    readings = cycles.where(F.col("imsi").isNotNull()).select(
+        "*", F.inline(ends), F.lit(0.0).alias("gb"), F.lit(False).alias("is_traffic")
     )
+    # A reading sorts before the traffic of its own instant, which so falls to the cycle that starts then.
+    meter = with_running_total(stack(readings, traffic), busy, ["time", "is_traffic"], "gb", hour_of("time"))
     return (
         meter.where(~F.col("is_traffic"))
         .groupBy(*cycles.columns)
         .agg(F.sum(F.col("sign") * F.col("running_total")).alias("usage_gb"))
+        .union(cycles.where(F.col("imsi").isNull()).withColumn("usage_gb", F.lit(0.0)))
     )
 
 
@@ -75,7 +78,7 @@ def allowance_use(cycle_history: DataFrame, records: DataFrame, terms: DataFrame
     )
     excess = F.col("usage_gb") - F.col("package_gb")
     return (
-        usage_per_cycle(cycles, records.where(F.col("start_time") >= midnight(since)))
+        usage_per_cycle(materialize(cycles, "cycles"), records.where(F.col("start_time") >= midnight(since)))
         .groupBy("product_id")
         .agg(
             F.count("*").alias("cycles"),
@@ -94,11 +97,14 @@ def card_traffic(records: DataFrame) -> DataFrame:
     )
 
 
-def cap_crossings(traffic: DataFrame, cap_gb: float) -> DataFrame:
-    """Per card and month above `cap_gb`, the record that took it there, from distinct `card_traffic`."""
+def cap_crossings(traffic: DataFrame, busy: DataFrame, cap_gb: float) -> DataFrame:
+    """Per card and month above `cap_gb`, the record that took it there, from distinct `card_traffic`.
+
+    `busy` lists the cards and months with too many records for one task.
+    """
     order = ["start_time", "record_id"]
     return (
-        with_running_total(traffic, CARD_MONTH, order, "gb", stretch=hour_of("start_time"))
+        with_running_total(traffic, busy.select(*CARD_MONTH), order, "gb", hour_of("start_time"))
         .where(F.col("running_total") > cap_gb)
         .groupBy(*CARD_MONTH)
         .agg(F.min(F.struct(*order)).alias("crossing"), F.max("group_total").alias("usage_gb"))

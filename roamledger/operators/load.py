@@ -1,11 +1,10 @@
 """Daily load per country from raw usage records: the kind of series that the forecast takes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.functions.dates import date_of, hour_of, midnight
 from roamledger.functions.numbers import record_gb
-from roamledger.operators.running import with_running_total
 from roamledger.operators.usage import countries_of_networks
 
 COUNTRY_DAY = ["country_code", "ds"]
@@ -30,7 +29,8 @@ def peak_sessions(sessions: DataFrame) -> DataFrame:
     """The most sessions open at once, per country and day on which one opens or closes.
 
     Each session adds one at its start and takes one away at its end, so the running total of
-    these changes is the number of open sessions.
+    these changes is the number of open sessions. It is taken within each hour first, which gives
+    the hour's net change and highest rise. Only those go through a window over the whole country.
     """
     end_time = F.timestamp_add("SECOND", "duration_s", "start_time")
     edges = F.array(
@@ -42,11 +42,16 @@ def peak_sessions(sessions: DataFrame) -> DataFrame:
         .groupBy("country_code", "time")
         .agg(F.sum("change").alias("change"))
     )
-    open_after = F.col("running_total")
+    open_after = F.sum("change").over(Window.partitionBy("country_code", "hour").orderBy("time"))
     # What was open just before a change belongs to the same day, unless the change is at midnight.
     open_before = F.when(F.col("time") > midnight(date_of("time")), open_after - F.col("change"))
+    hours = Window.partitionBy("country_code").orderBy("hour")
     return (
-        with_running_total(changes, ["country_code"], ["time"], "change", stretch=hour_of("time"))
-        .groupBy("country_code", date_of("time").alias("ds"))
-        .agg(F.max(F.greatest(open_after, open_before)).alias("peak_sessions"))
+        changes.withColumn("hour", hour_of("time"))
+        .withColumn("rise", F.greatest(open_after, open_before))
+        .groupBy("country_code", "hour")
+        .agg(F.sum("change").alias("change"), F.max("rise").alias("rise"))
+        .withColumn("hour_peak", F.sum("change").over(hours) - F.col("change") + F.col("rise"))
+        .groupBy("country_code", date_of("hour").alias("ds"))
+        .agg(F.max("hour_peak").alias("peak_sessions"))
     )

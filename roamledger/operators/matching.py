@@ -1,11 +1,10 @@
 """Exact best-match join on similar names within blocks, such as carriers within a country."""
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.models.similarity import Scorer, closest_names, subsequence_ratio
-from roamledger.operators.tasks import apply_per_group
+from roamledger.operators.tasks import Group, Result, apply_per_group
 from roamledger.sources.schemas import DOUBLE, TEXT, schema_of
 
 NAMES_PER_TILE = 4096
@@ -53,17 +52,15 @@ def best_matches(
         .where(F.col(block).isNotNull() & (F.col("match_name") != ""))
     )
 
-    def search(cell: pd.DataFrame) -> pd.DataFrame:
-        wanted = cell.loc[cell["label"].isna(), "match_name"].to_numpy()
-        choices = cell.dropna(subset="label").sort_values("label")
-        if len(wanted) == 0 or choices.empty:
-            return pd.DataFrame(columns=_TILE_WINNERS.names)
-        best, score = closest_names(wanted, choices["match_name"].to_numpy(), cutoff, scorer)
-        return pd.DataFrame({"match_name": wanted, "label": choices["label"].to_numpy()[best], "score": score})
+    def search(cell: Group) -> Result:
+        is_candidate, spellings = cell["is_candidate"], cell["match_name"]
+        wanted = spellings[~is_candidate]
+        found, best, score = closest_names(wanted, spellings[is_candidate], cutoff, scorer)
+        return {"match_name": wanted[found], "label": cell["label"][is_candidate][best], "score": score}
 
     identical = names.where(F.col("is_sought") & F.col("label").isNotNull()).withColumn("score", F.lit(100.0))
     cells = _tile_cells(names, block, names_per_tile)
-    similar = apply_per_group(cells, [block, "offer_tile", "candidate_tile"], search, _TILE_WINNERS)
+    similar = apply_per_group(cells, [block, "offer_tile", "candidate_tile"], "label", search, _TILE_WINNERS)
     winners = (
         identical.select(*key, "label", "score")
         .union(similar.select(*key, "label", "score"))
@@ -80,9 +77,11 @@ def best_matches(
 
 def _tile_cells(names: DataFrame, block: str, names_per_tile: int) -> DataFrame:
     """Put each name in one tile of its own side, and copy it for every tile of the other side."""
-    is_candidate = F.col("label").isNotNull()
+    names = names.withColumn("is_candidate", F.col("label").isNotNull())
+    is_candidate = F.col("is_candidate")
+    is_open_offer = F.col("is_sought") & ~is_candidate
     tile_counts = names.groupBy(block).agg(
-        F.ceil(F.count_if(F.col("is_sought") & ~is_candidate) / names_per_tile).alias("offer_tiles"),
+        F.ceil(F.count_if(is_open_offer) / names_per_tile).alias("offer_tiles"),
         F.ceil(F.count_if(is_candidate) / names_per_tile).alias("candidate_tiles"),
     )
 
@@ -92,7 +91,7 @@ def _tile_cells(names: DataFrame, block: str, names_per_tile: int) -> DataFrame:
 
     return (
         names.join(tile_counts.where(F.least("offer_tiles", "candidate_tiles") > 0), block)
-        .withColumn("offer_tile", tiles(F.col("is_sought") & ~is_candidate, "offer_tiles"))
+        .withColumn("offer_tile", tiles(is_open_offer, "offer_tiles"))
         .withColumn("candidate_tile", tiles(is_candidate, "candidate_tiles"))
-        .select(block, "offer_tile", "candidate_tile", "match_name", "label")
+        .select(block, "offer_tile", "candidate_tile", "match_name", "label", "is_candidate")
     )

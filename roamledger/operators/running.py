@@ -1,39 +1,64 @@
-"""Running totals over groups too large for one task."""
+"""Running totals over groups that may be too large for one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roamledger.sources.scratch import materialize
+
+LARGE_GROUP_ROWS = 20_000
+
+_FROM_START = Window.unboundedPreceding
+_TO_END = Window.unboundedFollowing
+
+
+def large_groups(rows: DataFrame, keys: Sequence[str], min_rows: int = LARGE_GROUP_ROWS) -> DataFrame:
+    """The keys with at least `min_rows` rows, as a stored table."""
+    counts = rows.groupBy(*keys).count()
+    return materialize(counts.where(F.col("count") >= min_rows).select(*keys), "large_groups")
+
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, stretch: Column
+    rows: DataFrame, large: DataFrame, order: Sequence[str], amount: str, stretch: Column
 ) -> DataFrame:
     """Add each row's `running_total` of `amount` within its group, and the `group_total`.
 
-    A window over `keys` alone would sort a hot group in one task. Here `stretch`, a coarse value
-    that never decreases along `order` (the hour of a timestamp, say), cuts each group into pieces
-    that are summed separately. Only one subtotal per piece goes through a window over the group.
+    The columns of `large` are the group keys, and its rows the groups that no single task should
+    sort. Those are cut into pieces by `stretch`, a coarse value that never decreases along `order`,
+    such as the hour of a timestamp. Pieces are summed separately, and only their subtotals go
+    through a window over the whole group. Which groups are listed doesn't change the result.
 
-    Keys, stretch and amount must not be null. `rows` is read twice.
+    Stretch and amount must not be null. `rows` is read twice if any group is listed.
     """
-    rows = rows.withColumn("stretch", stretch)
+    keys = large.columns
     piece = [*keys, "stretch"]
+    cut = rows.join(large.withColumn("is_large", F.lit(True)), keys, "left").withColumn(
+        "stretch", F.when(F.col("is_large"), stretch)
+    )
     pieces = Window.partitionBy(*keys).orderBy("stretch")
-    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    whole = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        rows.groupBy(*piece)
+    carried = (
+        cut.where("is_large")
+        .groupBy(*piece)
         .agg(F.sum(amount).alias("subtotal"))
         .select(
             *piece,
-            F.coalesce(F.sum("subtotal").over(earlier), F.lit(0)).alias("brought_forward"),
-            F.sum("subtotal").over(whole).alias("group_total"),
+            F.sum("subtotal").over(pieces.rowsBetween(_FROM_START, -1)).alias(amount),
+            F.sum("subtotal").over(pieces.rowsBetween(_FROM_START, _TO_END)).alias("large_total"),
         )
     )
-    within = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Each piece of a large group opens with an extra row that carries the total so far.
+    is_own_row = F.col("large_total").isNull()
+    within = Window.partitionBy(*piece).orderBy(is_own_row, *order)
+    whole = within.rowsBetween(_FROM_START, _TO_END)
     return (
-        rows.join(offsets, piece)
-        .withColumn("running_total", F.col("brought_forward") + F.sum(amount).over(within))
-        .drop("stretch", "brought_forward")
+        cut.unionByName(carried, allowMissingColumns=True)
+        .withColumns(
+            {
+                "running_total": F.sum(amount).over(within.rowsBetween(_FROM_START, 0)),
+                "group_total": F.coalesce(F.max("large_total").over(whole), F.sum(amount).over(whole)),
+            }
+        )
+        .where(is_own_row)
+        .select(*rows.columns, "running_total", "group_total")
     )

@@ -16,6 +16,9 @@ REGISTER_BITS = 13
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50_gb": 0.5, "p90_gb": 0.9, "p99_gb": 0.99}
 
+COUNTERS_PER_HEAVY_PAIR = 10
+SKETCH_MERGERS = 512
+
 
 def active_cards(records: DataFrame, networks: DataFrame) -> DataFrame:
     """Estimated distinct cards per country: `day_cards` for each day, `month_cards` month to date.
@@ -59,11 +62,28 @@ def card_usage_quantiles(records: DataFrame, networks: DataFrame) -> DataFrame:
 
 
 def heavy_pairs(records: DataFrame, min_share: float) -> DataFrame:
-    """The (product_id, mcc) pairs with at least `min_share` of the records that name both."""
-    named = records.where(F.col("product_id").isNotNull() & F.col("mcc").isNotNull())
+    """The (product_id, mcc) pairs with at least `min_share` of the records that name both.
+
+    Counting every pair would shuffle a table that grows with the catalogue. A frequent-items sketch
+    keeps a fixed number of counters instead. It misses no such pair, and overstates a count by less
+    than half of `min_share`. The tasks' sketches are merged in two steps, so no task gets them all.
+    """
+    counters = math.ceil(COUNTERS_PER_HEAVY_PAIR / min_share)
+    pair = F.concat_ws(":", F.char_length("product_id"), F.concat("product_id", "mcc"))
+    product_length = F.substring_index("item", ":", 1).cast("int")
+    both_ids = F.substr("item", F.instr("item", ":") + 1)
     return (
-        named.groupBy("product_id", "mcc")
-        .agg(F.count("*").alias("est_records"))
-        .withColumn("total_records", named.agg(F.count("*")).scalar())
-        .where(F.col("est_records") >= min_share * F.col("total_records"))
+        records.where(F.col("product_id").isNotNull() & F.col("mcc").isNotNull())
+        .select(pair.alias("pair"), (F.spark_partition_id() % SKETCH_MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(pair, {counters}) AS sketch"), F.count("*").alias("records"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("records").alias("records"))
+        .select("records", F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters})")))
+        .where(F.col("count") / F.col("records") >= min_share)
+        .select(
+            F.left(both_ids, product_length).alias("product_id"),
+            F.substr(both_ids, product_length + 1).alias("mcc"),
+            F.col("count").alias("est_records"),
+            F.col("records").alias("total_records"),
+        )
     )

@@ -1,19 +1,26 @@
 """Running a numeric kernel on many bounded groups."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import roamledger
 
+# A group's columns by name. A column of equally long arrays is a matrix with one row per row.
+Group = Mapping[str, np.ndarray]
+Result = Mapping[str, ArrayLike]
+
 
 def apply_per_group(
-    rows: DataFrame, keys: Sequence[str], kernel: Callable[[pd.DataFrame], pd.DataFrame], output: StructType
+    rows: DataFrame, keys: Sequence[str], order: str, kernel: Callable[[Group], Result], output: StructType
 ) -> DataFrame:
-    """Apply `kernel` to each group, and return the `output` columns of its rows beside the keys.
+    """Apply `kernel` to each group, sorted by `order`, and return its `output` columns beside the keys.
 
     A group has to fit in a task, so `keys` must bound its size. These groups hold few bytes and
     much work, and adaptive execution would merge them by size into a handful of tasks. Hence the
@@ -21,11 +28,21 @@ def apply_per_group(
     """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    schema = StructType([*(rows.schema[name] for name in keys), *output])
+    arrow_schema = to_arrow_schema(schema)
     # Kernels travel with their tasks, so executors don't need this package installed.
     cloudpickle.register_pickle_by_value(roamledger)
 
-    def with_keys(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return kernel(group).assign(**dict(zip(keys, key)))
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by(order)
+        result = kernel({name: _to_numpy(table[name].combine_chunks()) for name in table.column_names})
+        columns = [result[name] for name in output.names]
+        return pa.table([*(pa.repeat(part, len(columns[0])) for part in key), *columns], schema=arrow_schema)
 
-    schema = StructType([*(rows.schema[name] for name in keys), *output])
-    return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(with_keys, schema)
+    return rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(run, schema)
+
+
+def _to_numpy(column: pa.Array) -> np.ndarray:
+    if pa.types.is_list(column.type):
+        return _to_numpy(column.flatten()).reshape(len(column), -1)
+    return column.to_numpy(zero_copy_only=False)

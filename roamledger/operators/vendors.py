@@ -9,7 +9,7 @@ from roamledger.functions.text import split_codes, trim_space
 from roamledger.operators.combine import stack
 from roamledger.operators.components import connected_groups
 from roamledger.operators.prices import CODE_SEPARATORS, sheet
-from roamledger.operators.running import with_running_total
+from roamledger.operators.running import large_groups, with_running_total
 from roamledger.operators.usage import ROAMING, filed_in
 
 # The column with each vendor's price in USD per MB. Vendor d is taken at its lowest revenue band.
@@ -93,7 +93,9 @@ def country_coverage(summary: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("carriers"))
     )
     percent_step = F.floor(F.log("price") * 100)
-    ranked = with_running_total(price_counts, group, ["price"], "carriers", stretch=percent_step)
+    ranked = with_running_total(
+        price_counts, large_groups(price_counts, group), ["price"], "carriers", percent_step
+    )
     past_half = 2 * F.col("running_total") - F.col("group_total")
     middle = [F.min(F.when(reached, F.col("price"))) for reached in (past_half >= 0, past_half > 0)]
     levels = ranked.groupBy(*group).agg(

@@ -52,7 +52,9 @@ class DemandModels:
         return materialize(fitting.tune_forests(self.forest_inputs, self.settings), "forest_scores")
 
     def forest_predictions(self, *, drawn: bool = True) -> DataFrame:
-        return fitting.predict_forests(self.forest_inputs, self.scores, self.settings, drawn=drawn)
+        """Predictions of all steps from drawn features, or else of the held-out rows from their true ones."""
+        inputs = self.forest_inputs.where((F.col("step") <= 0) | (F.col("is_drawn") == drawn))
+        return fitting.predict_forests(inputs, self.scores, self.settings)
 
     def arima_predictions(self) -> DataFrame:
         return fitting.predict_arima(self.history, self.settings)

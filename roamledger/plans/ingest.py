@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from roamledger.functions.numbers import parse_number, record_gb
 from roamledger.operators.usage import has_valid_flag
 from roamledger.sources.csv_files import read_csv
-from roamledger.sources.parquet import append_to_partitions, partitions_of, read_table
+from roamledger.sources.parquet import clustered, partitions_of, read_table
 from roamledger.sources.schemas import TEXT, USAGE_RECORDS, schema_of
 from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
@@ -17,14 +17,35 @@ from roamledger.sources.tables import SourceTables
 ACCEPTED = "accepted"
 USAGE_MONTH = ["usage_year", "usage_month"]
 USAGE_DAY = [*USAGE_MONTH, "usage_day"]
-QUARANTINE_SCHEMA = StructType([*USAGE_RECORDS, *schema_of(status=TEXT)])
+
+# The columns that every job takes for granted.
+MANDATORY_COLUMNS = ["record_id", "start_time", "received_at", *USAGE_DAY]
+
+_DELIVERY_SCHEMA = StructType([*USAGE_RECORDS, *schema_of(bad_line=TEXT)])
+QUARANTINE_SCHEMA = StructType([*_DELIVERY_SCHEMA, *schema_of(status=TEXT)])
+
+
+def read_deliveries(spark: SparkSession, deliveries: Sequence[str]) -> DataFrame:
+    """The records of CSV files or folders. `bad_line` holds a line that is unreadable or incomplete."""
+    lines = read_csv(
+        spark,
+        deliveries,
+        _DELIVERY_SCHEMA,
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord="bad_line",
+        recursiveFileLookup="true",
+    )
+    is_incomplete = F.greatest(*map(F.isnull, MANDATORY_COLUMNS))
+    incomplete_line = F.when(is_incomplete, F.to_csv(F.struct(*USAGE_RECORDS.names)))
+    return lines.withColumn("bad_line", F.coalesce("bad_line", incomplete_line))
 
 
 def with_status(records: DataFrame, products: DataFrame, networks: DataFrame) -> DataFrame:
-    """Add each record's `status`: the first check that it fails, or 'accepted'."""
+    """Add each delivered record's `status`: the first check that it fails, or 'accepted'."""
     status = (
-        F.when(record_gb().isNull(), "bad_flux")
-        .when(F.least(parse_number("up_flux"), parse_number("down_flux")) < 0, "negative_flux")
+        F.when(F.col("bad_line").isNotNull(), "malformed")
+        .when(F.isnull("up_bytes") | F.isnull("down_bytes"), "bad_flux")
+        .when(F.least("up_bytes", "down_bytes") < 0, "negative_flux")
         .when(F.col("known_product").isNull(), "unknown_product")
         .when(F.col("known_mcc").isNull(), "unknown_mcc")
         .when(~has_valid_flag(), "bad_flag")
@@ -33,6 +54,7 @@ def with_status(records: DataFrame, products: DataFrame, networks: DataFrame) ->
     return (
         records.join(products.select("product_id", F.lit(True).alias("known_product")), "product_id", "left")
         .join(networks.select("mcc", F.lit(True).alias("known_mcc")).distinct(), "mcc", "left")
+        .withColumns({"up_bytes": parse_number("up_flux"), "down_bytes": parse_number("down_flux")})
         .select(*records.columns, status.alias("status"))
     )
 
@@ -46,20 +68,24 @@ def ingest_usage_files(
     of the delivered days are looked up. That makes it safe to load a delivery twice or after a stop,
     as long as one load runs at a time.
     """
-    spark = tables.spark
-    delivered = read_csv(spark, deliveries, USAGE_RECORDS, recursiveFileLookup="true").distinct()
-    checked = materialize(with_status(delivered, tables["sim_products"], tables["network_countries"]), "delivery")
-    loaded = loaded_records(spark, usage_path, quarantine_path).where(partitions_of(checked, USAGE_DAY))
-    new = checked.join(loaded, "record_id", "left_anti")
-    is_accepted = F.col("status") == ACCEPTED
-    append_to_partitions(new.where(is_accepted).drop("status"), usage_path, USAGE_DAY)
-    append_to_partitions(new.where(~is_accepted), quarantine_path, USAGE_MONTH)
+    delivered = read_deliveries(tables.spark, deliveries).distinct()
+    checked = with_status(delivered, tables["sim_products"], tables["network_countries"])
+    checked = materialize(checked, "delivery")
+    loaded = loaded_records(tables.spark, usage_path, quarantine_path).where(partitions_of(checked, USAGE_DAY))
+    # A malformed line may have no id, and is known by its text.
+    is_same = [checked[column].eqNullSafe(loaded[column]) for column in ("record_id", "bad_line")]
+    new = checked.join(loaded, is_same, "left_anti")
+    accepted = new.where(F.col("status") == ACCEPTED).select(*USAGE_RECORDS.names)
+    clustered(accepted, USAGE_DAY).write.parquet(usage_path, mode="append", partitionBy=USAGE_DAY)
+    rejected = new.where(F.col("status") != ACCEPTED)
+    clustered(rejected, USAGE_MONTH).write.parquet(quarantine_path, mode="append", partitionBy=USAGE_MONTH)
 
 
 def loaded_records(spark: SparkSession, usage_path: str, quarantine_path: str) -> DataFrame:
     """The records of the usage table and of the quarantine together, each with its `status`."""
     accepted = read_table(spark, usage_path, USAGE_RECORDS).withColumn("status", F.lit(ACCEPTED))
-    return accepted.union(read_table(spark, quarantine_path, QUARANTINE_SCHEMA))
+    quarantined = read_table(spark, quarantine_path, QUARANTINE_SCHEMA)
+    return quarantined.unionByName(accepted, allowMissingColumns=True)
 
 
 def load_report(spark: SparkSession, usage_path: str, quarantine_path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roamledger.sources.folders import Folder
-from roamledger.sources.parquet import overwrite_partitions
+from roamledger.sources.parquet import clustered, overwrite_partitions
 from roamledger.sources.schemas import DATE, DOUBLE, INT, TEXT, schema_of
 
 SNAPSHOT_SCHEMA = schema_of(
@@ -61,7 +61,7 @@ class DailyTable:
         folders = {day: self._day_folder(day) for day in days}
         earlier_files = {day: _data_files(folder) for day, folder in folders.items()}
         rows = rows.select(*self.schema.names)
-        overwrite_partitions(rows, self.path, columns)
+        overwrite_partitions(clustered(rows, columns) if len(days) > 1 else rows, self.path, columns)
         for day, folder in folders.items():
             # Dynamic overwrite passes over a day that has no rows any more.
             if earlier_files[day] and earlier_files[day] == _data_files(folder):

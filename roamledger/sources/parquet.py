@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,24 +23,20 @@ def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
 
 def overwrite_partitions(rows: DataFrame, path: str, partition: Sequence[str]) -> None:
     """Replace the partitions that `rows` has rows for, and keep the others."""
-    writer = _partitioned(rows, partition).option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.partitionBy(*partition).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite")
 
 
-def append_to_partitions(rows: DataFrame, path: str, partition: Sequence[str]) -> None:
-    _partitioned(rows, partition).parquet(path, mode="append")
+def clustered(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """Prepare a write to many partitions: a small one gets one file, a large one many tasks."""
+    return rows.hint("rebalance", *partition)
 
 
 def partitions_of(rows: DataFrame, partition: Sequence[str]) -> Column:
     """A filter that prunes a table to the partitions in which `rows` has rows.
 
-    The values are fetched to build it, so the columns must be non-null calendar parts or the like.
+    The values are fetched to build it, so the columns must take few values, as calendar parts do.
     """
     values = rows.select(*partition).distinct().collect()
     combinations = [F.array(*(F.lit(part) for part in value)) for value in values]
     return F.array(*partition).isin(*combinations)
-
-
-def _partitioned(rows: DataFrame, partition: Sequence[str]) -> DataFrameWriter:
-    """Rebalancing gives a small partition one file, and spreads a large one over many tasks."""
-    return rows.hint("rebalance", *partition).write.partitionBy(*partition)

@@ -16,10 +16,11 @@ from roamledger.functions.dates import hour_of
 from roamledger.functions.numbers import record_gb
 from roamledger.operators import cards
 from roamledger.operators.products import is_billable
+from roamledger.operators.running import LARGE_GROUP_ROWS
 from roamledger.operators.usage import ROAMING, countries_of_networks, filed_in
 from roamledger.plans.books import MonthBooks
 from roamledger.rules import DEFAULT_RULES, FAIR_USE_GB, BillingRules
-from roamledger.sources.parquet import partitions_of
+from roamledger.sources.parquet import overwrite_table, partitions_of
 from roamledger.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
 from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
@@ -143,17 +144,20 @@ def card_cap_alerts(
     def raise_alerts(arrived: DataFrame, batch_id: int) -> None:
         in_months = partitions_of(arrived, MONTH)
         ledger = logged(arrived, "ledger", batch_id).where(in_months)
-        subtotals = arrived.groupBy(*cards.CARD_MONTH).agg(F.sum("gb").alias("gb"))
+        sums = [F.sum(column).alias(column) for column in ("gb", "records")]
+        subtotals = arrived.withColumn("records", F.lit(1)).groupBy(*cards.CARD_MONTH).agg(*sums)
         # Subtotals count copies too, so they can only overstate a card's usage.
-        suspects = (
+        suspects = overwrite_table(
             logged(subtotals, "subtotals", batch_id)
             .where(in_months)
             .groupBy(*cards.CARD_MONTH)
-            .agg(((F.max("batch") == batch_id) & (F.sum("gb") > cap_gb)).alias("is_suspect"))
-            .where("is_suspect")
+            .agg(*sums, F.max("batch").alias("last_batch"))
+            .where((F.col("last_batch") == batch_id) & (F.col("gb") > cap_gb)),
+            f"{state_path}/suspects",
         )
         traffic = ledger.join(suspects, cards.CARD_MONTH, "left_semi").drop("batch").distinct()
-        table.upsert(cards.cap_crossings(traffic, cap_gb))
+        busy = suspects.where(F.col("records") >= LARGE_GROUP_ROWS)
+        table.upsert(cards.cap_crossings(traffic, busy, cap_gb))
 
     return RunningJob(start_stream(cards.card_traffic(records), raise_alerts, state_path, interval), table)
 
