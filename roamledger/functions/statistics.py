@@ -17,8 +17,14 @@ def without_noise(amount: Column) -> Column:
 
 
 def mean_of(values: Column) -> Column:
-    """The mean of an array, summed in ascending order so that equal arrays give equal bits."""
-    return F.aggregate(F.sort_array(values), F.lit(0.0), lambda total, value: total + value) / F.size(values)
+    """The mean of a non-empty array. Order doesn't change a bit of it, and equal values are their own mean."""
+
+    def include(so_far: Column, value: Column) -> Column:
+        count = so_far["count"] + 1
+        return F.struct(count.alias("count"), (so_far["mean"] + (value - so_far["mean"]) / count).alias("mean"))
+
+    nothing = F.struct(F.lit(0).alias("count"), F.lit(0.0).alias("mean"))
+    return F.aggregate(F.sort_array(values), nothing, include)["mean"]
 
 
 def spread_of(values: Column, mean: Column) -> Column:

@@ -22,23 +22,24 @@ def daily_load(records: DataFrame, networks: DataFrame) -> DataFrame:
         F.count_distinct("imsi").alias("active_cards"),
         F.sum("gb").alias("usage_gb"),
     )
-    return started.join(peak_sessions(sessions), COUNTRY_DAY, "left").fillna({"peak_sessions": 0})
+    return started.join(peak_sessions(sessions), COUNTRY_DAY)
 
 
 def peak_sessions(sessions: DataFrame) -> DataFrame:
-    """The most sessions open at once, per country and day on which one opens or closes.
+    """The most sessions open at once, per country and day on which one starts or ends.
 
     Each session adds one at its start and takes one away at its end, so the running total of
     these changes is the number of open sessions. It is taken within each hour first, which gives
     the hour's net change and highest rise. Only those go through a window over the whole country.
     """
-    end_time = F.timestamp_add("SECOND", "duration_s", "start_time")
+    # A session without a positive duration ends as it starts, so its two changes cancel.
+    end_time = F.timestamp_add("SECOND", F.greatest("duration_s", F.lit(0)), "start_time")
     edges = F.array(
         F.struct(F.col("start_time").alias("time"), F.lit(1).alias("change")),
         F.struct(end_time.alias("time"), F.lit(-1).alias("change")),
     )
     changes = (
-        sessions.select("country_code", F.inline(F.when(F.col("duration_s") > 0, edges)))
+        sessions.select("country_code", F.inline(edges))
         .groupBy("country_code", "time")
         .agg(F.sum("change").alias("change"))
     )

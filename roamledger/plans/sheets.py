@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from roamledger.operators.combine import stack
 from roamledger.sources.csv_files import read_csv, safe_column_names
-from roamledger.sources.parquet import overwrite_table
+from roamledger.sources.parquet import overwrite_table, read_table
 from roamledger.sources.schemas import PRICE_SHEETS
 
 # Each vendor's headers in file order, under the price_sheets column that they correspond to.
@@ -36,31 +36,46 @@ SheetHeaders = Mapping[str, Mapping[str, str]]
 
 
 def import_price_sheets(
-    spark: SparkSession, files: Mapping[str, str], warehouse: str, headers: SheetHeaders = SHEET_HEADERS
+    spark: SparkSession,
+    files: Mapping[str, str],
+    warehouse: str,
+    headers: SheetHeaders = SHEET_HEADERS,
+    line_ending: str = "\n",
 ) -> dict[str, DataFrame]:
     """Overwrite `<warehouse>/sheet_<name>` with each named sheet's CSV files, and return the tables.
 
-    The column names of all sheets are checked before any table is touched.
+    The column names of all sheets are checked before any table is touched. The `line_ending` has to
+    be given, because Spark would take the line break inside a quoted header for it.
     """
-    names = {sheet: safe_column_names(list(headers[sheet].values())) for sheet in files}
+    schemas = {sheet: _stored_schema(headers[sheet]) for sheet in files}
     tables = {}
     for sheet, path in files.items():
-        fields = [StructField(header, PRICE_SHEETS[column].dataType) for column, header in headers[sheet].items()]
-        rows = read_csv(spark, [path], StructType(fields)).toDF(*names[sheet])
-        tables[sheet] = overwrite_table(rows, f"{warehouse}/sheet_{sheet}")
+        rows = read_csv(spark, [path], _schema(headers[sheet]), lineSep=line_ending)
+        tables[sheet] = overwrite_table(rows.toDF(*schemas[sheet].names), _sheet_path(warehouse, sheet))
     return tables
 
 
+def store_stacked_sheets(spark: SparkSession, warehouse: str, headers: SheetHeaders = SHEET_HEADERS) -> DataFrame:
+    """Overwrite `<warehouse>/price_sheets`, which the vendor price job reads, with all imported sheets."""
+    imported = [
+        read_table(spark, _sheet_path(warehouse, sheet), _stored_schema(columns))
+        .toDF(*columns)
+        .withColumn("sheet", F.lit(sheet))
+        for sheet, columns in headers.items()
+    ]
+    rows = stack(*imported).withColumn("row_id", F.monotonically_increasing_id())
+    return overwrite_table(rows.to(PRICE_SHEETS), f"{warehouse}/price_sheets")
+
+
 def profile_sheets(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per sheet and column: the sheet's rows, and the column's filled and different values."""
 
     def cells(sheet: str, rows: DataFrame) -> DataFrame:
-        # A row of nulls that counts for nothing lists the columns even of an empty sheet.
-        rows_and_blank = stack(rows.withColumn("_rows", F.lit(1)), rows.sparkSession.range(1).toDF("_rows"))
-        values = F.map_from_arrays(F.lit(rows.columns), F.array(*(F.col(c).cast("string") for c in rows.columns)))
-        return rows_and_blank.select(
-            F.lit(sheet).alias("sheet"), F.explode(values).alias("column_name", "value"), "_rows"
-        )
+        texts = F.array(*(F.col(name).cast("string") for name in rows.columns))
+        cell = F.explode(F.map_from_arrays(F.lit(rows.columns), texts)).alias("column_name", "value")
+        # A blank row that counts for nothing lists the columns even of an empty sheet.
+        padded = stack(rows.withColumn("_rows", F.lit(1)), rows.sparkSession.sql("SELECT 0 AS _rows"))
+        return padded.select(F.lit(sheet).alias("sheet"), cell, "_rows")
 
     return (
         stack(*(cells(sheet, rows) for sheet, rows in tables.items()))
@@ -71,3 +86,16 @@ def profile_sheets(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.count_distinct("value").alias("distinct_values"),
         )
     )
+
+
+def _sheet_path(warehouse: str, sheet: str) -> str:
+    return f"{warehouse}/sheet_{sheet}"
+
+
+def _schema(names: Mapping[str, str]) -> StructType:
+    """The given price_sheets columns under other names."""
+    return StructType([StructField(name, PRICE_SHEETS[column].dataType) for column, name in names.items()])
+
+
+def _stored_schema(headers: Mapping[str, str]) -> StructType:
+    return _schema(dict(zip(headers, safe_column_names(list(headers.values())))))

@@ -7,40 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from roamledger.queries import RUN_DATE
 from roamledger.sources.scratch import scratch_path
 from roamledger.sources.tables import ParquetTables
-from roamledger.streaming import usage as jobs
-from roamledger.streaming.source import usage_stream
+from roamledger.streaming import usage as streams
+from roamledger.streaming.jobs import Sink
 
 
 def stream_month_to_date_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Records and usage per month, billable product, country and is_local."""
     tables = ParquetTables(spark, folder)
-    return _final_rows(spark, jobs.month_to_date_usage(usage_stream(tables), tables, *_paths(spark)))
+    return streams.month_to_date_usage(tables.stream("usage_records"), tables, _sink(spark)).final_rows()
 
 
 def stream_hourly_country_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly traffic per country by session start, without redelivered records."""
     tables = ParquetTables(spark, folder)
-    job = jobs.hourly_country_usage(usage_stream(tables), tables, *_paths(spark))
-    return _final_rows(spark, job).drop("month_start")
+    job = streams.hourly_country_usage(tables.stream("usage_records"), tables, _sink(spark))
+    return job.final_rows().drop("month_start")
 
 
 def stream_card_cap_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per card and month whose usage passed the fair-use cap."""
-    return _final_rows(spark, jobs.card_cap_alerts(usage_stream(ParquetTables(spark, folder)), *_paths(spark)))
+    records = ParquetTables(spark, folder).stream("usage_records")
+    return streams.card_cap_alerts(records, _sink(spark)).final_rows()
 
 
 def stream_product_utilization(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """How much of each product's purchased traffic is used, and on which day it ran out."""
     tables = ParquetTables(spark, folder)
-    job = jobs.product_utilization(usage_stream(tables), tables, run_date, *_paths(spark))
-    return _final_rows(spark, job).drop("month_start")
+    job = streams.product_utilization(tables.stream("usage_records"), tables, run_date, _sink(spark))
+    return job.final_rows().drop("month_start")
 
 
-def _paths(spark: SparkSession) -> tuple[str, str]:
+def _sink(spark: SparkSession) -> Sink:
     folder = scratch_path(spark, "stream")
-    return f"{folder}/table", f"{folder}/state"
-
-
-def _final_rows(spark: SparkSession, job: jobs.RunningJob) -> DataFrame:
-    job.query.awaitTermination()
-    return job.table.read(spark)
+    return Sink(f"{folder}/table", f"{folder}/state")

@@ -4,8 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from roamledger.sources.folders import Folder
 from roamledger.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -31,10 +33,21 @@ class SourceTables(ABC):
             self._opened[name] = self._open(name, SOURCE_SCHEMAS[name])
         return self._opened[name]
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table as a stream: its present files first, then each file that is added."""
+        reader = self.spark.readStream
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._open_stream(name, SOURCE_SCHEMAS[name], reader)
+
     @abstractmethod
     def _open(self, name: str, schema: StructType) -> DataFrame:
         """Read the named table with exactly the columns of `schema`."""
 
+    @abstractmethod
+    def _open_stream(self, name: str, schema: StructType, reader: DataStreamReader) -> DataFrame:
+        """Stream the named table with exactly the columns of `schema`."""
+
 
 class ParquetTables(SourceTables):
     """Tables stored as `<root>/<name>.parquet`, each a file or a folder, partitioned or not."""
@@ -46,12 +59,27 @@ class ParquetTables(SourceTables):
         _require_columns(name, self.spark.read.parquet(self.path(name)), schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def _open_stream(self, name: str, schema: StructType, reader: DataStreamReader) -> DataFrame:
+        path = self.path(name)
+        if Folder(self.spark, path).is_file():
+            # The file source takes a folder or a pattern, so make a pattern that matches just this file.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return reader.schema(schema).parquet(path)
+
 
 class CatalogTables(SourceTables):
     """Catalog tables named `<root>.<name>`. Compatible types, such as decimal prices, are converted."""
 
+    def identifier(self, name: str) -> str:
+        return self.locations.get(name, f"{self.root}.{name}")
+
     def _open(self, name: str, schema: StructType) -> DataFrame:
-        stored = self.spark.table(self.locations.get(name, f"{self.root}.{name}"))
+        stored = self.spark.table(self.identifier(name))
+        _require_columns(name, stored, schema)
+        return stored.to(schema)
+
+    def _open_stream(self, name: str, schema: StructType, reader: DataStreamReader) -> DataFrame:
+        stored = reader.table(self.identifier(name))
         _require_columns(name, stored, schema)
         return stored.to(schema)
 

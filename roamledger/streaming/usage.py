@@ -1,16 +1,14 @@
 """Streaming jobs over usage records.
 
-Each job keeps a result table current and its own progress under `state_path`. What it writes are
+Each job keeps a result table current. What it writes are
 whole totals, never increments, so a micro-batch that is replayed after a stop changes nothing. No
 job has a watermark: billing can't drop a record for being late.
 """
 
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from roamledger.functions.dates import hour_of
 from roamledger.functions.numbers import record_gb
@@ -24,7 +22,7 @@ from roamledger.sources.parquet import overwrite_table, partitions_of
 from roamledger.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
 from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
-from roamledger.streaming.source import start_stream
+from roamledger.streaming.jobs import RunningJob, Sink, keep_table
 from roamledger.streaming.tables import KeyedTable
 
 MONTH = ["usage_year", "usage_month"]
@@ -63,48 +61,30 @@ UTILIZATION_SCHEMA = schema_of(
 _PRODUCT_DAY_SCHEMA = schema_of(product_id=TEXT, usage_day=INT, usage_gb=DOUBLE, month_start=DATE)
 
 
-class RunningJob(NamedTuple):
-    """A started streaming job and the table that it keeps."""
-
-    query: StreamingQuery
-    table: KeyedTable
-
-
 def month_to_date_usage(
-    records: DataFrame,
-    tables: SourceTables,
-    table_path: str,
-    state_path: str,
-    rules: BillingRules = DEFAULT_RULES,
-    interval: str | None = None,
+    records: DataFrame, tables: SourceTables, sink: Sink, rules: BillingRules = DEFAULT_RULES
 ) -> RunningJob:
     """Keep the records and usage of each month, billable product, country and is_local.
 
     The catalogue is consulted after the aggregation, so no raw records are shuffled by product.
     """
     keys = [*MONTH, "product_id", "country_code", "is_local"]
-    table = KeyedTable(table_path, MONTH_TO_DATE_SCHEMA, keys, MONTH)
+    table = KeyedTable(sink.table_path, MONTH_TO_DATE_SCHEMA, keys, MONTH)
     billable = tables["sim_products"].where(is_billable(rules))
     totals = (
         records.join(tables["network_countries"].select("mcc", "country_code"), "mcc")
         .groupBy(*keys)
         .agg(F.count("*").alias("records"), F.sum(record_gb()).alias("usage_gb"))
     )
+    return keep_table(totals, table, sink, lambda changed, _: changed.join(billable, "product_id", "left_semi"))
 
-    def publish(changed: DataFrame, _: int) -> None:
-        table.upsert(changed.join(billable, "product_id", "left_semi"))
-
-    return RunningJob(start_stream(totals, publish, state_path, interval), table)
 
-
-def hourly_country_usage(
-    records: DataFrame, tables: SourceTables, table_path: str, state_path: str, interval: str | None = None
-) -> RunningJob:
+def hourly_country_usage(records: DataFrame, tables: SourceTables, sink: Sink) -> RunningJob:
     """Keep records and usage per country and hour of session start, counting redelivered records once.
 
     A copy may come at any time, so the state remembers every record id.
     """
-    table = KeyedTable(table_path, HOURLY_SCHEMA, ["country_code", "hour_start"], ["month_start"])
+    table = KeyedTable(sink.table_path, HOURLY_SCHEMA, ["country_code", "hour_start"], ["month_start"])
     totals = (
         records.select("record_id", "mcc", "is_local", "start_time", record_gb().alias("gb"))
         .dropDuplicates(["record_id"])
@@ -117,31 +97,25 @@ def hourly_country_usage(
         )
         .withColumn("month_start", F.trunc("hour_start", "month"))
     )
-    return RunningJob(start_stream(totals, lambda changed, _: table.upsert(changed), state_path, interval), table)
+    return keep_table(totals, table, sink)
 
 
-def card_cap_alerts(
-    records: DataFrame,
-    table_path: str,
-    state_path: str,
-    cap_gb: float = FAIR_USE_GB,
-    interval: str | None = None,
-) -> RunningJob:
+def card_cap_alerts(records: DataFrame, sink: Sink, cap_gb: float = FAIR_USE_GB) -> RunningJob:
     """Keep one alert per card and month above `cap_gb`, naming the record that crossed it.
 
     A late record can move the crossing, so earlier records have to be at hand. Keyed state would
     put all of a busy card's in one task; they are kept in a ledger table instead. A batch works
     out the crossing only for its own cards, and only for those whose subtotals reach the cap.
     """
-    table = KeyedTable(table_path, ALERT_SCHEMA, cards.CARD_MONTH, MONTH)
+    table = KeyedTable(sink.table_path, ALERT_SCHEMA, cards.CARD_MONTH, MONTH)
 
     def logged(rows: DataFrame, name: str, batch_id: int) -> DataFrame:
         """Store a batch's rows, replacing an earlier attempt, and return the rows of all batches."""
-        rows.write.parquet(f"{state_path}/{name}/batch={batch_id}", mode="overwrite", partitionBy=MONTH)
+        rows.write.parquet(f"{sink.state_path}/{name}/batch={batch_id}", mode="overwrite", partitionBy=MONTH)
         schema = rows.withColumn("batch", F.lit(batch_id).cast("bigint")).schema
-        return rows.sparkSession.read.schema(schema).parquet(f"{state_path}/{name}")
+        return rows.sparkSession.read.schema(schema).parquet(f"{sink.state_path}/{name}")
 
-    def raise_alerts(arrived: DataFrame, batch_id: int) -> None:
+    def alerts(arrived: DataFrame, batch_id: int) -> DataFrame:
         in_months = partitions_of(arrived, MONTH)
         ledger = logged(arrived, "ledger", batch_id).where(in_months)
         sums = [F.sum(column).alias(column) for column in ("gb", "records")]
@@ -153,33 +127,27 @@ def card_cap_alerts(
             .groupBy(*cards.CARD_MONTH)
             .agg(*sums, F.max("batch").alias("last_batch"))
             .where((F.col("last_batch") == batch_id) & (F.col("gb") > cap_gb)),
-            f"{state_path}/suspects",
+            f"{sink.state_path}/suspects",
         )
         traffic = ledger.join(suspects, cards.CARD_MONTH, "left_semi").drop("batch").distinct()
         busy = suspects.where(F.col("records") >= LARGE_GROUP_ROWS)
-        table.upsert(cards.cap_crossings(traffic, busy, cap_gb))
+        return cards.cap_crossings(traffic, busy, cap_gb)
 
-    return RunningJob(start_stream(cards.card_traffic(records), raise_alerts, state_path, interval), table)
+    return keep_table(cards.card_traffic(records), table, sink, alerts)
 
 
 def product_utilization(
-    records: DataFrame,
-    tables: SourceTables,
-    run_date: date,
-    table_path: str,
-    state_path: str,
-    rules: BillingRules = DEFAULT_RULES,
-    interval: str | None = None,
+    records: DataFrame, tables: SourceTables, run_date: date, sink: Sink, rules: BillingRules = DEFAULT_RULES
 ) -> RunningJob:
     """Keep, for the month of `run_date`, each product's use of its purchased traffic and the day it ran out.
 
-    Purchases are taken as of `run_date`, once, when the job starts. Each month needs its own `state_path`.
+    Purchases are taken as of `run_date`, once, when the job starts. Each month needs its own state path.
     """
     books = MonthBooks(tables, run_date, rules)
     purchased = books.purchased.where(F.col("purchased_gb") > 0).select("product_id", "purchased_gb")
     purchased = materialize(purchased, "purchased_traffic")
-    table = KeyedTable(table_path, UTILIZATION_SCHEMA, ["month_start", "product_id"], ["month_start"])
-    days = KeyedTable(f"{state_path}/days", _PRODUCT_DAY_SCHEMA, ["product_id", "usage_day"], ["month_start"])
+    table = KeyedTable(sink.table_path, UTILIZATION_SCHEMA, ["month_start", "product_id"], ["month_start"])
+    days = KeyedTable(f"{sink.state_path}/days", _PRODUCT_DAY_SCHEMA, ["product_id", "usage_day"], ["month_start"])
     totals = (
         records.where(filed_in(books.month))
         .join(tables["network_countries"].select("mcc"), "mcc")
@@ -188,12 +156,12 @@ def product_utilization(
         .withColumn("month_start", F.lit(books.month.first_day))
     )
 
-    def publish(changed: DataFrame, _: int) -> None:
+    def utilization(changed: DataFrame, _: int) -> DataFrame:
         days.upsert(changed)
         daily_usage = days.read(changed.sparkSession).join(changed, "product_id", "left_semi")
-        table.upsert(_exhaustion(daily_usage.join(purchased, "product_id")))
+        return _exhaustion(daily_usage.join(purchased, "product_id"))
 
-    return RunningJob(start_stream(totals, publish, state_path, interval), table)
+    return keep_table(totals, table, sink, utilization)
 
 
 def _exhaustion(daily_usage: DataFrame) -> DataFrame:
