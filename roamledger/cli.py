@@ -91,7 +91,7 @@ def run_stream(tables: SourceTables, args: Namespace) -> DataFrame:
         case "month-to-date":
             job = streams.month_to_date_usage(records, tables, sink, _rules(args))
         case "hourly":
-            job = streams.hourly_country_usage(records, tables, sink)
+            job = streams.hourly_country_usage(records, tables, sink, args.max_disorder)
         case "cap-alerts":
             job = streams.card_cap_alerts(records, sink)
         case _:
@@ -115,7 +115,7 @@ def build_parser() -> ArgumentParser:
     def command(name: str, job: Job, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
-        for add_options in (_source_options, *option_groups):
+        for add_options in (_table_options, *option_groups):
             add_options(options)
         return options
 
@@ -151,6 +151,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--state", required=True, help="folder for the stream's progress")
     options.add_argument("--interval", help='keep running with a batch every so often, as in "10 minutes"')
     options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--max-disorder", help="for hourly: how far files can be out of arrival order")
 
     options = command("query", run_query, _date_option)
     options.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
@@ -163,11 +164,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     report = args.job(kind(build_session(), args.catalog or args.source, dict(args.table)), args)
     if args.output:
         report.write.parquet(args.output)
+    elif args.output_table:
+        report.write.saveAsTable(args.output_table, mode="overwrite")
     else:
         report.show(truncate=40)
 
 
-def _source_options(options: ArgumentParser) -> None:
+def _table_options(options: ArgumentParser) -> None:
     source = options.add_mutually_exclusive_group()
     source.add_argument("--source", default=".", help="folder that holds each source table as NAME.parquet")
     source.add_argument("--catalog", metavar="NAMESPACE", help="catalog namespace that holds the source tables")
@@ -179,7 +182,9 @@ def _source_options(options: ArgumentParser) -> None:
         metavar="NAME=LOCATION",
         help="a source table that lies elsewhere",
     )
-    options.add_argument("--output", help="new Parquet path for the job's report")
+    output = options.add_mutually_exclusive_group()
+    output.add_argument("--output", help="new Parquet path for the job's report")
+    output.add_argument("--output-table", help="catalog table to overwrite with the job's report")
 
 
 def _date_option(options: ArgumentParser) -> None:

@@ -1,8 +1,9 @@
 """Statistical expressions whose results don't depend on row order or partitioning."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Deviations and errors below this are rounding noise.
@@ -17,19 +18,19 @@ def without_noise(amount: Column) -> Column:
 
 
 def mean_of(values: Column) -> Column:
-    """The mean of a non-empty array. Order doesn't change a bit of it, and equal values are their own mean."""
+    """The mean of a non-empty array, summed in ascending order so that row order can't break a tie."""
+    return F.aggregate(F.sort_array(values), F.lit(0.0), lambda total, value: total + value) / F.size(values)
 
-    def include(so_far: Column, value: Column) -> Column:
-        count = so_far["count"] + 1
-        return F.struct(count.alias("count"), (so_far["mean"] + (value - so_far["mean"]) / count).alias("mean"))
 
-    nothing = F.struct(F.lit(0).alias("count"), F.lit(0.0).alias("mean"))
-    return F.aggregate(F.sort_array(values), nothing, include)["mean"]
+def spread_over(value: str, rows: WindowSpec) -> Column:
+    """The population standard deviation over a window; exactly 0 for values that hardly differ."""
+    return without_noise(F.stddev_pop(value).over(rows))
 
 
-def spread_of(values: Column, mean: Column) -> Column:
-    """The population standard deviation of an array around its `mean`."""
-    return without_noise(F.sqrt(mean_of(F.transform(values, lambda value: (value - mean) * (value - mean)))))
+def all_rows_in_order(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """A whole group as a window. Being ordered, sums over it come out the same in every run."""
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def normal_density(value: Column, mean: Column, deviation: Column) -> Column:

@@ -1,15 +1,13 @@
 """Scoring and searching similar names within one tile of a name match."""
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 
-# A scorer takes two equally long arrays of non-empty names and rates each pair from 0 to 100. It
-# must not exceed 200 * shared characters / summed lengths, which holds for the subsequence ratio,
-# for Levenshtein similarity and for either on sorted words.
-Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# scorer(left, right, i, j) rates each pair of non-empty names (left[i[n]], right[j[n]]) from 0 to 100.
+# It must not exceed 200 * shared characters / summed lengths, which holds for the subsequence
+# ratio, for Levenshtein similarity, and for either on sorted words.
+Scorer = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 _WORD_BITS = 64
 _PROFILE_WIDTH = 192
@@ -17,15 +15,20 @@ _OFFERS_PER_BATCH = 256
 _BOUND_SLACK = 1e-3
 
 
-def subsequence_ratio(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """200 * length of the longest common subsequence / summed lengths, in code points, pair by pair."""
-    lengths = np.fromiter(map(len, left), np.int64, len(left))
-    common = np.zeros(len(left))
+def pair_by_pair(score: Callable[[str, str], float]) -> Scorer:
+    """Make a scorer from a plain function of two names."""
+    return lambda left, right, i, j: np.fromiter(map(score, left[i], right[j]), float, len(i))
+
+
+def subsequence_ratio(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The scorer 200 * length of the longest common subsequence / summed lengths, in code points."""
+    lengths, common = _lengths(left)[i], np.zeros(len(i))
     # A name too long for a machine word takes the same steps on Python's unbounded integers.
     for chosen, word_type in ((lengths <= _WORD_BITS, np.uint64), (lengths > _WORD_BITS, object)):
         if chosen.any():
-            common[chosen] = _subsequence_lengths(left[chosen], right[chosen], word_type)
-    return 200 * common / (lengths + np.fromiter(map(len, right), np.int64, len(right)))
+            used, renumbered = np.unique(i[chosen], return_inverse=True)
+            common[chosen] = _subsequence_lengths(left[used], right, renumbered, j[chosen], word_type)
+    return 200 * common / (lengths + _lengths(right)[j])
 
 
 def closest_names(
@@ -38,67 +41,73 @@ def closest_names(
     """
     best, scores = np.zeros(len(offers), np.intp), np.full(len(offers), -np.inf)
     for batch, bounds in _score_bounds(offers, candidates) if len(candidates) else ():
-        floor = np.maximum(scorer(offers[batch], candidates[bounds.argmax(axis=1)]), cutoff) - _BOUND_SLACK
-        rows, columns = np.nonzero(bounds >= floor.astype(np.float32)[:, None])
+        likeliest = scorer(offers[batch], candidates, np.arange(len(bounds)), bounds.argmax(axis=1))
+        floor = (np.maximum(likeliest, cutoff) - _BOUND_SLACK).astype(np.float32)
+        rows, columns = np.divmod(np.flatnonzero(bounds >= floor[:, None]), len(candidates))
         found = np.full(bounds.shape, -np.inf)
-        found[rows, columns] = scorer(offers[batch][rows], candidates[columns])
+        found[rows, columns] = scorer(offers[batch], candidates, rows, columns)
         best[batch], scores[batch] = found.argmax(axis=1), found.max(axis=1)
     matched = np.flatnonzero(scores >= cutoff)
     return matched, best[matched], scores[matched]
 
 
+def _lengths(names: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(len, names), np.intp, len(names))
+
+
+def _characters(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all names in a row, and for each the position of its name."""
+    codes = np.frombuffer("".join(names).encode("utf-32-le"), np.uint32)
+    return codes.astype(np.int64), np.arange(len(names)).repeat(_lengths(names))
+
+
+def _place_in_run(ascending: np.ndarray) -> np.ndarray:
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
 def _score_bounds(offers: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Batches of offers, each with an upper bound of its score against every candidate.
 
     A name is seen as a set of tokens such as "second e", so shared characters are a matrix product.
     Only the commonest tokens get a column; the rest are assumed to be shared as far as they can be.
     """
-    offer_tokens, candidate_tokens = ([_tokens(name) for name in names] for names in (offers, candidates))
-    frequency = Counter(token for tokens in candidate_tokens for token in tokens)
-    columns = {token: column for column, (token, _) in enumerate(frequency.most_common(_PROFILE_WIDTH))}
-
-    def profiles(token_lists: list[list[tuple[str, int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        held = np.zeros((len(token_lists), len(columns)), np.float32)
-        for row, tokens in enumerate(token_lists):
-            held[row, [columns[token] for token in tokens if token in columns]] = 1
-        lengths = np.array([len(tokens) for tokens in token_lists], np.float32)
-        return held, lengths - held.sum(axis=1), lengths
-
-    known, known_rest, known_lengths = profiles(candidate_tokens)
+    names = np.concatenate([offers, candidates])
+    codes, owners = _characters(names)
+    by_name = np.sort(owners << 32 | codes)
+    tokens = _place_in_run(by_name) << 32 | by_name & 0xFFFFFFFF
+    _, token_ids, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    columns = np.argsort(np.argsort(-counts))[token_ids]
+    held = np.zeros((len(names), min(len(counts), _PROFILE_WIDTH)), np.float32)
+    held[owners[columns < _PROFILE_WIDTH], columns[columns < _PROFILE_WIDTH]] = 1
+    lengths = _lengths(names).astype(np.float32)
+    rest, known = lengths - held.sum(axis=1), slice(len(offers), None)
     for start in range(0, len(offers), _OFFERS_PER_BATCH):
-        batch = slice(start, start + _OFFERS_PER_BATCH)
-        held, rest, lengths = profiles(offer_tokens[batch])
-        shared = held @ known.T + np.minimum.outer(rest, known_rest)
-        yield batch, 200 * shared / np.add.outer(lengths, known_lengths)
-
-
-def _tokens(name: str) -> list[tuple[str, int]]:
-    return [(character, nth) for character, count in Counter(name).items() for nth in range(count)]
+        batch = slice(start, min(start + _OFFERS_PER_BATCH, len(offers)))
+        shared = held[batch] @ held[known].T + np.minimum.outer(rest[batch], rest[known])
+        yield batch, 200 * shared / np.add.outer(lengths[batch], lengths[known])
 
 
-def _subsequence_lengths(left: np.ndarray, right: np.ndarray, word_type: type) -> np.ndarray:
+def _subsequence_lengths(
+    left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray, word_type: type
+) -> np.ndarray:
     """The bit-parallel recurrence of Hyyrö (2004), stepping through all pairs' right names at once."""
-    left_ids, left_names = pd.factorize(left)
-    right_ids, right_names = pd.factorize(right)
-    symbols = {character: index for index, character in enumerate(set("".join(left_names)), start=1)}
-    places = np.zeros((len(left_names), len(symbols) + 1), word_type)
-    for row, name in enumerate(left_names):
-        for place, character in enumerate(name):
-            places[row, symbols[character]] |= 1 << place
-    text = np.array([symbols.get(character, 0) for character in "".join(right_names)], np.intp)
-    text_lengths = np.array([len(name) for name in right_names])
-
-    # With the longest right names first, the pairs still running are always a prefix.
-    order = np.argsort(-text_lengths[right_ids], kind="stable")
-    left_ids, right_ids = left_ids[order], right_ids[order]
-    starts = (np.cumsum(text_lengths) - text_lengths)[right_ids]
-    running = np.searchsorted(-text_lengths[right_ids], -np.arange(text_lengths.max()))
-    every_place = np.bitwise_or.reduce(places, axis=1)[left_ids]
+    codes, owners = _characters(left)
+    alphabet, symbols = np.unique(codes, return_inverse=True)
+    places = np.zeros((len(left), len(alphabet) + 1), word_type)
+    np.bitwise_or.at(places, (owners, symbols), 1 << _place_in_run(owners).astype(word_type))
+    codes, lengths = _characters(right)[0], _lengths(right)
+    text = np.where(np.isin(codes, alphabet), np.searchsorted(alphabet, codes), len(alphabet))
+
+    # With the longest right names first, the pairs still running are always at the front.
+    order = np.argsort(-lengths[j])
+    rows, starts = i[order] * places.shape[1], (lengths.cumsum() - lengths)[j[order]]
+    running = np.searchsorted(-lengths[j[order]], -np.arange(lengths[j].max()))
+    every_place = np.bitwise_or.reduce(places, axis=1)[i[order]]
     unmatched = every_place.copy()
     for step, count in enumerate(running):
         state = unmatched[:count]
-        hits = state & places[left_ids[:count], text[starts[:count] + step]]
+        hits = state & places.take(rows[:count] + text[step:].take(starts[:count]))
         unmatched[:count] = (state + hits) | (state - hits)
-    common = np.empty(len(left))
+    common = np.empty(len(i))
     common[order] = np.bitwise_count(every_place & ~unmatched)
     return common

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.operators.products import REGULAR_PACKAGE_TYPE
+from roamledger.rules import BillingRules
 
 # Values of cost_type.
 REGULAR = "Regular"
@@ -32,9 +33,10 @@ def pooling_candidates(snapshot: DataFrame, summary: DataFrame) -> DataFrame:
     return pair_totals(snapshot.join(regular, "product_id", "left_anti"))
 
 
-def regular_cost(charges: DataFrame) -> DataFrame:
-    """The package charges that are paid. Two equal charges of a product count as one batch, renewed."""
-    return charges.select("product_id", "traffic_gb", "cost_usd").distinct()
+def regular_cost(charges: DataFrame, rules: BillingRules) -> DataFrame:
+    """The package charges that are paid: at most two rows per product."""
+    amounts = charges.select("product_id", "traffic_gb", "cost_usd")
+    return amounts.distinct() if rules.merge_equal_batches else amounts
 
 
 def with_traffic_share(rows: DataFrame) -> DataFrame:

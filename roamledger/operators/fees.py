@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roamledger.functions.numbers import MB_PER_GB
+from roamledger.rules import BillingRules
 
 # The upper bound that stands in for "no limit", which fee lists write as a negative number.
 OPEN_FINISH_GB = 999999999.0
@@ -32,16 +33,17 @@ def network_fees(fee_tiers: DataFrame, networks: DataFrame) -> DataFrame:
     return listed.join(networks.select("mcc", "country_code"), "mcc", "left")
 
 
-def country_fees(fees: DataFrame) -> DataFrame:
+def country_fees(fees: DataFrame, rules: BillingRules) -> DataFrame:
     """Reduce `network_fees` to one ladder per product and country.
 
-    Where entries start at the same volume, those with the highest fee as entered win, whatever
-    its unit. Winners with equal bounds are averaged. Equal entries are counted before they are
-    ranked, so the window sees each of them once however often it is repeated.
+    Where entries start at the same volume, the dearest win, and winners with equal bounds are
+    averaged. Equal entries are counted before they are ranked, so the window sees each of them
+    once however often it is repeated.
     """
-    rivals = Window.partitionBy(*LADDER, "flux_start_val").orderBy(F.desc_nulls_last("flux_fee"))
+    fee = F.col("flux_fee" if rules.compare_fees_as_entered else "fee_per_gb").alias("compared_fee")
+    rivals = Window.partitionBy(*LADDER, "flux_start_val").orderBy(F.desc_nulls_last("compared_fee"))
     return (
-        fees.groupBy(*LADDER, "flux_start_val", "flux_fee", *_BOUNDS)
+        fees.groupBy(*LADDER, "flux_start_val", fee, *_BOUNDS)
         .agg(F.sum("fee_per_gb").alias("fee_total"), F.count("fee_per_gb").alias("entries"))
         .withColumn("fee_rank", F.rank().over(rivals))
         .where(F.col("fee_rank") == 1)

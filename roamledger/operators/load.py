@@ -22,7 +22,8 @@ def daily_load(records: DataFrame, networks: DataFrame) -> DataFrame:
         F.count_distinct("imsi").alias("active_cards"),
         F.sum("gb").alias("usage_gb"),
     )
-    return started.join(peak_sessions(sessions), COUNTRY_DAY)
+    # An inner join would push a null check into one branch only, and the records would be read twice.
+    return started.join(peak_sessions(sessions), COUNTRY_DAY, "left")
 
 
 def peak_sessions(sessions: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ Where a report needs figures from several tables under one key, the tables are s
 That takes one shuffle with map-side aggregation, and keeps a null key as a group.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamledger.functions.dates import Month
+from roamledger.functions.dates import Month, date_of
 from roamledger.functions.numbers import record_gb, sum_or_zero
 from roamledger.operators.combine import stack
 from roamledger.operators.costs import POOLING, PRODUCT_COUNTRY, REGULAR
@@ -137,5 +137,19 @@ def record_outcomes(
     )
 
 
+def arrival_delays(records: DataFrame) -> DataFrame:
+    """Per usage day and `days_late`, the usage received then, and the day's `completeness` after it.
+
+    Only what is 0 days late is in the next morning's snapshot. As there, repeated records count.
+    """
+    so_far = Window.partitionBy("ds").orderBy("days_late")
+    return (
+        records.groupBy(date_of("start_time").alias("ds"), date_of("received_at").alias("received_on"))
+        .agg(F.count("*").alias("records"), F.sum(record_gb()).alias("usage_gb"))
+        .select("ds", F.datediff("received_on", "ds").alias("days_late"), "records", "usage_gb")
+        .withColumn("completeness", F.sum("records").over(so_far) / F.sum("records").over(Window.partitionBy("ds")))
+    )
+
+
 def _sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roamledger.functions.statistics import mean_of, normal_draw, spread_of, without_noise
+from roamledger.functions.statistics import all_rows_in_order, normal_draw, spread_over, without_noise
 from roamledger.models.settings import ForecastSettings
 
 SERIES = ["country_code", "label"]
@@ -28,8 +28,7 @@ def by_date() -> WindowSpec:
 
 
 def whole_series() -> WindowSpec:
-    """All rows of the series in date order, so that sums over it come out the same in every run."""
-    return by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return all_rows_in_order(SERIES, ["ds"])
 
 
 def lag_features(country_days: DataFrame) -> DataFrame:
@@ -37,16 +36,19 @@ def lag_features(country_days: DataFrame) -> DataFrame:
     first_of_month = F.make_date("stat_year", "stat_month", F.lit(1))
     is_month = F.col("stat_year").between(1, 9999) & F.col("stat_month").between(1, 12)
     is_date = F.when(is_month, F.col("stat_day").between(1, F.dayofmonth(F.last_day(first_of_month))))
-    labelled = [
-        F.struct(F.lit(label).alias("label"), F.col(column).cast("double").alias("value"))
-        for label, column in LABEL_COLUMNS.items()
-    ]
+    days = Window.partitionBy("country_code").orderBy("ds")
+
+    def labelled(label: str) -> Column:
+        value = F.col(LABEL_COLUMNS[label]).cast("double")
+        previous = F.lag(value).over(days)
+        return F.struct(F.lit(label).alias("label"), value.alias("value"), previous.alias("prev_value"))
+
     return (
         country_days.distinct()
         .withColumn("ds", F.when(is_date, F.make_date("stat_year", "stat_month", "stat_day")))
         .where(F.col("ds").isNotNull())
-        .select("*", F.inline(F.array(*labelled)))
-        .withColumn("prev_value", F.lag("value").over(by_date()))
+        .withColumn("labels", F.array(*map(labelled, LABEL_COLUMNS)))
+        .select("*", F.inline("labels"))
         .dropna()
         .select(*SERIES, "ds", "value", *OBSERVED_FEATURES)
     )
@@ -117,19 +119,22 @@ def drawn_features(history: DataFrame, features: Sequence[str], settings: Foreca
         return F.struct(F.lit(last_known).alias("last_known"), F.lit(steps).alias("steps"))
 
     stretches = F.array(stretch(0, settings.holdout), stretch(settings.holdout, settings.horizon))
-    observed = [
-        F.struct(F.lit(name).alias("feature"), F.collect_list(F.col(name).cast("double")).alias("basis"))
+    basis = all_rows_in_order([*SERIES, "last_known"], ["ds"])
+    statistics = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.avg(name).over(basis).alias("basis_mean"),
+            spread_over(name, basis).alias("basis_std"),
+        )
         for name in features
     ]
     noise = normal_draw(settings.seed, *SERIES, "step", "feature")
     return (
         history.select("*", F.inline(stretches))
         .where((F.col("last_known") - F.col("step")).between(0, F.col("steps") - 1))
-        .groupBy(*SERIES, "last_known", "steps")
-        .agg(F.max("ds").alias("basis_end"), F.array(*observed).alias("observed"))
-        .select("*", F.inline("observed"))
-        .withColumn("basis_mean", mean_of(F.col("basis")))
-        .withColumn("basis_std", spread_of(F.col("basis"), F.col("basis_mean")))
+        .withColumn("statistics", F.array(*statistics))
+        .where(F.col("step") == F.col("last_known"))
+        .select(*SERIES, "last_known", "steps", F.col("ds").alias("basis_end"), F.inline("statistics"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), "steps")))
         .withColumns({"step": F.col("last_known") + F.col("ahead"), "ds": F.date_add("basis_end", "ahead")})
         .withColumn("drawn", F.col("basis_mean") + F.col("basis_std") * noise)

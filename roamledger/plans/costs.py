@@ -38,7 +38,7 @@ class Costing:
 
     @cached_property
     def regular(self) -> DataFrame:
-        return costs.regular_cost(cycles.package_charges(self.cycle_summary))
+        return costs.regular_cost(cycles.package_charges(self.cycle_summary), self.books.rules)
 
     @cached_property
     def split(self) -> DataFrame:
@@ -50,7 +50,7 @@ class Costing:
 
     @cached_property
     def tier_charges(self) -> DataFrame:
-        return fees.tier_charges(self.pooling_candidates, price_ladders(self.books.tables))
+        return fees.tier_charges(self.pooling_candidates, price_ladders(self.books.tables, self.books.rules))
 
     @cached_property
     def pooling_fees(self) -> DataFrame:
@@ -64,10 +64,10 @@ class ClosedDay(NamedTuple):
     costs: DataFrame
 
 
-def price_ladders(tables: SourceTables) -> DataFrame:
+def price_ladders(tables: SourceTables, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """One price ladder in USD per product and country."""
     listed = fees.network_fees(tables["fee_tiers"], tables["network_countries"])
-    return fees.in_usd(fees.country_fees(listed), tables["sim_products"])
+    return fees.in_usd(fees.country_fees(listed, rules), tables["sim_products"])
 
 
 def ensure_snapshot(

@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.functions.statistics import mean_of, spread_of
+from roamledger.functions.statistics import all_rows_in_order, spread_over
 from roamledger.models.settings import ARIMA, DEFAULT_FORECAST, FOREST, SAMPLED_FOREST, ForecastSettings
 from roamledger.operators import ensemble, fitting, series
 from roamledger.operators.combine import stack
@@ -68,16 +68,12 @@ def tuning_report(tables: SourceTables, settings: ForecastSettings = DEFAULT_FOR
     """Every forest setting's score, the mean and spread over its grid, and the best one's held-out error."""
     models = DemandModels(tables, settings)
     held_out = ensemble.holdout_errors(models.dated(models.forest_predictions(drawn=False)))
-    return (
-        models.scores.withColumn("grid", F.collect_list("cv_mape").over(Window.partitionBy(*fitting.SERIES_MODEL)))
-        .withColumn("mean", mean_of(F.col("grid")))
-        .join(held_out, fitting.SERIES_MODEL)
-        .select(
-            *models.scores.columns,
-            F.round("mean", SCORE_DECIMALS).alias("grid_mean"),
-            F.round(spread_of(F.col("grid"), F.col("mean")), SCORE_DECIMALS).alias("grid_std"),
-            F.when(F.col("is_best"), F.col("shifted_mape")).alias("shifted_mape"),
-        )
+    grid = all_rows_in_order(fitting.SERIES_MODEL, fitting.SETTING)
+    return models.scores.join(held_out, fitting.SERIES_MODEL).select(
+        *models.scores.columns,
+        F.round(F.avg("cv_mape").over(grid), SCORE_DECIMALS).alias("grid_mean"),
+        F.round(spread_over("cv_mape", grid), SCORE_DECIMALS).alias("grid_std"),
+        F.when(F.col("is_best"), F.col("shifted_mape")).alias("shifted_mape"),
     )
 
 

@@ -66,7 +66,8 @@ def regular_cost_many_cycles(spark: SparkSession, folder: str, run_date: date =
 
 def regular_cost(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The month's package charges of all products, before they are split over countries."""
-    return costs.regular_cost(cycles.package_charges(_books(spark, folder, run_date).cycle_summary))
+    books = _books(spark, folder, run_date)
+    return costs.regular_cost(cycles.package_charges(books.cycle_summary), books.rules)
 
 
 def country_cost_split(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -104,6 +104,13 @@ def forecast_totals(spark: SparkSession, folder: str) -> DataFrame:
     return ensemble.forecast_totals(country_demand_forecast(spark, folder), DEFAULT_FORECAST)
 
 
+def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each model, and the blended forecast, beats the best naive method on a series' holdout."""
+    return ensemble.skill_over_baselines(
+        country_demand_forecast(spark, folder), [*forecasts.MODELS, "forecast"], baseline_backtest(spark, folder)
+    )
+
+
 def _models(spark: SparkSession, folder: str) -> DemandModels:
     return DemandModels(ParquetTables(spark, folder))
 

@@ -99,6 +99,11 @@ def usage_exclusion_audit(spark: SparkSession, folder: str, run_date: date = RUN
     )
 
 
+def usage_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How each day's records trickle in, which tells for how long its snapshots need restating."""
+    return reports.arrival_delays(ParquetTables(spark, folder)["usage_records"])
+
+
 def card_utilization(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Per product, how many paid cards are idle this month and how many are over their allowance."""
     tables = ParquetTables(spark, folder)

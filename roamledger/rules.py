@@ -25,12 +25,19 @@ FIXED_COUNTRIES = (FixedCountry(("60011417", "60011613"), "GU", "Guam & Saipan",
 
 @dataclass(frozen=True)
 class BillingRules:
-    """Which products are billed, where they are reported and how large a package may count."""
+    """Which products are billed, where they are reported and how they are charged.
+
+    With `merge_equal_batches`, two cycles of a product with equally many cards are taken for one
+    batch that was renewed, and are paid once. With `compare_fees_as_entered`, the dearest of rival
+    fees is the highest number, whatever its unit; without, the highest fee per GB.
+    """
 
     excluded_products: tuple[str, ...] = TEST_PRODUCTS
     excluded_suppliers: tuple[int, ...] = UNBILLED_SUPPLIERS
     fixed_countries: tuple[FixedCountry, ...] = FIXED_COUNTRIES
     cap_gb: float = FAIR_USE_GB
+    merge_equal_batches: bool = True
+    compare_fees_as_entered: bool = True
 
 
 DEFAULT_RULES = BillingRules()

@@ -57,14 +57,14 @@ class ParquetTables(SourceTables):
 
     def _open(self, name: str, schema: StructType) -> DataFrame:
         _require_columns(name, self.spark.read.parquet(self.path(name)), schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def _open_stream(self, name: str, schema: StructType, reader: DataStreamReader) -> DataFrame:
         path = self.path(name)
         if Folder(self.spark, path).is_file():
             # The file source takes a folder or a pattern, so make a pattern that matches just this file.
             path = f"{path[:-1]}[{path[-1]}]"
-        return reader.schema(schema).parquet(path)
+        return reader.schema(schema).parquet(path).select(*schema.names)
 
 
 class CatalogTables(SourceTables):

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roamledger.sources.folders import Folder
-from roamledger.sources.parquet import overwrite_partitions, partitions_of, read_table
+from roamledger.sources.parquet import overwrite_partitions, overwrite_table, partitions_of, read_table
 
+# Readers of the table pass over a folder whose name starts with an underscore.
+_STAGE = "_stage"
 _STAGED = "_staged"
 _PUBLISHED = "_published"
 
@@ -33,7 +35,6 @@ class KeyedTable:
 
         The new partitions are staged in full before any old one is touched. If a run stops while
         they are being published, the next upsert finishes that first, so no kept row is ever lost.
-        `changes` is read several times.
         """
         spark = changes.sparkSession
         changes = changes.select(*self.schema.names)
@@ -41,6 +42,7 @@ class KeyedTable:
             overwrite_partitions(changes, self.path, self.partition)
             return
         self._publish_staged(spark)
+        changes = overwrite_table(changes, f"{self.path}/{_STAGE}/changes")
         stored = self.read(spark).where(partitions_of(changes, self.partition))
         same_key = [stored[key].eqNullSafe(changes[key]) for key in self.keys]
         merged = stored.join(changes, same_key, "left_anti").union(changes)
@@ -50,8 +52,7 @@ class KeyedTable:
 
     @property
     def _stage_path(self) -> str:
-        """Readers of the table pass over a folder whose name starts with an underscore."""
-        return f"{self.path}/_stage/rows"
+        return f"{self.path}/{_STAGE}/rows"
 
     def _publish_staged(self, spark: SparkSession) -> None:
         stage = Folder(spark, self._stage_path)

@@ -1,8 +1,8 @@
 """Streaming jobs over usage records.
 
-Each job keeps a result table current. What it writes are
-whole totals, never increments, so a micro-batch that is replayed after a stop changes nothing. No
-job has a watermark: billing can't drop a record for being late.
+Each job keeps a result table current. What it writes are whole totals, never increments, so a
+micro-batch that is replayed after a stop changes nothing. No period is ever closed by a watermark:
+billing can't drop a record for being late.
 """
 
 from datetime import date
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from roamledger.functions.dates import hour_of
 from roamledger.functions.numbers import record_gb
 from roamledger.operators import cards
+from roamledger.operators.combine import stack
 from roamledger.operators.products import is_billable
 from roamledger.operators.running import LARGE_GROUP_ROWS
 from roamledger.operators.usage import ROAMING, countries_of_networks, filed_in
 from roamledger.plans.books import MonthBooks
 from roamledger.rules import DEFAULT_RULES, FAIR_USE_GB, BillingRules
-from roamledger.sources.parquet import overwrite_table, partitions_of
+from roamledger.sources.parquet import overwrite_table, partitions_of, read_table
 from roamledger.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
 from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
@@ -79,16 +80,24 @@ def month_to_date_usage(
     return keep_table(totals, table, sink, lambda changed, _: changed.join(billable, "product_id", "left_semi"))
 
 
-def hourly_country_usage(records: DataFrame, tables: SourceTables, sink: Sink) -> RunningJob:
+def hourly_country_usage(
+    records: DataFrame, tables: SourceTables, sink: Sink, max_disorder: str | None = None
+) -> RunningJob:
     """Keep records and usage per country and hour of session start, counting redelivered records once.
 
-    A copy may come at any time, so the state remembers every record id.
+    If files may come in any order, the state has to remember every record id. Where they follow
+    received_at to within `max_disorder`, such as "6 hours", it remembers only that long: a copy
+    bears the time of its first arrival, so anything older is one.
     """
     table = KeyedTable(sink.table_path, HOURLY_SCHEMA, ["country_code", "hour_start"], ["month_start"])
+    received = F.col("received_at").cast("timestamp").alias("received")
+    sessions = records.select("record_id", received, "mcc", "is_local", "start_time", record_gb().alias("gb"))
+    if max_disorder:
+        sessions = sessions.withWatermark("received", max_disorder).dropDuplicates(["record_id", "received"])
+    else:
+        sessions = sessions.dropDuplicates(["record_id"])
     totals = (
-        records.select("record_id", "mcc", "is_local", "start_time", record_gb().alias("gb"))
-        .dropDuplicates(["record_id"])
-        .join(countries_of_networks(tables["network_countries"]), "mcc", "left")
+        sessions.join(countries_of_networks(tables["network_countries"]), "mcc", "left")
         .groupBy("country_code", hour_of("start_time").alias("hour_start"))
         .agg(
             F.count("*").alias("records"),
@@ -104,36 +113,25 @@ def card_cap_alerts(records: DataFrame, sink: Sink, cap_gb: float = FAIR_USE_GB)
     """Keep one alert per card and month above `cap_gb`, naming the record that crossed it.
 
     A late record can move the crossing, so earlier records have to be at hand. Keyed state would
-    put all of a busy card's in one task; they are kept in a ledger table instead. A batch works
-    out the crossing only for its own cards, and only for those whose subtotals reach the cap.
+    put all of a busy card's in one task, so the state holds only each card's total, and the records
+    go to a ledger table. A batch works out the crossings of its own cards that are above the cap.
     """
     table = KeyedTable(sink.table_path, ALERT_SCHEMA, cards.CARD_MONTH, MONTH)
-
-    def logged(rows: DataFrame, name: str, batch_id: int) -> DataFrame:
-        """Store a batch's rows, replacing an earlier attempt, and return the rows of all batches."""
-        rows.write.parquet(f"{sink.state_path}/{name}/batch={batch_id}", mode="overwrite", partitionBy=MONTH)
-        schema = rows.withColumn("batch", F.lit(batch_id).cast("bigint")).schema
-        return rows.sparkSession.read.schema(schema).parquet(f"{sink.state_path}/{name}")
-
-    def alerts(arrived: DataFrame, batch_id: int) -> DataFrame:
-        in_months = partitions_of(arrived, MONTH)
-        ledger = logged(arrived, "ledger", batch_id).where(in_months)
-        sums = [F.sum(column).alias(column) for column in ("gb", "records")]
-        subtotals = arrived.withColumn("records", F.lit(1)).groupBy(*cards.CARD_MONTH).agg(*sums)
-        # Subtotals count copies too, so they can only overstate a card's usage.
-        suspects = overwrite_table(
-            logged(subtotals, "subtotals", batch_id)
-            .where(in_months)
-            .groupBy(*cards.CARD_MONTH)
-            .agg(*sums, F.max("batch").alias("last_batch"))
-            .where((F.col("last_batch") == batch_id) & (F.col("gb") > cap_gb)),
-            f"{sink.state_path}/suspects",
-        )
-        traffic = ledger.join(suspects, cards.CARD_MONTH, "left_semi").drop("batch").distinct()
-        busy = suspects.where(F.col("records") >= LARGE_GROUP_ROWS)
-        return cards.cap_crossings(traffic, busy, cap_gb)
-
-    return keep_table(cards.card_traffic(records), table, sink, alerts)
+    ledger_path = f"{sink.state_path}/ledger"
+    traffic = cards.card_traffic(records)
+    # These totals count copies too, so they can only overstate a card's usage.
+    totals = traffic.groupBy(*cards.CARD_MONTH).agg(F.sum("gb").alias("gb"), F.count("*").alias("records"))
+
+    def alerts(batch: DataFrame, batch_id: int) -> DataFrame:
+        arrived = batch.where(F.col("records").isNull()).drop("records")
+        arrived.write.parquet(f"{ledger_path}/batch={batch_id}", mode="overwrite", partitionBy=MONTH)
+        suspects = batch.where(F.col("records").isNotNull()).select(*totals.columns)
+        suspects = overwrite_table(suspects, f"{sink.state_path}/suspects")
+        ledger = read_table(batch.sparkSession, ledger_path, traffic.schema).where(partitions_of(suspects, MONTH))
+        history = ledger.join(suspects, cards.CARD_MONTH, "left_semi").distinct()
+        return cards.cap_crossings(history, suspects.where(F.col("records") >= LARGE_GROUP_ROWS), cap_gb)
+
+    return keep_table(stack(traffic, totals.where(F.col("gb") > cap_gb)), table, sink, alerts)
 
 
 def product_utilization(

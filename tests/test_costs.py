@@ -7,6 +7,7 @@ from roamledger.operators import fees
 from roamledger.plans import costs as cost_jobs
 from roamledger.plans.costs import close_day, month_to_date_cost, price_ladders
 from roamledger.plans.snapshots import restate_snapshot
+from roamledger.rules import BillingRules
 from roamledger.sources.daily_tables import SNAPSHOT_SCHEMA, cost_table, snapshot_table
 from tests.rows import NETWORKS, cards, product, record, tier
 from tests.support import assert_same_rows
@@ -31,6 +32,8 @@ def test_the_dearest_fee_as_entered_wins_and_equal_bounds_are_averaged(tables_of
             ("p", None, 10.0, fees.OPEN_FINISH_GB, 0.512),
         ],
     )
+    per_gb = price_ladders(tables, BillingRules(compare_fees_as_entered=False))
+    assert_same_rows(per_gb.where("start_gb = 0").select("usd_per_gb"), [((256 + 2.5) / 2,)])
 
 
 def test_fees_equal_pricing_one_gb_after_another(spark):

@@ -4,6 +4,7 @@ import pytest
 
 from roamledger.operators import costs, cycles
 from roamledger.plans.books import MonthBooks
+from roamledger.rules import BillingRules
 from tests.rows import cards, ended, product
 from tests.support import assert_same_rows
 
@@ -64,8 +65,10 @@ def test_two_equal_batches_are_paid_once_and_unknown_cycles_not_at_all(tables_of
             ("f", "weekly", "2025-03-20", "2025-03-27"),
         ),
     )
-    regular = costs.regular_cost(cycles.package_charges(MonthBooks(tables, RUN_DATE).cycle_summary))
-    assert_same_rows(regular, [("equal", 10.0, 20.0), ("unequal", 10.0, 20.0), ("unequal", 20.0, 40.0)])
+    charges = cycles.package_charges(MonthBooks(tables, RUN_DATE).cycle_summary)
+    paid = [("equal", 10.0, 20.0), ("unequal", 10.0, 20.0), ("unequal", 20.0, 40.0)]
+    assert_same_rows(costs.regular_cost(charges, BillingRules()), paid)
+    assert_same_rows(costs.regular_cost(charges, BillingRules(merge_equal_batches=False)), [*paid, paid[0]])
 
 
 def test_accrual_splits_a_cycle_by_the_length_of_each_month(tables_of):

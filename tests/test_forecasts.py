@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from roamledger.models.forest import TreeRules
-from roamledger.models.settings import DEFAULT_FORECAST, FOREST, SAMPLED_FOREST, ForecastSettings, ForestGrid
+from roamledger.models.settings import FOREST, SAMPLED_FOREST, ForecastSettings, ForestGrid
 from roamledger.operators import ensemble
 from roamledger.operators.series import SERIES
 from roamledger.plans.forecasts import MODELS, forecast_demand
@@ -149,6 +149,21 @@ def test_totals_and_purchase_decisions_rest_on_the_same_forecast(spark, folder,
     assert_same_rows(decided.drop("pred_usage_gb", "pred_peak"), expected)
 
 
+def test_skill_compares_each_model_with_the_best_naive_method(spark, folder, demand):
+    with connect(folder) as connection:
+        naive = connection.sql(STATEMENTS["baseline_backtest"]).df().query("block == 1").groupby(SERIES).mae.min()
+    errors = {
+        (key, model): float((series.actual - series[model]).abs().mean())
+        for key, series in demand.groupby(SERIES)
+        for model in [*MODELS, "forecast"]
+    }
+    expected = [
+        (*key, model, mae, naive[key], 1 - mae / naive[key] if naive[key] else None)
+        for (key, model), mae in errors.items()
+    ]
+    assert_same_rows(forecasts.forecast_skill(spark, folder), expected)
+
+
 def test_other_settings_odd_rows_and_other_countries(tables_of):
     def days(country, count, usage):
         dates = [date(2024, 11, 1) + timedelta(days=offset) for offset in range(count)]

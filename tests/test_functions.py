@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.dates import Month, hour_of
 from roamledger.functions.numbers import capped, parse_number
-from roamledger.functions.statistics import mean_of, normal_draw, spread_of
+from roamledger.functions.statistics import all_rows_in_order, normal_draw, spread_over
 from roamledger.functions.text import split_codes, strip_tokens
 from tests.support import configured
 
@@ -60,8 +60,9 @@ def test_codes_keep_their_order_and_lose_their_padding(spark):
 
 
 def test_equal_values_have_no_spread(spark):
-    spread = spread_of(F.col("values"), mean_of(F.col("values")))
-    assert evaluate(spark, spread, "values array<double>", [[1e9 + 0.1] * 30, [1.0, 3.0]]) == [0, 1]
+    spread = spread_over("value", all_rows_in_order(["key"], ["value"]))
+    rows = [*[("equal", 1e9 + 0.1)] * 30, ("unequal", 1.0), ("unequal", 3.0)]
+    assert sorted(evaluate(spark, spread, "key string, value double", rows)) == [0] * 30 + [1] * 2
 
 
 def test_normal_draws_are_standard_and_independent_of_partitioning(spark):

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roamledger.models.similarity import closest_names, subsequence_ratio
+from roamledger.models.similarity import closest_names, pair_by_pair, subsequence_ratio
 from roamledger.operators.matching import best_matches
 from tests.support import assert_same_rows
 
@@ -40,7 +40,8 @@ def match(spark, offers, candidates, **options):
 @given(st.lists(st.tuples(NAMES, NAMES), min_size=1, max_size=6))
 def test_subsequence_ratio_equals_the_textbook_table(pairs):
     left, right = map(array, zip(*pairs))
-    assert subsequence_ratio(left, right).tolist() == [table_ratio(*pair) for pair in pairs]
+    positions = np.arange(len(pairs))
+    assert subsequence_ratio(left, right, positions, positions).tolist() == [table_ratio(*pair) for pair in pairs]
 
 
 def test_the_bound_loses_no_match_when_letters_outnumber_its_columns():
@@ -84,10 +85,7 @@ def test_the_cutoff_is_inclusive_and_ties_go_to_the_least_label(spark):
 
 
 def test_another_scorer_can_be_given(spark):
-    def ignoring_word_order(left, right):
-        sides = ([" ".join(sorted(name.split(" "))) for name in names] for names in (left, right))
-        return subsequence_ratio(*(np.array(names, dtype=object) for names in sides))
-
+    ignoring_word_order = pair_by_pair(lambda one, other: 100 * (sorted(one.split(" ")) == sorted(other.split(" "))))
     candidates = [("FR", "free mobile", "Free"), ("FR", "mobile tree", "Tree")]
     result = match(spark, [("FR", "mobile free")], candidates, cutoff=50, scorer=ignoring_word_order)
     assert_same_rows(result, [("FR", "mobile free", "Free", 100.0)])

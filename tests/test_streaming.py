@@ -11,7 +11,7 @@ from roamledger.streaming import tables as keyed_tables
 from roamledger.streaming import usage as streams
 from roamledger.streaming.jobs import Sink
 from roamledger.streaming.tables import KeyedTable
-from tests.rows import at, record
+from tests.rows import NETWORKS, at, record
 from tests.support import STATEMENTS, assert_matches_statement, assert_same_rows, data_folder, write_rows
 
 JOBS = {
@@ -66,6 +66,20 @@ def test_a_late_record_moves_the_crossing_earlier_and_a_copy_does_not(spark, tmp
     )
 
 
+def test_bounded_state_drops_an_old_copy_but_keeps_a_late_record(spark, tables_of, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    tables = ParquetTables(spark, tables_of(network_countries=NETWORKS).root, {"usage_records": str(arrivals)})
+    sink = Sink(str(tmp_path / "result"), str(tmp_path / "state"))
+    first, late = record(1, "2025-03-01"), record(2, "2025-03-01 00:30", received="2025-03-10")
+    for number, records in enumerate([[first, record(4, "2025-03-09")], [first, late, late]]):
+        write_rows(arrivals / f"{number}.parquet", "usage_records", records)
+        job = streams.hourly_country_usage(tables.stream("usage_records"), tables, sink, max_disorder="6 hours")
+        hours = job.final_rows().select("hour_start", "records", "usage_gb")
+    assert_same_rows(hours, [(at("2025-03-01"), 2, 3.0), (at("2025-03-09"), 1, 4.0)])
+    state_rows = {operator.operatorName: operator.numRowsTotal for operator in job.query.lastProgress.stateOperators}
+    assert state_rows["dedupe"] == 1
+
+
 def test_an_upsert_that_stops_while_publishing_loses_no_row(spark, tmp_path, monkeypatch):
     table = KeyedTable(str(tmp_path / "table"), schema_of(key=TEXT, value=INT, month=INT), ["key"], ["month"])
 
