@@ -1,12 +1,12 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.sources.scratch import materialize
 
+_ENDS = ["node", "other"]
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """One row per `node` of the undirected links (node, other), with `least_node` and `group_size`.
@@ -18,33 +18,26 @@ def connected_groups(links: DataFrame) -> DataFrame:
     even a long chain takes a logarithmic number of ever smaller passes. A hub's neighbours are
     only ever aggregated and joined, never gathered.
     """
-    links = materialize(links.select("node", "other").distinct(), "links")
-    roots = _both_ways(links).select("node", F.col("node").alias("root")).distinct()
-    remaining = links.where(F.col("node") != F.col("other"))
-    for seed in count():
-        if remaining.isEmpty():
-            break
-        merges = _merges(remaining, seed)
-        roots = _renamed(roots, "root", merges)
-        ends = _renamed(_renamed(remaining, "node", merges), "other", merges)
-        ordered = ends.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        remaining = materialize(ordered.where(F.col("node") != F.col("other")).distinct(), "links")
-    roots = materialize(roots, "roots")
+    roots = materialize(_roots(materialize(links.select(*_ENDS), "links"), seed=0), "roots")
     groups = roots.groupBy("root").agg(F.min("node").alias("least_node"), F.count("*").alias("group_size"))
     return roots.join(groups, "root").drop("root")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select("node", "other").union(links.select("other", "node"))
-
-
-def _merges(links: DataFrame, seed: int) -> DataFrame:
-    """The node that each linked node merges into. The choice is a hash, so a retried task repeats it."""
-    rank = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in links.columns]
-    choice = F.min(F.least(*rank))["id"]
-    return _both_ways(links).groupBy(F.col("node").alias("merged")).agg(choice.alias("into"))
-
-
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("merged", column), column, "left")
-    return joined.withColumn(column, F.coalesce("into", column)).drop("into")
+def _roots(links: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with a `root` that its whole group shares. Choices are hashes, so retries repeat them."""
+    ranked_ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in _ENDS]
+    merges = (
+        links.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ranked_ends).alias("lower_end"))
+        .groupBy("node")
+        .agg(F.min("lower_end")["id"].alias("root"))
+    )
+    merged = _renamed(_renamed(links, "node", merges), "other", merges)
+    remaining = merged.where(F.col("node") != F.col("other")).select(F.least(*_ENDS), F.greatest(*_ENDS))
+    remaining = materialize(remaining.toDF(*_ENDS).distinct(), "links")
+    return merges if remaining.isEmpty() else _renamed(merges, "root", _roots(remaining, seed + 1))
+
+
+def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Replace the values of `column` that the two-column table `names` has a new name for."""
+    joined = rows.join(names.toDF(column, "new_name"), column, "left")
+    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

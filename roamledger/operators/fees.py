@@ -16,25 +16,26 @@ LADDER = ["product_id", "country_code"]
 _BOUNDS = ["start_gb", "finish_gb"]
 
 
-def network_fees(fee_tiers: DataFrame, networks: DataFrame) -> DataFrame:
-    """One row per tier and listed mcc, with its country, its bounds in GB and its `fee_per_gb`."""
+def tiers_in_gb(fee_tiers: DataFrame) -> DataFrame:
+    """Add each tier's `start_gb`, `finish_gb` and `fee_per_gb`."""
     start, finish = F.col("flux_start_val"), F.col("flux_finish_val")
-    units_per_gb = F.when(F.col("flux_unit") == "MB", MB_PER_GB).otherwise(1)
-    listed = fee_tiers.select(
-        "fee_id",
-        "product_id",
-        "flux_start_val",
-        "flux_fee",
-        F.when(start < 0, 0.0).otherwise(start).alias("start_gb"),
-        F.when(finish < 0, OPEN_FINISH_GB).otherwise(finish).alias("finish_gb"),
-        (F.col("flux_fee") * units_per_gb).alias("fee_per_gb"),
-        F.explode(F.split("mccs", ",")).alias("mcc"),
+    return fee_tiers.withColumns(
+        {
+            "start_gb": F.when(start < 0, 0.0).otherwise(start),
+            "finish_gb": F.when(finish < 0, OPEN_FINISH_GB).otherwise(finish),
+            "fee_per_gb": F.col("flux_fee") * F.when(F.col("flux_unit") == "MB", MB_PER_GB).otherwise(1),
+        }
     )
+
+
+def per_network(tiers: DataFrame, networks: DataFrame) -> DataFrame:
+    """Each tier once per `mcc` in its list and row that `networks` has for that, with its `country_code`."""
+    listed = tiers.withColumn("mcc", F.explode(F.split("mccs", ","))).drop("mccs")
     return listed.join(networks.select("mcc", "country_code"), "mcc", "left")
 
 
 def country_fees(fees: DataFrame, rules: BillingRules) -> DataFrame:
-    """Reduce `network_fees` to one ladder per product and country.
+    """Reduce tiers `per_network` to one ladder per product and country.
 
     Where entries start at the same volume, the dearest win, and winners with equal bounds are
     averaged. Equal entries are counted before they are ranked, so the window sees each of them

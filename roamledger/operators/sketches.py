@@ -77,6 +77,8 @@ def heavy_pairs(records: DataFrame, min_share: float) -> DataFrame:
         .select(pair.alias("pair"), (F.spark_partition_id() % SKETCH_MERGERS).alias("merger"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(pair, {counters}) AS sketch"), F.count("*").alias("records"))
+        # Without a grouping key, Spark would also combine where there is no sketch, and fail.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("records").alias("records"))
         .select("records", F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters})")))
         .where(F.col("count") / F.col("records") >= min_share)

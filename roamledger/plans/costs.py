@@ -66,7 +66,7 @@ class ClosedDay(NamedTuple):
 
 def price_ladders(tables: SourceTables, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """One price ladder in USD per product and country."""
-    listed = fees.network_fees(tables["fee_tiers"], tables["network_countries"])
+    listed = fees.per_network(fees.tiers_in_gb(tables["fee_tiers"]), tables["network_countries"])
     return fees.in_usd(fees.country_fees(listed, rules), tables["sim_products"])
 
 
@@ -95,14 +95,14 @@ def close_day(
 ) -> ClosedDay:
     """Store the run date's snapshot and then its costs, skipping a stage that is already complete.
 
-    Stored costs remember the snapshot they came from. So closing a day again after its snapshot
-    was rerun or restated recomputes them.
+    Stored costs remember the snapshot and the rules that they came from. So closing a day again
+    after its snapshot was rerun or restated recomputes them.
     """
     day = day_before(run_date)
     snapshot = ensure_snapshot(tables, run_date, snapshot_path, rules)
-    snapshot_version = snapshot_table(tables.spark, snapshot_path).version(day)
+    inputs = f"{snapshot_table(tables.spark, snapshot_path).version(day)} {rules}"
     table = cost_table(tables.spark, cost_path)
-    if not table.version(day, built_from=snapshot_version):
+    if not table.version(day, built_from=inputs):
         rows = month_to_date_cost(tables, run_date, snapshot_path, rules)
-        table.replace(rows, [day], built_from=snapshot_version)
+        table.replace(rows, [day], built_from=inputs)
     return ClosedDay(snapshot, table.read(day))

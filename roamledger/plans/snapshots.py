@@ -19,10 +19,6 @@ from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
 
 
-class MissingSnapshotError(LookupError):
-    """The snapshot table doesn't hold a complete copy of the day."""
-
-
 def store_snapshot(
     tables: SourceTables,
     run_date: date,
@@ -74,11 +70,12 @@ def restate_snapshot(
     """Bring a stored day up to date with the records that arrived after its run date began.
 
     A late record changes its product's total and with it every share, so the rows of such products
-    are recomputed and the others are kept. Returns those products' figures before and after.
+    are recomputed and the others are kept. Returns those products' figures before and after. If
+    the table doesn't hold the whole day, its on-time snapshot is stored first.
     """
     table, day = snapshot_table(tables.spark, snapshot_path), day_before(run_date)
     if not table.version(day):
-        raise MissingSnapshotError(f"{snapshot_path} has no complete snapshot of {day}")
+        store_snapshot(tables, run_date, snapshot_path, rules, on_time_only=True)
     books = MonthBooks(tables, run_date, rules)
     records = tables["usage_records"]
     late = records.where(usage.filed_in(books.month) & ~usage.arrived_before(run_date))

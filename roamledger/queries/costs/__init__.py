@@ -17,8 +17,8 @@ from roamledger.sources.tables import ParquetTables, SourceTables
 def fee_tier_networks(spark: SparkSession, folder: str) -> DataFrame:
     """Every fee tier once per listed network, with its country, bounds in GB and price in USD per GB."""
     tables = ParquetTables(spark, folder)
-    listed = fees.network_fees(tables["fee_tiers"], tables["network_countries"])
-    return fees.in_usd(listed, tables["sim_products"]).select(
+    priced = fees.in_usd(fees.tiers_in_gb(tables["fee_tiers"]), tables["sim_products"])
+    return fees.per_network(priced, tables["network_countries"]).select(
         "fee_id", "product_id", "mcc", "country_code", "start_gb", "finish_gb", "usd_per_gb"
     )
 

@@ -85,9 +85,7 @@ def snapshot_backfill(spark: SparkSession, folder: str, run_date: date = RUN_DAT
 
 def snapshot_late_restatement(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Store the snapshot as it was on time, apply the late records, and report what they changed."""
-    tables, path = ParquetTables(spark, folder), scratch_path(spark, "snapshots")
-    snapshots.store_snapshot(tables, run_date, path, on_time_only=True)
-    return snapshots.restate_snapshot(tables, run_date, path)
+    return snapshots.restate_snapshot(ParquetTables(spark, folder), run_date, scratch_path(spark, "snapshots"))
 
 
 def usage_exclusion_audit(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -1,6 +1,7 @@
 """Every query that has a DuckDB statement gives that statement's rows."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,11 +50,14 @@ def damaged_folder(tmp_path_factory):
     """The smallest tables, damaged on purpose: values blanked, rows repeated and shuffled."""
     rng = random.Random(7)
 
+    def blanked(row, filled):
+        # Seeded by the row, so that copies of a row stay copies.
+        chance = random.Random(repr(row))
+        return {name: value for name, value in row.items() if name in filled or chance.random() > 0.04}
+
     def damaged(table):
-        rows = [
-            {name: value for name, value in row.items() if name in FILLED_COLUMNS[table] or rng.random() > 0.04}
-            for row in pq.read_table(f"{data_folder('sf0.001')}/{table}.parquet").to_pylist()
-        ]
+        stored = pq.read_table(f"{data_folder('sf0.001')}/{table}.parquet").to_pylist()
+        rows = [blanked(row, FILLED_COLUMNS[table]) for row in stored]
         if table not in KEYED_TABLES:
             rows += rng.choices(rows, k=len(rows) // 8)
         return rng.sample(rows, len(rows))
@@ -61,33 +65,64 @@ def damaged_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("damaged"), **{table: damaged(table) for table in SOURCE_SCHEMAS})
 
 
+@pytest.fixture(scope="class")
+def results(request, session, folder):
+    """A future of each selected query's finished DataFrame. Planning dominates at this size, so several run at once."""
+
+    def finished(name):
+        result = QUERIES[name](session, folder)
+        result.collect()
+        return result
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(finished, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def session(spark):
+    return spark
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_without_pairing_all_rows(spark, name):
-    folder = data_folder("sf0.01")
-    result = QUERIES[name](spark, folder)
-    assert_matches_statement(result, STATEMENTS[name], folder)
-    plan = executed_plan(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+class TestOnGivenTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls):
+        return data_folder("sf0.01")
+
+    def test_query_matches_its_statement(self, results, folder, name):
+        assert_matches_statement(results[name].result(), STATEMENTS[name], folder)
+
+    def test_plan_neither_pairs_all_rows_nor_calls_python_per_row(self, results, name):
+        plan = executed_plan(results[name].result())
+        assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_on_damaged_tables_in_an_unusual_session(spark, damaged_folder, name):
-    with configured(spark, UNUSUAL_SESSION):
-        assert_matches_statement(QUERIES[name](spark, damaged_folder), STATEMENTS[name], damaged_folder)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "approx_heavy_product_networks",
-        "carrier_code_groups",
-        "daily_close",
-        "forecast_purchase_decision",
-        "snapshot_late_restatement",
-        "stream_card_cap_alerts",
-        "stream_product_utilization",
-        "vendor_price_comparison",
-    ],
-)
-def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
+class TestOnDamagedTablesInAnUnusualSession:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, damaged_folder):
+        return damaged_folder
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def session(cls, spark):
+        with configured(spark, UNUSUAL_SESSION):
+            yield spark
+
+    def test_query_matches_its_statement(self, results, folder, name):
+        assert_matches_statement(results[name].result(), STATEMENTS[name], folder)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, tmp_path_factory):
+        return write_tables(tmp_path_factory.mktemp("empty"))
+
+    def test_result_is_empty(self, results, name):
+        assert results[name].result().collect() == []

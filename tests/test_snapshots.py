@@ -4,7 +4,7 @@ import pytest
 
 from roamledger.functions.dates import days_between
 from roamledger.plans.books import MonthBooks
-from roamledger.plans.snapshots import MissingSnapshotError, backfill_snapshots, restate_snapshot, store_snapshot
+from roamledger.plans.snapshots import backfill_snapshots, restate_snapshot, store_snapshot
 from roamledger.rules import BillingRules, FixedCountry
 from roamledger.sources.tables import ParquetTables
 from tests.rows import NETWORKS, cards, product, record
@@ -99,9 +99,11 @@ def test_restatement_moves_the_top_country_once_and_leaves_other_products(spark,
     assert_same_rows(spark.read.parquet(path).select(*FIGURES), [("p", "ES", 4.0, 10.0), ("q", "FR", 2.0, 10.0)])
 
 
-def test_only_a_stored_day_can_be_restated(tables_with, tmp_path):
-    with pytest.raises(MissingSnapshotError):
-        restate_snapshot(tables_with(), RUN_DATE, str(tmp_path / "snapshots"))
+def test_a_restatement_that_stopped_while_writing_can_be_started_again(tables_with, tmp_path):
+    tables, path = tables_with(record(1), record(2, received="2025-03-25")), str(tmp_path / "snapshots")
+    restate_snapshot(tables, RUN_DATE, path)
+    next(tmp_path.rglob("part-*")).unlink()
+    assert_same_rows(restate_snapshot(tables, RUN_DATE, path), [("p", "FR", "kept", 1.0, 3.0, 10.0, 10.0)])
 
 
 def test_the_large_tables_are_scanned_once_with_their_filters_pushed_down(spark):
