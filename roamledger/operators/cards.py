@@ -90,17 +90,11 @@ def allowance_use(cycle_history: DataFrame, records: DataFrame, terms: DataFrame
     )
 
 
-def card_traffic(records: DataFrame) -> DataFrame:
-    """The records that move a card towards its monthly cap, each with its `gb`."""
-    return records.select(*CARD_MONTH, "record_id", "start_time", record_gb().alias("gb")).where(
-        F.col("imsi").isNotNull() & (F.col("gb") > 0)
-    )
-
-
 def cap_crossings(traffic: DataFrame, busy: DataFrame, cap_gb: float) -> DataFrame:
-    """Per card and month above `cap_gb`, the record that took it there, from distinct `card_traffic`.
+    """Per card and month above `cap_gb`, the record that took it there.
 
-    `busy` lists the cards and months with too many records for one task.
+    `traffic` holds distinct records with a positive `gb`. `busy` lists the cards and months with
+    too many of them for one task.
     """
     order = ["start_time", "record_id"]
     return (

@@ -58,9 +58,9 @@ def cycle_counts(current: DataFrame) -> DataFrame:
 
 
 def prorated(cycles: DataFrame, days: str, terms: DataFrame) -> DataFrame:
-    """The cycles of the products in `terms`, with the traffic and cost of the days in column `days`."""
-    value = package_value(F.col(days) / F.col("billing_days") * F.col("cards"))
-    return cycles.join(terms, "product_id").withColumns(value).select(*cycles.columns, *value)
+    """The cycles joined with `terms`, plus the traffic and cost of the days in column `days`."""
+    packages = F.col(days) / F.col("billing_days") * F.col("cards")
+    return cycles.join(terms, "product_id").withColumns(package_value(packages))
 
 
 def cycle_summary(current: DataFrame, carried: DataFrame, run_dates: Sequence[date]) -> DataFrame:

@@ -83,6 +83,8 @@ def forecast_demand(tables: SourceTables, settings: ForecastSettings = DEFAULT_F
     Each series gets a row for each held-out row and each day of the horizon, with the models'
     whole-number forecasts, the chosen blend, its error and the tolerance lines.
     """
+    if set(settings.grids) != {FOREST, SAMPLED_FOREST}:
+        raise ValueError(f"the blends need grids for {FOREST} and {SAMPLED_FOREST}")
     models = DemandModels(tables, settings)
     predictions = stack(models.forest_predictions(), models.arima_predictions().withColumn("model", F.lit(ARIMA)))
     side_by_side = predictions.groupBy(*_STEP).agg(

@@ -10,13 +10,11 @@ from roamledger.functions.numbers import parse_number, record_gb
 from roamledger.operators.usage import has_valid_flag
 from roamledger.sources.csv_files import read_csv
 from roamledger.sources.parquet import clustered, partitions_of, read_table
-from roamledger.sources.schemas import TEXT, USAGE_RECORDS, schema_of
+from roamledger.sources.schemas import TEXT, USAGE_DAY, USAGE_MONTH, USAGE_RECORDS, schema_of
 from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
 
 ACCEPTED = "accepted"
-USAGE_MONTH = ["usage_year", "usage_month"]
-USAGE_DAY = [*USAGE_MONTH, "usage_day"]
 
 # The columns that every job takes for granted.
 MANDATORY_COLUMNS = ["record_id", "start_time", "received_at", *USAGE_DAY]

@@ -21,7 +21,7 @@ def stream_hourly_country_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly traffic per country by session start, without redelivered records."""
     tables = ParquetTables(spark, folder)
     job = streams.hourly_country_usage(tables.stream("usage_records"), tables, _sink(spark))
-    return job.final_rows().drop("month_start")
+    return job.final_rows().drop("last_batch", "month_start")
 
 
 def stream_card_cap_alerts(spark: SparkSession, folder: str) -> DataFrame:

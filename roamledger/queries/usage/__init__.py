@@ -42,8 +42,9 @@ def product_terms(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -
 def billing_cycles(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Cards, active days and pro-rated traffic and cost of each billing cycle that touches the month."""
     books = MonthBooks(ParquetTables(spark, folder), run_date)
-    priced = cycles.prorated(books.current_cycles, "active_days", books.billable_terms)
-    return priced.join(cycles.cycle_counts(books.current_cycles), "product_id")
+    terms = books.billable_terms.join(cycles.cycle_counts(books.current_cycles), "product_id")
+    priced = cycles.prorated(books.current_cycles, "active_days", terms)
+    return priced.select(*books.current_cycles.columns, "traffic_gb", "cost_usd", "cycle_count")
 
 
 def history_cycle_tails(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -51,7 +52,8 @@ def history_cycle_tails(spark: SparkSession, folder: str, run_date: date = RUN_D
     books = MonthBooks(ParquetTables(spark, folder), run_date)
     many = cycles.cycle_counts(books.current_cycles).where(F.col("cycle_count") > cycles.MAX_FEW_CYCLES)
     terms = books.billable_terms.join(many, "product_id", "left_semi")
-    return cycles.prorated(books.carried_cycles, "tail_days", terms)
+    priced = cycles.prorated(books.carried_cycles, "tail_days", terms)
+    return priced.select(*books.carried_cycles.columns, "traffic_gb", "cost_usd")
 
 
 def purchased_traffic(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -42,6 +42,10 @@ USAGE_RECORDS = schema_of(
     usage_day=INT,
 )
 
+# The columns under which usage records are filed.
+USAGE_MONTH = ["usage_year", "usage_month"]
+USAGE_DAY = [*USAGE_MONTH, "usage_day"]
+
 SIM_PRODUCTS = schema_of(
     product_id=TEXT,
     supplier_id=BIGINT,

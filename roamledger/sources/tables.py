@@ -61,6 +61,8 @@ class ParquetTables(SourceTables):
 
     def _open_stream(self, name: str, schema: StructType, reader: DataStreamReader) -> DataFrame:
         path = self.path(name)
+        if self.spark.read.schema(schema).parquet(path).inputFiles():
+            _require_columns(name, self.spark.read.parquet(path), schema)
         if Folder(self.spark, path).is_file():
             # The file source takes a folder or a pattern, so make a pattern that matches just this file.
             path = f"{path[:-1]}[{path[-1]}]"

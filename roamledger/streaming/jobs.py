@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roamledger.streaming.tables import KeyedTable
 
+# Takes a micro-batch and its id. After a stop, the last batch may come again.
+Publisher = Callable[[DataFrame, int], None]
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -16,8 +19,8 @@ _ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 class Sink(NamedTuple):
     """Where a job keeps its result table and its progress, and how often it updates them.
 
-    With an `interval` such as "10 minutes" the job runs until stopped. Without, it works off what
-    has arrived and ends.
+    The two belong together: to start afresh, give both new paths. With an `interval` such as
+    "10 minutes" the job runs until stopped. Without, it works off what has arrived and ends.
     """
 
     table_path: str
@@ -38,26 +41,21 @@ class RunningJob(NamedTuple):
         return self.table.read(self.spark)
 
 
-def keep_table(
-    updates: DataFrame,
-    table: KeyedTable,
-    sink: Sink,
-    changes_of: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
-) -> RunningJob:
-    """Upsert into `table` the `changes_of` each micro-batch of `updates` and its id.
-
-    After a stop the last batch may come again, and must then give the same changes.
-    """
+def computed_once(publish: Publisher) -> Publisher:
+    """For the batches of a stateful stream, which every read would compute again and none may skip."""
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Every further read of an uncached batch would run the stateful operators again.
-        batch.persist()
+    def cached(batch: DataFrame, batch_id: int) -> None:
         try:
-            batch.count()
-            table.upsert(changes_of(batch, batch_id))
+            batch.persist().count()
+            publish(batch, batch_id)
         finally:
             batch.unpersist()
 
+    return cached
+
+
+def keep_table(updates: DataFrame, table: KeyedTable, sink: Sink, publish: Publisher) -> RunningJob:
+    """Start a query that has `publish` bring `table` up to date with each micro-batch of `updates`."""
     trigger = {"processingTime": sink.interval} if sink.interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
     with _state_off_heap(updates.sparkSession):

@@ -1,15 +1,20 @@
-"""Result tables that streams update by key."""
+"""The tables that streaming jobs keep. Repeating a micro-batch's write to one changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roamledger.sources.folders import Folder
 from roamledger.sources.parquet import overwrite_partitions, overwrite_table, partitions_of, read_table
+from roamledger.sources.schemas import BIGINT, USAGE_MONTH, schema_of
 
-# Readers of the table pass over a folder whose name starts with an underscore.
+# The columns that records need in order to be kept in a ledger.
+LEDGER_COLUMNS = ["record_id", "received_at", *USAGE_MONTH]
+
+# Readers of a table pass over a folder whose name starts with an underscore.
 _STAGE = "_stage"
 _STAGED = "_staged"
 _PUBLISHED = "_published"
@@ -19,7 +24,8 @@ _PUBLISHED = "_published"
 class KeyedTable:
     """A plain partitioned Parquet table with one row per key. Null is a key like any other.
 
-    The `partition` columns must follow from the keys, and take few values in a batch, as months do.
+    `partition` is a part of `keys` that takes few values in a batch, as months do. A write replaces
+    only the partitions that it has rows for.
     """
 
     path: str
@@ -30,33 +36,77 @@ class KeyedTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path, self.schema)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows, rewriting only their partitions. Repeating an upsert changes nothing.
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows, replacing those with the same keys."""
+        self._merge(rows, lambda stored, new: self._without_keys(stored, new).union(new))
+
+    def add(self, amounts: DataFrame, batch_id: int) -> None:
+        """Add a batch's amounts to the totals of their keys. The column `last_batch` tells which have them."""
+        totals = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
+
+        def added(stored: DataFrame, new: DataFrame) -> DataFrame:
+            missing = self._without_keys(new, stored.where(F.col("last_batch") == batch_id))
+            return stored.union(missing).groupBy(*self.keys).agg(*totals, F.max("last_batch").alias("last_batch"))
+
+        self._merge(amounts.withColumn("last_batch", F.lit(batch_id).cast("bigint")), added)
+
+    def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        return rows.join(others, [rows[key].eqNullSafe(others[key]) for key in self.keys], "left_anti")
 
-        The new partitions are staged in full before any old one is touched. If a run stops while
-        they are being published, the next upsert finishes that first, so no kept row is ever lost.
+    def _merge(self, new: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Stage the new partitions in full before any old one is touched.
+
+        If a run stops while they are being published, the next write finishes that first, so no
+        kept row is ever lost.
         """
-        spark = changes.sparkSession
-        changes = changes.select(*self.schema.names)
+        spark, new = new.sparkSession, new.select(*self.schema.names)
         if not Folder(spark, self.path).exists():
-            overwrite_partitions(changes, self.path, self.partition)
+            overwrite_partitions(new, self.path, self.partition)
             return
         self._publish_staged(spark)
-        changes = overwrite_table(changes, f"{self.path}/{_STAGE}/changes")
-        stored = self.read(spark).where(partitions_of(changes, self.partition))
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in self.keys]
-        merged = stored.join(changes, same_key, "left_anti").union(changes)
+        new = overwrite_table(new, f"{self.path}/{_STAGE}/new")
+        merged = combine(self.read(spark).where(partitions_of(new, self.partition)), new)
         merged.write.parquet(self._stage_path, mode="overwrite")
         Folder(spark, self._stage_path).touch(_STAGED)
         self._publish_staged(spark)
 
     @property
     def _stage_path(self) -> str:
-        return f"{self.path}/{_STAGE}/rows"
+        return f"{self.path}/{_STAGE}/merged"
 
     def _publish_staged(self, spark: SparkSession) -> None:
         stage = Folder(spark, self._stage_path)
         if stage.holds(_STAGED) and not stage.holds(_PUBLISHED):
-            staged = spark.read.schema(self.schema).parquet(self._stage_path)
-            overwrite_partitions(staged, self.path, self.partition)
+            overwrite_partitions(read_table(spark, self._stage_path, self.schema), self.path, self.partition)
             stage.touch(_PUBLISHED)
+
+
+@dataclass(frozen=True)
+class RecordLedger:
+    """Every usage record that a stream has seen, once, in a folder for the batch that first brought it.
+
+    This takes the place of `dropDuplicates`, whose state would hold every id for good and which
+    sends all copies of a record to one task.
+    """
+
+    path: str
+    schema: StructType
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records, each with its `batch`."""
+        return read_table(spark, self.path, StructType([*self.schema, *schema_of(batch=BIGINT)]))
+
+    def admit(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the distinct records of a batch that no earlier batch had.
+
+        A copy bears the received_at of its first arrival. So the search reads only those files
+        of the batch's months whose times overlap its own.
+        """
+        spark, new = records.sparkSession, records.distinct()
+        if batch_id > 0:
+            first, last = records.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
+            may_repeat = partitions_of(records, USAGE_MONTH) & F.col("received_at").between(first, last)
+            new = new.join(self.read(spark).where(may_repeat & (F.col("batch") < batch_id)), "record_id", "left_anti")
+        batch_path = f"{self.path}/batch={batch_id}"
+        new.write.parquet(batch_path, mode="overwrite", partitionBy=USAGE_MONTH)
+        return read_table(spark, batch_path, self.schema)

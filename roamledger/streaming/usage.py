@@ -1,8 +1,8 @@
 """Streaming jobs over usage records.
 
-Each job keeps a result table current. What it writes are whole totals, never increments, so a
-micro-batch that is replayed after a stop changes nothing. No period is ever closed by a watermark:
-billing can't drop a record for being late.
+Each job keeps a result table current. No period is ever closed by a watermark, because billing
+can't drop a record for being late. Jobs that count every delivery keep their totals in streaming
+state. Jobs that count a record once keep a ledger of the records seen.
 """
 
 from datetime import date
@@ -12,21 +12,18 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.dates import hour_of
 from roamledger.functions.numbers import record_gb
-from roamledger.operators import cards
-from roamledger.operators.combine import stack
+from roamledger.operators.cards import CARD_MONTH, cap_crossings
 from roamledger.operators.products import is_billable
 from roamledger.operators.running import LARGE_GROUP_ROWS
 from roamledger.operators.usage import ROAMING, countries_of_networks, filed_in
 from roamledger.plans.books import MonthBooks
 from roamledger.rules import DEFAULT_RULES, FAIR_USE_GB, BillingRules
-from roamledger.sources.parquet import overwrite_table, partitions_of, read_table
-from roamledger.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
+from roamledger.sources.parquet import overwrite_table, partitions_of
+from roamledger.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP, USAGE_MONTH, schema_of
 from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
-from roamledger.streaming.jobs import RunningJob, Sink, keep_table
-from roamledger.streaming.tables import KeyedTable
-
-MONTH = ["usage_year", "usage_month"]
+from roamledger.streaming.jobs import RunningJob, Sink, computed_once, keep_table
+from roamledger.streaming.tables import LEDGER_COLUMNS, KeyedTable, RecordLedger
 
 # Usage has to pass the purchased traffic by more than this to count as exhausting it.
 EXHAUSTION_MARGIN_GB = 1e-6
@@ -46,6 +43,7 @@ HOURLY_SCHEMA = schema_of(
     records=BIGINT,
     roaming_records=BIGINT,
     usage_gb=DOUBLE,
+    last_batch=BIGINT,
     month_start=DATE,
 )
 ALERT_SCHEMA = schema_of(
@@ -59,6 +57,7 @@ UTILIZATION_SCHEMA = schema_of(
     exhausted_day=INT,
     month_start=DATE,
 )
+_CARD_TOTAL_SCHEMA = schema_of(imsi=TEXT, usage_year=INT, usage_month=INT, gb=DOUBLE, records=BIGINT, last_batch=BIGINT)
 _PRODUCT_DAY_SCHEMA = schema_of(product_id=TEXT, usage_day=INT, usage_gb=DOUBLE, month_start=DATE)
 
 
@@ -69,69 +68,67 @@ def month_to_date_usage(
 
     The catalogue is consulted after the aggregation, so no raw records are shuffled by product.
     """
-    keys = [*MONTH, "product_id", "country_code", "is_local"]
-    table = KeyedTable(sink.table_path, MONTH_TO_DATE_SCHEMA, keys, MONTH)
+    keys = [*USAGE_MONTH, "product_id", "country_code", "is_local"]
+    table = KeyedTable(sink.table_path, MONTH_TO_DATE_SCHEMA, keys, USAGE_MONTH)
     billable = tables["sim_products"].where(is_billable(rules))
     totals = (
         records.join(tables["network_countries"].select("mcc", "country_code"), "mcc")
         .groupBy(*keys)
         .agg(F.count("*").alias("records"), F.sum(record_gb()).alias("usage_gb"))
     )
-    return keep_table(totals, table, sink, lambda changed, _: changed.join(billable, "product_id", "left_semi"))
-
 
-def hourly_country_usage(
-    records: DataFrame, tables: SourceTables, sink: Sink, max_disorder: str | None = None
-) -> RunningJob:
-    """Keep records and usage per country and hour of session start, counting redelivered records once.
-
-    If files may come in any order, the state has to remember every record id. Where they follow
-    received_at to within `max_disorder`, such as "6 hours", it remembers only that long: a copy
-    bears the time of its first arrival, so anything older is one.
-    """
-    table = KeyedTable(sink.table_path, HOURLY_SCHEMA, ["country_code", "hour_start"], ["month_start"])
-    received = F.col("received_at").cast("timestamp").alias("received")
-    sessions = records.select("record_id", received, "mcc", "is_local", "start_time", record_gb().alias("gb"))
-    if max_disorder:
-        sessions = sessions.withWatermark("received", max_disorder).dropDuplicates(["record_id", "received"])
-    else:
-        sessions = sessions.dropDuplicates(["record_id"])
-    totals = (
-        sessions.join(countries_of_networks(tables["network_countries"]), "mcc", "left")
-        .groupBy("country_code", hour_of("start_time").alias("hour_start"))
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(F.col("is_local") == ROAMING).alias("roaming_records"),
-            F.sum("gb").alias("usage_gb"),
+    @computed_once
+    def publish(changed: DataFrame, _: int) -> None:
+        table.upsert(changed.join(billable, "product_id", "left_semi"))
+
+    return keep_table(totals, table, sink, publish)
+
+
+def hourly_country_usage(records: DataFrame, tables: SourceTables, sink: Sink) -> RunningJob:
+    """Keep records and usage per country and hour of session start, counting redelivered records once."""
+    table = KeyedTable(sink.table_path, HOURLY_SCHEMA, ["month_start", "country_code", "hour_start"], ["month_start"])
+    sessions = records.select(*LEDGER_COLUMNS, "mcc", "is_local", "start_time", record_gb().alias("gb"))
+    ledger = RecordLedger(f"{sink.state_path}/ledger", sessions.schema)
+    countries = countries_of_networks(tables["network_countries"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        hours = (
+            ledger.admit(batch, batch_id)
+            .join(countries, "mcc", "left")
+            .withColumns({"month_start": F.trunc("start_time", "month"), "hour_start": hour_of("start_time")})
+            .groupBy(*table.keys)
+            .agg(
+                F.count("*").alias("records"),
+                F.count_if(F.col("is_local") == ROAMING).alias("roaming_records"),
+                F.sum("gb").alias("usage_gb"),
+            )
         )
-        .withColumn("month_start", F.trunc("hour_start", "month"))
-    )
-    return keep_table(totals, table, sink)
+        table.add(hours, batch_id)
+
+    return keep_table(sessions, table, sink, publish)
 
 
 def card_cap_alerts(records: DataFrame, sink: Sink, cap_gb: float = FAIR_USE_GB) -> RunningJob:
     """Keep one alert per card and month above `cap_gb`, naming the record that crossed it.
 
-    A late record can move the crossing, so earlier records have to be at hand. Keyed state would
-    put all of a busy card's in one task, so the state holds only each card's total, and the records
-    go to a ledger table. A batch works out the crossings of its own cards that are above the cap.
+    A late record can move the crossing. So for each card that a batch adds to and leaves above the
+    cap, the crossing is worked out again from the ledger.
     """
-    table = KeyedTable(sink.table_path, ALERT_SCHEMA, cards.CARD_MONTH, MONTH)
-    ledger_path = f"{sink.state_path}/ledger"
-    traffic = cards.card_traffic(records)
-    # These totals count copies too, so they can only overstate a card's usage.
-    totals = traffic.groupBy(*cards.CARD_MONTH).agg(F.sum("gb").alias("gb"), F.count("*").alias("records"))
+    table = KeyedTable(sink.table_path, ALERT_SCHEMA, CARD_MONTH, USAGE_MONTH)
+    totals = KeyedTable(f"{sink.state_path}/totals", _CARD_TOTAL_SCHEMA, CARD_MONTH, USAGE_MONTH)
+    traffic = records.select(*LEDGER_COLUMNS, "imsi", "start_time", record_gb().alias("gb"))
+    ledger = RecordLedger(f"{sink.state_path}/ledger", traffic.schema)
 
-    def alerts(batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = batch.where(F.col("records").isNull()).drop("records")
-        arrived.write.parquet(f"{ledger_path}/batch={batch_id}", mode="overwrite", partitionBy=MONTH)
-        suspects = batch.where(F.col("records").isNotNull()).select(*totals.columns)
-        suspects = overwrite_table(suspects, f"{sink.state_path}/suspects")
-        ledger = read_table(batch.sparkSession, ledger_path, traffic.schema).where(partitions_of(suspects, MONTH))
-        history = ledger.join(suspects, cards.CARD_MONTH, "left_semi").distinct()
-        return cards.cap_crossings(history, suspects.where(F.col("records") >= LARGE_GROUP_ROWS), cap_gb)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        new = ledger.admit(batch.where(F.col("imsi").isNotNull() & (F.col("gb") > 0)), batch_id)
+        totals.add(new.groupBy(*CARD_MONTH).agg(F.sum("gb").alias("gb"), F.count("*").alias("records")), batch_id)
+        in_months = partitions_of(new, USAGE_MONTH)
+        changed = totals.read(new.sparkSession).where(in_months & (F.col("last_batch") == batch_id))
+        over = overwrite_table(changed.where(F.col("gb") > cap_gb), f"{sink.state_path}/over_cap")
+        history = ledger.read(new.sparkSession).where(in_months).join(over, CARD_MONTH, "left_semi")
+        table.upsert(cap_crossings(history, over.where(F.col("records") >= LARGE_GROUP_ROWS), cap_gb))
 
-    return keep_table(stack(traffic, totals.where(F.col("gb") > cap_gb)), table, sink, alerts)
+    return keep_table(traffic, table, sink, publish)
 
 
 def product_utilization(
@@ -145,7 +142,7 @@ def product_utilization(
     purchased = books.purchased.where(F.col("purchased_gb") > 0).select("product_id", "purchased_gb")
     purchased = materialize(purchased, "purchased_traffic")
     table = KeyedTable(sink.table_path, UTILIZATION_SCHEMA, ["month_start", "product_id"], ["month_start"])
-    days = KeyedTable(f"{sink.state_path}/days", _PRODUCT_DAY_SCHEMA, ["product_id", "usage_day"], ["month_start"])
+    days = KeyedTable(f"{sink.state_path}/days", _PRODUCT_DAY_SCHEMA, [*table.keys, "usage_day"], ["month_start"])
     totals = (
         records.where(filed_in(books.month))
         .join(tables["network_countries"].select("mcc"), "mcc")
@@ -154,12 +151,13 @@ def product_utilization(
         .withColumn("month_start", F.lit(books.month.first_day))
     )
 
-    def utilization(changed: DataFrame, _: int) -> DataFrame:
+    @computed_once
+    def publish(changed: DataFrame, _: int) -> None:
         days.upsert(changed)
         daily_usage = days.read(changed.sparkSession).join(changed, "product_id", "left_semi")
-        return _exhaustion(daily_usage.join(purchased, "product_id"))
+        table.upsert(_exhaustion(daily_usage.join(purchased, "product_id")))
 
-    return keep_table(totals, table, sink, utilization)
+    return keep_table(totals, table, sink, publish)
 
 
 def _exhaustion(daily_usage: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from roamledger.operators.cards import usage_per_cycle
 from roamledger.queries import usage
 from tests.rows import GB, NETWORKS, at, ended, record
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_folder, executed_plan
 
 
 @pytest.mark.parametrize("busy_rows", [1, 100, 10_000])
@@ -60,6 +60,11 @@ def test_peaks_count_sessions_from_earlier_days_but_not_those_ending_at_midnight
     )
 
 
+def test_daily_load_reads_the_records_once(spark):
+    plan = executed_plan(usage.daily_country_load(spark, data_folder("sf0.001")))
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "record_id" in line]) == 1
+
+
 def test_a_session_counts_on_a_day_when_nothing_opens_or_closes(spark, tables_of):
     records = [record(start="2025-03-01 12:00", duration_s=3 * 86400), record(start="2025-03-02", duration_s=0)]
     load = usage.daily_country_load(spark, tables_of(usage_records=records, network_countries=NETWORKS).root)

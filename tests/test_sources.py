@@ -16,10 +16,11 @@ def costs(spark, *rows):
     return spark.createDataFrame([(product, "FR", 1.0, "Regular", day) for product, day in rows], COST_SCHEMA)
 
 
-def test_a_missing_column_is_an_error(spark, tmp_path):
+@pytest.mark.parametrize("read", [ParquetTables.__getitem__, ParquetTables.stream])
+def test_a_missing_column_is_an_error(spark, tmp_path, read):
     spark.sql("SELECT 'c' AS imsi").write.parquet(str(tmp_path / "card_billing.parquet"))
     with pytest.raises(MissingColumnsError, match="card_billing lacks the columns: product_id"):
-        ParquetTables(spark, str(tmp_path))["card_billing"]
+        read(ParquetTables(spark, str(tmp_path)), "card_billing")
 
 
 def test_catalog_tables_are_converted_to_the_declared_schema(spark):

@@ -31,23 +31,26 @@ def test_shuffled_batches_and_a_stop_give_the_batch_result(spark, tmp_path, monk
     random.Random(1).shuffle(records)
     tables = ParquetTables(spark, folder, {"usage_records": str(arrivals)})
     sink = Sink(str(tmp_path / "result"), str(tmp_path / "state"))
-    upsert = KeyedTable.upsert
 
     def run_after(**deliveries):
         for file, rows in deliveries.items():
             write_rows(arrivals / f"{file}.parquet", "usage_records", rows)
         return JOBS[name](tables.stream("usage_records", files_per_batch=1), tables, sink).final_rows()
 
-    def upsert_and_stop(table, changes):
-        upsert(table, changes)
-        raise RuntimeError("stopped before the batch was committed")
+    def then_stop(write):
+        def stopping(*arguments):
+            write(*arguments)
+            raise RuntimeError("stopped before the batch was committed")
+
+        return stopping
 
     run_after(first=records[:1000])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", upsert_and_stop)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
+        patch.setattr(KeyedTable, "upsert", then_stop(KeyedTable.upsert))
+        patch.setattr(KeyedTable, "add", then_stop(KeyedTable.add))
         run_after(second=records[1000:2900])
     result = run_after(empty=[], third=records[2900:])
-    assert_matches_statement(result.drop("month_start"), STATEMENTS[name], folder)
+    assert_matches_statement(result.drop("last_batch", "month_start"), STATEMENTS[name], folder)
 
 
 def test_a_late_record_moves_the_crossing_earlier_and_a_copy_does_not(spark, tmp_path):
@@ -66,18 +69,16 @@ def test_a_late_record_moves_the_crossing_earlier_and_a_copy_does_not(spark, tmp
     )
 
 
-def test_bounded_state_drops_an_old_copy_but_keeps_a_late_record(spark, tables_of, tmp_path):
+def test_an_old_copy_is_dropped_and_a_late_record_joins_its_own_hour(spark, tables_of, tmp_path):
     arrivals = tmp_path / "arrivals"
     tables = ParquetTables(spark, tables_of(network_countries=NETWORKS).root, {"usage_records": str(arrivals)})
     sink = Sink(str(tmp_path / "result"), str(tmp_path / "state"))
     first, late = record(1, "2025-03-01"), record(2, "2025-03-01 00:30", received="2025-03-10")
     for number, records in enumerate([[first, record(4, "2025-03-09")], [first, late, late]]):
         write_rows(arrivals / f"{number}.parquet", "usage_records", records)
-        job = streams.hourly_country_usage(tables.stream("usage_records"), tables, sink, max_disorder="6 hours")
+        job = streams.hourly_country_usage(tables.stream("usage_records"), tables, sink)
         hours = job.final_rows().select("hour_start", "records", "usage_gb")
     assert_same_rows(hours, [(at("2025-03-01"), 2, 3.0), (at("2025-03-09"), 1, 4.0)])
-    state_rows = {operator.operatorName: operator.numRowsTotal for operator in job.query.lastProgress.stateOperators}
-    assert state_rows["dedupe"] == 1
 
 
 def test_an_upsert_that_stops_while_publishing_loses_no_row(spark, tmp_path, monkeypatch):
