@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.dates import Month, date_of
+from roamledger.operators.combine import stack
 from roamledger.operators.products import billing_days, package_value
 
 # A product whose cards share one or two cycles in a month is bought in batches, so whole packages
@@ -63,16 +64,16 @@ def prorated(cycles: DataFrame, days: str, terms: DataFrame) -> DataFrame:
     return cycles.join(terms, "product_id").withColumns(package_value(packages))
 
 
-def cycle_summary(current: DataFrame, carried: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+def cycle_summary(cards: DataFrame, current: DataFrame, carried: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """One row per run date and product with a current cycle, holding all that billing needs.
 
-    `cycle_class` tells how the product is billed. For few cycles, `first_cycle` and `last_cycle`
-    are all there are. For many, the month accrues the cycles that cover the run date and the tails
-    carried in: `accrued_cards` and `card_days` sum them, and `accrued_cycles` counts those with a day.
+    `cycle_class` tells how the product is billed. For few cycles, `first_cycle` and `last_cycle` are
+    all there are, with `distinct_cards` between them. For many, the month accrues the cycles that cover
+    the run date and the tails carried in: `accrued_cards` and `card_days` sum them, and `accrued_cycles`
+    counts those with a day.
     """
-    cycles = current.withColumn("is_current", F.lit(True)).unionByName(
-        carried.withColumn("is_current", F.lit(False)), allowMissingColumns=True
-    )
+    distinct_cards = cards.groupBy("product_id").agg(F.count_distinct("imsi").alias("distinct_cards"))
+    cycles = stack(current.withColumn("is_current", F.lit(True)), carried.withColumn("is_current", F.lit(False)))
     is_current = F.col("is_current")
     accrues = ~is_current | F.col("run_date").between(date_of("cycle_time"), date_of("cycle_end_time"))
     accrued_days = F.when(accrues, F.coalesce("active_days", "tail_days"))
@@ -91,27 +92,23 @@ def cycle_summary(current: DataFrame, carried: DataFrame, run_dates: Sequence[da
         )
         .where(F.col("cycle_count") > 0)
         .withColumn("cycle_class", F.when(has_few, FEW_CYCLES).otherwise(MANY_CYCLES))
+        .join(distinct_cards, "product_id", "left")
     )
 
 
-def purchased_traffic(summary: DataFrame, cards: DataFrame) -> DataFrame:
+def purchased_traffic(summary: DataFrame) -> DataFrame:
     """The `cards` and `purchased_gb` of each row of a `cycle_summary` joined with product terms.
 
     With few cycles, a card that is in both buys one package. A many-cycle product that accrues
     nothing has no row.
     """
-    distinct_cards = cards.groupBy("product_id").agg(F.count_distinct("imsi").alias("distinct_cards"))
     paid_cards = F.when(_has_few_cycles(), F.col("distinct_cards")).otherwise(F.col("accrued_cards"))
-    return (
-        summary.join(distinct_cards, "product_id")
-        .where(paid_cards.isNotNull())
-        .select(
-            "run_date",
-            "product_id",
-            "cycle_class",
-            paid_cards.alias("cards"),
-            (_packages(paid_cards) * F.col("package_gb")).alias("purchased_gb"),
-        )
+    return summary.where(paid_cards.isNotNull()).select(
+        "run_date",
+        "product_id",
+        "cycle_class",
+        paid_cards.alias("cards"),
+        (_packages(paid_cards) * F.col("package_gb")).alias("purchased_gb"),
     )
 
 
@@ -150,7 +147,7 @@ def monthly_accrual(cycle_history: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _each_of(run_dates: Sequence[date]) -> Column:
-    """One row per run date. A single date stays a constant, which drops out of shuffle keys."""
+    """One row per run date. A single date stays a constant, which drops out of join keys."""
     return F.lit(run_dates[0]) if len(run_dates) == 1 else F.explode(F.lit(list(run_dates)))
 
 

@@ -79,9 +79,9 @@ def country_usage(usage: DataFrame, networks: DataFrame, billable: DataFrame) ->
     """
     return (
         usage.join(networks.select("mcc", "country_code"), "mcc")
-        .join(billable, "product_id", "left_semi")
-        # One shuffle serves this sum, the per-product windows and the join with purchases.
-        .repartition(*PRODUCT_RUN)
+        # One shuffle serves the join with the catalogue, this sum and the per-product windows.
+        .repartition("product_id")
+        .join(billable.select("product_id"), "product_id")
         .groupBy(*PRODUCT_RUN, "country_code", "is_local")
         .agg(F.sum("usage_gb").alias("usage_gb"))
     )

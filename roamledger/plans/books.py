@@ -6,10 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from roamledger.functions.dates import Month, days_between
+from roamledger.functions.dates import Month, day_before, days_between
 from roamledger.operators import cycles, usage
 from roamledger.operators.products import product_terms
 from roamledger.rules import DEFAULT_RULES, BillingRules
+from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
 
 
@@ -18,18 +19,25 @@ class MonthBooks:
     """The month of `run_date`, as lazy DataFrames.
 
     With `first_run_date`, an earlier day of the same month, purchases are worked out for every run
-    date from then on.
+    date from then on. With `store_cycles`, the cycle summary is computed and stored on first use,
+    so that the card tables are read once however many steps need it.
     """
 
     tables: SourceTables
     run_date: date
     rules: BillingRules = DEFAULT_RULES
     first_run_date: date | None = None
+    store_cycles: bool = False
 
     @property
     def month(self) -> Month:
         return Month.of(self.run_date)
 
+    @property
+    def closing_day(self) -> date:
+        """The day under which the run's results are filed."""
+        return day_before(self.run_date)
+
     @cached_property
     def terms(self) -> DataFrame:
         return product_terms(self.tables["sim_products"], self.month, self.rules)
@@ -54,12 +62,13 @@ class MonthBooks:
     def cycle_summary(self) -> DataFrame:
         """The cycle summary of the billable products, with their terms."""
         run_dates = days_between(self.first_run_date or self.run_date, self.run_date)
-        summary = cycles.cycle_summary(self.current_cycles, self.carried_cycles, run_dates)
-        return summary.join(self.billable_terms, "product_id")
+        summary = cycles.cycle_summary(self.cycle_cards, self.current_cycles, self.carried_cycles, run_dates)
+        summary = summary.join(self.billable_terms, "product_id")
+        return materialize(summary, "cycle_summary") if self.store_cycles else summary
 
     @cached_property
     def purchased(self) -> DataFrame:
-        return cycles.purchased_traffic(self.cycle_summary, self.cycle_cards)
+        return cycles.purchased_traffic(self.cycle_summary)
 
     def country_usage(self, network_usage: DataFrame | None = None) -> DataFrame:
         """Billable usage per country, of all the month's records unless `network_usage` is given."""

@@ -7,38 +7,30 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from roamledger.functions.dates import day_before
 from roamledger.operators import costs, cycles, fees
 from roamledger.plans.books import MonthBooks
-from roamledger.plans.snapshots import store_snapshot
+from roamledger.plans.snapshots import ensure_snapshot
 from roamledger.rules import DEFAULT_RULES, BillingRules
 from roamledger.sources.daily_tables import cost_table, snapshot_table
-from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
 
 
+def price_ladders(tables: SourceTables, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
+    """One price ladder in USD per product and country."""
+    listed = fees.per_network(fees.tiers_in_gb(tables["fee_tiers"]), tables["network_countries"])
+    return fees.in_usd(fees.country_fees(listed, rules), tables["sim_products"])
+
+
 @dataclass(frozen=True)
 class Costing:
-    """The steps from one snapshot day and the month's cycle summary to cost rows."""
+    """The steps from a month's books and one snapshot day to cost rows, as lazy DataFrames."""
 
     books: MonthBooks
     snapshot: DataFrame
-    cycle_summary: DataFrame
-
-    @classmethod
-    def from_sources(cls, books: MonthBooks) -> "Costing":
-        """Store nothing. This suits a look at a single step."""
-        return cls(books, books.snapshot(), books.cycle_summary)
-
-    @classmethod
-    def from_table(cls, books: MonthBooks, snapshot_path: str) -> "Costing":
-        """Work from the stored snapshot, and read the card tables once for all steps."""
-        snapshot = ensure_snapshot(books.tables, books.run_date, snapshot_path, books.rules)
-        return cls(books, snapshot, materialize(books.cycle_summary, "cycle_summary"))
 
     @cached_property
     def regular(self) -> DataFrame:
-        return costs.regular_cost(cycles.package_charges(self.cycle_summary), self.books.rules)
+        return costs.regular_cost(cycles.package_charges(self.books.cycle_summary), self.books.rules)
 
     @cached_property
     def split(self) -> DataFrame:
@@ -46,7 +38,7 @@ class Costing:
 
     @cached_property
     def pooling_candidates(self) -> DataFrame:
-        return costs.pooling_candidates(self.snapshot, self.cycle_summary)
+        return costs.pooling_candidates(self.snapshot, self.books.cycle_summary)
 
     @cached_property
     def tier_charges(self) -> DataFrame:
@@ -56,6 +48,10 @@ class Costing:
     def pooling_fees(self) -> DataFrame:
         return fees.total_fees(self.tier_charges)
 
+    @cached_property
+    def cost_rows(self) -> DataFrame:
+        return costs.cost_rows(self.split, self.pooling_fees, self.books.closing_day)
+
 
 class ClosedDay(NamedTuple):
     """One day of the snapshot table and of the cost table."""
@@ -64,45 +60,29 @@ class ClosedDay(NamedTuple):
     costs: DataFrame
 
 
-def price_ladders(tables: SourceTables, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
-    """One price ladder in USD per product and country."""
-    listed = fees.per_network(fees.tiers_in_gb(tables["fee_tiers"]), tables["network_countries"])
-    return fees.in_usd(fees.country_fees(listed, rules), tables["sim_products"])
-
-
-def ensure_snapshot(
-    tables: SourceTables, run_date: date, snapshot_path: str, rules: BillingRules = DEFAULT_RULES
-) -> DataFrame:
-    """The run date's stored snapshot. It is written first unless the table holds all of it."""
-    table, day = snapshot_table(tables.spark, snapshot_path), day_before(run_date)
-    return table.read(day) if table.version(day) else store_snapshot(tables, run_date, snapshot_path, rules)
-
-
 def month_to_date_cost(
     tables: SourceTables, run_date: date, snapshot_path: str, rules: BillingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """USD cost per product and country up to the day before `run_date`: packages and volume fees."""
-    costing = Costing.from_table(MonthBooks(tables, run_date, rules), snapshot_path)
-    return costs.cost_rows(costing.split, costing.pooling_fees, day_before(run_date))
+    """USD cost per product and country up to the day before `run_date`: packages and volume fees.
+
+    It works from that day's stored snapshot, which is stored first if the table lacks it.
+    """
+    books = MonthBooks(tables, run_date, rules, store_cycles=True)
+    return Costing(books, ensure_snapshot(books, snapshot_path)).cost_rows
 
 
 def close_day(
-    tables: SourceTables,
-    run_date: date,
-    snapshot_path: str,
-    cost_path: str,
-    rules: BillingRules = DEFAULT_RULES,
+    tables: SourceTables, run_date: date, snapshot_path: str, cost_path: str, rules: BillingRules = DEFAULT_RULES
 ) -> ClosedDay:
     """Store the run date's snapshot and then its costs, skipping a stage that is already complete.
 
     Stored costs remember the snapshot and the rules that they came from. So closing a day again
     after its snapshot was rerun or restated recomputes them.
     """
-    day = day_before(run_date)
-    snapshot = ensure_snapshot(tables, run_date, snapshot_path, rules)
+    books = MonthBooks(tables, run_date, rules, store_cycles=True)
+    snapshot = ensure_snapshot(books, snapshot_path)
+    table, day = cost_table(tables.spark, cost_path), books.closing_day
     inputs = f"{snapshot_table(tables.spark, snapshot_path).version(day)} {rules}"
-    table = cost_table(tables.spark, cost_path)
     if not table.version(day, built_from=inputs):
-        rows = month_to_date_cost(tables, run_date, snapshot_path, rules)
-        table.replace(rows, [day], built_from=inputs)
+        table.replace(Costing(books, snapshot).cost_rows, [day], built_from=inputs)
     return ClosedDay(snapshot, table.read(day))

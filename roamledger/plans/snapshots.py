@@ -40,6 +40,14 @@ def store_snapshot(
     return table.read(day)
 
 
+def ensure_snapshot(books: MonthBooks, snapshot_path: str) -> DataFrame:
+    """The stored snapshot of the books' run date. It is written first unless the table holds all of it."""
+    table = snapshot_table(books.tables.spark, snapshot_path)
+    if not table.version(books.closing_day):
+        table.replace(books.snapshot(), [books.closing_day])
+    return table.read(books.closing_day)
+
+
 def backfill_snapshots(
     tables: SourceTables,
     first_run: date,
@@ -73,11 +81,11 @@ def restate_snapshot(
     are recomputed and the others are kept. Returns those products' figures before and after. If
     the table doesn't hold the whole day, its on-time snapshot is stored first.
     """
-    table, day = snapshot_table(tables.spark, snapshot_path), day_before(run_date)
+    books, records = MonthBooks(tables, run_date, rules, store_cycles=True), tables["usage_records"]
+    table, day = snapshot_table(tables.spark, snapshot_path), books.closing_day
     if not table.version(day):
-        store_snapshot(tables, run_date, snapshot_path, rules, on_time_only=True)
-    books = MonthBooks(tables, run_date, rules)
-    records = tables["usage_records"]
+        on_time = usage.network_usage(records.where(usage.arrived_before(run_date)), run_date)
+        table.replace(books.snapshot(on_time), [day])
     late = records.where(usage.filed_in(books.month) & ~usage.arrived_before(run_date))
     touched = materialize(late.select("product_id").distinct(), "touched_products")
 

@@ -10,7 +10,7 @@ from roamledger.plans import costs as cost_jobs
 from roamledger.plans.books import MonthBooks
 from roamledger.plans.costs import ClosedDay, Costing
 from roamledger.queries import RUN_DATE
-from roamledger.sources.scratch import scratch_path
+from roamledger.sources.scratch import materialize, scratch_path
 from roamledger.sources.tables import ParquetTables, SourceTables
 
 
@@ -35,17 +35,17 @@ def fee_tier_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def pooling_candidates(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Snapshot usage and traffic of the products that may be charged by volume, per country."""
-    return Costing.from_sources(_books(spark, folder, run_date)).pooling_candidates
+    return _costing(spark, folder, run_date).pooling_candidates
 
 
 def pooling_tier_charges(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Volume fees itemized by tier, to hold against suppliers' invoices."""
-    return Costing.from_sources(_books(spark, folder, run_date)).tier_charges.drop("traffic_gb")
+    return _costing(spark, folder, run_date).tier_charges.drop("traffic_gb")
 
 
 def pooling_fee(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The month-to-date volume fee per product and country."""
-    return Costing.from_sources(_books(spark, folder, run_date)).pooling_fees
+    return _costing(spark, folder, run_date).pooling_fees
 
 
 def regular_cost_few_cycles(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -72,7 +72,7 @@ def regular_cost(spark: SparkSession, folder: str, run_date: date = RUN_DATE) ->
 
 def country_cost_split(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Package costs assigned to countries by their share of the product's traffic."""
-    return Costing.from_sources(_books(spark, folder, run_date)).split
+    return _costing(spark, folder, run_date).split
 
 
 def country_traffic_share(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -102,7 +102,8 @@ def supplier_cost_summary(spark: SparkSession, folder: str, run_date: date = RUN
 
 def cost_coverage_audit(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Products that are charged twice, used but not charged, unused, or lost in the country split."""
-    costing = Costing.from_table(_books(spark, folder, run_date), scratch_path(spark, "snapshots"))
+    books = MonthBooks(ParquetTables(spark, folder), run_date, store_cycles=True)
+    costing = Costing(books, materialize(books.snapshot(), "snapshot"))
     return reports.coverage_findings(costing.snapshot, costing.regular, costing.split, costing.pooling_fees)
 
 
@@ -116,6 +117,11 @@ def _books(spark: SparkSession, folder: str, run_date: date) -> MonthBooks:
     return MonthBooks(ParquetTables(spark, folder), run_date)
 
 
+def _costing(spark: SparkSession, folder: str, run_date: date) -> Costing:
+    books = MonthBooks(ParquetTables(spark, folder), run_date, store_cycles=True)
+    return Costing(books, books.snapshot())
+
+
 def _closed_day(tables: SourceTables, run_date: date) -> ClosedDay:
     warehouse = scratch_path(tables.spark, "close")
     return cost_jobs.close_day(tables, run_date, f"{warehouse}/snapshots", f"{warehouse}/costs")
