@@ -47,6 +47,13 @@ class TreeRules:
         return weights.astype(np.int32), columns[:, : max(1, int(self.feature_share * features))]
 
 
+class _SortedFeatures(NamedTuple):
+    """Per feature: the training rows in its order, with a rank that equal values share, and each row's position."""
+
+    table: np.ndarray
+    positions: np.ndarray
+
+
 class _Level(NamedTuple):
     """The samples of the nodes still growing, one node after another, and each node's number of them."""
 
@@ -54,9 +61,13 @@ class _Level(NamedTuple):
     weights: np.ndarray
     sizes: np.ndarray
 
+    def only(self, nodes: np.ndarray) -> "_Level":
+        samples = np.flatnonzero(nodes.repeat(self.sizes))
+        return _Level(self.rows.take(samples), self.weights.take(samples), self.sizes[nodes])
+
 
 class _Splits(NamedTuple):
-    """Each node's best split. Its children are at twice its index and the next."""
+    """Each node's best split, between the two `rows_around` it. Node n has the children 2n and 2n + 1."""
 
     gain: np.ndarray
     feature: np.ndarray
@@ -83,97 +94,108 @@ def tree_predictions(
     """
     step = np.ptp(y) / _TARGET_STEPS or 1.0
     target = np.rint((y - y.min()) / step)
-    table, positions = _sort_features(x, target)
+    sorted_features = _sort_features(x, target)
     limits = [math.inf if depth == UNLIMITED_DEPTH else depth for depth in depths]
     draws, columns = rules.draw(rng, trees, x.shape)
+    tried = np.arange(rules.split_features or math.isqrt(columns.shape[1]))[:, None]
+
+    # At first each tree is one node, which holds its drawn rows and a copy of every query.
     drawn = np.flatnonzero(draws > 0)
     level = _Level(drawn % len(x), draws.take(drawn), np.count_nonzero(draws, axis=1))
-    tree, seed = np.arange(trees), rng.integers(2**64, size=trees, dtype=np.uint64)
-    tried = np.arange(rules.split_features or math.isqrt(columns.shape[1]))[:, None]
-    query, query_node = np.arange(trees * len(queries)), tree.repeat(len(queries))
+    node_tree, node_seed = np.arange(trees), rng.integers(2**64, size=trees, dtype=np.uint64)
     query_values = np.tile(queries, (trees, 1))
-    reached = np.tile((draws @ target / draws.sum(axis=1))[query_node], (len(limits), 1))
+    query, query_node = np.arange(len(query_values)), node_tree.repeat(len(queries))
+    predictions = np.tile((draws @ target / draws.sum(axis=1))[query_node], (len(limits), 1))
 
     depth = 1
-    while len(tree) and depth <= max(limits):
-        slots = ((seed >> 40).astype(np.intp) + tried) % columns.shape[1]
-        best = _best_splits(table, positions, level, columns.take(tree * columns.shape[1] + slots))
+    while len(node_tree) and depth <= max(limits):
+        slots = ((node_seed >> 40).astype(np.intp) + tried) % columns.shape[1]
+        best = _best_splits(sorted_features, level, columns[node_tree, slots])
+
         threshold = np.where(best.gain > 0, x[best.rows_around, best.feature].sum(axis=0) / 2, np.inf)
-        goes_right = query_values.take(query * x.shape[1] + best.feature[query_node]) > threshold[query_node]
-        query_child = 2 * query_node + goes_right
+        query_child = 2 * query_node + (query_values[query, best.feature[query_node]] > threshold[query_node])
         means = best.child_means[query_child]
-        for prediction, limit in zip(reached, limits):
+        for prediction, limit in zip(predictions, limits):
             if depth <= limit:
                 prediction[query] = means
 
-        rows, weights, sizes = best.children
-        grows = (best.gain > 0).repeat(2) & (sizes >= rules.min_split_rows)
+        grows = (best.gain > 0).repeat(2) & (best.children.sizes >= rules.min_split_rows)
         if importance is None:
             grows &= np.bincount(query_child, minlength=len(grows)) > 0
         else:
             importance += np.bincount(best.feature, best.gain, len(importance)) * step**2
-        child, kept, moving = (np.flatnonzero(mask) for mask in (grows, grows.repeat(sizes), grows[query_child]))
-        level = _Level(rows.take(kept), weights.take(kept), sizes[child])
-        tree, seed = tree[child >> 1], (seed[child >> 1] + (child & 1).astype(np.uint64)) * _SEED_MULTIPLIER
+
+        # The children that grow become the next level, and take their queries along.
+        level = best.children.only(grows)
+        parent, side = np.divmod(np.flatnonzero(grows), 2)
+        node_tree, node_seed = node_tree[parent], (node_seed[parent] + side.astype(np.uint64)) * _SEED_MULTIPLIER
+        moving = np.flatnonzero(grows[query_child])
         query, query_node = query[moving], (grows.cumsum() - 1)[query_child[moving]]
         depth += 1
-    return np.minimum(y.min() + step * reached, y.max()).reshape(len(limits), trees, len(queries))
+    return np.minimum(y.min() + step * predictions, y.max()).reshape(len(limits), trees, len(queries))
 
 
-def _sort_features(x: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per feature, the rows in its order with a rank that equal values share; and each row's position."""
+def _sort_features(x: np.ndarray, target: np.ndarray) -> _SortedFeatures:
     order = np.argsort(x.T, axis=1, kind="stable")
     values = np.take_along_axis(x.T, order, axis=1)
     table = np.zeros(order.shape, _SORTED_ROW)
     table["target"], table["row"] = target[order], order
     table["rank"][:, 1:] = (values[:, 1:] > values[:, :-1]).cumsum(axis=1)
-    return table, order.argsort(axis=1).astype(np.int32)
+    return _SortedFeatures(table, order.argsort(axis=1).astype(np.int32))
 
 
-def _best_splits(table: np.ndarray, positions: np.ndarray, level: _Level, features: np.ndarray) -> _Splits:
-    """Try every threshold of `features[:, node]`. A node that gains nothing sends all its samples left."""
-    rows, weights, sizes = level
-    ends = sizes.cumsum() - 1
-    starts = ends + 1 - sizes
+def _sort_nodes(sorted_features: _SortedFeatures, level: _Level, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The level's samples and their weights as arrays [try, sample], each node sorted by `features[try, node]`.
 
-    # One sort of integers made of (node, position in the feature's order, weight) sorts all nodes.
+    One sort of integers made of (node, position in the feature's order, weight) sorts all nodes at once.
+    """
+    (table, positions), (rows, weights, sizes) = sorted_features, level
     weight_bits, position_bits = int(weights.max()).bit_length(), table.shape[1].bit_length()
     low_bits = position_bits + weight_bits
     nodes = np.arange(len(sizes), dtype=np.int32 if len(sizes) << low_bits < 2**31 else np.int64)
     offsets = (features * table.shape[1]).repeat(sizes, axis=1)
     keys = positions.take(offsets + rows) << weight_bits | ((nodes << low_bits).repeat(sizes) | weights)
     keys.sort(axis=1)
-    samples = table.take(offsets + (keys >> weight_bits & (2**position_bits - 1)))
-    weights = keys & (2**weight_bits - 1)
+    return table.take(offsets + (keys >> weight_bits & (2**position_bits - 1))), keys & (2**weight_bits - 1)
+
+
+def _best_splits(sorted_features: _SortedFeatures, level: _Level, features: np.ndarray) -> _Splits:
+    """Try every threshold of `features[:, node]`. A node that gains nothing sends all its samples left."""
+    samples, weights = _sort_nodes(sorted_features, level, features)
+    sizes, sample_count = level.sizes, len(level.rows)
+    ends = sizes.cumsum() - 1
+    starts = ends + 1 - sizes
 
     def running(values: np.ndarray) -> np.ndarray:
         sums = values.cumsum(axis=1, dtype=values.dtype)
         sums -= (sums[0].take(starts) - values[0].take(starts)).repeat(sizes)
         return sums
 
+    def halves(whole: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return np.array([left, whole - left]).ravel(order="F")
+
+    # A cut reduces the squared error by the node's weight * surplus² / (left weight * right weight).
     left_total, left_weight = running(samples["target"] * weights), running(weights).astype(np.float32)
     total, weight = left_total[0].take(ends), left_weight[0].take(ends)
-    score = left_total.astype(np.float32) - left_weight * (total / weight).astype(np.float32).repeat(sizes)
+    surplus = left_total.astype(np.float32) - left_weight * (total / weight).astype(np.float32).repeat(sizes)
     balance = left_weight * (weight.repeat(sizes) - left_weight)
     separates = balance > 0
     separates[:, :-1] &= samples["rank"][:, 1:] != samples["rank"][:, :-1]
-    score *= score * separates / np.maximum(balance, 1)
+    score = surplus * surplus * separates / np.maximum(balance, 1)
 
     by_position = score.max(axis=0)
     top = np.maximum.reduceat(by_position, starts)
     winners = np.flatnonzero(by_position == top.repeat(sizes))
     last_left = winners[np.searchsorted(winners, ends, side="right") - 1]
-    slot = score.take(last_left, axis=1).argmax(axis=0)
-    chosen, cut = (slot * len(rows)).repeat(sizes) + np.arange(len(rows)), slot * len(rows) + last_left
-    rows = samples.take(chosen)["row"].copy()
-
-    def halves(whole: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return np.array([left, whole - left]).ravel(order="F")
+    best_try = score.take(last_left, axis=1).argmax(axis=0)
 
+    cut = best_try * sample_count + last_left
+    in_split_order = (best_try * sample_count).repeat(sizes) + np.arange(sample_count)
+    rows = samples.take(in_split_order)["row"].copy()
     return _Splits(
         gain=top * weight,
-        feature=features[slot, nodes],
+        feature=features[best_try, np.arange(len(sizes))],
         rows_around=rows.take([last_left, last_left + 1], mode="clip"),
         child_means=halves(total, left_total.take(cut)) / np.maximum(halves(weight, left_weight.take(cut)), 1),
-        children=_Level(rows, weights.take(chosen), halves(sizes, last_left + 1 - starts)),
+        children=_Level(rows, weights.take(in_split_order), halves(sizes, last_left + 1 - starts)),
     )
