@@ -24,7 +24,8 @@ class ColumnCollisionError(ValueError):
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
     """Read files whose header matches `schema`, keeping white space and quoted line breaks.
 
-    Another header is an error. So is a malformed line, unless `options` say otherwise.
+    Another header is an error. So is a malformed line, unless `options` say otherwise. Quoted line
+    breaks keep Spark from splitting a file, so large deliveries should come as many files.
     """
     # By default Spark reads "" as null too. Naming a null marker that no file contains stops that.
     defaults = {"nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}

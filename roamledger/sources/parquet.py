@@ -8,11 +8,14 @@ from pyspark.sql.types import StructType
 
 from roamledger.sources.folders import Folder
 
+MAX_LISTED_PARTITIONS = 1000
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at `path`. One that was never written is empty."""
-    paths = [path] if Folder(spark, path).exists() else []
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    if not Folder(spark, path).exists():
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
@@ -35,8 +38,10 @@ def clustered(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
 def partitions_of(rows: DataFrame, partition: Sequence[str]) -> Column:
     """A filter that prunes a table to the partitions in which `rows` has rows.
 
-    The values are fetched to build it, so the columns must take few values, as calendar parts do.
+    If there are too many to list, as garbled dates can cause, the filter lets every partition through.
     """
-    values = rows.select(*partition).distinct().collect()
+    values = rows.select(*partition).distinct().take(MAX_LISTED_PARTITIONS + 1)
+    if len(values) > MAX_LISTED_PARTITIONS:
+        return F.lit(True)
     combinations = [F.array(*(F.lit(part) for part in value)) for value in values]
     return F.array(*partition).isin(*combinations)

@@ -12,14 +12,58 @@ from roamledger.operators import ensemble
 from roamledger.operators.series import SERIES
 from roamledger.plans.forecasts import MODELS, forecast_demand
 from roamledger.queries import forecasts, purchases
-from tests.support import STATEMENTS, assert_matches_statement, assert_same_rows, configured, connect, data_folder
+from tests.support import (
+    STATEMENTS,
+    assert_matches_statement,
+    assert_same_rows,
+    configured,
+    connect,
+    data_folder,
+    write_tables,
+)
 
 STEP = [*SERIES, "step"]
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return data_folder("sf0.01")
+def days(country, count, usage, **columns):
+    """Daily rows of a market. `usage`, and any other column given, is a function of the day's number."""
+    steady = {"peak": 7, "active_devices": 5, "new_orders": 1, "price_index": 1.0, "is_holiday": 0, "signal_score": 5.0}
+    dates = [date(2024, 11, 1) + timedelta(days=number) for number in range(count)]
+    return [
+        {"country_code": country, "stat_year": day.year, "stat_month": day.month, "stat_day": day.day, **steady}
+        | {name: value_on(number) for name, value_on in {"usage_gb": usage, **columns}.items()}
+        for number, day in enumerate(dates)
+    ]
+
+
+def odd_markets():
+    """Two markets whose demand follows their devices, among copies, gaps, nulls and unusable series."""
+    rng = np.random.default_rng(0)
+
+    def market(country, count):
+        devices = 400 + np.arange(count) + 60 * (np.arange(count) % 7 > 4) + rng.integers(30, size=count)
+        return days(
+            country,
+            count,
+            lambda day: 2.5 * devices[day] + rng.normal(),
+            peak=lambda day: devices[day] // 3,
+            active_devices=lambda day: devices[day],
+            signal_score=lambda day: None if day % 40 == 9 else rng.uniform(40, 90),
+        )
+
+    rows = [row for row in market("NA", 110) + market("FR", 150) if rng.random() > 0.03]
+    impossible = [rows[0] | {"stat_day": 0}, rows[1] | {"stat_month": 2, "stat_day": 30}]
+    unusable = days("short", 89, float) + days("blank", 120, float, price_index=lambda _: None)
+    return [*rows, *rows[:40], *impossible, *unusable, *days("flat", 91, lambda _: 3.0)]
+
+
+@pytest.fixture(scope="module", params=["given", "odd"])
+def folder(request, tmp_path_factory):
+    if request.param == "given":
+        return data_folder("sf0.01")
+    countries = ["NA", "NA", "FR", "fr", "short"]
+    plans = [{"plan_id": number, "country_code": code, "inflate_factor": 0.2} for number, code in enumerate(countries)]
+    return write_tables(tmp_path_factory.mktemp("odd"), country_days=odd_markets(), purchase_plans=plans)
 
 
 @pytest.fixture(scope="module")
@@ -165,18 +209,9 @@ def test_skill_compares_each_model_with_the_best_naive_method(spark, folder, dem
 
 
 def test_other_settings_odd_rows_and_other_countries(tables_of):
-    def days(country, count, usage):
-        dates = [date(2024, 11, 1) + timedelta(days=offset) for offset in range(count)]
-        steady = {"peak": 7, "new_orders": 1, "price_index": 1.0, "is_holiday": 0, "signal_score": 50.0}
-        return [
-            {"country_code": country, "stat_year": day.year, "stat_month": day.month, "stat_day": day.day}
-            | {"usage_gb": float(usage(offset)), "active_devices": offset, **steady}
-            for offset, day in enumerate(dates)
-        ]
-
     grid = ForestGrid(TreeRules(), trees=(5, 20), depths=(2, 0))
     settings = ForecastSettings(holdout=7, horizon=10, min_rows=50, grids={FOREST: grid, SAMPLED_FOREST: grid})
-    line = days("NA", 70, lambda offset: 100 + 3 * offset)
+    line = days("NA", 70, lambda offset: 100 + 3 * offset, active_devices=int)
     odd = [*line[:9], line[3] | {"stat_day": 0}, line[4] | {"stat_day": 31}, line[5] | {"stat_month": 13}]
     others = [*days("short", 20, float), *days("zero", 80, lambda _: 0)]
     alone = ordered(forecast_demand(tables_of(country_days=line), settings))

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from roamledger.sources.daily_tables import COST_SCHEMA, cost_table
+from roamledger.sources.parquet import MAX_LISTED_PARTITIONS, partitions_of
 from roamledger.sources.scratch import materialize, shared_folder
 from roamledger.sources.tables import CatalogTables, MissingColumnsError, ParquetTables
 from tests.support import rows_of
@@ -46,6 +47,11 @@ def test_a_cluster_has_to_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize(("touched", "kept"), [(0, 0), (3, 3), (MAX_LISTED_PARTITIONS + 1, 5000)])
+def test_pruning_lists_few_partitions_and_never_misses_one(spark, touched, kept):
+    assert spark.range(5000).where(partitions_of(spark.range(touched), ["id"])).count() == kept
+
+
 def test_replacing_a_day_keeps_the_others(spark, tmp_path):
     table = cost_table(spark, str(tmp_path / "costs"))
     table.replace(costs(spark, ("a", MONDAY), ("b", TUESDAY)), [MONDAY, TUESDAY])
