@@ -13,6 +13,17 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join on equally typed `keys`, for when one key may hold a large share of the rows.
+
+    Adaptive execution splits a hot key only in a join that has a shuffle of its own on both sides,
+    and whose partitioning no later step relies on. A join with an aggregate by the same key has
+    neither. Joining on the keys' hash as well gives it both, and a small side is still broadcast.
+    """
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
+
+
 def outer_merge(
     left: DataFrame,
     right: DataFrame,
@@ -30,9 +41,9 @@ def outer_merge(
     ours = _keyed(left, left_keys, "ours", nulls_match)
     theirs = _keyed(right, right_keys, "theirs", nulls_match)
     merged = stack(
-        ours.join(theirs, "key"),
-        ours.join(theirs.select("key").distinct(), "key", "left_anti"),
-        theirs.join(ours.select("key").distinct(), "key", "left_anti"),
+        spread_join(ours, theirs, ["key"]),
+        spread_join(ours, theirs.select("key").distinct(), ["key"], "left_anti"),
+        spread_join(theirs, ours.select("key").distinct(), ["key"], "left_anti"),
     )
     sides = {"ours": left.columns, "theirs": right.columns}
     columns = [

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roamledger.operators.combine import spread_join
 from roamledger.sources.scratch import materialize
 
 _ENDS = ["node", "other"]
@@ -20,7 +21,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     roots = materialize(_roots(materialize(links.select(*_ENDS), "links"), seed=0), "roots")
     groups = roots.groupBy("root").agg(F.min("node").alias("least_node"), F.count("*").alias("group_size"))
-    return roots.join(groups, "root").drop("root")
+    return spread_join(roots, groups, ["root"]).drop("root")
 
 
 def _roots(links: DataFrame, seed: int) -> DataFrame:
@@ -39,5 +40,5 @@ def _roots(links: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the values of `column` that the two-column table `names` has a new name for."""
-    joined = rows.join(names.toDF(column, "new_name"), column, "left")
+    joined = spread_join(rows, names.toDF(column, "new_name"), [column], "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

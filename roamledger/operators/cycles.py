@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.dates import Month, date_of
-from roamledger.operators.combine import stack
+from roamledger.operators.combine import spread_join, stack
 from roamledger.operators.products import billing_days, package_value
 
 # A product whose cards share one or two cycles in a month is bought in batches, so whole packages
@@ -29,7 +29,7 @@ def cycle_cards(card_billing: DataFrame, card_cycles: DataFrame, month: Month) -
     # Repeats go before the join, where they would multiply.
     cycles = card_cycles.where(runs_in | starts_here).select("imsi", "cycle_time", "cycle_end_time")
     cards = card_billing.where(F.col("product_id").isNotNull()).select("imsi", "product_id")
-    return cards.distinct().join(cycles.distinct(), "imsi")
+    return spread_join(cards.distinct(), cycles.distinct(), ["imsi"])
 
 
 def current_cycles(cards: DataFrame, month: Month) -> DataFrame:
@@ -61,7 +61,7 @@ def cycle_counts(current: DataFrame) -> DataFrame:
 def prorated(cycles: DataFrame, days: str, terms: DataFrame) -> DataFrame:
     """The cycles joined with `terms`, plus the traffic and cost of the days in column `days`."""
     packages = F.col(days) / F.col("billing_days") * F.col("cards")
-    return cycles.join(terms, "product_id").withColumns(package_value(packages))
+    return spread_join(cycles, terms, ["product_id"]).withColumns(package_value(packages))
 
 
 def cycle_summary(cards: DataFrame, current: DataFrame, carried: DataFrame, run_dates: Sequence[date]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.models.similarity import Scorer, closest_names, subsequence_ratio
+from roamledger.operators.combine import spread_join
 from roamledger.operators.tasks import Group, Result, apply_per_group
 from roamledger.sources.schemas import DOUBLE, TEXT, schema_of
 
@@ -71,7 +72,7 @@ def best_matches(
             F.max("score").alias("score"),
         )
     )
-    matched = offers.join(winners, key, "left")
+    matched = spread_join(offers, winners, key, "left")
     return matched.select(*offers.columns, f"matched_{label}", "score").drop("match_name")
 
 
@@ -90,7 +91,7 @@ def _tile_cells(names: DataFrame, block: str, names_per_tile: int) -> DataFrame:
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
-        names.join(tile_counts.where(F.least("offer_tiles", "candidate_tiles") > 0), block)
+        spread_join(names, tile_counts.where(F.least("offer_tiles", "candidate_tiles") > 0), [block])
         .withColumn("offer_tile", tiles(is_open_offer, "offer_tiles"))
         .withColumn("candidate_tile", tiles(is_candidate, "candidate_tiles"))
         .select(block, "offer_tile", "candidate_tile", "match_name", "label", "is_candidate")

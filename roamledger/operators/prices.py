@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.text import split_codes, strip_tokens
 from roamledger.models.similarity import Scorer
-from roamledger.operators.combine import outer_merge, stack
+from roamledger.operators.combine import outer_merge, spread_join, stack
 from roamledger.operators.matching import best_matches
 
 # What separates the network codes in the sheets that list several.
@@ -149,9 +149,9 @@ def price_lookup(summary: DataFrame) -> DataFrame:
 
 def first_known_code(offers: DataFrame, lookup: DataFrame) -> DataFrame:
     """`list_offers` with the `matched_plmn` and lookup row of the first listed code that has one."""
+    codes = offers.select("list_row_id", F.posexplode("codes").alias("position", "matched_plmn"))
     matches = (
-        offers.select("list_row_id", F.posexplode("codes").alias("position", "matched_plmn"))
-        .join(lookup.withColumnRenamed("plmn", "matched_plmn"), "matched_plmn")
+        spread_join(codes, lookup.withColumnRenamed("plmn", "matched_plmn"), ["matched_plmn"])
         .groupBy("list_row_id")
         .agg(F.min_by(F.struct("matched_plmn", *_SUMMARY_VALUES), "position").alias("first"))
         .select("list_row_id", "first.*")
@@ -162,7 +162,7 @@ def first_known_code(offers: DataFrame, lookup: DataFrame) -> DataFrame:
 def unlisted_prices(summary: DataFrame, offers: DataFrame) -> DataFrame:
     """The rows of the price summary whose code is in no list of `list_offers`, or is null."""
     listed = offers.select(F.explode("codes").alias("plmn")).distinct()
-    return summary.join(listed, "plmn", "left_anti").select(*SUMMARY_COLUMNS)
+    return spread_join(summary, listed, ["plmn"], "left_anti").select(*SUMMARY_COLUMNS)
 
 
 def price_comparison(summary: DataFrame, offers: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roamledger.operators.combine import spread_join
 from roamledger.sources.scratch import materialize
 
 LARGE_GROUP_ROWS = 20_000
@@ -33,9 +34,8 @@ def with_running_total(
     """
     keys = large.columns
     piece = [*keys, "stretch"]
-    cut = rows.join(large.withColumn("is_large", F.lit(True)), keys, "left").withColumn(
-        "stretch", F.when(F.col("is_large"), stretch)
-    )
+    cut = spread_join(rows, large.withColumn("is_large", F.lit(True)), keys, "left")
+    cut = cut.withColumn("stretch", F.when(F.col("is_large"), stretch))
     pieces = Window.partitionBy(*keys).orderBy("stretch")
     carried = (
         cut.where("is_large")

@@ -70,10 +70,17 @@ class MonthBooks:
     def purchased(self) -> DataFrame:
         return cycles.purchased_traffic(self.cycle_summary)
 
+    def network_usage(self, *, on_time_only: bool = False) -> DataFrame:
+        """The month's usage per network: of all records, or of those received before the run date."""
+        records = self.tables["usage_records"]
+        if on_time_only:
+            records = records.where(usage.arrived_before(self.run_date))
+        return usage.network_usage(records, self.run_date)
+
     def country_usage(self, network_usage: DataFrame | None = None) -> DataFrame:
         """Billable usage per country, of all the month's records unless `network_usage` is given."""
         if network_usage is None:
-            network_usage = usage.network_usage(self.tables["usage_records"], self.run_date)
+            network_usage = self.network_usage()
         return usage.country_usage(network_usage, self.tables["network_countries"], self.billable_terms)
 
     def allocated_traffic(self, network_usage: DataFrame | None = None) -> DataFrame:

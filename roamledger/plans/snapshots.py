@@ -31,20 +31,16 @@ def store_snapshot(
 
     With `on_time_only`, records that arrived after the run date began are left for `restate_snapshot`.
     """
-    records = tables["usage_records"]
-    if on_time_only:
-        records = records.where(usage.arrived_before(run_date))
-    rows = MonthBooks(tables, run_date, rules).snapshot(usage.network_usage(records, run_date))
-    table, day = snapshot_table(tables.spark, snapshot_path), day_before(run_date)
-    table.replace(rows, [day])
-    return table.read(day)
+    books, table = MonthBooks(tables, run_date, rules), snapshot_table(tables.spark, snapshot_path)
+    table.replace(books.snapshot(books.network_usage(on_time_only=on_time_only)), [books.closing_day])
+    return table.read(books.closing_day)
 
 
-def ensure_snapshot(books: MonthBooks, snapshot_path: str) -> DataFrame:
+def ensure_snapshot(books: MonthBooks, snapshot_path: str, *, on_time_only: bool = False) -> DataFrame:
     """The stored snapshot of the books' run date. It is written first unless the table holds all of it."""
     table = snapshot_table(books.tables.spark, snapshot_path)
     if not table.version(books.closing_day):
-        table.replace(books.snapshot(), [books.closing_day])
+        table.replace(books.snapshot(books.network_usage(on_time_only=on_time_only)), [books.closing_day])
     return table.read(books.closing_day)
 
 
@@ -81,19 +77,16 @@ def restate_snapshot(
     are recomputed and the others are kept. Returns those products' figures before and after. If
     the table doesn't hold the whole day, its on-time snapshot is stored first.
     """
-    books, records = MonthBooks(tables, run_date, rules, store_cycles=True), tables["usage_records"]
-    table, day = snapshot_table(tables.spark, snapshot_path), books.closing_day
-    if not table.version(day):
-        on_time = usage.network_usage(records.where(usage.arrived_before(run_date)), run_date)
-        table.replace(books.snapshot(on_time), [day])
-    late = records.where(usage.filed_in(books.month) & ~usage.arrived_before(run_date))
+    books = MonthBooks(tables, run_date, rules, store_cycles=True)
+    # The day's files are about to be replaced, and the report still needs their rows.
+    before = materialize(ensure_snapshot(books, snapshot_path, on_time_only=True), "snapshot_before")
+    late = tables["usage_records"].where(usage.filed_in(books.month) & ~usage.arrived_before(run_date))
     touched = materialize(late.select("product_id").distinct(), "touched_products")
 
     def of_touched(rows: DataFrame) -> DataFrame:
         return rows.join(touched, "product_id", "left_semi")
 
-    # The day's files are about to be replaced, and the report still needs their rows.
-    before = materialize(table.read(day), "snapshot_before")
-    restated = books.snapshot(of_touched(usage.network_usage(records, run_date)))
-    table.replace(before.join(touched, "product_id", "left_anti").unionByName(restated), [day])
-    return snapshot_changes(of_touched(before), of_touched(table.read(day)))
+    restated = books.snapshot(of_touched(books.network_usage()))
+    table = snapshot_table(tables.spark, snapshot_path)
+    table.replace(before.join(touched, "product_id", "left_anti").unionByName(restated), [books.closing_day])
+    return snapshot_changes(of_touched(before), of_touched(table.read(books.closing_day)))

@@ -42,7 +42,11 @@ class RunningJob(NamedTuple):
 
 
 def computed_once(publish: Publisher) -> Publisher:
-    """For the batches of a stateful stream, which every read would compute again and none may skip."""
+    """Compute each batch of a stateful stream in full before `publish` reads it.
+
+    Otherwise every read would update the state again, and a read that Spark cuts short would leave
+    part of the state uncommitted.
+    """
 
     def cached(batch: DataFrame, batch_id: int) -> None:
         try:

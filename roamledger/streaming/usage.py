@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roamledger.functions.dates import hour_of
 from roamledger.functions.numbers import record_gb
 from roamledger.operators.cards import CARD_MONTH, cap_crossings
+from roamledger.operators.combine import spread_join
 from roamledger.operators.products import is_billable
 from roamledger.operators.running import LARGE_GROUP_ROWS
 from roamledger.operators.usage import ROAMING, countries_of_networks, filed_in
@@ -125,7 +126,7 @@ def card_cap_alerts(records: DataFrame, sink: Sink, cap_gb: float = FAIR_USE_GB)
         in_months = partitions_of(new, USAGE_MONTH)
         changed = totals.read(new.sparkSession).where(in_months & (F.col("last_batch") == batch_id))
         over = overwrite_table(changed.where(F.col("gb") > cap_gb), f"{sink.state_path}/over_cap")
-        history = ledger.read(new.sparkSession).where(in_months).join(over, CARD_MONTH, "left_semi")
+        history = spread_join(ledger.read(new.sparkSession).where(in_months), over, CARD_MONTH, "left_semi")
         table.upsert(cap_crossings(history, over.where(F.col("records") >= LARGE_GROUP_ROWS), cap_gb))
 
     return keep_table(traffic, table, sink, publish)

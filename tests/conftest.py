@@ -4,6 +4,12 @@ from roamledger.session import build_session
 from roamledger.sources.tables import ParquetTables
 from tests.support import write_tables
 
+# The skew tests read task metrics from the event log, and have no use for query plans there.
+BULKY_EVENTS = [
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -11,6 +17,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.driver.memory": "6g",
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.excludedPatterns": ",".join(BULKY_EVENTS),
+        "spark.eventLog.rolling.enabled": "false",
         "spark.log.level": "ERROR",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.shuffle.partitions": "8",

@@ -17,6 +17,9 @@ from roamledger.sources.schemas import SOURCE_SCHEMAS
 
 STATEMENTS = load_statements()
 
+# The source tables with a unique key, which never have repeated rows.
+KEYED_TABLES = {"sim_products", "fee_tiers", "price_sheets", "sim_stock", "purchase_plans"}
+
 
 def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"

@@ -9,6 +9,7 @@ import pytest
 from roamledger.queries.catalog import QUERIES
 from roamledger.sources.schemas import SOURCE_SCHEMAS
 from tests.support import (
+    KEYED_TABLES,
     STATEMENTS,
     assert_matches_statement,
     configured,
@@ -19,7 +20,7 @@ from tests.support import (
 
 STATED = sorted(set(QUERIES) & set(STATEMENTS))
 
-# Per table, the columns that are never null. Tables with a unique key have no repeated rows.
+# Per table, the columns that are never null.
 FILLED_COLUMNS = {
     "usage_records": {"record_id", "start_time", "received_at", "usage_year", "usage_month", "usage_day"},
     "sim_products": {"product_id"},
@@ -34,7 +35,6 @@ FILLED_COLUMNS = {
     "sim_stock": {"stock_id", "product_id"},
     "purchase_plans": {"plan_id", "country_code"},
 }
-KEYED_TABLES = {"sim_products", "fee_tiers", "price_sheets", "sim_stock", "purchase_plans"}
 
 UNUSUAL_SESSION = {
     "spark.sql.adaptive.enabled": "false",

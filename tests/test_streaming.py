@@ -11,7 +11,7 @@ from roamledger.streaming import tables as keyed_tables
 from roamledger.streaming import usage as streams
 from roamledger.streaming.jobs import Sink
 from roamledger.streaming.tables import KeyedTable
-from tests.rows import NETWORKS, at, record
+from tests.rows import NETWORKS, at, product, record
 from tests.support import STATEMENTS, assert_matches_statement, assert_same_rows, data_folder, write_rows
 
 JOBS = {
@@ -81,6 +81,17 @@ def test_an_old_copy_is_dropped_and_a_late_record_joins_its_own_hour(spark, tabl
     assert_same_rows(hours, [(at("2025-03-01"), 2, 3.0), (at("2025-03-09"), 1, 4.0)])
 
 
+def test_totals_are_kept_off_the_heap_without_changing_the_session(spark, tables_of, tmp_path):
+    tables = tables_of(usage_records=[record(2)], sim_products=[product()], network_countries=NETWORKS)
+    sink = Sink(str(tmp_path / "result"), str(tmp_path / "state"), interval="1 second")
+    job = streams.month_to_date_usage(tables.stream("usage_records"), tables, sink)
+    job.query.processAllAvailable()
+    job.query.stop()
+    assert_same_rows(job.final_rows(), [(2025, 3, "p", "FR", 0, 1, 2.0)])
+    assert any("rocksdb" in metric for metric in job.query.recentProgress[0].stateOperators[0].customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_an_upsert_that_stops_while_publishing_loses_no_row(spark, tmp_path, monkeypatch):
     table = KeyedTable(str(tmp_path / "table"), schema_of(key=TEXT, value=INT, month=INT), ["key"], ["month"])
 
