@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roamledger.functions.numbers import MB_PER_GB
+from roamledger.operators.combine import spread_join
 from roamledger.rules import BillingRules
 
 # The upper bound that stands in for "no limit", which fee lists write as a negative number.
@@ -56,7 +57,7 @@ def country_fees(fees: DataFrame, rules: BillingRules) -> DataFrame:
 def in_usd(fees: DataFrame, products: DataFrame) -> DataFrame:
     """Replace `fee_per_gb` by `usd_per_gb`, at the product's settlement rate."""
     return (
-        fees.join(products.select("product_id", "settle_accounts_rate"), "product_id", "left")
+        spread_join(fees, products.select("product_id", "settle_accounts_rate"), ["product_id"], "left")
         .withColumn("usd_per_gb", F.col("fee_per_gb") * F.col("settle_accounts_rate"))
         .drop("fee_per_gb", "settle_accounts_rate")
     )

@@ -5,18 +5,15 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.dates import date_of, hour_of, midnight
 from roamledger.functions.numbers import record_gb
-from roamledger.operators.usage import countries_of_networks
+from roamledger.operators.usage import per_country
 
 COUNTRY_DAY = ["country_code", "ds"]
 
 
 def daily_load(records: DataFrame, networks: DataFrame) -> DataFrame:
     """Sessions, active cards, usage and peak concurrent sessions per country and day of session start."""
-    sessions = (
-        records.select("record_id", "imsi", "mcc", "start_time", "duration_s", record_gb().alias("gb"))
-        .distinct()
-        .join(countries_of_networks(networks), "mcc")
-    )
+    delivered = records.select("record_id", "imsi", "mcc", "start_time", "duration_s", record_gb().alias("gb"))
+    sessions = per_country(delivered.distinct(), networks)
     started = sessions.groupBy("country_code", date_of("start_time").alias("ds")).agg(
         F.count("*").alias("sessions"),
         F.count_distinct("imsi").alias("active_cards"),

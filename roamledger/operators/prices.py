@@ -63,10 +63,9 @@ def coded_prices(sheets: DataFrame, spellings: DataFrame) -> DataFrame:
         F.round(F.col("price") * SHEET_B_USD_RATE, PRICE_DECIMALS).alias("price_b"),
         "network_types",
     )
-    return (
-        outer_merge(single.distinct(), listed, ["plmn"], ["plmn"], nulls_match=False)
-        .join(spellings.distinct(), "country", "left")
-        .select("country", "country_code", "plmn", "carrier", "price_a", "price_b", "network_types")
+    merged = outer_merge(single.distinct(), listed, ["plmn"], ["plmn"], nulls_match=False)
+    return spread_join(merged, spellings.distinct(), ["country"], "left").select(
+        "country", "country_code", "plmn", "carrier", "price_a", "price_b", "network_types"
     )
 
 
@@ -173,4 +172,4 @@ def price_comparison(summary: DataFrame, offers: DataFrame) -> DataFrame:
 
 def _with_country_code(offers: DataFrame, networks: DataFrame) -> DataFrame:
     codes = networks.select(F.col("description").alias("country"), "country_code").distinct()
-    return offers.join(codes, "country", "left")
+    return spread_join(offers, codes, ["country"], "left")

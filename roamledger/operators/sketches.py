@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.dates import date_of
 from roamledger.functions.numbers import record_gb
-from roamledger.operators.usage import countries_of_networks
+from roamledger.operators.usage import per_country
 
 # 2^13 HyperLogLog registers give a standard error of about 1.1%.
 REGISTER_BITS = 13
@@ -26,12 +26,14 @@ def active_cards(records: DataFrame, networks: DataFrame) -> DataFrame:
     Records are sketched once, per network and day. Countries and months are unions of those sketches.
     """
     month_so_far = Window.partitionBy("country_code", F.trunc("ds", "month")).orderBy("ds")
-    return (
+    sketches = (
         records.where(F.col("imsi").isNotNull())
         .groupBy("mcc", date_of("start_time").alias("ds"))
         # The sketch would pass over an empty imsi; its hash it counts.
         .agg(F.hll_sketch_agg(F.xxhash64("imsi"), REGISTER_BITS).alias("cards"))
-        .join(countries_of_networks(networks), "mcc")
+    )
+    return (
+        per_country(sketches, networks)
         .groupBy("country_code", "ds")
         .agg(F.hll_union_agg("cards").alias("cards"))
         .select(
@@ -48,8 +50,7 @@ def card_usage_quantiles(records: DataFrame, networks: DataFrame) -> DataFrame:
     country_month = ["country_code", "usage_year", "usage_month"]
     estimates = F.percentile_approx("card_gb", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        records.where(F.col("imsi").isNotNull())
-        .join(countries_of_networks(networks), "mcc")
+        per_country(records.where(F.col("imsi").isNotNull()), networks)
         .groupBy(*country_month, "imsi")
         .agg(F.sum(record_gb()).alias("card_gb"))
         .where(F.col("card_gb").isNotNull())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.dates import Month, date_of, midnight
 from roamledger.functions.numbers import record_gb
+from roamledger.operators.combine import spread_join
 from roamledger.rules import BillingRules
 
 # Values of is_local.
@@ -38,9 +39,10 @@ def has_valid_flag() -> Column:
     return F.coalesce(F.col("is_local").isin(ROAMING, LOCAL), F.lit(False))
 
 
-def countries_of_networks(networks: DataFrame) -> DataFrame:
-    """Each distinct pair of an mcc and a known country_code."""
-    return networks.where(F.col("country_code").isNotNull()).select("mcc", "country_code").distinct()
+def per_country(rows: DataFrame, networks: DataFrame, how: str = "inner") -> DataFrame:
+    """Each row once per distinct known `country_code` of its mcc."""
+    countries = networks.where(F.col("country_code").isNotNull()).select("mcc", "country_code").distinct()
+    return spread_join(rows, countries, ["mcc"], how)
 
 
 def network_usage(records: DataFrame, run_date: date) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roamledger.functions.numbers import parse_number, record_gb
+from roamledger.operators.combine import spread_join
 from roamledger.operators.usage import has_valid_flag
 from roamledger.sources.csv_files import read_csv
 from roamledger.sources.parquet import clustered, partitions_of, read_table
@@ -49,9 +50,11 @@ def with_status(records: DataFrame, products: DataFrame, networks: DataFrame) ->
         .when(~has_valid_flag(), "bad_flag")
         .otherwise(ACCEPTED)
     )
+    known_products = products.select("product_id", F.lit(True).alias("known_product"))
+    known_networks = networks.select("mcc", F.lit(True).alias("known_mcc")).distinct()
+    with_product = spread_join(records, known_products, ["product_id"], "left")
     return (
-        records.join(products.select("product_id", F.lit(True).alias("known_product")), "product_id", "left")
-        .join(networks.select("mcc", F.lit(True).alias("known_mcc")).distinct(), "mcc", "left")
+        spread_join(with_product, known_networks, ["mcc"], "left")
         .withColumns({"up_bytes": parse_number("up_flux"), "down_bytes": parse_number("down_flux")})
         .select(*records.columns, status.alias("status"))
     )

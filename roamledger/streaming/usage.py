@@ -16,7 +16,7 @@ from roamledger.operators.cards import CARD_MONTH, cap_crossings
 from roamledger.operators.combine import spread_join
 from roamledger.operators.products import is_billable
 from roamledger.operators.running import LARGE_GROUP_ROWS
-from roamledger.operators.usage import ROAMING, countries_of_networks, filed_in
+from roamledger.operators.usage import ROAMING, filed_in, per_country
 from roamledger.plans.books import MonthBooks
 from roamledger.rules import DEFAULT_RULES, FAIR_USE_GB, BillingRules
 from roamledger.sources.parquet import overwrite_table, partitions_of
@@ -90,12 +90,11 @@ def hourly_country_usage(records: DataFrame, tables: SourceTables, sink: Sink) -
     table = KeyedTable(sink.table_path, HOURLY_SCHEMA, ["month_start", "country_code", "hour_start"], ["month_start"])
     sessions = records.select(*LEDGER_COLUMNS, "mcc", "is_local", "start_time", record_gb().alias("gb"))
     ledger = RecordLedger(f"{sink.state_path}/ledger", sessions.schema)
-    countries = countries_of_networks(tables["network_countries"])
+    networks = tables["network_countries"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         hours = (
-            ledger.admit(batch, batch_id)
-            .join(countries, "mcc", "left")
+            per_country(ledger.admit(batch, batch_id), networks, "left")
             .withColumns({"month_start": F.trunc("start_time", "month"), "hour_start": hour_of("start_time")})
             .groupBy(*table.keys)
             .agg(
