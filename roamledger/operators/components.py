@@ -26,7 +26,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 def _roots(links: DataFrame, seed: int) -> DataFrame:
     """Each `node` with a `root` that its whole group shares. Choices are hashes, so retries repeat them."""
-    ranked_ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in _ENDS]
+    # The first pass goes by name alone, which at once collapses every star around its least node.
+    ranks = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in _ENDS}
+    ranked_ends = [F.struct(rank.alias("rank"), F.col(end).alias("id")) for end, rank in ranks.items()]
     merges = (
         links.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ranked_ends).alias("lower_end"))
         .groupBy("node")

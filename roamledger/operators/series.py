@@ -93,8 +93,8 @@ def describe_split(series: DataFrame, settings: ForecastSettings) -> DataFrame:
     )
 
 
-def forecast_steps(history: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """The `step`, `ds` and `actual` to forecast: the held-out rows, then each day of the horizon."""
+def with_step_dates(predictions: DataFrame, history: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Give each predicted `step` its `ds` and `actual`: those of a held-out row, or a day of the horizon."""
     days_ahead = F.sequence(F.lit(0), F.when(F.col("step") == settings.holdout, settings.horizon).otherwise(0))
     return (
         history.where(F.col("step") > 0)
@@ -105,6 +105,7 @@ def forecast_steps(history: DataFrame, settings: ForecastSettings) -> DataFrame:
             F.date_add("ds", "ahead").alias("ds"),
             F.when(F.col("ahead") == 0, F.col("value")).alias("actual"),
         )
+        .join(predictions, [*SERIES, "step"])
     )
 
 

@@ -114,7 +114,7 @@ def country_coverage(summary: DataFrame) -> DataFrame:
 def code_groups(sheets: DataFrame) -> DataFrame:
     """Each listed network code, with the least code and the size of the family that lists tie it to.
 
-    A list is linked as a star around one of its codes, which connects the same codes as all its pairs.
+    A list is linked as a star around its least code, which connects the same codes as all its pairs.
     """
     lists = stack(
         *(

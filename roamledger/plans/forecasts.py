@@ -30,10 +30,6 @@ class DemandModels:
     def history(self) -> DataFrame:
         return series.long_enough(series.lag_features(self.tables["country_days"]), self.settings)
 
-    @cached_property
-    def steps(self) -> DataFrame:
-        return series.forecast_steps(self.history, self.settings)
-
     @cached_property
     def decomposed(self) -> DataFrame:
         return materialize(fitting.with_components(self.history), "decomposed_series")
@@ -56,18 +52,12 @@ class DemandModels:
         inputs = self.forest_inputs.where((F.col("step") <= 0) | (F.col("is_drawn") == drawn))
         return fitting.predict_forests(inputs, self.scores, self.settings)
 
-    def arima_predictions(self) -> DataFrame:
-        return fitting.predict_arima(self.history, self.settings)
-
-    def dated(self, predictions: DataFrame) -> DataFrame:
-        """Predictions by step, with each step's date and actual value."""
-        return self.steps.join(predictions, _STEP)
-
 
 def tuning_report(tables: SourceTables, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
     """Every forest setting's score, the mean and spread over its grid, and the best one's held-out error."""
     models = DemandModels(tables, settings)
-    held_out = ensemble.holdout_errors(models.dated(models.forest_predictions(drawn=False)))
+    predictions = series.with_step_dates(models.forest_predictions(drawn=False), models.decomposed, settings)
+    held_out = ensemble.holdout_errors(predictions)
     grid = all_rows_in_order(fitting.SERIES_MODEL, fitting.SETTING)
     return models.scores.join(held_out, fitting.SERIES_MODEL).select(
         *models.scores.columns,
@@ -86,9 +76,9 @@ def forecast_demand(tables: SourceTables, settings: ForecastSettings = DEFAULT_F
     if set(settings.grids) != {FOREST, SAMPLED_FOREST}:
         raise ValueError(f"the blends need grids for {FOREST} and {SAMPLED_FOREST}")
     models = DemandModels(tables, settings)
-    predictions = stack(models.forest_predictions(), models.arima_predictions().withColumn("model", F.lit(ARIMA)))
-    side_by_side = predictions.groupBy(*_STEP).agg(
-        *(F.max(F.when(F.col("model") == model, F.rint("prediction"))).alias(model) for model in MODELS)
-    )
-    chosen = ensemble.with_choice(ensemble.with_blends(models.dated(side_by_side), MODELS))
+    arima = fitting.predict_arima(models.decomposed, settings).withColumn("model", F.lit(ARIMA))
+    by_model = [F.max(F.when(F.col("model") == model, F.rint("prediction"))).alias(model) for model in MODELS]
+    side_by_side = stack(models.forest_predictions(), arima).groupBy(*_STEP).agg(*by_model)
+    steps = series.with_step_dates(side_by_side, models.decomposed, settings)
+    chosen = ensemble.with_choice(ensemble.with_blends(steps, MODELS))
     return ensemble.with_tolerances(chosen.select(*_STEP, "ds", "actual", *MODELS, "blend", "forecast"))

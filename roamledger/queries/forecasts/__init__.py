@@ -90,8 +90,8 @@ def sampled_forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' forecast from its own past alone, with the orders of the model chosen for it."""
-    models = _models(spark, folder)
-    return _as_forecast(models.dated(models.arima_predictions()))
+    history = _models(spark, folder).history
+    return _as_forecast(fitting.predict_arima(history, DEFAULT_FORECAST), history)
 
 
 def country_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +122,9 @@ def _naive(spark: SparkSession, folder: str) -> DataFrame:
 def _single_forest(spark: SparkSession, folder: str, model: str) -> DataFrame:
     settings = replace(DEFAULT_FORECAST, grids={model: DEFAULT_FORECAST.grids[model]})
     models = DemandModels(ParquetTables(spark, folder), settings)
-    return _as_forecast(models.dated(models.forest_predictions().drop("model")))
+    return _as_forecast(models.forest_predictions().drop("model"), models.decomposed)
 
 
-def _as_forecast(predictions: DataFrame) -> DataFrame:
-    return predictions.withColumn("prediction", F.rint("prediction")).withColumnRenamed("prediction", "forecast")
+def _as_forecast(predictions: DataFrame, history: DataFrame) -> DataFrame:
+    dated = series.with_step_dates(predictions, history, DEFAULT_FORECAST)
+    return dated.withColumn("prediction", F.rint("prediction")).withColumnRenamed("prediction", "forecast")
