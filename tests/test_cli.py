@@ -4,7 +4,7 @@ import pytest
 
 from roamledger.cli import main
 from tests.rows import NETWORKS, cards, product, record
-from tests.support import assert_same_rows, data_folder
+from tests.support import STATEMENTS, assert_matches_statement, assert_same_rows, data_folder
 
 
 @pytest.fixture
@@ -48,6 +48,18 @@ def test_jobs_run_from_the_command_line(run, tmp_path, line):
     assert run(f"{line.format(work=tmp_path)} --source {data_folder('sf0.001')}").count() > 0
 
 
+def test_a_stream_reads_catalog_tables_and_its_report_replaces_one(spark, tmp_path):
+    folder = data_folder("sf0.001")
+    spark.sql("CREATE DATABASE traffic")
+    for table, partition in {"usage_records": ["usage_year", "usage_month"], "network_countries": None}.items():
+        spark.read.parquet(f"{folder}/{table}.parquet").write.saveAsTable(f"traffic.{table}", partitionBy=partition)
+    spark.range(1).write.saveAsTable("traffic.hours")
+    paths = f"--result {tmp_path}/result --state {tmp_path}/state"
+    main(f"stream hourly --catalog traffic {paths} --output-table traffic.hours".split())
+    hours = spark.table("traffic.hours").drop("last_batch", "month_start")
+    assert_matches_statement(hours, STATEMENTS["stream_hourly_country_usage"], folder)
+
+
 def test_a_malformed_table_location_is_a_usage_error():
     with pytest.raises(SystemExit):
         main(["decide", "--table", "sim_stock"])

@@ -44,6 +44,12 @@ def test_subsequence_ratio_equals_the_textbook_table(pairs):
     assert subsequence_ratio(left, right, positions, positions).tolist() == [table_ratio(*pair) for pair in pairs]
 
 
+def test_very_long_names_are_compared_to_their_last_letter():
+    stem = "".join(random.Random(1).choices("abcdefgh ", k=5000))
+    found, best, score = closest_names(array([stem + "xy"]), array([stem + "qq", stem + "xq"]), 50, subsequence_ratio)
+    assert (found.tolist(), best.tolist(), score.tolist()) == ([0], [1], [200 * 5001 / 10004])
+
+
 def test_the_bound_loses_no_match_when_letters_outnumber_its_columns():
     rng = random.Random(2)
     letters = [chr(0x4E00 + offset) for offset in range(900)]

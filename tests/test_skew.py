@@ -76,7 +76,7 @@ def folder(spark, tmp_path_factory):
 
 def most_rows_shuffled_to_one_task(spark, action):
     """Run `action`, and look up its tasks in the event log."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
     start = log.stat().st_size
