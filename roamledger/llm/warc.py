@@ -133,6 +133,10 @@ def _record_id(page_id: Column) -> Column:
     return F.md5(F.concat_ws(" ", F.coalesce(page_id.cast("string"), "url"), "digest"))
 
 
+def _ascii_uri(uri: str) -> str:
+    return quote(uri, safe="!#$%&'()*+,/:;=?@[]")
+
+
 def _write_archives(batches: Batches, folder: str, date: str, level: int) -> Iterator[Columns]:
     small = by_text_size(batches, "payload", _BATCH_BYTES)
     runs = (run for batch in small for run in runs_of(batch, batch["archive"].to_numpy()))
@@ -156,7 +160,7 @@ def _page_record(page: dict, date: str) -> bytes:
         "WARC-Type": "revisit" if page["refers_to"] else "response",
         "WARC-Record-ID": f"<{uuid.UUID(page['record_id'], version=3).urn}>",
         "WARC-Date": date,
-        "WARC-Target-URI": quote(page["url"] or "about:blank", safe="!#$%&'()*+,/:;=?@[]"),
+        "WARC-Target-URI": _ascii_uri(page["url"] or "about:blank"),
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "Content-Type": "application/http;msgtype=response",
     }
@@ -173,7 +177,7 @@ def _read_archives(batches: Batches, strict: bool, max_record_bytes: int) -> Ite
         return {"archive": pa.repeat(uri, len(records)), **dict(zip(Record._fields, zip(*records)))}
 
     for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-        storage, path = fs.FileSystem.from_uri(uri)
+        storage, path = fs.FileSystem.from_uri(_ascii_uri(uri))
         held, held_bytes = [], 0
         with io.BufferedReader(storage.open_input_file(path), _BATCH_BYTES) as source:
             for record in read_archive(source, max_record_bytes):
