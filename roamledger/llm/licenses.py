@@ -22,7 +22,7 @@ _LICENSE_FILE = (
 _NOTICE_WORDS = r"(?i)licen[cs]|copyright|rights reserved|public domain|warrant"
 _LEGAL_WORDS = (
     _NOTICE_WORDS + r"|permi[st]|distribut|software|liab|conditions|damages|disclaim|express or implied|"
-    r"merchantab|later version|applicable law|documentation|contributors"
+    r"merchantab|later version|applicable law|documentation|contributors|terms of|obtain"
 )
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 
@@ -123,10 +123,22 @@ def _notices() -> Column:
         together = F.array(F.array_join(legal, " "), F.when(F.col("is_license_file"), text))
         return F.array_distinct(F.array_compact(F.concat(alone, together)))
 
-    legal = F.filter(F.split(text, r"\n|(?<=[.!?])\x20"), lambda sentence: sentence.rlike(_LEGAL_WORDS))
+    legal = let(F.split(text, r"\n|(?<=[.!?])\x20"), _legal_sentences)
     return F.when(F.col("is_license_file") | text.rlike(_NOTICE_WORDS), let(legal, of_sentences))
 
 
+def _legal_sentences(sentences: Column) -> Column:
+    """The lines and sentences with a legal word, and those with one close by on both sides."""
+
+    def chosen(is_legal: Column) -> Column:
+        def within_two(at: Column, direction: int) -> Column:
+            return F.get(is_legal, at + direction) | F.get(is_legal, at + 2 * direction)
+
+        return F.filter(sentences, lambda _, at: is_legal[at] | (within_two(at, -1) & within_two(at, 1)))
+
+    return let(F.transform(sentences, lambda sentence: sentence.rlike(_LEGAL_WORDS)), chosen)
+
+
 def _term_frequencies(texts: DataFrame) -> DataFrame:
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
@@ -159,7 +171,8 @@ def _stated_licenses(read: DataFrame, templates: DataFrame | None, min_cosine: f
 
 def _inherited_licenses(folders: DataFrame, license_files: DataFrame) -> DataFrame:
     """Join each folder's ancestors, itself included, to the folders with a licence file, and keep the deepest."""
-    licensed = license_files.groupBy("repository", F.col("folder").alias("ancestor")).agg(F.min("stated").alias("stated"))
+    by_folder = license_files.groupBy("repository", F.col("folder").alias("ancestor"))
+    licensed = by_folder.agg(F.min("stated").alias("stated"))
     ancestors = folders.withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size("folder"))))
     ancestors = ancestors.withColumn("ancestor", F.slice("folder", 1, F.col("depth")))
     return (
