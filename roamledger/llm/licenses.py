@@ -123,7 +123,7 @@ def _notices() -> Column:
         together = F.array(F.array_join(legal, " "), F.when(F.col("is_license_file"), text))
         return F.array_distinct(F.array_compact(F.concat(alone, together)))
 
-    legal = let(F.split(text, r"\n|(?<=[.!?])\x20"), _legal_sentences)
+    legal = let(F.split(text, r"\n|(?<=\.)\x20"), _legal_sentences)
     return F.when(F.col("is_license_file") | text.rlike(_NOTICE_WORDS), let(legal, of_sentences))
 
 
