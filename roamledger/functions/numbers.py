@@ -13,12 +13,15 @@ def parse_number(text: str) -> Column:
     """Read a text column as a finite decimal number, or null.
 
     A bare cast to double would also accept 'NaN', 'Infinity', '1f' and hexadecimal floats. Nearly
-    all values are whole numbers, which the cast to bigint settles without running the pattern.
+    all values are plain digits, which the cast to bigint settles without running the pattern. That
+    cast trims by a rule of its own, so it only gets text that starts and ends with a digit.
     """
     column = F.col(text)
     parsed = column.try_cast("double")
     is_finite_decimal = column.rlike(_DECIMAL_NUMBER) & (F.abs(parsed) < float("inf"))
-    return F.coalesce(column.try_cast("bigint").cast("double"), F.when(is_finite_decimal, parsed))
+    has_digit_ends = F.substring(column, 1, 1).between("0", "9") & F.substring(column, -1, 1).between("0", "9")
+    whole = F.when(has_digit_ends, column.try_cast("bigint").cast("double"))
+    return F.coalesce(whole, F.when(is_finite_decimal, parsed))
 
 
 def record_gb() -> Column:

@@ -55,3 +55,11 @@ def normal_draw(seed: int, *keys: str) -> Column:
 def relative_error(actual: Column, predicted: Column) -> Column:
     """The absolute error as a fraction of the actual value. Against a zero it is huge, not null."""
     return F.abs(actual - predicted) / F.greatest(F.abs(actual), F.lit(SMALLEST_ACTUAL))
+
+
+def correlation(one: Column, other: Column) -> Column:
+    """Pearson's correlation as an aggregate, over the rows where both are finite. Null if either never varies."""
+    is_finite = (F.abs(one.cast("double")) < math.inf) & (F.abs(other.cast("double")) < math.inf)
+    x, y = F.when(is_finite, one), F.when(is_finite, other)
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), F.signum(ratio) * without_noise(F.abs(ratio)) + 0.0)

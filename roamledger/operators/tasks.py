@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,21 +17,26 @@ Group = Mapping[str, np.ndarray]
 Result = Mapping[str, ArrayLike]
 
 
+def ship_code() -> None:
+    """Let this package's functions travel with their tasks, so that executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(roamledger)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give a step with few bytes and much work, which adaptive execution would merge."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def apply_per_group(
     rows: DataFrame, keys: Sequence[str], order: str, kernel: Callable[[Group], Result], output: StructType
 ) -> DataFrame:
     """Apply `kernel` to each group, sorted by `order`, and return its `output` columns beside the keys.
 
-    A group has to fit in a task, so `keys` must bound its size. These groups hold few bytes and
-    much work, and adaptive execution would merge them by size into a handful of tasks. Hence the
-    explicit partition count.
+    A group has to fit in a task, so `keys` must bound its size.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     schema = StructType([*(rows.schema[name] for name in keys), *output])
     arrow_schema = to_arrow_schema(schema)
-    # Kernels travel with their tasks, so executors don't need this package installed.
-    cloudpickle.register_pickle_by_value(roamledger)
+    ship_code()
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by(order)
@@ -39,10 +44,11 @@ def apply_per_group(
         columns = [result[name] for name in output.names]
         return pa.table([*(pa.repeat(part, len(columns[0])) for part in key), *columns], schema=arrow_schema)
 
-    return rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(run, schema)
+    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(run, schema)
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
-        return _to_numpy(column.flatten()).reshape(len(column), -1)
+        items = _to_numpy(column.flatten())
+        return items.reshape(len(column), -1, *items.shape[1:])
     return column.to_numpy(zero_copy_only=False)

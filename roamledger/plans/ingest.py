@@ -10,7 +10,7 @@ from roamledger.functions.numbers import parse_number, record_gb
 from roamledger.operators.combine import spread_join
 from roamledger.operators.usage import has_valid_flag
 from roamledger.sources.csv_files import read_csv
-from roamledger.sources.parquet import clustered, partitions_of, read_table
+from roamledger.sources.parquet import clustered, partitions_of, read_partitions, read_table
 from roamledger.sources.schemas import TEXT, USAGE_DAY, USAGE_MONTH, USAGE_RECORDS, schema_of
 from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
@@ -24,7 +24,7 @@ _DELIVERY_SCHEMA = StructType([*USAGE_RECORDS, *schema_of(bad_line=TEXT)])
 QUARANTINE_SCHEMA = StructType([*_DELIVERY_SCHEMA, *schema_of(status=TEXT)])
 
 
-def read_deliveries(spark: SparkSession, deliveries: Sequence[str]) -> DataFrame:
+def read_deliveries(spark: SparkSession, deliveries: Sequence[str], *, single_line: bool = False) -> DataFrame:
     """The records of CSV files or folders. `bad_line` holds a line that is unreadable or incomplete."""
     lines = read_csv(
         spark,
@@ -33,6 +33,7 @@ def read_deliveries(spark: SparkSession, deliveries: Sequence[str]) -> DataFrame
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="bad_line",
         recursiveFileLookup="true",
+        multiLine=str(not single_line),
     )
     is_incomplete = F.greatest(*map(F.isnull, MANDATORY_COLUMNS))
     incomplete_line = F.when(is_incomplete, F.to_csv(F.struct(*USAGE_RECORDS.names)))
@@ -61,18 +62,20 @@ def with_status(records: DataFrame, products: DataFrame, networks: DataFrame) ->
 
 
 def ingest_usage_files(
-    tables: SourceTables, deliveries: Sequence[str], usage_path: str, quarantine_path: str
-) -> None:
+    tables: SourceTables, deliveries: Sequence[str], usage_path: str, quarantine_path: str, *, single_line: bool = False
+) -> DataFrame:
     """Append the records of delivered CSV files or folders to the usage table or the quarantine.
 
     A record that either table already has is skipped. Copies share their usage day, so only the ids
     of the delivered days are looked up. That makes it safe to load a delivery twice or after a stop,
-    as long as one load runs at a time.
+    as long as one load runs at a time. Returns the `load_report` of the delivered days.
+
+    `single_line` promises that no field holds a line break, so that many tasks can share a large file.
     """
-    delivered = read_deliveries(tables.spark, deliveries).distinct()
+    delivered = read_deliveries(tables.spark, deliveries, single_line=single_line).distinct()
     checked = with_status(delivered, tables["sim_products"], tables["network_countries"])
     checked = materialize(checked, "delivery")
-    loaded = loaded_records(tables.spark, usage_path, quarantine_path).where(partitions_of(checked, USAGE_DAY))
+    loaded = _loaded_on_days_of(checked, usage_path, quarantine_path)
     # A malformed line may have no id, and is known by its text.
     is_same = [checked[column].eqNullSafe(loaded[column]) for column in ("record_id", "bad_line")]
     new = checked.join(loaded, is_same, "left_anti")
@@ -80,19 +83,33 @@ def ingest_usage_files(
     clustered(accepted, USAGE_DAY).write.parquet(usage_path, mode="append", partitionBy=USAGE_DAY)
     rejected = new.where(F.col("status") != ACCEPTED)
     clustered(rejected, USAGE_MONTH).write.parquet(quarantine_path, mode="append", partitionBy=USAGE_MONTH)
+    return _by_day_and_status(_loaded_on_days_of(checked, usage_path, quarantine_path))
 
 
 def loaded_records(spark: SparkSession, usage_path: str, quarantine_path: str) -> DataFrame:
     """The records of the usage table and of the quarantine together, each with its `status`."""
-    accepted = read_table(spark, usage_path, USAGE_RECORDS).withColumn("status", F.lit(ACCEPTED))
-    quarantined = read_table(spark, quarantine_path, QUARANTINE_SCHEMA)
-    return quarantined.unionByName(accepted, allowMissingColumns=True)
+    accepted = read_table(spark, usage_path, USAGE_RECORDS)
+    return _together(accepted, read_table(spark, quarantine_path, QUARANTINE_SCHEMA))
 
 
 def load_report(spark: SparkSession, usage_path: str, quarantine_path: str) -> DataFrame:
     """The stored records and their usage, per usage day and status."""
-    return (
-        loaded_records(spark, usage_path, quarantine_path)
-        .groupBy(*USAGE_DAY, "status")
-        .agg(F.count("*").alias("records"), F.sum(record_gb()).alias("usage_gb"))
-    )
+    return _by_day_and_status(loaded_records(spark, usage_path, quarantine_path))
+
+
+def _loaded_on_days_of(delivered: DataFrame, usage_path: str, quarantine_path: str) -> DataFrame:
+    spark = delivered.sparkSession
+    accepted = read_partitions(spark, usage_path, USAGE_RECORDS, partitions_of(delivered, USAGE_DAY))
+    of_months = read_partitions(spark, quarantine_path, QUARANTINE_SCHEMA, partitions_of(delivered, USAGE_MONTH))
+    days = delivered.select(F.struct(*USAGE_DAY).alias("day")).distinct()
+    quarantined = spread_join(of_months.withColumn("day", F.struct(*USAGE_DAY)), days, ["day"], "left_semi")
+    return _together(accepted, quarantined.drop("day"))
+
+
+def _together(accepted: DataFrame, quarantined: DataFrame) -> DataFrame:
+    return quarantined.unionByName(accepted.withColumn("status", F.lit(ACCEPTED)), allowMissingColumns=True)
+
+
+def _by_day_and_status(records: DataFrame) -> DataFrame:
+    days = records.groupBy(*USAGE_DAY, "status")
+    return days.agg(F.count("*").alias("records"), F.sum(record_gb()).alias("usage_gb"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from roamledger.operators.combine import stack
 from roamledger.sources.csv_files import read_csv, safe_column_names
 from roamledger.sources.parquet import overwrite_table, read_table
-from roamledger.sources.schemas import PRICE_SHEETS
+from roamledger.sources.schemas import PRICE_SHEETS, TEXT
 
 # Each vendor's headers in file order, under the price_sheets column that they correspond to.
 SHEET_HEADERS = {
@@ -64,7 +64,8 @@ def store_stacked_sheets(spark: SparkSession, warehouse: str, headers: SheetHead
         for sheet, columns in headers.items()
     ]
     rows = stack(*imported).withColumn("row_id", F.monotonically_increasing_id())
-    return overwrite_table(rows.to(PRICE_SHEETS), f"{warehouse}/price_sheets")
+    further = [column for column in rows.schema if column.name not in PRICE_SHEETS.names]
+    return overwrite_table(rows.to(StructType([*PRICE_SHEETS, *further])), f"{warehouse}/price_sheets")
 
 
 def profile_sheets(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,8 +94,9 @@ def _sheet_path(warehouse: str, sheet: str) -> str:
 
 
 def _schema(names: Mapping[str, str]) -> StructType:
-    """The given price_sheets columns under other names."""
-    return StructType([StructField(name, PRICE_SHEETS[column].dataType) for column, name in names.items()])
+    """The given price_sheets columns under other names. A further column is text."""
+    types = {column.name: column.dataType for column in PRICE_SHEETS}
+    return StructType([StructField(name, types.get(column, TEXT)) for column, name in names.items()])
 
 
 def _stored_schema(headers: Mapping[str, str]) -> StructType:

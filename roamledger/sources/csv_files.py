@@ -25,7 +25,7 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, **op
     """Read files whose header matches `schema`, keeping white space and quoted line breaks.
 
     Another header is an error. So is a malformed line, unless `options` say otherwise. Quoted line
-    breaks keep Spark from splitting a file, so large deliveries should come as many files.
+    breaks keep Spark from splitting a file, so turn `multiLine` off for large files that have none.
     """
     # By default Spark reads "" as null too. Naming a null marker that no file contains stops that.
     defaults = {"nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
@@ -37,9 +37,24 @@ def safe_column_names(headers: Sequence[str]) -> list[str]:
 
     Spark resolves names regardless of case, so names that differ only in case are refused.
     """
-    names = [re.sub(r"\W", "_", header, flags=re.ASCII).strip("_") for header in headers]
+    names = [_safe_name(header) for header in headers]
     uses = Counter(name.lower() for name in names)
     clashing = [header for header, name in zip(headers, names) if not name or uses[name.lower()] > 1]
     if clashing:
         raise ColumnCollisionError(f"these headers don't give distinct column names: {clashing}")
     return names
+
+
+def unused_column_names(headers: Sequence[str], taken: Sequence[str], prefix: str) -> list[str]:
+    """Safe names for further columns of a table. One that is empty or in use gets `prefix` until it isn't."""
+    used, names = {"", *(name.lower() for name in taken)}, []
+    for name in map(_safe_name, headers):
+        while name.lower() in used:
+            name = prefix + name
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def _safe_name(header: str) -> str:
+    return re.sub(r"\W", "_", header, flags=re.ASCII).strip("_")

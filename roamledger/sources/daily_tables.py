@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roamledger.sources.catalog import InCatalog, Target
 from roamledger.sources.folders import Folder
 from roamledger.sources.parquet import clustered, overwrite_partitions
 from roamledger.sources.schemas import DATE, DOUBLE, INT, TEXT, schema_of
@@ -46,17 +48,14 @@ class DailyTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self._day_path, days))
 
-    def version(self, day: date, built_from: str = "") -> str | None:
-        """A name for the day's present content, or None unless it is complete and from `built_from`."""
+    def version(self, day: date) -> str | None:
+        """A name for the day's present content, or None unless it is complete."""
         folder = self._day_folder(day)
-        marker = _marker(_data_files(folder), built_from)
+        marker = _marker(_data_files(folder))
         return marker if folder.holds(marker) else None
 
-    def replace(self, rows: DataFrame, days: Sequence[date], built_from: str = "") -> None:
-        """Make `rows` the whole content of `days`, and keep all other days.
-
-        `built_from` is the version of the input, for days that go stale when that changes.
-        """
+    def replace(self, rows: DataFrame, days: Sequence[date]) -> None:
+        """Make `rows` the whole content of `days`, and keep all other days."""
         columns = list(self.partition_of(days[0]))
         folders = {day: self._day_folder(day) for day in days}
         earlier_files = {day: _data_files(folder) for day, folder in folders.items()}
@@ -66,7 +65,12 @@ class DailyTable:
             # Dynamic overwrite passes over a day that has no rows any more.
             if earlier_files[day] and earlier_files[day] == _data_files(folder):
                 rows.drop(*columns).limit(0).write.parquet(self._day_path(day), mode="overwrite")
-            folder.touch(_marker(_data_files(folder), built_from))
+        self._publish(days)
+        for folder in folders.values():
+            folder.touch(_marker(_data_files(folder)))
+
+    def _publish(self, days: Sequence[date]) -> None:
+        """Make written days visible. Under a plain path they already are."""
 
     def _day_path(self, day: date) -> str:
         return "/".join([self.path, *(f"{name}={value}" for name, value in self.partition_of(day).items())])
@@ -75,25 +79,62 @@ class DailyTable:
         return Folder(self.spark, self._day_path(day))
 
 
-def snapshot_table(spark: SparkSession, path: str) -> DailyTable:
+@dataclass(frozen=True)
+class CatalogDailyTable(DailyTable):
+    """A `DailyTable` that the catalog knows as `name`, and that is read by that name."""
+
+    name: str
+
+    def read(self, *days: date) -> DataFrame:
+        """The rows of the given days."""
+        wanted = " OR ".join(f"({self._partition_clause(day, ' AND ')})" for day in days)
+        return self.spark.table(self.name).where(wanted).select(*self.schema.names)
+
+    def _publish(self, days: Sequence[date]) -> None:
+        partitions = " ".join(f"PARTITION ({self._partition_clause(day, ', ')})" for day in days)
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _partition_clause(self, day: date, separator: str) -> str:
+        return separator.join(f"{name} = '{value}'" for name, value in self.partition_of(day).items())
+
+
+def snapshot_table(spark: SparkSession, target: Target) -> DailyTable:
     """The utilization snapshots: month-to-date usage and purchased traffic as of each day."""
-    return DailyTable(
+    return _daily_table(
         spark,
-        path,
+        target,
         SNAPSHOT_SCHEMA,
         lambda day: {"snap_year": day.year, "snap_month": day.month, "snap_day": day.day},
     )
 
 
-def cost_table(spark: SparkSession, path: str) -> DailyTable:
+def cost_table(spark: SparkSession, target: Target) -> DailyTable:
     """The month-to-date costs as of each day."""
-    return DailyTable(spark, path, COST_SCHEMA, lambda day: {"period": day})
+    return _daily_table(spark, target, COST_SCHEMA, lambda day: {"period": day})
+
+
+def _daily_table(
+    spark: SparkSession, target: Target, schema: StructType, partition_of: Callable[[date], dict[str, object]]
+) -> DailyTable:
+    """The table at a path, or in the catalog. There it is created if absent, and has to fit if present."""
+    if not isinstance(target, InCatalog):
+        return DailyTable(spark, target, schema, partition_of)
+    name, partition = target.name, list(partition_of(date.min))
+    layout = f"USING parquet PARTITIONED BY ({', '.join(partition)})"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) {layout}")
+    described = spark.sql(f"DESCRIBE EXTENDED {name}").where(F.col("col_name").isin("Provider", "Location"))
+    details = {row.col_name: row.data_type for row in described.collect()}
+    stored_partition = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+    if details.get("Provider", "").lower() != "parquet" or stored_partition != partition:
+        raise ValueError(f"table {name} exists, but wasn't created {layout}")
+    return CatalogDailyTable(spark, details["Location"], schema, partition_of, name)
 
 
 def _data_files(folder: Folder) -> list[str]:
     return [name for name in folder.names() if not name.startswith(("_", "."))]
 
 
-def _marker(data_files: list[str], built_from: str) -> str:
-    digest = hashlib.sha256("\n".join([built_from, *data_files]).encode()).hexdigest()
+def _marker(data_files: list[str]) -> str:
+    digest = hashlib.sha256("\n".join(["", *data_files]).encode()).hexdigest()
     return f"_complete-{digest[:16]}"

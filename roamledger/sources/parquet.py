@@ -1,20 +1,20 @@
 """Reading and writing the Parquet tables that the jobs keep."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roamledger.sources.folders import Folder
 
-MAX_LISTED_PARTITIONS = 1000
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at `path`. One that was never written is empty."""
     if not Folder(spark, path).exists():
-        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+        return _no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -35,13 +35,21 @@ def clustered(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition)
 
 
-def partitions_of(rows: DataFrame, partition: Sequence[str]) -> Column:
-    """A filter that prunes a table to the partitions in which `rows` has rows.
+def partitions_of(rows: DataFrame, partition: Sequence[str]) -> Iterator[str]:
+    """The folders, such as `year=2025/month=3`, in which a table partitioned by numbers or dates holds `rows`."""
+    values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in partition)
+    folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in zip(partition, values)))
+    return (row[0] for row in rows.select(*partition).distinct().select(folder).toLocalIterator())
 
-    If there are too many to list, as garbled dates can cause, the filter lets every partition through.
-    """
-    values = rows.select(*partition).distinct().take(MAX_LISTED_PARTITIONS + 1)
-    if len(values) > MAX_LISTED_PARTITIONS:
-        return F.lit(True)
-    combinations = [F.array(*(F.lit(part) for part in value)) for value in values]
-    return F.array(*partition).isin(*combinations)
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, folders: Iterable[str]) -> DataFrame:
+    """The rows in those of `folders` that the table has. Its other partitions aren't even listed."""
+    table = Folder(spark, path)
+    stored = [f"{path}/{folder}" for folder in folders if table.holds(folder)]
+    if not stored:
+        return _no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*stored).select(*schema.names)
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

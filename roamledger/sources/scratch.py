@@ -1,10 +1,13 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roamledger.sources.catalog import InCatalog
 from roamledger.sources.folders import Folder
 from roamledger.sources.parquet import overwrite_table
 
@@ -14,16 +17,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for intermediate results.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then uses the machine's temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roamledger-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -33,6 +35,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{folder}/{name}"
 
 
+def scratch_namespace(spark: SparkSession) -> InCatalog:
+    """A new catalog namespace whose tables lie in a `scratch_path`."""
+    namespace = InCatalog(f"scratch_{uuid.uuid4().hex}")
+    spark.sql(f"CREATE NAMESPACE {namespace.name} LOCATION {{path}}", path=scratch_path(spark, "tables"))
+    return namespace
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` now, once, and continue from the stored copy.
 

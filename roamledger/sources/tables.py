@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from roamledger.functions.text import named
 from roamledger.sources.folders import Folder
 from roamledger.sources.schemas import SOURCE_SCHEMAS
 
@@ -29,6 +30,10 @@ class SourceTables(ABC):
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.with_further_columns(name).select(*SOURCE_SCHEMAS[name].names)
+
+    def with_further_columns(self, name: str) -> DataFrame:
+        """A table's declared columns, followed by whatever others it has."""
         if name not in self._opened:
             self._opened[name] = self._open(name, SOURCE_SCHEMAS[name])
         return self._opened[name]
@@ -42,7 +47,7 @@ class SourceTables(ABC):
 
     @abstractmethod
     def _open(self, name: str, schema: StructType) -> DataFrame:
-        """Read the named table with exactly the columns of `schema`."""
+        """Read the named table with the columns of `schema`, and then its others."""
 
     @abstractmethod
     def _open_stream(self, name: str, schema: StructType, reader: DataStreamReader) -> DataFrame:
@@ -56,8 +61,8 @@ class ParquetTables(SourceTables):
         return self.locations.get(name, f"{self.root}/{name}.parquet")
 
     def _open(self, name: str, schema: StructType) -> DataFrame:
-        _require_columns(name, self.spark.read.parquet(self.path(name)), schema)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        schema = _extended(name, self.spark.read.parquet(self.path(name)), schema)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*map(named, schema.names))
 
     def _open_stream(self, name: str, schema: StructType, reader: DataStreamReader) -> DataFrame:
         path = self.path(name)
@@ -77,8 +82,7 @@ class CatalogTables(SourceTables):
 
     def _open(self, name: str, schema: StructType) -> DataFrame:
         stored = self.spark.table(self.identifier(name))
-        _require_columns(name, stored, schema)
-        return stored.to(schema)
+        return stored.to(_extended(name, stored, schema))
 
     def _open_stream(self, name: str, schema: StructType, reader: DataStreamReader) -> DataFrame:
         stored = reader.table(self.identifier(name))
@@ -86,6 +90,11 @@ class CatalogTables(SourceTables):
         return stored.to(schema)
 
 
+def _extended(name: str, stored: DataFrame, schema: StructType) -> StructType:
+    _require_columns(name, stored, schema)
+    return StructType([*schema, *(column for column in stored.schema if column.name.lower() not in schema.names)])
+
+
 def _require_columns(name: str, stored: DataFrame, schema: StructType) -> None:
     """Spark reads an absent column as nulls, which would pass for a month without traffic."""
     present = {column.lower() for column in stored.columns}

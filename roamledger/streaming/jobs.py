@@ -1,20 +1,16 @@
 """Starting a streaming job that keeps a result table."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roamledger.streaming.tables import KeyedTable
+from roamledger.streaming.tables import BatchTable
 
 # Takes a micro-batch and its id. After a stop, the last batch may come again.
 Publisher = Callable[[DataFrame, int], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class Sink(NamedTuple):
     """Where a job keeps its result table and its progress, and how often it updates them.
@@ -33,7 +29,7 @@ class RunningJob(NamedTuple):
 
     spark: SparkSession
     query: StreamingQuery
-    table: KeyedTable
+    table: BatchTable
 
     def final_rows(self) -> DataFrame:
         """Wait for the job to end, and read its table."""
@@ -41,40 +37,8 @@ class RunningJob(NamedTuple):
         return self.table.read(self.spark)
 
 
-def computed_once(publish: Publisher) -> Publisher:
-    """Compute each batch of a stateful stream in full before `publish` reads it.
-
-    Otherwise every read would update the state again, and a read that Spark cuts short would leave
-    part of the state uncommitted.
-    """
-
-    def cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            batch.persist().count()
-            publish(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return cached
-
-
-def keep_table(updates: DataFrame, table: KeyedTable, sink: Sink, publish: Publisher) -> RunningJob:
+def keep_table(updates: DataFrame, table: BatchTable, sink: Sink, publish: Publisher) -> RunningJob:
     """Start a query that has `publish` bring `table` up to date with each micro-batch of `updates`."""
     trigger = {"processingTime": sink.interval} if sink.interval else {"availableNow": True}
-    writer = updates.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    with _state_off_heap(updates.sparkSession):
-        query = writer.start(checkpointLocation=f"{sink.state_path}/checkpoint")
-    return RunningJob(updates.sparkSession, query, table)
-
-
-@contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Have a query started in this block keep its state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    writer = updates.writeStream.foreachBatch(publish).trigger(**trigger)
+    return RunningJob(updates.sparkSession, writer.start(checkpointLocation=f"{sink.state_path}/checkpoint"), table)

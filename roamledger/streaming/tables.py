@@ -1,112 +1,139 @@
-"""The tables that streaming jobs keep. Repeating a micro-batch's write to one changes nothing."""
+"""The tables that streaming jobs keep. A micro-batch writes only its own changes, and readers merge them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roamledger.functions.dates import date_of
 from roamledger.sources.folders import Folder
-from roamledger.sources.parquet import overwrite_partitions, overwrite_table, partitions_of, read_table
-from roamledger.sources.schemas import BIGINT, USAGE_MONTH, schema_of
+from roamledger.sources.parquet import overwrite_table, partitions_of, read_partitions
+from roamledger.sources.schemas import BIGINT, INT, TIMESTAMP, USAGE_MONTH, schema_of
 
-# The columns that records need in order to be kept in a ledger.
-LEDGER_COLUMNS = ["record_id", "received_at", *USAGE_MONTH]
+# So many folders of changes are merged into one, and so many of those into one again.
+MERGED_AT_ONCE = 16
+KEY_BUCKETS = 1024
 
-# Readers of a table pass over a folder whose name starts with an underscore.
-_STAGE = "_stage"
-_STAGED = "_staged"
-_PUBLISHED = "_published"
+# The columns that records need in order to be checked against a ledger.
+LEDGER_SCHEMA = schema_of(record_id=BIGINT, received_at=TIMESTAMP, usage_year=INT, usage_month=INT)
+
+_ROWS_PER_PAGE = 500
+_MARKER = "_batch-"
+
+
+def key_bucket(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(KEY_BUCKETS))
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A plain partitioned Parquet table with one row per key. Null is a key like any other.
+class BatchTable:
+    """Rows that micro-batches 0, 1, 2 and so on add, in a folder each. Every batch has to write, even nothing.
+
+    Now and then a batch merges the latest folders with its own, like a carry in counting, so there are
+    logarithmically many. A batch only ever replaces a folder that is no longer part of the table, and
+    counts once its marker is there. So a stop loses nothing, and repeating a batch changes nothing.
 
-    `partition` is a part of `keys` that takes few values in a batch, as months do. A write replaces
-    only the partitions that it has rows for.
+    Folders are partitioned by `partition`, such as the month. Within that, rows are sorted by `bucket`,
+    an integer computed from them, so that a lookup reads only the pages of the buckets that it needs.
     """
 
     path: str
     schema: StructType
-    keys: Sequence[str]
     partition: Sequence[str]
+    keys: Sequence[str] = ()
+    bucket: Column | None = None
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, or its changes to the table."""
+        spark, before, after = rows.sparkSession, _folders_after(batch_id), _folders_after(batch_id + 1)
+        rows = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch"))
+        if absorbed := [folder for folder in before if folder not in after]:
+            rows = self._merged(self._stored(spark, absorbed).drop("bucket").unionByName(rows))
+        if self.bucket is not None:
+            order = [*self.partition, "bucket"]
+            spread = rows.withColumn("bucket", self.bucket).repartitionByRange(*order, *self.keys)
+            rows = spread.sortWithinPartitions(*order)
+        writer = rows.write.partitionBy(*self.partition).option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.parquet(f"{self.path}/{after[-1]}", mode="overwrite")
+        Folder(spark, f"{self.path}/{after[-1]}").touch(f"{_MARKER}{batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.path, self.schema)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, replacing those with the same keys."""
-        self._merge(rows, lambda stored, new: self._without_keys(stored, new).union(new))
-
-    def add(self, amounts: DataFrame, batch_id: int) -> None:
-        """Add a batch's amounts to the totals of their keys. The column `last_batch` tells which have them."""
-        totals = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
-
-        def added(stored: DataFrame, new: DataFrame) -> DataFrame:
-            missing = self._without_keys(new, stored.where(F.col("last_batch") == batch_id))
-            return stored.union(missing).groupBy(*self.keys).agg(*totals, F.max("last_batch").alias("last_batch"))
-
-        self._merge(amounts.withColumn("last_batch", F.lit(batch_id).cast("bigint")), added)
-
-    def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        return rows.join(others, [rows[key].eqNullSafe(others[key]) for key in self.keys], "left_anti")
-
-    def _merge(self, new: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Stage the new partitions in full before any old one is touched.
-
-        If a run stops while they are being published, the next write finishes that first, so no
-        kept row is ever lost.
-        """
-        spark, new = new.sparkSession, new.select(*self.schema.names)
-        if not Folder(spark, self.path).exists():
-            overwrite_partitions(new, self.path, self.partition)
-            return
-        self._publish_staged(spark)
-        new = overwrite_table(new, f"{self.path}/{_STAGE}/new")
-        merged = combine(self.read(spark).where(partitions_of(new, self.partition)), new)
-        merged.write.parquet(self._stage_path, mode="overwrite")
-        Folder(spark, self._stage_path).touch(_STAGED)
-        self._publish_staged(spark)
+        """The whole table, as of the last batch that was completely written."""
+        folders = (Folder(spark, f"{self.path}/{name}") for name in Folder(spark, self.path).names())
+        markers = [name for folder in folders for name in folder.names() if name.startswith(_MARKER)]
+        batches = max((int(marker.removeprefix(_MARKER)) + 1 for marker in markers), default=0)
+        return self._merged(self._stored(spark, _folders_after(batches))).select(*self.schema.names)
+
+    def look_up(self, wanted: DataFrame, batches: int) -> DataFrame:
+        """The rows in the partitions and buckets of `wanted`, as they were after so many batches."""
+        folders, buckets = [], []
+        if batches:
+            parts = partitions_of(wanted, self.partition)
+            folders = [f"{folder}/{part}" for part in parts for folder in _folders_after(batches)]
+            buckets = sorted(row[0] for row in wanted.select(self.bucket).distinct().collect())
+        near = self._stored(wanted.sparkSession, folders).where(_is_among(buckets))
+        return self._merged(near).select(*self.schema.names)
+
+    def _stored(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, *schema_of(batch=BIGINT, bucket=INT)])
+        return read_partitions(spark, self.path, schema, folders)
+
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        return changes
 
     @property
-    def _stage_path(self) -> str:
-        return f"{self.path}/{_STAGE}/merged"
+    def _values(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self.keys]
 
-    def _publish_staged(self, spark: SparkSession) -> None:
-        stage = Folder(spark, self._stage_path)
-        if stage.holds(_STAGED) and not stage.holds(_PUBLISHED):
-            overwrite_partitions(read_table(spark, self._stage_path, self.schema), self.path, self.partition)
-            stage.touch(_PUBLISHED)
 
+class KeyedTable(BatchTable):
+    """One row per key: a written row is inserted, or replaces the earlier one. Null is a key like any other."""
 
-@dataclass(frozen=True)
-class RecordLedger:
-    """Every usage record that a stream has seen, once, in a folder for the batch that first brought it.
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        latest = [F.max_by(name, "batch").alias(name) for name in self._values]
+        return changes.groupBy(*self.keys).agg(*latest, F.max("batch").alias("batch"))
 
-    This takes the place of `dropDuplicates`, whose state would hold every id for good and which
-    sends all copies of a record to one task.
-    """
 
-    path: str
-    schema: StructType
+class TotalsTable(BatchTable):
+    """One row per key: a written row is inserted, or added to the totals. Null is a key like any other."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The records, each with its `batch`."""
-        return read_table(spark, self.path, StructType([*self.schema, *schema_of(batch=BIGINT)]))
-
-    def admit(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the distinct records of a batch that no earlier batch had.
-
-        A copy bears the received_at of its first arrival. So the search reads only those files
-        of the batch's months whose times overlap its own.
-        """
-        spark, new = records.sparkSession, records.distinct()
-        if batch_id > 0:
-            first, last = records.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
-            may_repeat = partitions_of(records, USAGE_MONTH) & F.col("received_at").between(first, last)
-            new = new.join(self.read(spark).where(may_repeat & (F.col("batch") < batch_id)), "record_id", "left_anti")
-        batch_path = f"{self.path}/batch={batch_id}"
-        new.write.parquet(batch_path, mode="overwrite", partitionBy=USAGE_MONTH)
-        return read_table(spark, batch_path, self.schema)
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in self._values]
+        return changes.groupBy(*self.keys).agg(*totals, F.max("batch").alias("batch"))
+
+
+def admit_new_records(records: DataFrame, batch_id: int, state_path: str) -> DataFrame:
+    """The distinct records of a batch that no earlier batch had. Their ids are added to a ledger for good.
+
+    This takes the place of `dropDuplicates`, whose state would hold every id and which sends all
+    copies of a record to one task. A copy bears the received_at of its first arrival, so only the
+    hours of arrival that occur in the batch are searched.
+    """
+    hour_of_arrival = F.unix_date(date_of("received_at")) * 24 + F.hour("received_at")
+    ledger = BatchTable(f"{state_path}/ledger", LEDGER_SCHEMA, USAGE_MONTH, ["record_id"], hour_of_arrival)
+    new = records.distinct().join(ledger.look_up(records, batch_id), "record_id", "left_anti")
+    new = overwrite_table(new, f"{state_path}/admitted")
+    ledger.write(new, batch_id)
+    return new
+
+
+def _folders_after(batches: int) -> list[str]:
+    """The folders that make up a table after so many batches, oldest first: a digit's worth at each level."""
+    folders, level = [], 0
+    while batches:
+        batches, digit = divmod(batches, MERGED_AT_ONCE)
+        folders[:0] = [f"changes={level}_{number}" for number in range(digit)]
+        level += 1
+    return folders
+
+
+def _is_among(buckets: Sequence[int]) -> str:
+    """A filter on sorted buckets, written as ranges because Parquet skips no pages for a long IN list."""
+    runs = [[bucket for _, bucket in run] for _, run in groupby(enumerate(buckets), lambda item: item[1] - item[0])]
+    tests = [f"bucket >= {run[0]} AND bucket <= {run[-1]}" for run in runs] or ["false"]
+    while len(tests) > 1:
+        tests = [f"({' OR '.join(tests[start : start + 2])})" for start in range(0, len(tests), 2)]
+    return tests[0]

@@ -1,8 +1,8 @@
 """Streaming jobs over usage records.
 
 Each job keeps a result table current. No period is ever closed by a watermark, because billing
-can't drop a record for being late. Jobs that count every delivery keep their totals in streaming
-state. Jobs that count a record once keep a ledger of the records seen.
+can't drop a record for being late. Streaming state would then never expire, so the jobs have none:
+totals and the ids of the records seen are kept in tables by month, where old months lie unread.
 """
 
 from datetime import date
@@ -19,12 +19,19 @@ from roamledger.operators.running import LARGE_GROUP_ROWS
 from roamledger.operators.usage import ROAMING, filed_in, per_country
 from roamledger.plans.books import MonthBooks
 from roamledger.rules import DEFAULT_RULES, FAIR_USE_GB, BillingRules
-from roamledger.sources.parquet import overwrite_table, partitions_of
+from roamledger.sources.parquet import overwrite_table
 from roamledger.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP, USAGE_MONTH, schema_of
 from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
-from roamledger.streaming.jobs import RunningJob, Sink, computed_once, keep_table
-from roamledger.streaming.tables import LEDGER_COLUMNS, KeyedTable, RecordLedger
+from roamledger.streaming.jobs import RunningJob, Sink, keep_table
+from roamledger.streaming.tables import (
+    LEDGER_SCHEMA,
+    BatchTable,
+    KeyedTable,
+    TotalsTable,
+    admit_new_records,
+    key_bucket,
+)
 
 # Usage has to pass the purchased traffic by more than this to count as exhausting it.
 EXHAUSTION_MARGIN_GB = 1e-6
@@ -44,7 +51,6 @@ HOURLY_SCHEMA = schema_of(
     records=BIGINT,
     roaming_records=BIGINT,
     usage_gb=DOUBLE,
-    last_batch=BIGINT,
     month_start=DATE,
 )
 ALERT_SCHEMA = schema_of(
@@ -58,10 +64,34 @@ UTILIZATION_SCHEMA = schema_of(
     exhausted_day=INT,
     month_start=DATE,
 )
-_CARD_TOTAL_SCHEMA = schema_of(imsi=TEXT, usage_year=INT, usage_month=INT, gb=DOUBLE, records=BIGINT, last_batch=BIGINT)
+_CARD_TOTAL_SCHEMA = schema_of(imsi=TEXT, usage_year=INT, usage_month=INT, gb=DOUBLE, records=BIGINT)
+_CARD_TRAFFIC_SCHEMA = schema_of(
+    imsi=TEXT, usage_year=INT, usage_month=INT, record_id=BIGINT, start_time=TIMESTAMP, gb=DOUBLE
+)
 _PRODUCT_DAY_SCHEMA = schema_of(product_id=TEXT, usage_day=INT, usage_gb=DOUBLE, month_start=DATE)
 
 
+def month_to_date_table(path: str) -> BatchTable:
+    """The result table of `month_to_date_usage`."""
+    keys = [*USAGE_MONTH, "product_id", "country_code", "is_local"]
+    return TotalsTable(path, MONTH_TO_DATE_SCHEMA, USAGE_MONTH, keys)
+
+
+def hourly_table(path: str) -> BatchTable:
+    """The result table of `hourly_country_usage`."""
+    return TotalsTable(path, HOURLY_SCHEMA, ["month_start"], ["month_start", "country_code", "hour_start"])
+
+
+def alert_table(path: str) -> BatchTable:
+    """The result table of `card_cap_alerts`."""
+    return KeyedTable(path, ALERT_SCHEMA, USAGE_MONTH, CARD_MONTH, key_bucket("imsi"))
+
+
+def utilization_table(path: str) -> BatchTable:
+    """The result table of `product_utilization`."""
+    return KeyedTable(path, UTILIZATION_SCHEMA, ["month_start"], ["month_start", "product_id"])
+
+
 def month_to_date_usage(
     records: DataFrame, tables: SourceTables, sink: Sink, rules: BillingRules = DEFAULT_RULES
 ) -> RunningJob:
@@ -69,32 +99,24 @@ def month_to_date_usage(
 
     The catalogue is consulted after the aggregation, so no raw records are shuffled by product.
     """
-    keys = [*USAGE_MONTH, "product_id", "country_code", "is_local"]
-    table = KeyedTable(sink.table_path, MONTH_TO_DATE_SCHEMA, keys, USAGE_MONTH)
+    table = month_to_date_table(sink.table_path)
     billable = tables["sim_products"].where(is_billable(rules))
-    totals = (
-        records.join(tables["network_countries"].select("mcc", "country_code"), "mcc")
-        .groupBy(*keys)
-        .agg(F.count("*").alias("records"), F.sum(record_gb()).alias("usage_gb"))
-    )
 
-    @computed_once
-    def publish(changed: DataFrame, _: int) -> None:
-        table.upsert(changed.join(billable, "product_id", "left_semi"))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy(*table.keys).agg(F.count("*").alias("records"), F.sum("gb").alias("usage_gb"))
+        table.write(totals.join(billable, "product_id", "left_semi"), batch_id)
 
-    return keep_table(totals, table, sink, publish)
+    located = records.join(tables["network_countries"].select("mcc", "country_code"), "mcc")
+    return keep_table(located.select(*table.keys, record_gb().alias("gb")), table, sink, publish)
 
 
 def hourly_country_usage(records: DataFrame, tables: SourceTables, sink: Sink) -> RunningJob:
     """Keep records and usage per country and hour of session start, counting redelivered records once."""
-    table = KeyedTable(sink.table_path, HOURLY_SCHEMA, ["month_start", "country_code", "hour_start"], ["month_start"])
-    sessions = records.select(*LEDGER_COLUMNS, "mcc", "is_local", "start_time", record_gb().alias("gb"))
-    ledger = RecordLedger(f"{sink.state_path}/ledger", sessions.schema)
-    networks = tables["network_countries"]
+    table, networks = hourly_table(sink.table_path), tables["network_countries"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         hours = (
-            per_country(ledger.admit(batch, batch_id), networks, "left")
+            per_country(admit_new_records(batch, batch_id, sink.state_path), networks, "left")
             .withColumns({"month_start": F.trunc("start_time", "month"), "hour_start": hour_of("start_time")})
             .groupBy(*table.keys)
             .agg(
@@ -103,32 +125,44 @@ def hourly_country_usage(records: DataFrame, tables: SourceTables, sink: Sink) -
                 F.sum("gb").alias("usage_gb"),
             )
         )
-        table.add(hours, batch_id)
+        table.write(hours, batch_id)
 
+    sessions = records.select(*LEDGER_SCHEMA.names, "mcc", "is_local", "start_time", record_gb().alias("gb"))
     return keep_table(sessions, table, sink, publish)
 
 
 def card_cap_alerts(records: DataFrame, sink: Sink, cap_gb: float = FAIR_USE_GB) -> RunningJob:
     """Keep one alert per card and month above `cap_gb`, naming the record that crossed it.
 
-    A late record can move the crossing. So for each card that a batch adds to and leaves above the
-    cap, the crossing is worked out again from the ledger.
+    A card's earlier records are read again only when it first passes the cap, or when a late record
+    lies before its crossing and so may move it.
     """
-    table = KeyedTable(sink.table_path, ALERT_SCHEMA, CARD_MONTH, USAGE_MONTH)
-    totals = KeyedTable(f"{sink.state_path}/totals", _CARD_TOTAL_SCHEMA, CARD_MONTH, USAGE_MONTH)
-    traffic = records.select(*LEDGER_COLUMNS, "imsi", "start_time", record_gb().alias("gb"))
-    ledger = RecordLedger(f"{sink.state_path}/ledger", traffic.schema)
+    alerts, state, by_card = alert_table(sink.table_path), sink.state_path, key_bucket("imsi")
+    totals = TotalsTable(f"{state}/totals", _CARD_TOTAL_SCHEMA, USAGE_MONTH, CARD_MONTH, by_card)
+    history = BatchTable(f"{state}/traffic", _CARD_TRAFFIC_SCHEMA, USAGE_MONTH, ["record_id"], by_card)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        new = ledger.admit(batch.where(F.col("imsi").isNotNull() & (F.col("gb") > 0)), batch_id)
-        totals.add(new.groupBy(*CARD_MONTH).agg(F.sum("gb").alias("gb"), F.count("*").alias("records")), batch_id)
-        in_months = partitions_of(new, USAGE_MONTH)
-        changed = totals.read(new.sparkSession).where(in_months & (F.col("last_batch") == batch_id))
-        over = overwrite_table(changed.where(F.col("gb") > cap_gb), f"{sink.state_path}/over_cap")
-        history = spread_join(ledger.read(new.sparkSession).where(in_months), over, CARD_MONTH, "left_semi")
-        table.upsert(cap_crossings(history, over.where(F.col("records") >= LARGE_GROUP_ROWS), cap_gb))
+        new = admit_new_records(batch, batch_id, state)
+        added = new.groupBy(*CARD_MONTH).agg(
+            F.sum("gb").alias("gb"), F.count("*").alias("records"), F.min("start_time").alias("earliest")
+        )
+        history.write(new, batch_id)
+        totals.write(added, batch_id)
+        over = (
+            added.select(*CARD_MONTH, "earliest")
+            .join(totals.look_up(new, batch_id + 1).where(F.col("gb") > cap_gb), CARD_MONTH)
+            .join(alerts.look_up(new, batch_id), CARD_MONTH, "left")
+            .withColumn("is_settled", F.coalesce(F.col("earliest") > F.col("crossed_at"), F.lit(False)))
+        )
+        over = overwrite_table(over, f"{state}/over_cap")
+        settled = over.where("is_settled").withColumn("usage_gb", F.col("gb")).select(*ALERT_SCHEMA.names)
+        moved = over.where(~F.col("is_settled"))
+        traffic = spread_join(history.look_up(moved, batch_id + 1), moved, CARD_MONTH, "left_semi")
+        crossings = cap_crossings(traffic, moved.where(F.col("records") >= LARGE_GROUP_ROWS), cap_gb)
+        alerts.write(settled.unionByName(crossings), batch_id)
 
-    return keep_table(traffic, table, sink, publish)
+    metered = records.select(*LEDGER_SCHEMA.names, "imsi", "start_time", record_gb().alias("gb"))
+    return keep_table(metered.where(F.col("imsi").isNotNull() & (F.col("gb") > 0)), alerts, sink, publish)
 
 
 def product_utilization(
@@ -136,28 +170,28 @@ def product_utilization(
 ) -> RunningJob:
     """Keep, for the month of `run_date`, each product's use of its purchased traffic and the day it ran out.
 
-    Purchases are taken as of `run_date`, once, when the job starts. Each month needs its own state path.
+    Purchases are taken as of `run_date`, once, when the job starts. Each month needs its own sink.
     """
     books = MonthBooks(tables, run_date, rules)
     purchased = books.purchased.where(F.col("purchased_gb") > 0).select("product_id", "purchased_gb")
     purchased = materialize(purchased, "purchased_traffic")
-    table = KeyedTable(sink.table_path, UTILIZATION_SCHEMA, ["month_start", "product_id"], ["month_start"])
-    days = KeyedTable(f"{sink.state_path}/days", _PRODUCT_DAY_SCHEMA, [*table.keys, "usage_day"], ["month_start"])
-    totals = (
+    table, by_product = utilization_table(sink.table_path), key_bucket("product_id")
+    product_day = [*table.keys, "usage_day"]
+    days = TotalsTable(f"{sink.state_path}/days", _PRODUCT_DAY_SCHEMA, table.partition, product_day, by_product)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy(*product_day).agg(F.sum("gb").alias("usage_gb"))
+        added = overwrite_table(added, f"{sink.state_path}/added")
+        days.write(added, batch_id)
+        daily_usage = days.look_up(added, batch_id + 1).join(added, "product_id", "left_semi")
+        table.write(_exhaustion(daily_usage.join(purchased, "product_id")), batch_id)
+
+    counted = (
         records.where(filed_in(books.month))
         .join(tables["network_countries"].select("mcc"), "mcc")
-        .groupBy("product_id", "usage_day")
-        .agg(F.sum(record_gb()).alias("usage_gb"))
-        .withColumn("month_start", F.lit(books.month.first_day))
+        .select(F.lit(books.month.first_day).alias("month_start"), "product_id", "usage_day", record_gb().alias("gb"))
     )
-
-    @computed_once
-    def publish(changed: DataFrame, _: int) -> None:
-        days.upsert(changed)
-        daily_usage = days.read(changed.sparkSession).join(changed, "product_id", "left_semi")
-        table.upsert(_exhaustion(daily_usage.join(purchased, "product_id")))
-
-    return keep_table(totals, table, sink, publish)
+    return keep_table(counted, table, sink, publish)
 
 
 def _exhaustion(daily_usage: DataFrame) -> DataFrame:

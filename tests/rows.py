@@ -1,6 +1,6 @@
 """Builders of source rows, with ordinary values for whatever a test doesn't care about."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 
 GB = 2**30
@@ -80,3 +80,14 @@ def offer(sheet: str, carrier: str | None, plmn: str | None = None, price: float
     """A price sheet row for France."""
     values = {"sheet": sheet, "carrier": carrier, "plmn": plmn, "price": price}
     return {"row_id": next(_ids), "country": "France", **values, **columns}
+
+
+def days(country, count, usage, **columns):
+    """Daily rows of a market. `usage`, and any other column given, is a function of the day's number."""
+    steady = {"peak": 7, "active_devices": 5, "new_orders": 1, "price_index": 1.0, "is_holiday": 0, "signal_score": 5.0}
+    dates = [date(2024, 11, 1) + timedelta(days=number) for number in range(count)]
+    return [
+        {"country_code": country, "stat_year": day.year, "stat_month": day.month, "stat_day": day.day, **steady}
+        | {name: value_on(number) for name, value_on in {"usage_gb": usage, **columns}.items()}
+        for number, day in enumerate(dates)
+    ]

@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -22,6 +23,8 @@ KEYED_TABLES = {"sim_products", "fee_tiers", "price_sheets", "sim_stock", "purch
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -46,6 +49,20 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """Run `action`, and look up its tasks in the event log."""
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    listeners.waitUntilEmpty()
+    start = log.stat().st_size
+    action()
+    listeners.waitUntilEmpty()
+    with log.open("rb") as events:
+        events.seek(start)
+        tasks = [json.loads(line) for line in events if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
+    return [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write one Parquet file in a source table's schema. Columns that a row lacks are null."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -20,6 +20,8 @@ def evaluate(spark, expression, schema, values):
 def test_only_finite_decimal_numbers_are_parsed(spark, ansi):
     readable = {"12": 12, " 12 ": 12, "+7": 7, "-3": -3, "1.5E+09": 1.5e9, ".5": 0.5, "5.": 5, "9" * 25: 1e25}
     unreadable = [None, "", " ", "-", "N/A", "1,024 B", "NaN", "Infinity", "1e999", "1f", "2d", "0x1p3", "1 2"]
+    readable |= {"\t12\n": 12, "\t1.5\n": 1.5}
+    unreadable += ["\x0112", "\x011.5", "12\x7f", "1.5\x7f"]
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = evaluate(spark, parse_number("text"), "text string", [*readable, *unreadable])
     assert parsed == [*readable.values(), *[None] * len(unreadable)]

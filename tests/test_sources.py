@@ -4,11 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from roamledger.sources.catalog import InCatalog
 from roamledger.sources.daily_tables import COST_SCHEMA, cost_table
-from roamledger.sources.parquet import MAX_LISTED_PARTITIONS, partitions_of
-from roamledger.sources.scratch import materialize, shared_folder
+from roamledger.sources.parquet import partitions_of, read_partitions
+from roamledger.sources.schemas import BIGINT, TEXT, schema_of
+from roamledger.sources.scratch import materialize, scratch_namespace, shared_folder
 from roamledger.sources.tables import CatalogTables, MissingColumnsError, ParquetTables
-from tests.support import rows_of
+from tests.support import rows_of, write_rows
 
 MONDAY, TUESDAY = date(2025, 3, 17), date(2025, 3, 18)
 
@@ -47,9 +49,28 @@ def test_a_cluster_has_to_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize(("touched", "kept"), [(0, 0), (3, 3), (MAX_LISTED_PARTITIONS + 1, 5000)])
-def test_pruning_lists_few_partitions_and_never_misses_one(spark, touched, kept):
-    assert spark.range(5000).where(partitions_of(spark.range(touched), ["id"])).count() == kept
+@pytest.mark.parametrize("touched", [0, 3, 1500])
+def test_untouched_partitions_stay_unread_however_many_are_touched(spark, tmp_path, touched):
+    for day in range(0, 1600, 100):
+        write_rows(tmp_path / f"day={day}" / "part-0.parquet", "card_billing", [{"imsi": "c"}])
+    folders = partitions_of(spark.range(touched).toDF("day"), ["day"])
+    rows = read_partitions(spark, str(tmp_path), schema_of(imsi=TEXT, day=BIGINT), folders)
+    assert sorted(rows_of(rows)) == [("c", day) for day in range(0, touched, 100)]
+    assert len(rows.inputFiles()) == len(range(0, touched, 100))
+
+
+def test_a_catalog_table_keeps_other_days_on_a_rerun_and_must_have_the_right_layout(spark):
+    namespace = scratch_namespace(spark).name
+    target = InCatalog(f"{namespace}.costs")
+    cost_table(spark, target).replace(costs(spark, ("a", MONDAY), ("b", TUESDAY)), [MONDAY, TUESDAY])
+    cost_table(spark, target).replace(costs(spark, ("c", TUESDAY)), [TUESDAY])
+    assert rows_of(spark.table(target.name).select("product_id", "period")) == [("a", MONDAY), ("c", TUESDAY)]
+    cost_table(spark, target).replace(costs(spark), [MONDAY])
+    assert rows_of(cost_table(spark, target).read(MONDAY, TUESDAY).select("product_id")) == [("c",)]
+
+    costs(spark).write.saveAsTable(f"{namespace}.unpartitioned")
+    with pytest.raises(ValueError, match="PARTITIONED BY"):
+        cost_table(spark, InCatalog(f"{namespace}.unpartitioned"))
 
 
 def test_replacing_a_day_keeps_the_others(spark, tmp_path):

@@ -1,18 +1,19 @@
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from roamledger.sources.schemas import INT, TEXT, schema_of
+from roamledger.sources.folders import Folder
+from roamledger.sources.schemas import BIGINT, INT, TEXT, schema_of
 from roamledger.sources.tables import ParquetTables
-from roamledger.streaming import tables as keyed_tables
+from roamledger.streaming import tables as batch_tables
 from roamledger.streaming import usage as streams
 from roamledger.streaming.jobs import Sink
-from roamledger.streaming.tables import KeyedTable
+from roamledger.streaming.tables import BatchTable, KeyedTable, TotalsTable, key_bucket
 from tests.rows import NETWORKS, at, product, record
-from tests.support import STATEMENTS, assert_matches_statement, assert_same_rows, data_folder, write_rows
+from tests.support import STATEMENTS, assert_matches_statement, assert_same_rows, data_folder, task_metrics, write_rows
 
 JOBS = {
     "stream_month_to_date_usage": streams.month_to_date_usage,
@@ -26,6 +27,7 @@ JOBS = {
 
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_and_a_stop_give_the_batch_result(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(batch_tables, "MERGED_AT_ONCE", 2)
     folder, arrivals = data_folder("sf0.001"), tmp_path / "arrivals"
     records = pq.read_table(f"{folder}/usage_records.parquet").to_pylist()
     random.Random(1).shuffle(records)
@@ -46,11 +48,10 @@ def test_shuffled_batches_and_a_stop_give_the_batch_result(spark, tmp_path, monk
 
     run_after(first=records[:1000])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
-        patch.setattr(KeyedTable, "upsert", then_stop(KeyedTable.upsert))
-        patch.setattr(KeyedTable, "add", then_stop(KeyedTable.add))
+        patch.setattr(BatchTable, "write", then_stop(BatchTable.write))
         run_after(second=records[1000:2900])
     result = run_after(empty=[], third=records[2900:])
-    assert_matches_statement(result.drop("last_batch", "month_start"), STATEMENTS[name], folder)
+    assert_matches_statement(result.drop("month_start"), STATEMENTS[name], folder)
 
 
 def test_a_late_record_moves_the_crossing_earlier_and_a_copy_does_not(spark, tmp_path):
@@ -67,6 +68,9 @@ def test_a_late_record_moves_the_crossing_earlier_and_a_copy_does_not(spark, tmp
     assert_same_rows(
         alerts_after("third", early, last), [("c", 2025, 3, middle["record_id"], at("2025-03-05"), 66.0)]
     )
+    assert_same_rows(
+        alerts_after("fourth", record(4, "2025-03-06")), [("c", 2025, 3, middle["record_id"], at("2025-03-05"), 70.0)]
+    )
 
 
 def test_an_old_copy_is_dropped_and_a_late_record_joins_its_own_hour(spark, tables_of, tmp_path):
@@ -81,33 +85,62 @@ def test_an_old_copy_is_dropped_and_a_late_record_joins_its_own_hour(spark, tabl
     assert_same_rows(hours, [(at("2025-03-01"), 2, 3.0), (at("2025-03-09"), 1, 4.0)])
 
 
-def test_totals_are_kept_off_the_heap_without_changing_the_session(spark, tables_of, tmp_path):
+def test_a_running_job_holds_no_streaming_state(spark, tables_of, tmp_path):
     tables = tables_of(usage_records=[record(2)], sim_products=[product()], network_countries=NETWORKS)
     sink = Sink(str(tmp_path / "result"), str(tmp_path / "state"), interval="1 second")
     job = streams.month_to_date_usage(tables.stream("usage_records"), tables, sink)
     job.query.processAllAvailable()
     job.query.stop()
     assert_same_rows(job.final_rows(), [(2025, 3, "p", "FR", 0, 1, 2.0)])
-    assert any("rocksdb" in metric for metric in job.query.recentProgress[0].stateOperators[0].customMetrics)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
-
+    assert job.query.recentProgress[0].stateOperators == []
 
-def test_an_upsert_that_stops_while_publishing_loses_no_row(spark, tmp_path, monkeypatch):
-    table = KeyedTable(str(tmp_path / "table"), schema_of(key=TEXT, value=INT, month=INT), ["key"], ["month"])
 
-    def upsert(*rows):
-        table.upsert(spark.createDataFrame(rows, table.schema))
+@pytest.mark.parametrize(("kind", "merged_value"), [(KeyedTable, 4), (TotalsTable, 10)])
+def test_batches_that_stop_or_repeat_while_merging_lose_and_double_nothing(
+    spark, tmp_path, monkeypatch, kind, merged_value
+):
+    monkeypatch.setattr(batch_tables, "MERGED_AT_ONCE", 2)
+    schema = schema_of(key=TEXT, value=BIGINT, month=INT)
+    table = kind(str(tmp_path), schema, ["month"], ["key", "month"], key_bucket("key"))
 
-    def lose_partition_and_stop(*_):
-        for file in tmp_path.glob("table/month=1/part-*"):
-            file.unlink()
+    def stop(*_):
         raise InterruptedError
 
-    upsert(("kept", 1, 1), (None, 1, 1), ("elsewhere", 1, 2))
-    other_month = set(tmp_path.glob("table/month=2/part-*"))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(keyed_tables, "overwrite_partitions", lose_partition_and_stop)
-        upsert((None, 2, 1), ("new", 2, 1))
-    upsert((None, 2, 1), ("new", 2, 1))
-    assert_same_rows(table.read(spark), [("kept", 1, 1), (None, 2, 1), ("new", 2, 1), ("elsewhere", 1, 2)])
-    assert set(tmp_path.glob("table/month=2/part-*")) == other_month
+    for batch in range(5):
+        rows = spark.createDataFrame([(None, batch, 1), (f"key {batch}", 7, batch)], schema)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Folder, "touch", stop)
+            table.write(rows, batch)
+        assert table.read(spark).where("key IS NOT NULL").count() == batch
+        table.write(rows, batch)
+        table.write(rows, batch)
+    assert_same_rows(table.read(spark), [(None, merged_value, 1), *((f"key {batch}", 7, batch) for batch in range(5))])
+    assert len(list(tmp_path.iterdir())) == 3
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_small_batch_after_a_large_one_reads_and_writes_little(spark, tables_of, tmp_path, name):
+    def arrival(number, gb):
+        start = str(at("2025-03-01") + timedelta(seconds=25 * number))
+        return record(gb, start, imsi=str(number), product_id=str(number % 3000))
+
+    stored, arrivals = 60_000, tmp_path / "arrivals"
+    bought = cards(*[(str(number), str(number), "2025-03-01", "2025-03-31") for number in range(3000)])
+    known = tables_of(sim_products=[product(str(n)) for n in range(3000)], network_countries=NETWORKS, **bought)
+    tables = ParquetTables(spark, known.root, {"usage_records": str(arrivals)})
+    sink = Sink(str(tmp_path / "result"), str(tmp_path / "state"), interval="100 milliseconds")
+    write_rows(arrivals / "large.parquet", "usage_records", [arrival(number, 1) for number in range(stored)])
+    write_rows(tmp_path / "small.parquet", "usage_records", [arrival(n, 70) for n in range(0, stored, 6007)])
+    query = JOBS[name](tables.stream("usage_records"), tables, sink).query
+
+    def deliver_small_batch():
+        (arrivals / "small.parquet").hardlink_to(tmp_path / "small.parquet")
+        query.processAllAvailable()
+
+    try:
+        query.processAllAvailable()
+        tasks = task_metrics(spark, deliver_small_batch)
+    finally:
+        query.stop()
+    assert 0 < sum(task["Output Metrics"]["Records Written"] for task in tasks) <= 100
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < stored / 2
