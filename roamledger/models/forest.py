@@ -6,7 +6,7 @@ model is kept: the rows to predict descend while the trees grow.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,23 +17,21 @@ UNLIMITED_DEPTH = 0
 # Targets are scaled to this many integer steps, so that running sums over many nodes stay exact.
 _TARGET_STEPS = 2**36
 _SORTED_ROW = np.dtype([("target", "i8"), ("row", "i4"), ("rank", "i4")])
-# Each node derives its randomness from its parent's, so a tree is the same whichever branches are grown.
-_SEED_MULTIPLIER = np.uint64(6364136223846793005)
+# Lifts a cut that gains nothing above no cut at all, since the cuts below it may still gain.
+_LEAST_SCORE = np.float32(1e-20)
 
 
 @dataclass(frozen=True)
 class TreeRules:
-    """How a forest's trees differ and how far they grow. The defaults are the usual ones for regression.
+    """How a forest's trees differ.
 
     A tree sees a bootstrap sample of the rows, or `row_share` of them without replacement, and
-    `feature_share` of the features. A node with at least `min_split_rows` distinct rows takes the
-    best split on `split_features` of those, by default the square root of their number.
+    `feature_share` of the features. A node takes the best split on any of those, and is a leaf only
+    if its targets are all equal or no feature tells its rows apart.
     """
 
     row_share: float | None = None
     feature_share: float = 1.0
-    split_features: int | None = None
-    min_split_rows: int = 5
 
     def draw(self, rng: np.random.Generator, trees: int, shape: tuple[int, int]) -> tuple[np.ndarray, ...]:
         """Per tree, how often each row was drawn, and its feature columns in random order."""
@@ -47,23 +45,48 @@ class TreeRules:
         return weights.astype(np.int32), columns[:, : max(1, int(self.feature_share * features))]
 
 
-class _SortedFeatures(NamedTuple):
-    """Per feature: the training rows in its order, with a rank that equal values share, and each row's position."""
+class _Problem(NamedTuple):
+    """The training rows with their scaled targets, and the rows to predict.
 
+    Per feature, `table` has the training rows in its order, with a rank that equal values share, and
+    `positions` has each row's place there.
+    """
+
+    x: np.ndarray
+    y: np.ndarray
+    queries: np.ndarray
+    step: float
+    target: np.ndarray
     table: np.ndarray
     positions: np.ndarray
 
+    def unscaled(self, targets: np.ndarray) -> np.ndarray:
+        return np.minimum(self.y.min() + self.step * targets, self.y.max())
+
 
 class _Level(NamedTuple):
-    """The samples of the nodes still growing, one node after another, and each node's number of them."""
+    """Nodes still to be split: their samples, one node after another, and the queries that reach them.
+
+    Each node has its number of samples, its tree, and the number of its parent among all nodes split so
+    far, or 0. Each tree has its own copy of every query.
+    """
 
     rows: np.ndarray
     weights: np.ndarray
     sizes: np.ndarray
+    tree: np.ndarray
+    parent: np.ndarray
+    query: np.ndarray
+    query_node: np.ndarray
 
     def only(self, nodes: np.ndarray) -> "_Level":
-        samples = np.flatnonzero(nodes.repeat(self.sizes))
-        return _Level(self.rows.take(samples), self.weights.take(samples), self.sizes[nodes])
+        samples, queries = np.flatnonzero(nodes.repeat(self.sizes)), np.flatnonzero(nodes[self.query_node])
+        return _Level(
+            *(values.take(samples) for values in (self.rows, self.weights)),
+            *(values[nodes] for values in (self.sizes, self.tree, self.parent)),
+            self.query[queries],
+            (nodes.cumsum() - 1)[self.query_node[queries]],
+        )
 
 
 class _Splits(NamedTuple):
@@ -73,7 +96,7 @@ class _Splits(NamedTuple):
     feature: np.ndarray
     rows_around: np.ndarray
     child_means: np.ndarray
-    children: _Level
+    child_samples: tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def tree_predictions(
@@ -84,72 +107,105 @@ def tree_predictions(
     trees: int,
     depths: Sequence[int],
     rng: np.random.Generator,
-    importance: np.ndarray | None = None,
 ) -> np.ndarray:
     """Fit `trees` least-squares trees to (x, y), and predict `queries` as an array [depth, tree, query].
 
     A tree cut off at some depth is the tree grown to that depth, and the first trees of a forest
-    are a smaller forest, so one fit serves a whole grid of settings. If `importance` is given, each
-    feature's reduction of squared error is added to it. If not, branches without a query aren't grown.
+    are a smaller forest, so one fit serves a whole grid of settings. Branches that no query reaches
+    can't affect a prediction, and aren't grown.
     """
+    problem = _prepare(x, y, queries)
+    limits = np.array([math.inf if depth == UNLIMITED_DEPTH else depth for depth in depths])
+    draws, columns = rules.draw(rng, trees, x.shape)
+    level, predictions, depth = _roots(draws, len(queries)), np.empty((len(limits), trees * len(queries))), 1
+    while len(level.sizes) and depth <= limits.max():
+        best, children = _split(problem, level, columns, first_number=0)
+        predictions[np.ix_(depth <= limits, children.query)] = best.child_means[children.query_node]
+        is_reached = np.bincount(children.query_node, minlength=len(children.sizes)) > 0
+        level, depth = children.only(_may_split(best, children) & is_reached), depth + 1
+    return problem.unscaled(predictions).reshape(len(limits), trees, len(queries))
+
+
+def eliminate_features(
+    x: np.ndarray, y: np.ndarray, queries: np.ndarray, trees: int, rng: np.random.Generator
+) -> Iterator[tuple[np.ndarray, int]]:
+    """A full bootstrap forest's predictions [tree, query] and its weakest feature; then the same without that one.
+
+    The weakest feature has the least mean share of a tree's reduction of squared error. Each round uses
+    the same samples. Dropping a feature then changes a tree only from the nodes that split on it
+    downwards, so just those branches are grown again.
+    """
+    problem = _prepare(x, y, queries)
+    draws, columns = TreeRules().draw(rng, trees, x.shape)
+    level, predictions = _roots(draws, len(queries)), np.empty(trees * len(queries))
+    grown, is_current = [], np.ones(1, bool)
+    for remaining in range(x.shape[1], 0, -1):
+        while len(level.sizes):
+            best, children = _split(problem, level, columns, first_number=len(is_current))
+            predictions[children.query] = best.child_means[children.query_node]
+            grown.append((slice(len(is_current), len(is_current) + len(level.sizes)), level, best.feature, best.gain))
+            is_current = np.append(is_current, np.ones(len(level.sizes), bool))
+            level = children.only(_may_split(best, children))
+
+        gains = np.zeros((trees, x.shape[1]))
+        for numbers, nodes, feature, gain in grown:
+            np.add.at(gains.ravel(), nodes.tree * x.shape[1] + feature, gain.astype(float) * is_current[numbers])
+        importance = (gains / gains.sum(axis=1, keepdims=True).clip(min=_LEAST_SCORE)).sum(axis=0)
+        weakest = min(sorted(columns[0]), key=importance.item)
+        yield problem.unscaled(predictions).reshape(trees, len(queries)), int(weakest)
+
+        columns, stumps = columns[columns != weakest].reshape(trees, remaining - 1), []
+        for numbers, nodes, feature, _ in grown:
+            is_attached = is_current[numbers] & is_current[nodes.parent]
+            is_current[numbers] = is_attached & (feature != weakest)
+            stumps.append(nodes.only(is_attached & (feature == weakest)))
+        level = _joined(stumps)
+
+
+def _prepare(x: np.ndarray, y: np.ndarray, queries: np.ndarray) -> _Problem:
     step = np.ptp(y) / _TARGET_STEPS or 1.0
     target = np.rint((y - y.min()) / step)
-    sorted_features = _sort_features(x, target)
-    limits = [math.inf if depth == UNLIMITED_DEPTH else depth for depth in depths]
-    draws, columns = rules.draw(rng, trees, x.shape)
-    tried = np.arange(rules.split_features or math.isqrt(columns.shape[1]))[:, None]
-
-    # At first each tree is one node, which holds its drawn rows and a copy of every query.
-    drawn = np.flatnonzero(draws > 0)
-    level = _Level(drawn % len(x), draws.take(drawn), np.count_nonzero(draws, axis=1))
-    node_tree, node_seed = np.arange(trees), rng.integers(2**64, size=trees, dtype=np.uint64)
-    query_values = np.tile(queries, (trees, 1))
-    query, query_node = np.arange(len(query_values)), node_tree.repeat(len(queries))
-    predictions = np.tile((draws @ target / draws.sum(axis=1))[query_node], (len(limits), 1))
-
-    depth = 1
-    while len(node_tree) and depth <= max(limits):
-        slots = ((node_seed >> 40).astype(np.intp) + tried) % columns.shape[1]
-        best = _best_splits(sorted_features, level, columns[node_tree, slots])
-
-        threshold = np.where(best.gain > 0, x[best.rows_around, best.feature].sum(axis=0) / 2, np.inf)
-        query_child = 2 * query_node + (query_values[query, best.feature[query_node]] > threshold[query_node])
-        means = best.child_means[query_child]
-        for prediction, limit in zip(predictions, limits):
-            if depth <= limit:
-                prediction[query] = means
-
-        grows = (best.gain > 0).repeat(2) & (best.children.sizes >= rules.min_split_rows)
-        if importance is None:
-            grows &= np.bincount(query_child, minlength=len(grows)) > 0
-        else:
-            importance += np.bincount(best.feature, best.gain, len(importance)) * step**2
-
-        # The children that grow become the next level, and take their queries along.
-        level = best.children.only(grows)
-        parent, side = np.divmod(np.flatnonzero(grows), 2)
-        node_tree, node_seed = node_tree[parent], (node_seed[parent] + side.astype(np.uint64)) * _SEED_MULTIPLIER
-        moving = np.flatnonzero(grows[query_child])
-        query, query_node = query[moving], (grows.cumsum() - 1)[query_child[moving]]
-        depth += 1
-    return np.minimum(y.min() + step * predictions, y.max()).reshape(len(limits), trees, len(queries))
-
-
-def _sort_features(x: np.ndarray, target: np.ndarray) -> _SortedFeatures:
     order = np.argsort(x.T, axis=1, kind="stable")
     values = np.take_along_axis(x.T, order, axis=1)
     table = np.zeros(order.shape, _SORTED_ROW)
     table["target"], table["row"] = target[order], order
     table["rank"][:, 1:] = (values[:, 1:] > values[:, :-1]).cumsum(axis=1)
-    return _SortedFeatures(table, order.argsort(axis=1).astype(np.int32))
+    return _Problem(x, y, queries, step, target, table, order.argsort(axis=1).astype(np.int32))
+
+
+def _roots(draws: np.ndarray, n_queries: int) -> _Level:
+    """Each tree as one node, which holds its drawn rows and a copy of every query."""
+    drawn, tree = np.flatnonzero(draws > 0), np.arange(len(draws))
+    samples = drawn % draws.shape[1], draws.take(drawn), np.count_nonzero(draws, axis=1)
+    return _Level(*samples, tree, np.zeros_like(tree), np.arange(len(tree) * n_queries), tree.repeat(n_queries))
+
+
+def _joined(levels: Sequence[_Level]) -> _Level:
+    firsts = np.cumsum([0, *(len(level.sizes) for level in levels)])
+    shifted = [level._replace(query_node=level.query_node + first) for level, first in zip(levels, firsts)]
+    return _Level(*map(np.concatenate, zip(*shifted)))
+
+
+def _split(problem: _Problem, level: _Level, columns: np.ndarray, first_number: int) -> tuple[_Splits, _Level]:
+    """Split each node on the best of its tree's `columns`. The nodes are numbered from `first_number`."""
+    best = _best_splits(problem, level, columns.T[:, level.tree])
+    threshold = np.where(best.gain > 0, problem.x[best.rows_around, best.feature].sum(axis=0) / 2, np.inf)
+    values = problem.queries[level.query % max(len(problem.queries), 1), best.feature[level.query_node]]
+    query_child = 2 * level.query_node + (values > threshold[level.query_node])
+    parent = first_number + np.arange(2 * len(level.sizes)) // 2
+    return best, _Level(*best.child_samples, level.tree.repeat(2), parent, level.query, query_child)
+
+
+def _may_split(best: _Splits, children: _Level) -> np.ndarray:
+    return (best.gain > 0).repeat(2) & (children.sizes > 1)
 
 
-def _sort_nodes(sorted_features: _SortedFeatures, level: _Level, features: np.ndarray) -> tuple[np.ndarray, ...]:
+def _sort_nodes(problem: _Problem, level: _Level, features: np.ndarray) -> tuple[np.ndarray, ...]:
     """The level's samples and their weights as arrays [try, sample], each node sorted by `features[try, node]`.
 
     One sort of integers made of (node, position in the feature's order, weight) sorts all nodes at once.
     """
-    (table, positions), (rows, weights, sizes) = sorted_features, level
+    table, positions, (rows, weights, sizes) = problem.table, problem.positions, level[:3]
     weight_bits, position_bits = int(weights.max()).bit_length(), table.shape[1].bit_length()
     low_bits = position_bits + weight_bits
     nodes = np.arange(len(sizes), dtype=np.int32 if len(sizes) << low_bits < 2**31 else np.int64)
@@ -159,9 +215,9 @@ def _sort_nodes(sorted_features: _SortedFeatures, level: _Level, features: np.nd
     return table.take(offsets + (keys >> weight_bits & (2**position_bits - 1))), keys & (2**weight_bits - 1)
 
 
-def _best_splits(sorted_features: _SortedFeatures, level: _Level, features: np.ndarray) -> _Splits:
-    """Try every threshold of `features[:, node]`. A node that gains nothing sends all its samples left."""
-    samples, weights = _sort_nodes(sorted_features, level, features)
+def _best_splits(problem: _Problem, level: _Level, features: np.ndarray) -> _Splits:
+    """Try every threshold of `features[:, node]`. A node that can't be split sends all its samples left."""
+    samples, weights = _sort_nodes(problem, level, features)
     sizes, sample_count = level.sizes, len(level.rows)
     ends = sizes.cumsum() - 1
     starts = ends + 1 - sizes
@@ -179,9 +235,11 @@ def _best_splits(sorted_features: _SortedFeatures, level: _Level, features: np.n
     total, weight = left_total[0].take(ends), left_weight[0].take(ends)
     surplus = left_total.astype(np.float32) - left_weight * (total / weight).astype(np.float32).repeat(sizes)
     balance = left_weight * (weight.repeat(sizes) - left_weight)
-    separates = balance > 0
+    targets = problem.target.take(level.rows)
+    is_mixed = np.minimum.reduceat(targets, starts) < np.maximum.reduceat(targets, starts)
+    separates = (balance > 0) & is_mixed.repeat(sizes)
     separates[:, :-1] &= samples["rank"][:, 1:] != samples["rank"][:, :-1]
-    score = surplus * surplus * separates / np.maximum(balance, 1)
+    score = (surplus * surplus + _LEAST_SCORE) * separates / np.maximum(balance, 1)
 
     by_position = score.max(axis=0)
     top = np.maximum.reduceat(by_position, starts)
@@ -197,5 +255,5 @@ def _best_splits(sorted_features: _SortedFeatures, level: _Level, features: np.n
         feature=features[best_try, np.arange(len(sizes))],
         rows_around=rows.take([last_left, last_left + 1], mode="clip"),
         child_means=halves(total, left_total.take(cut)) / np.maximum(halves(weight, left_weight.take(cut)), 1),
-        children=_Level(rows, weights.take(in_split_order), halves(sizes, last_left + 1 - starts)),
+        child_samples=(rows, weights.take(in_split_order), halves(sizes, last_left + 1 - starts)),
     )

@@ -10,6 +10,8 @@ FOREST = "forest"
 SAMPLED_FOREST = "sampled_forest"
 ARIMA = "arima"
 
+REPORTED_FEATURES = ("active_devices", "new_orders", "price_index", "is_holiday", "signal_score")
+
 
 class ForestGrid(NamedTuple):
     """A kind of forest, and the numbers of trees and depths among which it is tuned."""
@@ -28,7 +30,12 @@ def default_grids() -> dict[str, ForestGrid]:
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """A series with at least `min_rows` rows is forecast over its last `holdout` rows and `horizon` days."""
+    """A series with at least `min_rows` rows is forecast over its last `holdout` rows and `horizon` days.
+
+    `features` names the numeric columns of country_days among which features are selected; None means
+    all that the table has. Models never train on held-out rows. With `strict_holdout`, seasonal
+    components and feature selection don't see those rows either.
+    """
 
     holdout: int = 30
     horizon: int = 60
@@ -36,10 +43,11 @@ class ForecastSettings:
     grids: Mapping[str, ForestGrid] = field(default_factory=default_grids)
     tuning_folds: int = 10
     selection_folds: int = 5
-    selection_trees: int = 20
-    selection_depth: int = 6
+    selection_trees: int = 100
     season_rows: int = 12
     seed: int = 0
+    features: tuple[str, ...] | None = REPORTED_FEATURES
+    strict_holdout: bool = False
 
     def __post_init__(self) -> None:
         if min(self.holdout, self.horizon) < 1 or min(self.tuning_folds, self.selection_folds) < 2:

@@ -8,9 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from roamledger.functions.statistics import all_rows_in_order, normal_draw, spread_over, without_noise
-from roamledger.models.settings import ForecastSettings
+from roamledger.functions.statistics import all_rows_in_order, correlation, normal_draw, spread_over, without_noise
+from roamledger.functions.text import named
+from roamledger.models.settings import REPORTED_FEATURES, ForecastSettings
 
 SERIES = ["country_code", "label"]
 
@@ -19,8 +21,8 @@ USAGE = "usage"
 PEAK = "peak"
 LABEL_COLUMNS = {USAGE: "usage_gb", PEAK: "peak"}
 
-REPORTED_FEATURES = ["active_devices", "new_orders", "price_index", "is_holiday", "signal_score"]
 OBSERVED_FEATURES = ["prev_value", *REPORTED_FEATURES]
+_DATE_PARTS = ["stat_year", "stat_month", "stat_day"]
 
 
 def by_date() -> WindowSpec:
@@ -31,11 +33,14 @@ def whole_series() -> WindowSpec:
     return all_rows_in_order(SERIES, ["ds"])
 
 
-def lag_features(country_days: DataFrame) -> DataFrame:
-    """The complete rows of each series: date `ds`, `value`, the row before's `prev_value`, and features."""
-    first_of_month = F.make_date("stat_year", "stat_month", F.lit(1))
-    is_month = F.col("stat_year").between(1, 9999) & F.col("stat_month").between(1, 12)
-    is_date = F.when(is_month, F.col("stat_day").between(1, F.dayofmonth(F.last_day(first_of_month))))
+def numeric_features(country_days: DataFrame) -> list[str]:
+    """Every numeric column of the table that is neither a label nor a part of the date."""
+    numeric = [column.name for column in country_days.schema if isinstance(column.dataType, NumericType)]
+    return [name for name in numeric if name not in (*_DATE_PARTS, *LABEL_COLUMNS.values())]
+
+
+def lag_features(country_days: DataFrame, features: Sequence[str] = REPORTED_FEATURES) -> DataFrame:
+    """The complete rows of each series: date `ds`, `value`, the row before's `prev_value`, and `features`."""
     days = Window.partitionBy("country_code").orderBy("ds")
 
     def labelled(label: str) -> Column:
@@ -44,13 +49,44 @@ def lag_features(country_days: DataFrame) -> DataFrame:
         return F.struct(F.lit(label).alias("label"), value.alias("value"), previous.alias("prev_value"))
 
     return (
-        country_days.distinct()
-        .withColumn("ds", F.when(is_date, F.make_date("stat_year", "stat_month", "stat_day")))
-        .where(F.col("ds").isNotNull())
+        _dated(country_days.select("country_code", *_DATE_PARTS, *LABEL_COLUMNS.values(), *features))
         .withColumn("labels", F.array(*map(labelled, LABEL_COLUMNS)))
         .select("*", F.inline("labels"))
         .dropna()
-        .select(*SERIES, "ds", "value", *OBSERVED_FEATURES)
+        .select(*SERIES, "ds", "value", "prev_value", *features)
+    )
+
+
+def audit_features(country_days: DataFrame, min_rows: int) -> DataFrame:
+    """Per country and numeric feature: its gaps, what they cost, and its correlation with usage and peak.
+
+    `lost_days` are those on which only this column is null. `blocks_forecast` says that the usage
+    series would reach `min_rows` complete rows without the column, and doesn't with it.
+    """
+    readings = [
+        F.struct(F.lit(name).alias("feature"), named(name).cast("double").alias("reading"))
+        for name in numeric_features(country_days)
+    ]
+    nulls = F.size(F.array_remove(F.array(*(named(name).isNull() for name in country_days.columns)), False))
+    days = country_days.select(
+        "country_code", *_DATE_PARTS, "usage_gb", "peak", nulls.alias("nulls"), F.array(*readings).alias("readings")
+    )
+    previous_usage = F.lag("usage_gb").over(Window.partitionBy("country_code").orderBy("ds"))
+    reading, has_previous = F.col("reading"), F.col("has_previous")
+    is_lost = reading.isNull() & (F.col("nulls") == 1)
+    complete, regained = F.count_if(has_previous & (F.col("nulls") == 0)), F.count_if(has_previous & is_lost)
+    return (
+        _dated(days)
+        .withColumn("has_previous", previous_usage.isNotNull())
+        .select("*", F.inline("readings"))
+        .groupBy("country_code", "feature")
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(reading.isNull()).alias("null_days"),
+            F.count_if(is_lost).alias("lost_days"),
+            *(correlation(reading, F.col(column)).alias(f"{label}_corr") for label, column in LABEL_COLUMNS.items()),
+            ((complete < min_rows) & (complete + regained >= min_rows)).alias("blocks_forecast"),
+        )
     )
 
 
@@ -171,3 +207,11 @@ def backtest_baselines(series: DataFrame, block_rows: int) -> DataFrame:
             without_noise(F.avg(F.abs(F.col("value") - F.col("forecast")))).alias("mae"),
         )
     )
+
+
+def _dated(days: DataFrame) -> DataFrame:
+    """The distinct rows whose date exists, with that date as `ds`."""
+    first_of_month = F.make_date("stat_year", "stat_month", F.lit(1))
+    is_month = F.col("stat_year").between(1, 9999) & F.col("stat_month").between(1, 12)
+    is_date = F.when(is_month, F.col("stat_day").between(1, F.dayofmonth(F.last_day(first_of_month))))
+    return days.distinct().withColumn("ds", F.when(is_date, F.make_date(*_DATE_PARTS))).where(F.col("ds").isNotNull())

@@ -1,6 +1,6 @@
 """The demand forecast job."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from roamledger.sources.tables import SourceTables
 MODELS = [FOREST, SAMPLED_FOREST, ARIMA]
 SCORE_DECIMALS = 4
 _STEP = [*SERIES, "step"]
+_WORKING_COLUMNS = {*_STEP, *fitting.COMPONENTS, *"ds value prev_value labels length age steps last_known".split()}
 
 
 @dataclass(frozen=True)
@@ -28,11 +29,20 @@ class DemandModels:
 
     @cached_property
     def history(self) -> DataFrame:
-        return series.long_enough(series.lag_features(self.tables["country_days"]), self.settings)
+        days = self.tables.with_further_columns("country_days")
+        numeric = series.numeric_features(days)
+        features = numeric if self.settings.features is None else self.settings.features
+        for name in features:
+            if name not in numeric:
+                raise ValueError(f"country_days has no numeric feature {name}")
+            if not name.isidentifier() or name.lower() in _WORKING_COLUMNS:
+                raise ValueError(f"rename the column {name} of country_days to use it as a feature")
+        return series.long_enough(series.lag_features(days, features), self.settings)
 
     @cached_property
     def decomposed(self) -> DataFrame:
-        return materialize(fitting.with_components(self.history), "decomposed_series")
+        unseen_rows = self.settings.holdout if self.settings.strict_holdout else 0
+        return materialize(fitting.with_components(self.history, unseen_rows), "decomposed_series")
 
     @cached_property
     def selection(self) -> DataFrame:
@@ -52,6 +62,15 @@ class DemandModels:
         inputs = self.forest_inputs.where((F.col("step") <= 0) | (F.col("is_drawn") == drawn))
         return fitting.predict_forests(inputs, self.scores, self.settings)
 
+    def predictions(self) -> DataFrame:
+        """Each step's date and actual value, beside the whole-number predictions of the three models."""
+        if set(self.settings.grids) != {FOREST, SAMPLED_FOREST}:
+            raise ValueError(f"the blends need grids for {FOREST} and {SAMPLED_FOREST}")
+        arima = fitting.predict_arima(self.decomposed, self.settings).withColumn("model", F.lit(ARIMA))
+        by_model = [F.max(F.when(F.col("model") == model, F.rint("prediction"))).alias(model) for model in MODELS]
+        side_by_side = stack(self.forest_predictions(), arima).groupBy(*_STEP).agg(*by_model)
+        return series.with_step_dates(side_by_side, self.decomposed, self.settings)
+
 
 def tuning_report(tables: SourceTables, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
     """Every forest setting's score, the mean and spread over its grid, and the best one's held-out error."""
@@ -73,12 +92,13 @@ def forecast_demand(tables: SourceTables, settings: ForecastSettings = DEFAULT_F
     Each series gets a row for each held-out row and each day of the horizon, with the models'
     whole-number forecasts, the chosen blend, its error and the tolerance lines.
     """
-    if set(settings.grids) != {FOREST, SAMPLED_FOREST}:
-        raise ValueError(f"the blends need grids for {FOREST} and {SAMPLED_FOREST}")
-    models = DemandModels(tables, settings)
-    arima = fitting.predict_arima(models.decomposed, settings).withColumn("model", F.lit(ARIMA))
-    by_model = [F.max(F.when(F.col("model") == model, F.rint("prediction"))).alias(model) for model in MODELS]
-    side_by_side = stack(models.forest_predictions(), arima).groupBy(*_STEP).agg(*by_model)
-    steps = series.with_step_dates(side_by_side, models.decomposed, settings)
-    chosen = ensemble.with_choice(ensemble.with_blends(steps, MODELS))
+    chosen = ensemble.with_choice(ensemble.with_blends(DemandModels(tables, settings).predictions(), MODELS))
     return ensemble.with_tolerances(chosen.select(*_STEP, "ds", "actual", *MODELS, "blend", "forecast"))
+
+
+def holdout_skill(tables: SourceTables, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
+    """Each model's and each blend's error against the best naive method, on rows that no stage has seen."""
+    models = DemandModels(tables, replace(settings, strict_holdout=True))
+    held_out = ensemble.with_blends(models.predictions().where(F.col("step") <= settings.holdout), MODELS)
+    scored = [*MODELS, *(f"blend_{name}" for name in ensemble.BLEND_PRIORS)]
+    return ensemble.skill_over_baselines(held_out, scored, series.backtest_baselines(models.history, settings.holdout))

@@ -105,10 +105,14 @@ def forecast_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each model, and the blended forecast, beats the best naive method on a series' holdout."""
-    return ensemble.skill_over_baselines(
-        country_demand_forecast(spark, folder), [*forecasts.MODELS, "forecast"], baseline_backtest(spark, folder)
-    )
+    """Whether each model and each blend beats the best naive method, on held-out rows that no stage has seen."""
+    return forecasts.holdout_skill(ParquetTables(spark, folder))
+
+
+def forecast_feature_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and numeric column, how it follows demand and how many days its gaps cost the forecast."""
+    days = ParquetTables(spark, folder).with_further_columns("country_days")
+    return series.audit_features(days, DEFAULT_FORECAST.min_rows)
 
 
 def _models(spark: SparkSession, folder: str) -> DemandModels:

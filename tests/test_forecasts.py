@@ -1,7 +1,8 @@
 """The fitted forecasts have no fixed answer, so they are held to their rules and to held-out accuracy."""
 
 import math
-from datetime import date, timedelta
+from dataclasses import replace
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -10,8 +11,11 @@ from roamledger.models.forest import TreeRules
 from roamledger.models.settings import FOREST, SAMPLED_FOREST, ForecastSettings, ForestGrid
 from roamledger.operators import ensemble
 from roamledger.operators.series import SERIES
-from roamledger.plans.forecasts import MODELS, forecast_demand
+from roamledger.plans.forecasts import MODELS, DemandModels, forecast_demand
+from roamledger.plans.purchases import decide_on_forecast
 from roamledger.queries import forecasts, purchases
+from roamledger.sources.tables import ParquetTables
+from tests.rows import days
 from tests.support import (
     STATEMENTS,
     assert_matches_statement,
@@ -23,17 +27,8 @@ from tests.support import (
 )
 
 STEP = [*SERIES, "step"]
-
-
-def days(country, count, usage, **columns):
-    """Daily rows of a market. `usage`, and any other column given, is a function of the day's number."""
-    steady = {"peak": 7, "active_devices": 5, "new_orders": 1, "price_index": 1.0, "is_holiday": 0, "signal_score": 5.0}
-    dates = [date(2024, 11, 1) + timedelta(days=number) for number in range(count)]
-    return [
-        {"country_code": country, "stat_year": day.year, "stat_month": day.month, "stat_day": day.day, **steady}
-        | {name: value_on(number) for name, value_on in {"usage_gb": usage, **columns}.items()}
-        for number, day in enumerate(dates)
-    ]
+SMALL_GRID = ForestGrid(TreeRules(), trees=(5, 20), depths=(2, 0))
+SMALL = ForecastSettings(holdout=7, horizon=10, min_rows=50, grids={FOREST: SMALL_GRID, SAMPLED_FOREST: SMALL_GRID})
 
 
 def odd_markets():
@@ -193,13 +188,15 @@ def test_totals_and_purchase_decisions_rest_on_the_same_forecast(spark, folder,
     assert_same_rows(decided.drop("pred_usage_gb", "pred_peak"), expected)
 
 
-def test_skill_compares_each_model_with_the_best_naive_method(spark, folder, demand):
+def test_skill_compares_each_model_with_the_best_naive_method(spark, folder):
     with connect(folder) as connection:
         naive = connection.sql(STATEMENTS["baseline_backtest"]).df().query("block == 1").groupby(SERIES).mae.min()
+    strict = DemandModels(ParquetTables(spark, folder), ForecastSettings(strict_holdout=True))
+    held_out = ordered(ensemble.with_blends(strict.predictions().where("step <= 30"), MODELS))
     errors = {
         (key, model): float((series.actual - series[model]).abs().mean())
-        for key, series in demand.groupby(SERIES)
-        for model in [*MODELS, "forecast"]
+        for key, series in held_out.groupby(SERIES)
+        for model in [*MODELS, "blend_forests", "blend_all"]
     }
     expected = [
         (*key, model, mae, naive[key], 1 - mae / naive[key] if naive[key] else None)
@@ -208,14 +205,56 @@ def test_skill_compares_each_model_with_the_best_naive_method(spark, folder, dem
     assert_same_rows(forecasts.forecast_skill(spark, folder), expected)
 
 
+def test_under_a_strict_holdout_no_prediction_depends_on_the_rows_that_it_is_scored_on(tables_of):
+    def predictions(factor):
+        def usage(day):
+            return (300 + day + 40 * (day % 7 > 4) + day * 37 % 11) * (factor if day >= 73 else 1)
+
+        tables = tables_of(country_days=days("FR", 80, usage, peak=usage, active_devices=lambda day: usage(day) // 9))
+        rows = DemandModels(tables, replace(SMALL, strict_holdout=True)).predictions()
+        return ordered(rows.where("actual IS NOT NULL"))
+
+    plain, tripled = predictions(1), predictions(3)
+    assert len(plain) == 14 and (tripled.actual == 3 * plain.actual).all()
+    assert tripled[MODELS].equals(plain[MODELS])
+
+
+def test_a_further_numeric_column_is_audited_and_can_be_selected(spark, tables_of, tmp_path):
+    rows = tables_of(country_days=days("FR", 100, lambda day: float(day * 37 % 101)))["country_days"]
+    gaps = "if(stat_month = 12 AND stat_day <= 20, NULL, int(usage_gb) * -2) AS promotions"
+    rows.selectExpr("*", gaps, "'note' AS remark").write.parquet(str(tmp_path / "country_days.parquet"))
+    tables = ParquetTables(spark, str(tmp_path))
+
+    audit = forecasts.forecast_feature_audit(spark, str(tmp_path))
+    assert audit.count() == 6
+    assert_same_rows(audit.where("null_days > 0"), [("FR", "promotions", 100, 20, 20, -1.0, None, True)])
+    selection = DemandModels(tables, replace(SMALL, features=None)).selection
+    assert "promotions" in [row.feature for row in selection.where("label = 'usage' AND selected").collect()]
+    with pytest.raises(ValueError, match="no numeric feature remark"):
+        forecast_demand(tables, replace(SMALL, features=("remark",)))
+
+
+def test_with_a_floor_no_plan_is_judged_against_negative_demand(spark, tables_of):
+    stored = spark.createDataFrame(
+        [("RG", label, step, None, None, 12.0 - 2 * step) for label in ("usage", "peak") for step in range(1, 18)],
+        "country_code string, label string, step int, ds date, actual double, forecast double",
+    )
+    tables = tables_of(purchase_plans=[{"plan_id": 1, "country_code": "RG", "inflate_factor": 0.2}])
+
+    def judged(floor):
+        decided = decide_on_forecast(tables, SMALL, forecast=stored, demand_floor=floor)
+        return decided.select("pred_usage_gb", "pred_peak", "advice")
+
+    assert_same_rows(judged(None), [(-130.0, -4.0, "enough")])
+    assert_same_rows(judged(0), [(0.0, 0.0, "no_backup")])
+
+
 def test_other_settings_odd_rows_and_other_countries(tables_of):
-    grid = ForestGrid(TreeRules(), trees=(5, 20), depths=(2, 0))
-    settings = ForecastSettings(holdout=7, horizon=10, min_rows=50, grids={FOREST: grid, SAMPLED_FOREST: grid})
     line = days("NA", 70, lambda offset: 100 + 3 * offset, active_devices=int)
     odd = [*line[:9], line[3] | {"stat_day": 0}, line[4] | {"stat_day": 31}, line[5] | {"stat_month": 13}]
     others = [*days("short", 20, float), *days("zero", 80, lambda _: 0)]
-    alone = ordered(forecast_demand(tables_of(country_days=line), settings))
-    together = ordered(forecast_demand(tables_of(country_days=[*others, *odd, *reversed(line)]), settings))
+    alone = ordered(forecast_demand(tables_of(country_days=line), SMALL))
+    together = ordered(forecast_demand(tables_of(country_days=[*others, *odd, *reversed(line)]), SMALL))
 
     assert together[together.country_code == "NA"].equals(alone)
     assert set(together.country_code) == {"NA", "zero"}

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from roamledger.models import arima, seasonal
-from roamledger.models.forest import UNLIMITED_DEPTH, TreeRules, tree_predictions
-from roamledger.models.settings import ForecastSettings
+from roamledger.models.forest import UNLIMITED_DEPTH, TreeRules, eliminate_features, tree_predictions
+from roamledger.models.settings import DEFAULT_FORECAST, ForecastSettings
 
-KINDS = [TreeRules(), TreeRules(row_share=0.8, feature_share=0.8)]
+KINDS = [grid.rules for grid in DEFAULT_FORECAST.grids.values()]
 
 
 def sample(rows, seed=0):
@@ -35,37 +35,62 @@ def exhaustive_tree(x, y, query, depth):
     return exhaustive_tree(x[same_side], y[same_side], query, depth - 1)
 
 
-@pytest.mark.parametrize("row_share", [None, 0.7])
-def test_each_tree_is_the_least_squares_tree_of_its_sample(row_share):
+@pytest.mark.parametrize("rules", KINDS)
+def test_each_default_tree_is_the_least_squares_tree_of_its_sample(rules):
     x, y = sample(60)
-    rules, depths = TreeRules(row_share, split_features=4, min_split_rows=2), [1, 3, UNLIMITED_DEPTH]
-    predicted = tree_predictions(x, y, x, rules, 3, depths, np.random.default_rng(1))
-    for tree, draws in enumerate(rules.draw(np.random.default_rng(1), 3, x.shape)[0]):
-        rows = np.arange(len(y)).repeat(draws)
+    depths = [1, 3, UNLIMITED_DEPTH]
+    predicted = tree_predictions(x, y, x, rules, 6, depths, np.random.default_rng(1))
+    for tree, (draws, columns) in enumerate(zip(*rules.draw(np.random.default_rng(1), 6, x.shape))):
+        rows, seen = np.arange(len(y)).repeat(draws), x[:, columns]
         for row in np.unique(rows)[:8]:
-            expected = [exhaustive_tree(x[rows], y[rows], x[row], depth or len(y)) for depth in depths]
+            expected = [exhaustive_tree(seen[rows], y[rows], seen[row], depth or len(y)) for depth in depths]
             assert predicted[:, tree, row] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("rules", KINDS)
+def test_trees_grow_in_full_beside_constant_features(rules):
+    signal = np.random.default_rng(0).permutation(200)
+    x = np.column_stack([np.full(200, 2024), np.ones(200), np.zeros(200), signal])
+    (by_tree,) = tree_predictions(x, 10.0 * signal, x, rules, 100, [UNLIMITED_DEPTH], np.random.default_rng(1))
+    for predicted, draws, columns in zip(by_tree, *rules.draw(np.random.default_rng(1), 100, x.shape)):
+        assert 3 not in columns or predicted[draws > 0] == pytest.approx(10 * signal[draws > 0])
+
+
+def test_a_split_that_only_pays_further_down_is_made():
+    x, y = np.array([[0, 0], [0, 1], [1, 0], [1, 1]], float), np.array([0.0, 1, 1, 0])
+    predicted = tree_predictions(x, y, x, TreeRules(row_share=1), 1, [UNLIMITED_DEPTH], np.random.default_rng(0))
+    assert predicted.ravel().tolist() == y.tolist()
+
+
 @pytest.mark.parametrize("rules", KINDS)
 def test_skipping_branches_and_cutting_depths_change_no_prediction(rules):
     (x, y), (queries, _) = sample(300), sample(9, seed=1)
 
-    def predict(rows, depths, importance=None):
-        return tree_predictions(x, y, rows, rules, 20, depths, np.random.default_rng(2), importance)
+    def predict(rows, depths):
+        return tree_predictions(x, y, rows, rules, 20, depths, np.random.default_rng(2))
 
-    full = predict(queries, [3, UNLIMITED_DEPTH], importance=np.zeros(4))
+    full = predict(np.vstack([queries, x]), [3, UNLIMITED_DEPTH])
     assert np.array_equal(predict(queries[:2], [3, UNLIMITED_DEPTH]), full[:, :, :2])
-    assert np.array_equal(predict(queries, [3]), full[:1])
+    assert np.array_equal(predict(queries, [3]), full[:1, :, :9])
 
 
 @pytest.mark.parametrize("rules", KINDS)
-def test_a_forest_learns_the_signal_and_ranks_its_features(rules):
-    (x, y), (new_x, new_y), importance = sample(600), sample(200, seed=1), np.zeros(4)
-    (by_tree,) = tree_predictions(x, y, new_x, rules, 100, [UNLIMITED_DEPTH], np.random.default_rng(3), importance)
+def test_a_forest_learns_the_signal(rules):
+    (x, y), (new_x, new_y) = sample(600), sample(200, seed=1)
+    (by_tree,) = tree_predictions(x, y, new_x, rules, 100, [UNLIMITED_DEPTH], np.random.default_rng(3))
     assert np.square(by_tree.mean(axis=0) - new_y).mean() < 0.5 * new_y.var()
     assert y.min() <= by_tree.min() and by_tree.max() <= y.max()
-    assert importance[:2].min() > importance[2] > importance[3] == 0
+
+
+def test_elimination_drops_the_weakest_first_and_equals_refitting_without_it():
+    (x, y), (queries, _) = sample(300), sample(40, seed=1)
+    trees, remaining, dropped = DEFAULT_FORECAST.selection_trees, x.copy(), []
+    for by_tree, weakest in eliminate_features(x, y, queries, trees, np.random.default_rng(3)):
+        refitted = tree_predictions(remaining, y, queries, TreeRules(), 100, [0], np.random.default_rng(3))
+        assert np.array_equal(by_tree, refitted[0])
+        remaining[:, weakest] = 0
+        dropped.append(weakest)
+    assert dropped == [3, 2, 1, 0]
 
 
 @pytest.mark.parametrize("rules", KINDS)
