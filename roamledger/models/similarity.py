@@ -1,12 +1,12 @@
 """Scoring and searching similar names within one tile of a name match."""
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
 
 # scorer(left, right, i, j) rates each pair of non-empty names (left[i[n]], right[j[n]]) from 0 to 100.
-# It must not exceed 200 * shared characters / summed lengths, which holds for the subsequence
-# ratio, for Levenshtein similarity, and for either on sorted words.
 Scorer = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 _WORD_BITS = 64
@@ -15,12 +15,33 @@ _OFFERS_PER_BATCH = 256
 _BOUND_SLACK = 1e-3
 
 
+class BoundedScorer(NamedTuple):
+    """A scorer, and what a search may assume about it. Of a plain scorer, it assumes nothing and tries every pair.
+
+    `pair_bounds(offers, candidates)` yields slices of the offers, each with a matrix that no score exceeds.
+    `length_bound(shorter, longer)` is the most that names of those lengths can score, and falls as the
+    lengths move apart. With `only_identical_is_perfect`, a name scores 100 against itself and no other.
+    """
+
+    score: Scorer
+    pair_bounds: Callable[[np.ndarray, np.ndarray], Iterator[tuple[slice, np.ndarray]]] | None = None
+    length_bound: Callable[[Column, Column], Column] | None = None
+    only_identical_is_perfect: bool = False
+
+    def __call__(self, left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        return self.score(left, right, i, j)
+
+
+def with_bounds(scorer: Scorer) -> BoundedScorer:
+    return scorer if isinstance(scorer, BoundedScorer) else BoundedScorer(scorer)
+
+
 def pair_by_pair(score: Callable[[str, str], float]) -> Scorer:
     """Make a scorer from a plain function of two names."""
     return lambda left, right, i, j: np.fromiter(map(score, left[i], right[j]), float, len(i))
 
 
-def subsequence_ratio(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+def _subsequence_ratio(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """The scorer 200 * length of the longest common subsequence / summed lengths, in code points."""
     lengths, common = _lengths(left)[i], np.zeros(len(i))
     # A name too long for a machine word takes the same steps on Python's unbounded integers.
@@ -32,15 +53,23 @@ def subsequence_ratio(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.
 
 
 def closest_names(
-    offers: np.ndarray, candidates: np.ndarray, cutoff: float, scorer: Scorer
+    offers: np.ndarray,
+    candidates: np.ndarray,
+    cutoff: float,
+    scorer: Scorer,
+    barred: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The offers whose best score reaches `cutoff`, the first candidate with that score, and the score.
 
-    Offers and candidates are given by position. The candidate with the highest upper bound is scored
-    first, and after it only those whose bound reaches both that score and the cutoff.
+    Offers and candidates are given by position. `barred` has a number for each of both, and a pair with
+    equal numbers is left out. The candidate with the highest upper bound is scored first, and after it
+    only those whose bound reaches both that score and the cutoff.
     """
     best, scores = np.zeros(len(offers), np.intp), np.full(len(offers), -np.inf)
-    for batch, bounds in _score_bounds(offers, candidates) if len(candidates) else ():
+    pair_bounds = with_bounds(scorer).pair_bounds or _no_bounds
+    for batch, bounds in pair_bounds(offers, candidates) if len(candidates) and len(offers) else ():
+        if barred:
+            bounds[barred[0][batch, None] == barred[1]] = -np.inf
         likeliest = scorer(offers[batch], candidates, np.arange(len(bounds)), bounds.argmax(axis=1))
         floor = (np.maximum(likeliest, cutoff) - _BOUND_SLACK).astype(np.float32)
         rows, columns = np.divmod(np.flatnonzero(bounds >= floor[:, None]), len(candidates))
@@ -51,6 +80,15 @@ def closest_names(
     return matched, best[matched], scores[matched]
 
 
+def _batches(offers: np.ndarray) -> Iterator[slice]:
+    starts = range(0, len(offers), _OFFERS_PER_BATCH)
+    return (slice(start, min(start + _OFFERS_PER_BATCH, len(offers))) for start in starts)
+
+
+def _no_bounds(offers: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    return ((batch, np.full((len(offers[batch]), len(candidates)), np.inf)) for batch in _batches(offers))
+
+
 def _lengths(names: np.ndarray) -> np.ndarray:
     return np.fromiter(map(len, names), np.intp, len(names))
 
@@ -65,9 +103,10 @@ def _place_in_run(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
-def _score_bounds(offers: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Batches of offers, each with an upper bound of its score against every candidate.
+def shared_letter_bounds(offers: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Batches of offers, each with at least 200 * shared characters / summed lengths for every candidate.
 
+    That bounds the subsequence ratio, Levenshtein similarity, and either on sorted words.
     A name is seen as a set of tokens such as "second e", so shared characters are a matrix product.
     Only the commonest tokens get a column; the rest are assumed to be shared as far as they can be.
     """
@@ -81,8 +120,7 @@ def _score_bounds(offers: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[
     held[owners[columns < _PROFILE_WIDTH], columns[columns < _PROFILE_WIDTH]] = 1
     lengths = _lengths(names).astype(np.float32)
     rest, known = lengths - held.sum(axis=1), slice(len(offers), None)
-    for start in range(0, len(offers), _OFFERS_PER_BATCH):
-        batch = slice(start, min(start + _OFFERS_PER_BATCH, len(offers)))
+    for batch in _batches(offers):
         shared = held[batch] @ held[known].T + np.minimum.outer(rest[batch], rest[known])
         yield batch, 200 * shared / np.add.outer(lengths[batch], lengths[known])
 
@@ -111,3 +149,11 @@ def _subsequence_lengths(
     common = np.empty(len(i))
     common[order] = np.bitwise_count(every_place & ~unmatched)
     return common
+
+
+subsequence_ratio = BoundedScorer(
+    _subsequence_ratio,
+    pair_bounds=shared_letter_bounds,
+    length_bound=lambda shorter, longer: 200 * shorter / (shorter + longer),
+    only_identical_is_perfect=True,
+)

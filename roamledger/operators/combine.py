@@ -4,9 +4,15 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamledger.operators.tasks import task_count
+from roamledger.sources.scratch import materialize
+
+# About how many rows one cell of a full outer join may produce.
+ROWS_PER_CELL = 65_536
+
 
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, with columns matched by name and null where a table lacks one."""
@@ -34,17 +40,32 @@ def outer_merge(
 ) -> DataFrame:
     """A full outer join in which a column that both sides have takes the first non-null value.
 
-    Adaptive execution can split a hot key in inner and anti joins, but not in a full outer join.
-    So pairs and the unpaired rows of each side are found separately. That reads each side three
-    times: pass stored tables or cheap scans.
+    Adaptive execution can't split a key of a full outer join, and wouldn't notice a small key whose
+    rows multiply. So both sides are stored and counted, and a key's rows are dealt into a grid of
+    cells by the size of its result. Each input is read once.
     """
-    ours = _keyed(left, left_keys, "ours", nulls_match)
-    theirs = _keyed(right, right_keys, "theirs", nulls_match)
-    merged = stack(
-        spread_join(ours, theirs, ["key"]),
-        spread_join(ours, theirs.select("key").distinct(), ["key"], "left_anti"),
-        spread_join(theirs, ours.select("key").distinct(), ["key"], "left_anti"),
-    )
+    both = stack(_keyed(left, left_keys, "ours", nulls_match), _keyed(right, right_keys, "theirs", nulls_match))
+    both = materialize(both.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())), "merge_sides")
+    counts = both.groupBy("key").agg(F.count("ours").alias("ours"), F.count("theirs").alias("theirs"))
+    grids = counts.select(
+        "key", _parts("ours", "theirs"), _parts("theirs", "ours"), (F.least("ours", "theirs") > 0).alias("is_paired")
+    ).where(F.greatest("ours_parts", "theirs_parts") > 1)
+    cell = ["key", "ours_part", "theirs_part"]
+
+    def dealt(side: str, other: str) -> DataFrame:
+        own_part = F.when(F.isnull("key"), F.col("draw")).otherwise(F.pmod("draw", F.col(f"{side}_parts")))
+        other_parts = F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)
+        return (
+            spread_join(both.where(F.col(side).isNotNull()), grids, ["key"], "left")
+            .fillna({"ours_parts": 1, "theirs_parts": 1, "is_paired": False})
+            .withColumns({f"{side}_part": own_part, f"{other}_part": F.explode(other_parts)})
+            .select(*cell, side, F.col("is_paired").alias(f"{side}_is_paired"))
+            .repartition(task_count(left.sparkSession), *cell)
+        )
+
+    # A row whose partners all fell into other cells of its grid isn't unpaired.
+    is_stray = (F.isnull("theirs") & F.col("ours_is_paired")) | (F.isnull("ours") & F.col("theirs_is_paired"))
+    merged = dealt("ours", "theirs").join(dealt("theirs", "ours"), cell, "full").where(~is_stray)
     sides = {"ours": left.columns, "theirs": right.columns}
     columns = [
         F.coalesce(*(F.col(side)[name] for side, names in sides.items() if name in names)).alias(name)
@@ -53,6 +74,12 @@ def outer_merge(
     return merged.select(*columns)
 
 
+def _parts(side: str, other: str) -> Column:
+    """Into how many parts to cut a side with so many rows. Cells are square unless the other side is narrow."""
+    facing = F.least(F.greatest(other, F.lit(1)), F.lit(ROWS_PER_CELL**0.5))
+    return F.greatest(F.ceil(F.col(side) * facing / ROWS_PER_CELL), F.lit(1)).alias(f"{side}_parts")
+
+
 def _keyed(rows: DataFrame, keys: Sequence[str], side: str, nulls_match: bool) -> DataFrame:
     """Structs with equal null fields are equal, whereas a null struct equals nothing."""
     key = F.struct(*(F.col(name).alias(f"part_{index}") for index, name in enumerate(keys)))

@@ -1,16 +1,26 @@
 """Exact best-match join on similar names within blocks, such as carriers within a country."""
 
+import math
+from itertools import pairwise
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.models.similarity import Scorer, closest_names, subsequence_ratio
-from roamledger.operators.combine import spread_join
+from roamledger.models.similarity import BoundedScorer, Scorer, closest_names, subsequence_ratio, with_bounds
+from roamledger.operators.combine import spread_join, stack
 from roamledger.operators.tasks import Group, Result, apply_per_group
-from roamledger.sources.schemas import DOUBLE, TEXT, schema_of
+from roamledger.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
+from roamledger.sources.scratch import materialize
 
 NAMES_PER_TILE = 4096
 
-_TILE_WINNERS = schema_of(match_name=TEXT, label=TEXT, score=DOUBLE)
+# The lengths in one band differ by less than this factor.
+_BAND_RATIO = 1.06
+# The search widens in rounds: to the bands that allow the first of these scores, then the second, then the rest.
+_WIDENING_BOUNDS = (96, 86)
+_BAND = ["block", "band"]
+_TILE_WINNERS = schema_of(number=BIGINT, label=TEXT, score=DOUBLE)
 
 
 def best_matches(
@@ -22,77 +32,126 @@ def best_matches(
     label: str,
     cutoff: float,
     scorer: Scorer = subsequence_ratio,
+    barred: str | None = None,
     names_per_tile: int = NAMES_PER_TILE,
 ) -> DataFrame:
     """Add to each offer the `matched_<label>` and `score` of the best candidate in its `block`.
 
     Both sides have the columns `block` and `name`; candidates also have `label`. Names are compared
     in lower case. The highest score wins if it reaches `cutoff`, and the least label breaks ties.
-    Null blocks and null or empty names match nothing.
+    Null blocks and null or empty names match nothing. The offers' column `barred`, if one is named,
+    holds a label that the offer may not match.
 
-    No pairs of names are ever formed as rows:
+    No pairs of names are ever formed as rows. Distinct names are cut into tiles of about
+    `names_per_tile`, and a task searches one tile of candidates for one tile of offers. Whatever the
+    scorer guarantees (see `BoundedScorer`) saves work and loses no match:
 
-    1. One aggregation reduces both sides to their distinct names. It also settles every name that
-       both sides have, as nothing beats an identical name.
-    2. The other offers, and the candidates, are cut into tiles of about `names_per_tile` names. A
-       task searches one tile of candidates for one tile of offers, scores only the candidates that
-       an upper bound can't rule out, and returns at most one row per offer.
-    3. A second aggregation keeps each offer's best over all tiles.
+    1. An offer whose name a candidate has is settled without a search.
+    2. A large block's candidates are banded by length. An offer first searches the bands near its
+       own length, and then only those whose lengths allow the best score that it has found so far.
+    3. In a tile, only the pairs that an upper bound can't rule out are scored.
 
     At cutoffs as low as 50, two names can match without sharing even two adjacent letters, so no
-    join key could take the place of step 2 without losing matches.
+    join key could take the place of the tiles.
     """
-    key = [block, "match_name"]
-    offers = offers.withColumn("match_name", F.lower(name))
-    sought = offers.select(*key, F.lit(True).alias("is_sought"), F.lit(None).cast("string").alias("label"))
-    known = candidates.where(F.col(label).isNotNull()).select(block, F.lower(name), F.lit(False), label)
+    scorer = with_bounds(scorer)
+    spelling = [F.col(block).alias("block"), F.lower(name).alias("name")]
+    question = F.struct(*spelling, (F.col(barred) if barred else F.lit(None).cast("string")).alias("label"))
     names = (
-        sought.union(known)
-        .groupBy(*key)
-        .agg(F.some("is_sought").alias("is_sought"), F.min("label").alias("label"))
-        .where(F.col(block).isNotNull() & (F.col("match_name") != ""))
+        offers.select(F.inline(F.array(question)), F.lit(False).alias("is_candidate"))
+        .union(candidates.where(F.col(label).isNotNull()).select(*spelling, label, F.lit(True)))
+        .where(F.col("block").isNotNull() & (F.col("name") != ""))
+        .distinct()
     )
+    names = materialize(names.withColumn("number", F.monotonically_increasing_id()), "distinct_names")
+    sought, known = names.where(~F.col("is_candidate")), names.where("is_candidate")
 
-    def search(cell: Group) -> Result:
-        is_candidate, spellings = cell["is_candidate"], cell["match_name"]
-        wanted = spellings[~is_candidate]
-        found, best, score = closest_names(wanted, spellings[is_candidate], cutoff, scorer)
-        return {"match_name": wanted[found], "label": cell["label"][is_candidate][best], "score": score}
-
-    identical = names.where(F.col("is_sought") & F.col("label").isNotNull()).withColumn("score", F.lit(100.0))
-    cells = _tile_cells(names, block, names_per_tile)
-    similar = apply_per_group(cells, [block, "offer_tile", "candidate_tile"], "label", search, _TILE_WINNERS)
+    identical = _identical(sought, known.where(F.lit(scorer.only_identical_is_perfect)))
+    similar = _search(sought.join(identical, "number", "left_anti"), known, cutoff, scorer, names_per_tile)
     winners = (
-        identical.select(*key, "label", "score")
-        .union(similar.select(*key, "label", "score"))
+        stack(identical, similar)
         .where(F.col("score") >= cutoff)
-        .groupBy(*key)
-        .agg(
-            F.min_by("label", F.struct(-F.col("score"), "label")).alias(f"matched_{label}"),
-            F.max("score").alias("score"),
-        )
+        .groupBy("number")
+        .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("winner"), F.max("score").alias("score"))
+        .join(sought, "number")
+        .select(F.struct("block", "name", "label"), "winner", "score")
+        .toDF("question", f"matched_{label}", "score")
     )
-    matched = spread_join(offers, winners, key, "left")
-    return matched.select(*offers.columns, f"matched_{label}", "score").drop("match_name")
+    matched = spread_join(offers.withColumn("question", question), winners, ["question"], "left")
+    return matched.select(*offers.columns, f"matched_{label}", "score")
+
+
+def _identical(sought: DataFrame, known: DataFrame) -> DataFrame:
+    offers = sought.select("number", "block", "name", F.col("label").alias("barred"))
+    same = spread_join(offers, known.select("block", "name", "label"), ["block", "name"])
+    return same.where(~F.equal_null("label", "barred")).select("number", "label", F.lit(100.0).alias("score"))
+
+
+def _search(
+    sought: DataFrame, known: DataFrame, cutoff: float, scorer: BoundedScorer, names_per_tile: int
+) -> DataFrame:
+    """Rows of an offer's `number`, a `label` and its `score`, among which is each offer's best."""
 
+    def search(offers: DataFrame, candidates: DataFrame) -> DataFrame:
+        return _search_tiles(stack(offers.select(*candidates.columns), candidates), cutoff, scorer, names_per_tile)
 
-def _tile_cells(names: DataFrame, block: str, names_per_tile: int) -> DataFrame:
-    """Put each name in one tile of its own side, and copy it for every tile of the other side."""
-    names = names.withColumn("is_candidate", F.col("label").isNotNull())
+    large = known.groupBy("block").count().where(F.col("count") > names_per_tile)
+    if scorer.length_bound is None or large.isEmpty():
+        return search(sought.withColumn("band", F.lit(0)), known.withColumn("band", F.lit(0)))
+
+    length = F.length("name").cast("double")
+    band = F.when(F.isnull("count"), 0).otherwise(F.floor(F.log(_BAND_RATIO, length)))
+    banded = spread_join(known, large, ["block"], "left").select(*known.columns, band.alias("band"))
+    bands = banded.groupBy(*_BAND).agg(F.min(length).alias("shortest"), F.max(length).alias("longest"))
+    nearest = F.least(F.greatest(length, "shortest"), "longest")
+    bound = scorer.length_bound(F.least(length, nearest), F.greatest(length, nearest))
+    prospects = spread_join(sought, bands, ["block"]).withColumn("bound", bound).where(F.col("bound") >= cutoff)
+    prospects = materialize(prospects, "reachable_bands")
+
+    found = []
+    for below, least in pairwise([math.inf, *_WIDENING_BOUNDS, -math.inf]):
+        offers = prospects.where((F.col("bound") < below) & (F.col("bound") >= least))
+        if found:
+            so_far = stack(*found).groupBy("number").agg(F.max("score").alias("to_reach"))
+            offers = offers.join(so_far, "number", "left").where("to_reach IS NULL OR bound >= to_reach")
+        found.append(materialize(search(offers, banded), "band_winners"))
+    return stack(*found)
+
+
+def _search_tiles(names: DataFrame, cutoff: float, scorer: BoundedScorer, names_per_tile: int) -> DataFrame:
+    """Each offer's best candidate in each tile of its band."""
+
+    def search(cell: Group) -> Result:
+        is_candidate, spellings, codes = cell["is_candidate"], cell["name"], {}
+        labels = np.array([codes.setdefault(label, len(codes)) for label in cell["label"]])
+        barred = labels[~is_candidate], labels[is_candidate]
+        found, best, score = closest_names(spellings[~is_candidate], spellings[is_candidate], cutoff, scorer, barred)
+        return {
+            "number": cell["number"][~is_candidate][found],
+            "label": cell["label"][is_candidate][best],
+            "score": score,
+        }
+
+    cells = _tile_cells(names, names_per_tile)
+    winners = apply_per_group(cells, [*_BAND, "offer_tile", "candidate_tile"], "label", search, _TILE_WINNERS)
+    return winners.select(*_TILE_WINNERS.names)
+
+
+def _tile_cells(names: DataFrame, names_per_tile: int) -> DataFrame:
+    """Put each name in one tile of its own side, and copy it for every tile of the other side in its band."""
     is_candidate = F.col("is_candidate")
-    is_open_offer = F.col("is_sought") & ~is_candidate
-    tile_counts = names.groupBy(block).agg(
-        F.ceil(F.count_if(is_open_offer) / names_per_tile).alias("offer_tiles"),
+    tile_counts = names.groupBy(*_BAND).agg(
+        F.ceil(F.count_if(~is_candidate) / names_per_tile).alias("offer_tiles"),
         F.ceil(F.count_if(is_candidate) / names_per_tile).alias("candidate_tiles"),
     )
 
     def tiles(is_own_side: Column, count: str) -> Column:
-        own = F.array(F.pmod(F.xxhash64("match_name"), F.col(count)))
+        own = F.array(F.pmod(F.xxhash64("number"), F.col(count)))
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
-        spread_join(names, tile_counts.where(F.least("offer_tiles", "candidate_tiles") > 0), [block])
-        .withColumn("offer_tile", tiles(is_open_offer, "offer_tiles"))
+        spread_join(names, tile_counts.where(F.least("offer_tiles", "candidate_tiles") > 0), _BAND)
+        .withColumn("offer_tile", tiles(~is_candidate, "offer_tiles"))
         .withColumn("candidate_tile", tiles(is_candidate, "candidate_tiles"))
-        .select(block, "offer_tile", "candidate_tile", "match_name", "label", "is_candidate")
+        .drop("offer_tiles", "candidate_tiles")
     )

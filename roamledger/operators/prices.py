@@ -11,13 +11,14 @@ The vendors identify a network in different ways:
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.functions.text import split_codes, strip_tokens
+from roamledger.functions.text import named, split_codes, strip_tokens
 from roamledger.models.similarity import Scorer
 from roamledger.operators.combine import outer_merge, spread_join, stack
 from roamledger.operators.matching import best_matches
+from roamledger.sources.csv_files import unused_column_names
 
 # What separates the network codes in the sheets that list several.
 CODE_SEPARATORS = {"b": "/", "e": ","}
@@ -48,6 +49,9 @@ SUMMARY_COLUMNS = [*THREE_VENDOR_COLUMNS, *BANDS]
 _SUMMARY_VALUES = [column for column in SUMMARY_COLUMNS if column != "plmn"]
 _CARRIER = ["country_code", "carrier"]
 
+# What the stored price tables keep of a name-matched offer, each with the suffix `_c` or `_d` of its sheet.
+MATCH_COLUMNS = ["country", "country_code", "carrier", "matched_carrier", "score"]
+
 
 def sheet(sheets: DataFrame, vendor: str) -> DataFrame:
     return sheets.where(F.col("sheet") == vendor)
@@ -125,15 +129,45 @@ def match_carriers(offers: DataFrame, known: DataFrame, cutoff: float, scorer: S
 def add_named_prices(coded: DataFrame, matched: DataFrame) -> DataFrame:
     """`coded_prices` merged with the matched offers of sheet c. An unmatched offer has an all-null key."""
     code = F.when(F.col("matched_carrier").isNotNull(), F.col("country_code"))
-    offers = matched.withColumn("matched_code", code)
+    offers = matched.withColumns({"matched_code": code, **_own_spelling("c")})
     merged = outer_merge(coded, offers, _CARRIER, ["matched_code", "matched_carrier"], nulls_match=True)
-    return merged.select(*THREE_VENDOR_COLUMNS)
+    return merged.select(*THREE_VENDOR_COLUMNS, *_own_spelling("c"))
 
 
 def add_band_prices(three_vendors: DataFrame, matched: DataFrame) -> DataFrame:
     """The price summary: three vendors' prices merged with the matched offers of sheet d."""
-    keys = ["country_code", "matched_carrier"]
-    return outer_merge(three_vendors, matched, _CARRIER, keys, nulls_match=True).select(*SUMMARY_COLUMNS)
+    offers = matched.withColumns(_own_spelling("d"))
+    merged = outer_merge(three_vendors, offers, _CARRIER, ["country_code", "matched_carrier"], nulls_match=True)
+    return merged.select(*SUMMARY_COLUMNS, *_own_spelling("c"), *_own_spelling("d"))
+
+
+def inexact_matches(stored: DataFrame, vendor: str) -> DataFrame:
+    """A sheet's distinct offers in a stored price table that matched with a score below 100.
+
+    `outscored` tells whether another of its offers in that country matched the same carrier better.
+    """
+    offers = stored.select(*_own_spelling(vendor)).toDF(*MATCH_COLUMNS).where(F.col("score").isNotNull()).distinct()
+    match = ["country_code", "matched_carrier"]
+    top = offers.groupBy(*match).agg(F.max("score").alias("top_score"))
+    return spread_join(offers.where(F.col("score") < 100), top, match).select(
+        F.lit(vendor).alias("sheet"), *MATCH_COLUMNS, (F.col("score") < F.col("top_score")).alias("outscored")
+    )
+
+
+def with_runner_up(matches: DataFrame, known: DataFrame, cutoff: float, scorer: Scorer) -> DataFrame:
+    """Replace `clean_name` by the `next_carrier` and `next_score` that would win without the matched carrier."""
+    found = best_matches(
+        matches.withColumnRenamed("score", "first_score"),
+        known.withColumnRenamed("carrier", "rival"),
+        block="country_code",
+        name="clean_name",
+        label="rival",
+        cutoff=cutoff,
+        scorer=scorer,
+        barred="matched_carrier",
+    )
+    renamed = found.withColumnsRenamed({"matched_rival": "next_carrier", "score": "next_score"})
+    return renamed.withColumnRenamed("first_score", "score").drop("clean_name")
 
 
 def price_lookup(summary: DataFrame) -> DataFrame:
@@ -170,6 +204,43 @@ def price_comparison(summary: DataFrame, offers: DataFrame) -> DataFrame:
     return stack(first_known_code(offers, price_lookup(summary)), unlisted)
 
 
+def with_further_list_columns(comparison: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Add every other column of sheet e to `price_comparison`, under a safe name that isn't taken."""
+    further = [name for name in sheets.columns if name not in ("row_id", "sheet", "carrier", "plmn", "price")]
+    names = unused_column_names(further, comparison.columns, prefix="list_")
+    details = sheet(sheets, "e").select("row_id", *map(named, further)).toDF("list_row_id", *names)
+    return spread_join(comparison, details, ["list_row_id"], "left")
+
+
+def hidden_prices(summary: DataFrame, comparison: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The distinct rows of the price summary that `price_comparison` doesn't show, with the `reason`.
+
+    A code is hidden if it is no list's first known one (`later_code`), and a row if it isn't its code's
+    first (`later_row`). Each comes with the first offer of sheet e that lists its code, and tells
+    whether any of its own prices `undercuts` that offer.
+    """
+    listings = list_offers(sheets).select(F.explode("codes").alias("plmn"), "list_row_id")
+    offers = sheet(sheets, "e").select("row_id", "country", "carrier", "price")
+    offers = offers.toDF("list_row_id", "list_country", "list_carrier", "price_e")
+    first_listing = listings.groupBy("plmn").agg(F.min("list_row_id").alias("list_row_id")).join(offers, "list_row_id")
+    shown = comparison.where(F.col("list_row_id").isNotNull()).select(
+        F.col("matched_plmn").alias("plmn"), F.struct(*_SUMMARY_VALUES).alias("shown")
+    )
+    listed = first_listing.join(shown.distinct(), "plmn", "left")
+    reason = F.when(F.isnull("shown"), "later_code").when(F.struct(*_SUMMARY_VALUES) != F.col("shown"), "later_row")
+    rivals = F.array_compact(F.array("price_a", "price_b", "price_c", "band_low"))
+    undercuts = F.coalesce(F.exists(rivals, lambda price: (price > 0) & (price < F.col("price_e"))), F.lit(False))
+    return (
+        spread_join(summary.select(*SUMMARY_COLUMNS).distinct(), listed, ["plmn"])
+        .select(*SUMMARY_COLUMNS, reason.alias("reason"), *offers.columns, undercuts.alias("undercuts"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
+def _own_spelling(vendor: str) -> dict[str, Column]:
+    return {f"{name}_{vendor}": F.col(name) for name in MATCH_COLUMNS}
+
+
 def _with_country_code(offers: DataFrame, networks: DataFrame) -> DataFrame:
     codes = networks.select(F.col("description").alias("country"), "country_code").distinct()
     return spread_join(offers, codes, ["country"], "left")

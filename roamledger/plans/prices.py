@@ -1,17 +1,19 @@
-"""The vendor price job: five price sheets in, two stored tables and one comparison out."""
+"""The vendor price job: five price sheets in, two price tables and one comparison out."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from roamledger.models.similarity import Scorer, subsequence_ratio
 from roamledger.operators import prices
-from roamledger.sources.parquet import overwrite_table
+from roamledger.sources.catalog import Target, overwrite_in
 from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
 
 THREE_VENDOR_TABLE = "three_vendor_prices"
 FOUR_VENDOR_TABLE = "four_vendor_prices"
+COMPARISON_TABLE = "vendor_price_comparison"
 
 
 @dataclass(frozen=True)
@@ -57,30 +59,72 @@ def match_band_offers(
     )
 
 
-def store_three_vendor_prices(
-    tables: SourceTables, warehouse: str, settings: MatchSettings = DEFAULT_MATCHING
-) -> DataFrame:
-    """Overwrite the table of sheets a to c in the folder `warehouse`, and read it back."""
-    coded = materialize(coded_prices(tables), "coded_prices")
-    matched = materialize(match_named_offers(tables, coded, settings), "named_matches")
-    return overwrite_table(prices.add_named_prices(coded, matched), f"{warehouse}/{THREE_VENDOR_TABLE}")
+@dataclass(frozen=True)
+class PriceTables:
+    """The tables of one run in `warehouse`, a folder or a catalog namespace.
+
+    Each is overwritten on first use and then read back, by name if it is in the catalog. Nothing is
+    taken from an earlier run, so a stopped one can simply be started again.
+    """
 
+    tables: SourceTables
+    warehouse: Target
+    settings: MatchSettings = DEFAULT_MATCHING
 
-def store_four_vendor_prices(
-    tables: SourceTables, warehouse: str, settings: MatchSettings = DEFAULT_MATCHING
-) -> DataFrame:
-    """Overwrite the three-vendor table and then, from it, the price summary of sheets a to d."""
-    three_vendors = store_three_vendor_prices(tables, warehouse, settings)
-    matched = materialize(match_band_offers(tables, three_vendors, settings), "band_matches")
-    return overwrite_table(prices.add_band_prices(three_vendors, matched), f"{warehouse}/{FOUR_VENDOR_TABLE}")
+    @cached_property
+    def coded(self) -> DataFrame:
+        return materialize(coded_prices(self.tables), "coded_prices")
+
+    @cached_property
+    def three_vendors(self) -> DataFrame:
+        """The prices of sheets a to c, beside sheet c's own spellings and scores."""
+        matched = match_named_offers(self.tables, self.coded, self.settings)
+        return overwrite_in(self.warehouse, THREE_VENDOR_TABLE, prices.add_named_prices(self.coded, matched))
+
+    @cached_property
+    def four_vendors(self) -> DataFrame:
+        """The prices of sheets a to d, beside the own spellings and scores of sheets c and d."""
+        matched = match_band_offers(self.tables, self.three_vendors, self.settings)
+        return overwrite_in(self.warehouse, FOUR_VENDOR_TABLE, prices.add_band_prices(self.three_vendors, matched))
+
+    @property
+    def summary(self) -> DataFrame:
+        return self.four_vendors.select(*prices.SUMMARY_COLUMNS)
+
+    @cached_property
+    def comparison(self) -> DataFrame:
+        """All five vendors side by side, with every further column that sheet e has."""
+        sheets = self.tables.with_further_columns("price_sheets")
+        compared = prices.price_comparison(self.summary, prices.list_offers(sheets))
+        return overwrite_in(self.warehouse, COMPARISON_TABLE, prices.with_further_list_columns(compared, sheets))
 
 
 def compare_vendor_prices(
-    tables: SourceTables, warehouse: str, settings: MatchSettings = DEFAULT_MATCHING
+    tables: SourceTables, warehouse: Target, settings: MatchSettings = DEFAULT_MATCHING
 ) -> DataFrame:
-    """Rebuild both price tables and lay sheet e against the summary.
-
-    Nothing is taken from an earlier run, so a stopped one can simply be started again.
-    """
-    summary = store_four_vendor_prices(tables, warehouse, settings)
+    """Rebuild both price tables and lay sheet e against the summary, without storing that."""
+    summary = PriceTables(tables, warehouse, settings).summary
     return prices.price_comparison(summary, prices.list_offers(tables["price_sheets"]))
+
+
+def list_omissions(stored: PriceTables) -> DataFrame:
+    """Store the comparison, and list the other vendors' prices that it leaves out."""
+    return prices.hidden_prices(stored.summary, stored.comparison, stored.tables["price_sheets"])
+
+
+def review_matches(stored: PriceTables) -> DataFrame:
+    """Store both price tables, and list each inexact name match in them with both spellings and its runner-up."""
+    settings = stored.settings
+    named = prices.with_runner_up(
+        prices.with_clean_name(prices.inexact_matches(stored.three_vendors, "c"), prices.NAMED_FILLERS),
+        prices.with_clean_name(stored.coded, prices.CODED_FILLERS),
+        settings.named_cutoff,
+        settings.scorer,
+    )
+    banded = prices.with_runner_up(
+        prices.with_clean_name(prices.inexact_matches(stored.four_vendors, "d")),
+        prices.with_clean_name(stored.three_vendors),
+        settings.band_cutoff,
+        settings.scorer,
+    )
+    return named.union(banded).select("sheet", *prices.MATCH_COLUMNS, "next_carrier", "next_score", "outscored")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from roamledger.functions.dates import Month
 from roamledger.operators import prices, vendors
 from roamledger.plans import prices as price_jobs
-from roamledger.plans.prices import DEFAULT_MATCHING, MatchSettings
+from roamledger.plans.prices import DEFAULT_MATCHING, MatchSettings, PriceTables
 from roamledger.queries import RUN_DATE
-from roamledger.sources.scratch import scratch_path
+from roamledger.sources.scratch import scratch_namespace, scratch_path
 from roamledger.sources.tables import ParquetTables, SourceTables
 
 
@@ -48,7 +48,8 @@ def carrier_best_match(
 
 def three_vendor_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Store the merged prices of sheets a to c, and return the stored rows."""
-    return price_jobs.store_three_vendor_prices(ParquetTables(spark, folder), scratch_path(spark, "prices"))
+    stored = PriceTables(ParquetTables(spark, folder), scratch_path(spark, "prices"))
+    return stored.three_vendors.select(*prices.THREE_VENDOR_COLUMNS)
 
 
 def band_sheet_best_match(
@@ -56,7 +57,7 @@ def band_sheet_best_match(
 ) -> DataFrame:
     """Each offer of sheet d, with the most similarly named carrier of sheets a to c in its country."""
     tables = ParquetTables(spark, folder)
-    three_vendors = price_jobs.store_three_vendor_prices(tables, scratch_path(spark, "prices"), settings)
+    three_vendors = PriceTables(tables, scratch_path(spark, "prices"), settings).three_vendors
     return price_jobs.match_band_offers(tables, three_vendors, settings)
 
 
@@ -87,6 +88,16 @@ def vendor_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return price_jobs.compare_vendor_prices(ParquetTables(spark, folder), scratch_path(spark, "prices"))
 
 
+def price_comparison_omissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the comparison with all of sheet e's columns, and list the other vendors' prices that it hides."""
+    return price_jobs.list_omissions(PriceTables(ParquetTables(spark, folder), scratch_path(spark, "prices")))
+
+
+def carrier_match_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the price tables in the catalog, and list each inexact name match with its runner-up."""
+    return price_jobs.review_matches(PriceTables(ParquetTables(spark, folder), scratch_namespace(spark)))
+
+
 def cheapest_vendor_per_network(spark: SparkSession, folder: str) -> DataFrame:
     """The cheapest and the second cheapest vendor of each network."""
     return vendors.cheapest_vendors(_network_prices(ParquetTables(spark, folder)))
@@ -109,7 +120,7 @@ def carrier_code_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _summary(tables: SourceTables) -> DataFrame:
-    return price_jobs.store_four_vendor_prices(tables, scratch_path(tables.spark, "prices"))
+    return PriceTables(tables, scratch_path(tables.spark, "prices")).summary
 
 
 def _list_offers(tables: SourceTables) -> DataFrame:

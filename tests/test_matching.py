@@ -95,3 +95,30 @@ def test_another_scorer_can_be_given(spark):
     candidates = [("FR", "free mobile", "Free"), ("FR", "mobile tree", "Tree")]
     result = match(spark, [("FR", "mobile free")], candidates, cutoff=50, scorer=ignoring_word_order)
     assert_same_rows(result, [("FR", "mobile free", "Free", 100.0)])
+
+
+@pytest.mark.parametrize("names_per_tile", [2, 4096])
+def test_a_scorer_without_bounds_meets_every_candidate(spark, names_per_tile):
+    containment = pair_by_pair(lambda one, other: 100 * (one in other or other in one))
+    names = ["orange mobile networks", "groane", "free", "free mobile", "sfr"]
+    candidates = [("FR", name, f"carrier {9 - number}") for number, name in enumerate(names)]
+    options = {"scorer": containment, "names_per_tile": names_per_tile}
+    result = match(spark, [("FR", "orange"), ("FR", "free"), ("FR", "x")], candidates, cutoff=50, **options)
+    assert_same_rows(
+        result, [("FR", "orange", "carrier 9", 100.0), ("FR", "free", "carrier 6", 100.0), ("FR", "x", None, None)]
+    )
+
+
+def test_length_bands_spare_most_pairs_and_change_no_match(spark):
+    rng, pairs = random.Random(6), spark.sparkContext.accumulator(0)
+    names = sorted({"".join(rng.choices("abcdefghijklmnop", k=rng.randrange(6, 40))) for _ in range(300)})
+    offers, candidates = [("FR", name + "z") for name in names], [("FR", name, name) for name in names]
+
+    def counted_bounds(some_offers, some_candidates):
+        pairs.add(len(some_offers) * len(some_candidates))
+        return subsequence_ratio.pair_bounds(some_offers, some_candidates)
+
+    scorer = subsequence_ratio._replace(pair_bounds=counted_bounds)
+    result = match(spark, offers, candidates, cutoff=50, scorer=scorer, names_per_tile=100)
+    assert_same_rows(result.select("name", "matched_carrier"), [(name + "z", name) for name in names])
+    assert 0 < pairs.value < len(names) ** 2 / 5

@@ -1,7 +1,16 @@
 import pytest
 
 from roamledger.operators import prices, vendors
-from roamledger.plans.prices import FOUR_VENDOR_TABLE, THREE_VENDOR_TABLE, compare_vendor_prices
+from roamledger.plans.prices import (
+    FOUR_VENDOR_TABLE,
+    THREE_VENDOR_TABLE,
+    PriceTables,
+    compare_vendor_prices,
+    list_omissions,
+    review_matches,
+)
+from roamledger.sources.scratch import scratch_namespace
+from roamledger.sources.tables import ParquetTables
 from tests.rows import NETWORKS, offer
 from tests.support import assert_same_rows
 
@@ -36,8 +45,41 @@ def test_five_vendors_meet_by_code_by_name_and_by_list(spark, tables_of, tmp_pat
             (None, None, None, "CN HongKong", "Zzz", "HK", None, None, 0.9, None),
         ],
     )
-    assert spark.read.parquet(str(tmp_path / THREE_VENDOR_TABLE)).columns == prices.THREE_VENDOR_COLUMNS
-    assert spark.read.parquet(str(tmp_path / FOUR_VENDOR_TABLE)).columns == prices.SUMMARY_COLUMNS
+    of_c, of_d = ([f"{name}_{sheet}" for name in prices.MATCH_COLUMNS] for sheet in "cd")
+    assert spark.read.parquet(str(tmp_path / THREE_VENDOR_TABLE)).columns == [*prices.THREE_VENDOR_COLUMNS, *of_c]
+    assert spark.read.parquet(str(tmp_path / FOUR_VENDOR_TABLE)).columns == [*prices.SUMMARY_COLUMNS, *of_c, *of_d]
+
+
+def test_inexact_matches_are_listed_with_both_spellings_and_a_runner_up(spark, tables_of):
+    known = [offer("a", "abcd", "1", 0.1), offer("a", "ABCD", "2", 0.1), offer("a", "wxyz", "3", 0.1)]
+    sheets = [*known, offer("c", "abcd"), offer("c", "abce"), offer("d", "wxy"), offer("d", "qqq")]
+    spellings = [{"country": "France", "country_code": "FR"}]
+    tables = tables_of(price_sheets=sheets, network_countries=NETWORKS, country_spellings=spellings)
+    namespace = scratch_namespace(spark)
+    spark.range(1).write.saveAsTable(f"{namespace.name}.{THREE_VENDOR_TABLE}")
+    assert_same_rows(
+        review_matches(PriceTables(tables, namespace)).drop("country", "country_code"),
+        [("c", "abce", "ABCD", 75.0, "abcd", 75.0, True), ("d", "wxy", "wxyz", 600 / 7, None, None, False)],
+    )
+    stored = spark.table(f"{namespace.name}.{FOUR_VENDOR_TABLE}")
+    assert_same_rows(stored.where("plmn = '3'").select("carrier", "carrier_d"), [("wxyz", "wxy")])
+
+
+def test_hidden_prices_are_listed_and_further_columns_of_the_fifth_sheet_are_stored(spark, tables_of, tmp_path):
+    listed = offer("e", "Lister", "1, 2", 0.25)
+    known = [offer("a", "A", "1", 0.3), offer("a", "B", "1", 0.2), offer("a", "C", "2", 0.0), offer("a", "D", "3", 0.1)]
+    tables = tables_of(price_sheets=[*known, listed, offer("e", "Later", "1", 0.1)])
+    sheets = tables["price_sheets"].selectExpr("*", "'west' AS `Zone (5G.x)`", "7 AS Price_A")
+    sheets.write.parquet(str(tmp_path / "sheets"))
+    stored = PriceTables(ParquetTables(spark, tables.root, {"price_sheets": str(tmp_path / "sheets")}), str(tmp_path))
+    assert_same_rows(
+        list_omissions(stored).select("carrier", "reason", "list_row_id", "undercuts"),
+        [("B", "later_row", listed["row_id"], True), ("C", "later_code", listed["row_id"], False)],
+    )
+    assert_same_rows(
+        stored.comparison.select("list_carrier", "price_a", "list_country", "Zone__5G_x", "list_Price_A"),
+        [("Lister", 0.3, "France", "west", 7), ("Later", 0.3, "France", "west", 7), (None, 0.1, None, None, None)],
+    )
 
 
 @pytest.mark.parametrize(

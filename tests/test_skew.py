@@ -1,14 +1,11 @@
 """With one product, card, network, market or record holding a third of the rows, no task gets that third."""
 
-import json
-from pathlib import Path
-
 import pytest
 
 from roamledger.queries.catalog import QUERIES
 from roamledger.sources.schemas import SOURCE_SCHEMAS
-from tests.rows import NETWORKS, product
-from tests.support import KEYED_TABLES, configured, write_rows
+from tests.rows import NETWORKS, offer, product
+from tests.support import KEYED_TABLES, configured, task_metrics, write_rows
 
 ROWS = 120_000
 
@@ -74,21 +71,6 @@ def folder(spark, tmp_path_factory):
     return str(folder)
 
 
-def most_rows_shuffled_to_one_task(spark, action):
-    """Run `action`, and look up its tasks in the event log."""
-    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
-    listeners = spark.sparkContext._jsc.sc().listenerBus()
-    listeners.waitUntilEmpty()
-    start = log.stat().st_size
-    action()
-    listeners.waitUntilEmpty()
-    with log.open("rb") as events:
-        events.seek(start)
-        tasks = [json.loads(line) for line in events if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
-    metrics = [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
-    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics)
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -105,4 +87,15 @@ def most_rows_shuffled_to_one_task(spark, action):
 )
 def test_hot_keys_are_spread_over_tasks(spark, folder, name):
     with configured(spark, SMALL_CLUSTER):
-        assert most_rows_shuffled_to_one_task(spark, lambda: QUERIES[name](spark, folder).collect()) < ROWS / 6
+        tasks = task_metrics(spark, lambda: QUERIES[name](spark, folder).collect())
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < ROWS / 6
+
+
+@pytest.mark.parametrize(("name", "sheet"), [("three_vendor_prices", "c"), ("four_vendor_prices", "d")])
+def test_rows_that_multiply_under_a_null_key_are_written_by_many_tasks(spark, tables_of, name, sheet):
+    nameless = [offer("a", None, str(code), 0.1, country=None) for code in range(2000)]
+    unmatched = [offer(sheet, f"carrier {number}", country=None) for number in range(2000)]
+    folder, counts = tables_of(price_sheets=nameless + unmatched).root, []
+    tasks = task_metrics(spark, lambda: counts.append(QUERIES[name](spark, folder).count()))
+    assert counts == [2000 * 2000]
+    assert max(task["Output Metrics"]["Records Written"] for task in tasks) < counts[0] / 3
