@@ -2,17 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.dates import Month, hour_of, midnight
-from roamledger.functions.numbers import record_gb
-from roamledger.operators.combine import stack
-from roamledger.operators.running import LARGE_GROUP_ROWS, large_groups, with_running_total
+from roamledger.functions.numbers import BYTES_PER_GB, record_gb
+from roamledger.operators.combine import spread_join, stack
+from roamledger.operators.intervals import FEW_SPANS, with_covering_labels
+from roamledger.operators.running import LARGE_GROUP_ROWS, with_running_total
 from roamledger.operators.usage import filed_in
 from roamledger.sources.scratch import materialize
 
 CARD_MONTH = ["imsi", "usage_year", "usage_month"]
+MATCHED = "matched"
+
+# A meter counts in exact decimals, which hold 20 digits before the point and leave room for sums.
+_METER_TYPE, _METER_LIMIT = "decimal(26, 6)", 9.999999999999999e19
 
 
 def card_utilization(cards: DataFrame, records: DataFrame, terms: DataFrame, month: Month) -> DataFrame:
@@ -41,29 +46,44 @@ def usage_per_cycle(cycles: DataFrame, records: DataFrame, busy_rows: int = LARG
     """Give each distinct cycle the `usage_gb` of its card from cycle_time until next_cycle_time.
 
     A range join would pair every record of a card with every cycle of that card. Instead the
-    card's records drive a meter, which is read at both ends of each cycle. Readings are exact for
-    whole byte counts up to 8 PB per card. A card with `busy_rows` rows is metered hour by hour.
+    card's records drive a meter, which is read at both ends of each cycle. Meters count exactly, and
+    byte counts too large for one drive further meters in larger units, so a record outside a cycle
+    never affects it. A card with `busy_rows` rows is metered hour by hour.
     """
-    records = records.where(F.col("imsi").isNotNull())
-    busy = large_groups(records.select("imsi").union(cycles.select("imsi")), ["imsi"], busy_rows)
-    traffic = (
-        records.select("record_id", "imsi", F.col("start_time").alias("time"), record_gb().alias("gb"))
-        .distinct()
-        .select("imsi", "time", F.coalesce("gb", F.lit(0.0)).alias("gb"), F.lit(True).alias("is_traffic"))
+    volume = F.col("volume")
+    exponent = F.least(F.greatest(F.floor(F.log10(F.abs(volume)) / 10) - 1, F.lit(0)), F.lit(29)) * 10
+    records = (
+        records.where(F.col("imsi").isNotNull())
+        .select("record_id", "imsi", F.col("start_time").alias("time"), (record_gb() * BYTES_PER_GB).alias("volume"))
+        .fillna({"volume": 0.0})
+        .withColumn("unit", F.pow(10, exponent))
     )
+    own_cycles = cycles.where(F.col("imsi").isNotNull())
+    meters = stack(records.select("imsi", "unit"), own_cycles.select("imsi", F.lit(1.0).alias("unit")))
+    special = meters.groupBy("imsi").agg(F.count("*").alias("rows"), F.collect_set("unit").alias("units"))
+    special = materialize(special.where((F.col("rows") >= busy_rows) | (F.array_max("units") > 1)), "special_cards")
+    special = special.select("imsi", "rows", F.explode("units").alias("unit"))
+
+    amount = F.least(F.greatest(volume / F.col("unit"), F.lit(-_METER_LIMIT)), F.lit(_METER_LIMIT)).cast(_METER_TYPE)
+    traffic = records.distinct().select("imsi", "unit", "time", amount.alias("amount"), F.lit(True).alias("is_traffic"))
     ends = F.array(
-        F.struct(F.col("cycle_time").alias("time"), F.lit(-1).alias("sign")),
-        F.struct(F.col("next_cycle_time").alias("time"), F.lit(1).alias("sign")),
+        F.struct(F.col("cycle_time").alias("time"), F.lit(False).alias("is_end")),
+        F.struct(F.col("next_cycle_time").alias("time"), F.lit(True).alias("is_end")),
     )
-    readings = cycles.where(F.col("imsi").isNotNull()).select(
-        "*", F.inline(ends), F.lit(0.0).alias("gb"), F.lit(False).alias("is_traffic")
+    readings = (
+        spread_join(own_cycles, special.drop("rows"), ["imsi"], "left")
+        .fillna({"unit": 1.0})
+        .select("*", F.inline(ends), F.lit(0).cast(_METER_TYPE).alias("amount"), F.lit(False).alias("is_traffic"))
     )
+    busy = special.where(F.col("rows") >= busy_rows).select("imsi", "unit")
     # A reading sorts before the traffic of its own instant, which so falls to the cycle that starts then.
-    meter = with_running_total(stack(readings, traffic), busy, ["time", "is_traffic"], "gb", hour_of("time"))
+    meter = with_running_total(stack(readings, traffic), busy, ["time", "is_traffic"], "amount", hour_of("time"))
     return (
         meter.where(~F.col("is_traffic"))
+        .groupBy(*cycles.columns, "unit")
+        .agg(F.sum(F.when(F.col("is_end"), F.col("running_total")).otherwise(-F.col("running_total"))).alias("used"))
         .groupBy(*cycles.columns)
-        .agg(F.sum(F.col("sign") * F.col("running_total")).alias("usage_gb"))
+        .agg((F.sum(F.col("used") * F.col("unit")) / BYTES_PER_GB).alias("usage_gb"))
         .union(cycles.where(F.col("imsi").isNull()).withColumn("usage_gb", F.lit(0.0)))
     )
 
@@ -109,3 +129,45 @@ def cap_crossings(traffic: DataFrame, busy: DataFrame, cap_gb: float) -> DataFra
             "usage_gb",
         )
     )
+
+
+def billing_findings(
+    records: DataFrame, billing: DataFrame, current: DataFrame, history: DataFrame, few_cycles: int = FEW_SPANS
+) -> DataFrame:
+    """Each distinct record, with the `billed_products` of its card at its start time, and a `finding`.
+
+    An ended cycle names its own product and excludes its end. The latest cycle includes its end, and
+    stands for all products that the card is now billed under.
+    """
+
+    def spans(cycles: DataFrame, until: Column, product: Column, is_latest: bool) -> DataFrame:
+        label = F.struct(product.cast("string").alias("product_id"), F.lit(is_latest).alias("is_latest"))
+        return cycles.select("imsi", _micros("cycle_time").alias("since"), until.alias("until"), label.alias("label"))
+
+    cycles = stack(
+        spans(history, _micros("next_cycle_time"), F.col("product_id"), False),
+        spans(current, _micros("cycle_end_time") + 1, F.lit(None), True),
+    )
+    mentions = stack(billing, current.select("imsi"), history.select("imsi"))
+    known_cards = mentions.groupBy("imsi").agg(F.collect_set("product_id").alias("card_products"))
+    covered = with_covering_labels(records.distinct(), cycles, "imsi", _micros("start_time"), few_cycles)
+
+    labels, billed = F.col("labels"), F.col("billed_products")
+    of_latest = F.when(F.array_contains(labels["is_latest"], True), F.col("card_products")).otherwise(F.array())
+    finding = (
+        F.when(F.isnull("card_products"), "unknown_card")
+        .when(F.size(labels) == 0, "no_cycle")
+        .when(F.size(billed) == 0, "no_product")
+        .when(F.isnull("product_id") | ~F.array_contains(billed, F.col("product_id")), "other_product")
+        .when(F.size(billed) > 1, "several_products")
+        .otherwise(MATCHED)
+    )
+    return (
+        spread_join(covered, known_cards, ["imsi"], "left")
+        .withColumn("billed_products", F.sort_array(F.array_union(F.array_compact(labels["product_id"]), of_latest)))
+        .select(*records.columns, finding.alias("finding"), billed)
+    )
+
+
+def _micros(time: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", midnight(date(1970, 1, 1)), F.col(time))

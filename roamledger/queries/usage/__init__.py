@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.dates import Month
 from roamledger.operators import cards, cycles, load, reports, sketches, usage
-from roamledger.plans import snapshots
+from roamledger.plans import reconciliation, snapshots
 from roamledger.plans.books import MonthBooks
 from roamledger.queries import RUN_DATE
 from roamledger.sources.scratch import scratch_path
@@ -121,6 +121,11 @@ def card_cycle_usage(spark: SparkSession, folder: str, run_date: date = RUN_DATE
     return cards.allowance_use(tables["cycle_history"], tables["usage_records"], books.billable_terms, since)
 
 
+def usage_billing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether records were used within a billing cycle and under the billed product, per month and product."""
+    return reconciliation.reconcile_usage(ParquetTables(spark, folder), scratch_path(spark, "reconciliation"))
+
+
 def daily_country_load(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions, active cards, usage and peak concurrent sessions per country and day."""
     tables = ParquetTables(spark, folder)

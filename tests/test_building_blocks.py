@@ -9,14 +9,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roamledger.operators import combine
 from roamledger.operators.combine import outer_merge
 from roamledger.operators.components import connected_groups
+from roamledger.operators.intervals import with_covering_labels
 from roamledger.operators.running import large_groups, with_running_total
 from tests.support import assert_same_rows, configured, rows_of
 
 
 @pytest.mark.parametrize("nulls_match", [True, False])
-def test_outer_merge_equals_a_full_outer_join(spark, nulls_match):
+@pytest.mark.parametrize("rows_per_cell", [1, combine.ROWS_PER_CELL])
+def test_outer_merge_equals_a_full_outer_join(spark, monkeypatch, nulls_match, rows_per_cell):
+    monkeypatch.setattr(combine, "ROWS_PER_CELL", rows_per_cell)
     rng = random.Random(1)
 
     def side(letters, schema):
@@ -54,3 +58,22 @@ def test_groups_of_a_long_chain_a_hub_and_loose_nodes(spark):
     links = [*zip(chain, chain[1:]), *[(spoke, spokes[77]) for spoke in spokes] * 2, ("x", "x"), ("z", "y")]
     expected = [(node, min(group), len(group)) for group in [*groups, ["x"], ["y", "z"]] for node in group]
     assert_same_rows(connected_groups(spark.createDataFrame(links, "node string, other string")), expected)
+
+
+def test_covering_labels_equal_a_range_join_for_crowded_and_ordinary_keys(spark):
+    rng = random.Random(2)
+    keys = ["hot"] * 30 + ["a", "b", None]
+    starts = [rng.randrange(-500, 500) for _ in range(400)]
+    spans = [(rng.choice(keys), start, start + rng.randrange(-3, 40), rng.randrange(25)) for start in starts]
+    points = list({(rng.choice([*keys[28:], "alone"]), rng.randrange(-520, 540)) for _ in range(900)})
+    found = with_covering_labels(
+        spark.createDataFrame(points, "key string, at long"),
+        spark.createDataFrame([*spans, ("hot", None, 5, 99)], "key string, since long, until long, label int"),
+        "key",
+        F.col("at"),
+    )
+    expected = [
+        (key, at, sorted({label for own, since, until, label in spans if key and own == key and since <= at < until}))
+        for key, at in points
+    ]
+    assert_same_rows(found.withColumn("labels", F.sort_array("labels")), expected)

@@ -3,9 +3,10 @@ from datetime import date, timedelta
 
 import pytest
 
-from roamledger.operators.cards import usage_per_cycle
+from roamledger.operators.cards import billing_findings, usage_per_cycle
+from roamledger.plans.reconciliation import EXCEPTION_TABLE, reconcile_usage
 from roamledger.queries import usage
-from tests.rows import GB, NETWORKS, at, ended, record
+from tests.rows import GB, NETWORKS, at, cards, ended, product, record
 from tests.support import assert_same_rows, data_folder, executed_plan
 
 
@@ -34,6 +35,51 @@ def test_cycle_usage_equals_a_range_join_whichever_cards_count_as_busy(tables_of
     )
 
 
+def test_a_huge_record_outside_a_cycle_leaves_it_alone(spark, tables_of):
+    tables = tables_of(
+        usage_records=[record(start="2025-02-05", down_flux="1e30"), record(12, "2025-03-05")],
+        cycle_history=[ended("c", "q", "2025-02-01", "2025-03-01"), ended("c", "p", "2025-03-01", "2025-03-15")],
+        sim_products=[product("p"), product("q")],
+    )
+    assert_same_rows(
+        usage.card_cycle_usage(spark, tables.root),
+        [("p", 1, 1, 12.0, 0.0, 2.0), ("q", 1, 1, 1e30 / GB, 0.0, 1e30 / GB)],
+    )
+
+
+@pytest.mark.parametrize("few_cycles", [0, 1, 200])
+def test_each_billing_finding_whichever_cards_count_as_crowded(tables_of, few_cycles):
+    expected = [
+        (record(imsi=None), "unknown_card", []),
+        (record(imsi="stranger"), "unknown_card", []),
+        (record(start="2025-01-31 23:59:59.999999"), "no_cycle", []),
+        (record(start="2025-02-01"), "other_product", ["q"]),
+        (record(start="2025-02-25"), "several_products", ["p", "q"]),
+        (record(start="2025-03-01"), "matched", ["p"]),
+        (record(start="2025-03-20", product_id=None), "other_product", ["p"]),
+        (record(start="2025-03-20 00:00:00.000001"), "no_cycle", []),
+        (record(start="1969-12-31", imsi="d"), "no_product", []),
+    ]
+    tables = tables_of(
+        usage_records=[row for row, *_ in expected] * 2,
+        cycle_history=[ended("c", "q", "2025-02-01", "2025-03-01"), ended("d", None, "1960-01-01", "2099-01-01")] * 2,
+        **cards(("c", "p", "2025-02-20", "2025-03-20"), ("e", "p", "2025-02-20", "2025-03-20")),
+    )
+    sources = (tables[name] for name in ("usage_records", "card_billing", "card_cycles", "cycle_history"))
+    assert_same_rows(
+        billing_findings(*sources, few_cycles).select("record_id", "finding", "billed_products"),
+        [(row["record_id"], *outcome) for row, *outcome in expected],
+    )
+
+
+def test_a_rerun_replaces_the_billing_exceptions(spark, tables_of, tmp_path):
+    for stray in (record(imsi="stranger"), record(product_id="q")):
+        tables = tables_of(usage_records=[record(), stray], **cards(("c", "p", "2025-03-01", "2025-03-31")))
+        assert reconcile_usage(tables, str(tmp_path)).count() == 2
+        exceptions = spark.read.parquet(str(tmp_path / EXCEPTION_TABLE))
+        assert_same_rows(exceptions.select("record_id"), [(stray["record_id"],)])
+
+
 def test_peaks_count_sessions_from_earlier_days_but_not_those_ending_at_midnight(spark, tables_of):
     hour, day = 3600, 86400
     first = record(start="2025-03-01 23:00", duration_s=hour)
