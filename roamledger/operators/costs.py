@@ -1,11 +1,12 @@
-"""Month-to-date cost per product and country, from one day of the utilization snapshot.
+"""Month-to-date cost per product and country, from the utilization snapshot.
 
-A product has at most a few snapshot rows per country, which bounds the per-product windows here.
+A product has at most a few snapshot rows per country and day, which bounds the per-product windows
+here. To cost several days at once, name the column that tells them apart in `per`.
 """
 
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.operators.products import REGULAR_PACKAGE_TYPE
@@ -18,30 +19,30 @@ POOLING = "Pooling"
 PRODUCT_COUNTRY = ["product_id", "country_code"]
 
 
-def pair_totals(snapshot: DataFrame) -> DataFrame:
+def pair_totals(snapshot: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The number of snapshot rows, the usage and the traffic of each product and country."""
-    return snapshot.groupBy(*PRODUCT_COUNTRY).agg(
+    return snapshot.groupBy(*per, *PRODUCT_COUNTRY).agg(
         F.count("*").alias("snapshot_rows"),
         F.sum("usage_gb").alias("usage_gb"),
         F.sum("traffic_gb").alias("traffic_gb"),
     )
 
 
-def pooling_candidates(snapshot: DataFrame, summary: DataFrame) -> DataFrame:
+def pooling_candidates(snapshot: DataFrame, summary: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """`pair_totals` without the regular packages that have a cycle this month, according to `summary`."""
     regular = summary.where(F.col("package_type") == REGULAR_PACKAGE_TYPE)
-    return pair_totals(snapshot.join(regular, "product_id", "left_anti"))
+    return pair_totals(snapshot.join(regular, [*per, "product_id"], "left_anti"), per)
 
 
-def regular_cost(charges: DataFrame, rules: BillingRules) -> DataFrame:
+def regular_cost(charges: DataFrame, rules: BillingRules, per: Sequence[str] = ()) -> DataFrame:
     """The package charges that are paid: at most two rows per product."""
-    amounts = charges.select("product_id", "traffic_gb", "cost_usd")
+    amounts = charges.select(*per, "product_id", "traffic_gb", "cost_usd")
     return amounts.distinct() if rules.merge_equal_batches else amounts
 
 
-def with_traffic_share(rows: DataFrame) -> DataFrame:
+def with_traffic_share(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add the product's number of `countries` and `product_traffic_gb`, and the row's share of that."""
-    product = Window.partitionBy("product_id")
+    product = Window.partitionBy(*per, "product_id")
     totals = {
         # Inside a struct, a null code counts as a country.
         "countries": F.size(F.collect_set(F.struct("country_code")).over(product)).cast("bigint"),
@@ -51,34 +52,32 @@ def with_traffic_share(rows: DataFrame) -> DataFrame:
     return rows.withColumns(totals).withColumn("traffic_share", share)
 
 
-def split_over_countries(regular: DataFrame, snapshot: DataFrame) -> DataFrame:
+def split_over_countries(regular: DataFrame, snapshot: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Assign `regular_cost` to countries.
 
     A product seen in several countries has its total shared among its snapshot rows by traffic.
     Any other keeps its charges, at most two, under its only country or under none.
     """
-    charged = regular.groupBy("product_id").agg(
+    charged = regular.groupBy(*per, "product_id").agg(
         F.sum("cost_usd").alias("total_usd"), F.collect_list(F.struct("cost_usd")).alias("charges")
     )
     is_shared = F.col("countries") > 1
     bearers = (
-        with_traffic_share(snapshot.select(*PRODUCT_COUNTRY, "traffic_gb"))
-        .withColumn("position", F.row_number().over(Window.partitionBy("product_id").orderBy("country_code")))
+        with_traffic_share(snapshot.select(*per, *PRODUCT_COUNTRY, "traffic_gb"), per)
+        .withColumn("position", F.row_number().over(Window.partitionBy(*per, "product_id").orderBy("country_code")))
         .where(is_shared | (F.col("position") == 1))
     )
     share = F.array(F.col("total_usd") * F.col("traffic_share"))
     amounts = F.when(is_shared, share).otherwise(F.col("charges.cost_usd"))
-    return charged.join(bearers, "product_id", "left").select(
-        *PRODUCT_COUNTRY, F.explode(amounts).alias("cost_usd")
+    return charged.join(bearers, [*per, "product_id"], "left").select(
+        *per, *PRODUCT_COUNTRY, F.explode(amounts).alias("cost_usd")
     )
 
 
-def cost_rows(split: DataFrame, pooling_fees: DataFrame, period: date) -> DataFrame:
+def cost_rows(split: DataFrame, pooling_fees: DataFrame, period: Column) -> DataFrame:
     """Package costs and volume fees together, in the cost table's layout."""
 
     def tagged(rows: DataFrame, cost_type: str) -> DataFrame:
-        return rows.select(
-            *PRODUCT_COUNTRY, "cost_usd", F.lit(cost_type).alias("cost_type"), F.lit(period).alias("period")
-        )
+        return rows.select(*PRODUCT_COUNTRY, "cost_usd", F.lit(cost_type).alias("cost_type"), period.alias("period"))
 
     return tagged(split, REGULAR).unionByName(tagged(pooling_fees, POOLING))

@@ -123,7 +123,7 @@ def package_charges(summary: DataFrame) -> DataFrame:
         summary.withColumn("cycle", F.explode_outer(batches))
         .withColumns(package_value(_packages(F.col("cycle.cards"))))
         .where(F.col("traffic_gb") > 0)
-        .select("product_id", "cycle_class", "cycle", "accrued_cycles", "traffic_gb", "cost_usd")
+        .select("run_date", "product_id", "cycle_class", "cycle", "accrued_cycles", "traffic_gb", "cost_usd")
     )
 
 

@@ -1,5 +1,7 @@
 """Volume fees: price ladders per product and country, and what traffic costs on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -63,11 +65,11 @@ def in_usd(fees: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def tier_charges(traffic: DataFrame, ladders: DataFrame) -> DataFrame:
+def tier_charges(traffic: DataFrame, ladders: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per tier that a product and country's `traffic_gb` reaches, with volume and charge.
 
     Traffic fills the tiers in order, each up to its width. The volume below a tier is therefore a
-    running sum of widths, and every tier can be charged on its own.
+    running sum of widths, and every tier can be charged on its own. `per` names further keys of `traffic`.
     """
     width = F.col("finish_gb") - F.col("start_gb")
     volume = F.round("traffic_gb", CHARGED_DECIMALS)
@@ -79,14 +81,14 @@ def tier_charges(traffic: DataFrame, ladders: DataFrame) -> DataFrame:
         .where(F.greatest("start_gb", "filled_gb") < volume)
         .withColumn("charged_gb", F.least(width, volume - F.col("filled_gb")))
         .withColumn("charge_usd", F.col("charged_gb") * F.col("usd_per_gb"))
-        .select(*LADDER, "traffic_gb", *_BOUNDS, "charged_gb", "usd_per_gb", "charge_usd")
+        .select(*per, *LADDER, "traffic_gb", *_BOUNDS, "charged_gb", "usd_per_gb", "charge_usd")
     )
 
 
-def total_fees(charges: DataFrame) -> DataFrame:
+def total_fees(charges: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The positive sums of `tier_charges`. A fee with an unpriced tier is unknown, and is left out."""
     return (
-        charges.groupBy(*LADDER)
+        charges.groupBy(*per, *LADDER)
         .agg(
             F.max("traffic_gb").alias("traffic_gb"),
             F.when(F.every(F.col("usd_per_gb").isNotNull()), F.sum("charge_usd")).alias("cost_usd"),

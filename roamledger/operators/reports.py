@@ -4,15 +4,38 @@ Where a report needs figures from several tables under one key, the tables are s
 That takes one shuffle with map-side aggregation, and keeps a null key as a group.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamledger.functions.dates import Month, date_of
+from roamledger.functions.dates import Month, date_of, day_before
 from roamledger.functions.numbers import record_gb, sum_or_zero
 from roamledger.operators.combine import stack
 from roamledger.operators.costs import POOLING, PRODUCT_COUNTRY, REGULAR
 from roamledger.operators.usage import ROAMING, filed_in, has_valid_flag
 
+# A change in cost below this is rounding noise.
+SMALLEST_CHANGE_USD = 0.0001
+
+
+def cost_movements(costs: DataFrame, first_run: date, last_run: date) -> DataFrame:
+    """The month-to-date cost of each country and cost type in every period of a range, and its daily change.
+
+    On the first run date, and on one that opens a month, the whole cost is the change.
+    """
+    pair = ["country_code", "cost_type"]
+    totals = costs.groupBy("period", *pair).agg(F.count("*").alias("cost_rows"), F.sum("cost_usd").alias("cost_usd"))
+    periods = F.explode(F.sequence(F.lit(day_before(first_run)), F.lit(day_before(last_run))))
+    month = Window.partitionBy(*pair, F.trunc(F.date_add("period", 1), "month")).orderBy("period")
+    change = F.col("cost_usd") - F.lag("cost_usd", default=0.0).over(month)
+    return (
+        stack(totals, totals.select(*pair).distinct().withColumn("period", periods))
+        .groupBy("period", *pair)
+        .agg(sum_or_zero("cost_rows").alias("cost_rows"), sum_or_zero("cost_usd").alias("cost_usd"))
+        .withColumn("change_usd", F.when(F.abs(change) < SMALLEST_CHANGE_USD, 0.0).otherwise(change))
+    )
+
 
 def country_totals_by_day(snapshots: DataFrame) -> DataFrame:
     """Rows, products, usage and traffic per snapshot day and country."""

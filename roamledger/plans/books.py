@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -38,6 +39,14 @@ class MonthBooks:
         """The day under which the run's results are filed."""
         return day_before(self.run_date)
 
+    @property
+    def run_dates(self) -> list[date]:
+        return days_between(self.first_run_date or self.run_date, self.run_date)
+
+    @property
+    def closing_days(self) -> list[date]:
+        return [day_before(run_date) for run_date in self.run_dates]
+
     @cached_property
     def terms(self) -> DataFrame:
         return product_terms(self.tables["sim_products"], self.month, self.rules)
@@ -61,8 +70,7 @@ class MonthBooks:
     @cached_property
     def cycle_summary(self) -> DataFrame:
         """The cycle summary of the billable products, with their terms."""
-        run_dates = days_between(self.first_run_date or self.run_date, self.run_date)
-        summary = cycles.cycle_summary(self.cycle_cards, self.current_cycles, self.carried_cycles, run_dates)
+        summary = cycles.cycle_summary(self.cycle_cards, self.current_cycles, self.carried_cycles, self.run_dates)
         summary = summary.join(self.billable_terms, "product_id")
         return materialize(summary, "cycle_summary") if self.store_cycles else summary
 
@@ -89,3 +97,13 @@ class MonthBooks:
     def snapshot(self, network_usage: DataFrame | None = None) -> DataFrame:
         allocated = self.allocated_traffic(network_usage)
         return usage.snapshot_rows(allocated, self.tables["network_countries"], self.rules)
+
+
+def books_by_month(
+    tables: SourceTables, first_run: date, last_run: date, rules: BillingRules, *, store_cycles: bool = False
+) -> list[MonthBooks]:
+    """The books of each month in a range of run dates, with that month's part of the range."""
+    if first_run > last_run:
+        raise ValueError(f"the first run date {first_run} is after the last, {last_run}")
+    months = (list(runs) for _, runs in groupby(days_between(first_run, last_run), Month.of))
+    return [MonthBooks(tables, runs[-1], rules, runs[0], store_cycles) for runs in months]

@@ -6,51 +6,72 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roamledger.operators import costs, cycles, fees
-from roamledger.plans.books import MonthBooks
-from roamledger.plans.snapshots import ensure_snapshot
+from roamledger.operators.combine import spread_join
+from roamledger.plans.books import MonthBooks, books_by_month
+from roamledger.plans.snapshots import ensure_snapshot, store_as_seen
 from roamledger.rules import DEFAULT_RULES, BillingRules
-from roamledger.sources.daily_tables import cost_table, snapshot_table
+from roamledger.sources.catalog import Target
+from roamledger.sources.daily_tables import cost_table
 from roamledger.sources.tables import SourceTables
 
 
-def price_ladders(tables: SourceTables, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
-    """One price ladder in USD per product and country."""
-    listed = fees.per_network(fees.tiers_in_gb(tables["fee_tiers"]), tables["network_countries"])
+def price_ladders(
+    tables: SourceTables, rules: BillingRules = DEFAULT_RULES, products: DataFrame | None = None
+) -> DataFrame:
+    """One price ladder in USD per product and country, for all products or those in `products`."""
+    tiers = tables["fee_tiers"]
+    if products is not None:
+        tiers = spread_join(tiers, products.select("product_id").distinct(), ["product_id"], "left_semi")
+    listed = fees.per_network(fees.tiers_in_gb(tiers), tables["network_countries"])
     return fees.in_usd(fees.country_fees(listed, rules), tables["sim_products"])
 
 
 @dataclass(frozen=True)
 class Costing:
-    """The steps from a month's books and one snapshot day to cost rows, as lazy DataFrames."""
+    """The steps from a month's books and their snapshot to cost rows, as lazy DataFrames.
+
+    If the books have a range of run dates, the snapshot holds all their days, and each step has a `run_date`.
+    """
 
     books: MonthBooks
     snapshot: DataFrame
 
     @cached_property
     def regular(self) -> DataFrame:
-        return costs.regular_cost(cycles.package_charges(self.books.cycle_summary), self.books.rules)
+        return costs.regular_cost(cycles.package_charges(self.books.cycle_summary), self.books.rules, self._per)
 
     @cached_property
     def split(self) -> DataFrame:
-        return costs.split_over_countries(self.regular, self.snapshot)
+        return costs.split_over_countries(self.regular, self._dated_snapshot, self._per)
 
     @cached_property
     def pooling_candidates(self) -> DataFrame:
-        return costs.pooling_candidates(self.snapshot, self.books.cycle_summary)
+        return costs.pooling_candidates(self._dated_snapshot, self.books.cycle_summary, self._per)
 
     @cached_property
     def tier_charges(self) -> DataFrame:
-        return fees.tier_charges(self.pooling_candidates, price_ladders(self.books.tables, self.books.rules))
+        ladders = price_ladders(self.books.tables, self.books.rules, self.pooling_candidates)
+        return fees.tier_charges(self.pooling_candidates, ladders, self._per)
 
     @cached_property
     def pooling_fees(self) -> DataFrame:
-        return fees.total_fees(self.tier_charges)
+        return fees.total_fees(self.tier_charges, self._per)
 
     @cached_property
     def cost_rows(self) -> DataFrame:
-        return costs.cost_rows(self.split, self.pooling_fees, self.books.closing_day)
+        period = F.date_sub("run_date", 1) if self._per else F.lit(self.books.closing_day)
+        return costs.cost_rows(self.split, self.pooling_fees, period)
+
+    @property
+    def _per(self) -> list[str]:
+        return ["run_date"] if self.books.first_run_date else []
+
+    @property
+    def _dated_snapshot(self) -> DataFrame:
+        return self.snapshot.withColumn("run_date", F.date_add(F.make_date("snap_year", "snap_month", "snap_day"), 1))
 
 
 class ClosedDay(NamedTuple):
@@ -61,28 +82,45 @@ class ClosedDay(NamedTuple):
 
 
 def month_to_date_cost(
-    tables: SourceTables, run_date: date, snapshot_path: str, rules: BillingRules = DEFAULT_RULES
+    tables: SourceTables, run_date: date, snapshots: Target, rules: BillingRules = DEFAULT_RULES
 ) -> DataFrame:
     """USD cost per product and country up to the day before `run_date`: packages and volume fees.
 
     It works from that day's stored snapshot, which is stored first if the table lacks it.
     """
     books = MonthBooks(tables, run_date, rules, store_cycles=True)
-    return Costing(books, ensure_snapshot(books, snapshot_path)).cost_rows
+    return Costing(books, ensure_snapshot(books, snapshots)).cost_rows
 
 
 def close_day(
-    tables: SourceTables, run_date: date, snapshot_path: str, cost_path: str, rules: BillingRules = DEFAULT_RULES
+    tables: SourceTables, run_date: date, snapshots: Target, ledger: Target, rules: BillingRules = DEFAULT_RULES
 ) -> ClosedDay:
-    """Store the run date's snapshot and then its costs, skipping a stage that is already complete.
+    """Store the run date's snapshot, unless it is already complete, and then its costs in `ledger`.
 
-    Stored costs remember the snapshot and the rules that they came from. So closing a day again
-    after its snapshot was rerun or restated recomputes them.
+    Costs are worked out anew each time, so closing a day again takes in any change of fees, prices,
+    cards or rules, and a snapshot that was rerun or restated.
     """
     books = MonthBooks(tables, run_date, rules, store_cycles=True)
-    snapshot = ensure_snapshot(books, snapshot_path)
-    table, day = cost_table(tables.spark, cost_path), books.closing_day
-    inputs = f"{snapshot_table(tables.spark, snapshot_path).version(day)} {rules}"
-    if not table.version(day, built_from=inputs):
-        table.replace(Costing(books, snapshot).cost_rows, [day], built_from=inputs)
-    return ClosedDay(snapshot, table.read(day))
+    snapshot, table = ensure_snapshot(books, snapshots), cost_table(tables.spark, ledger)
+    table.replace(Costing(books, snapshot).cost_rows, [books.closing_day])
+    return ClosedDay(snapshot, table.read(books.closing_day))
+
+
+def close_days(
+    tables: SourceTables,
+    first_run: date,
+    last_run: date,
+    snapshots: Target,
+    ledger: Target,
+    rules: BillingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Replace snapshots and costs for a range of run dates, each from the records that had arrived by then.
+
+    All run dates of a month go through each stage together. Other days are kept, and a stopped run
+    can be started again. Returns the stored costs of the range.
+    """
+    months = books_by_month(tables, first_run, last_run, rules, store_cycles=True)
+    table = cost_table(tables.spark, ledger)
+    for books in months:
+        table.replace(Costing(books, store_as_seen(books, snapshots)).cost_rows, books.closing_days)
+    return table.read(*(day for books in months for day in books.closing_days))

@@ -5,15 +5,15 @@ be repeated, or started again after a stop, without doubling anything.
 """
 
 from datetime import date
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from roamledger.functions.dates import Month, day_before, days_between
+from roamledger.functions.dates import day_before, days_between
 from roamledger.operators import usage
 from roamledger.operators.reports import snapshot_changes
-from roamledger.plans.books import MonthBooks
+from roamledger.plans.books import MonthBooks, books_by_month
 from roamledger.rules import DEFAULT_RULES, BillingRules
+from roamledger.sources.catalog import Target
 from roamledger.sources.daily_tables import snapshot_table
 from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
@@ -22,7 +22,7 @@ from roamledger.sources.tables import SourceTables
 def store_snapshot(
     tables: SourceTables,
     run_date: date,
-    snapshot_path: str,
+    snapshots: Target,
     rules: BillingRules = DEFAULT_RULES,
     *,
     on_time_only: bool = False,
@@ -31,14 +31,14 @@ def store_snapshot(
 
     With `on_time_only`, records that arrived after the run date began are left for `restate_snapshot`.
     """
-    books, table = MonthBooks(tables, run_date, rules), snapshot_table(tables.spark, snapshot_path)
+    books, table = MonthBooks(tables, run_date, rules), snapshot_table(tables.spark, snapshots)
     table.replace(books.snapshot(books.network_usage(on_time_only=on_time_only)), [books.closing_day])
     return table.read(books.closing_day)
 
 
-def ensure_snapshot(books: MonthBooks, snapshot_path: str, *, on_time_only: bool = False) -> DataFrame:
+def ensure_snapshot(books: MonthBooks, snapshots: Target, *, on_time_only: bool = False) -> DataFrame:
     """The stored snapshot of the books' run date. It is written first unless the table holds all of it."""
-    table = snapshot_table(books.tables.spark, snapshot_path)
+    table = snapshot_table(books.tables.spark, snapshots)
     if not table.version(books.closing_day):
         table.replace(books.snapshot(books.network_usage(on_time_only=on_time_only)), [books.closing_day])
     return table.read(books.closing_day)
@@ -48,7 +48,7 @@ def backfill_snapshots(
     tables: SourceTables,
     first_run: date,
     last_run: date,
-    snapshot_path: str,
+    snapshots: Target,
     rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the snapshots of a range of run dates, each from the records that had arrived by then.
@@ -56,20 +56,21 @@ def backfill_snapshots(
     All run dates of a month are computed and committed together, from one pass over the sources.
     Returns the stored rows of the range.
     """
-    run_dates = days_between(first_run, last_run)
-    if not run_dates:
-        raise ValueError(f"the first run date {first_run} is after the last, {last_run}")
-    table = snapshot_table(tables.spark, snapshot_path)
-    for _, group in groupby(run_dates, Month.of):
-        runs = list(group)
-        books = MonthBooks(tables, runs[-1], rules, first_run_date=runs[0])
-        seen = usage.network_usage_as_seen(tables["usage_records"], runs[0], runs[-1])
-        table.replace(books.snapshot(seen), [day_before(run) for run in runs])
-    return table.read(*map(day_before, run_dates))
+    for books in books_by_month(tables, first_run, last_run, rules):
+        store_as_seen(books, snapshots)
+    return snapshot_table(tables.spark, snapshots).read(*map(day_before, days_between(first_run, last_run)))
+
+
+def store_as_seen(books: MonthBooks, snapshots: Target) -> DataFrame:
+    """Store the snapshot of each of the books' run dates from what had arrived by then, and read them back."""
+    table = snapshot_table(books.tables.spark, snapshots)
+    seen = usage.network_usage_as_seen(books.tables["usage_records"], books.run_dates[0], books.run_date)
+    table.replace(books.snapshot(seen), books.closing_days)
+    return table.read(*books.closing_days)
 
 
 def restate_snapshot(
-    tables: SourceTables, run_date: date, snapshot_path: str, rules: BillingRules = DEFAULT_RULES
+    tables: SourceTables, run_date: date, snapshots: Target, rules: BillingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Bring a stored day up to date with the records that arrived after its run date began.
 
@@ -79,7 +80,7 @@ def restate_snapshot(
     """
     books = MonthBooks(tables, run_date, rules, store_cycles=True)
     # The day's files are about to be replaced, and the report still needs their rows.
-    before = materialize(ensure_snapshot(books, snapshot_path, on_time_only=True), "snapshot_before")
+    before = materialize(ensure_snapshot(books, snapshots, on_time_only=True), "snapshot_before")
     late = tables["usage_records"].where(usage.filed_in(books.month) & ~usage.arrived_before(run_date))
     touched = materialize(late.select("product_id").distinct(), "touched_products")
 
@@ -87,6 +88,6 @@ def restate_snapshot(
         return rows.join(touched, "product_id", "left_semi")
 
     restated = books.snapshot(of_touched(books.network_usage()))
-    table = snapshot_table(tables.spark, snapshot_path)
+    table = snapshot_table(tables.spark, snapshots)
     table.replace(before.join(touched, "product_id", "left_anti").unionByName(restated), [books.closing_day])
     return snapshot_changes(of_touched(before), of_touched(table.read(books.closing_day)))

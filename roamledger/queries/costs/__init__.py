@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roamledger.functions.dates import Month
 from roamledger.operators import costs, cycles, fees, reports
 from roamledger.plans import costs as cost_jobs
 from roamledger.plans.books import MonthBooks
 from roamledger.plans.costs import ClosedDay, Costing
 from roamledger.queries import RUN_DATE
-from roamledger.sources.scratch import materialize, scratch_path
+from roamledger.sources.catalog import InCatalog
+from roamledger.sources.scratch import materialize, scratch_namespace, scratch_path
 from roamledger.sources.tables import ParquetTables, SourceTables
 
 
@@ -94,6 +96,14 @@ def daily_close(spark: SparkSession, folder: str, run_date: date = RUN_DATE) ->
     return reports.unit_economics(*_closed_day(ParquetTables(spark, folder), run_date))
 
 
+def daily_cost_ledger(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Close every day of last month and this one into catalog tables, and report how each country's cost moved."""
+    first_run, namespace = Month.of(run_date).shift(-1).first_day.replace(day=2), scratch_namespace(spark).name
+    targets = InCatalog(f"{namespace}.snapshots"), InCatalog(f"{namespace}.costs")
+    stored = cost_jobs.close_days(ParquetTables(spark, folder), first_run, run_date, *targets)
+    return reports.cost_movements(stored, first_run, run_date)
+
+
 def supplier_cost_summary(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Month-to-date spend, usage and cost per used GB for each supplier."""
     tables = ParquetTables(spark, folder)
@@ -102,8 +112,7 @@ def supplier_cost_summary(spark: SparkSession, folder: str, run_date: date = RUN
 
 def cost_coverage_audit(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Products that are charged twice, used but not charged, unused, or lost in the country split."""
-    books = MonthBooks(ParquetTables(spark, folder), run_date, store_cycles=True)
-    costing = Costing(books, materialize(books.snapshot(), "snapshot"))
+    costing = _costing(spark, folder, run_date)
     return reports.coverage_findings(costing.snapshot, costing.regular, costing.split, costing.pooling_fees)
 
 
@@ -119,7 +128,7 @@ def _books(spark: SparkSession, folder: str, run_date: date) -> MonthBooks:
 
 def _costing(spark: SparkSession, folder: str, run_date: date) -> Costing:
     books = MonthBooks(ParquetTables(spark, folder), run_date, store_cycles=True)
-    return Costing(books, books.snapshot())
+    return Costing(books, materialize(books.snapshot(), "snapshot"))
 
 
 def _closed_day(tables: SourceTables, run_date: date) -> ClosedDay:

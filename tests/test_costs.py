@@ -3,14 +3,17 @@ from datetime import date
 
 import pytest
 
-from roamledger.operators import fees
+from roamledger.operators import fees, reports
 from roamledger.plans import costs as cost_jobs
-from roamledger.plans.costs import close_day, month_to_date_cost, price_ladders
+from roamledger.plans.costs import close_day, close_days, month_to_date_cost, price_ladders
 from roamledger.plans.snapshots import restate_snapshot
 from roamledger.rules import BillingRules
+from roamledger.sources.catalog import InCatalog
 from roamledger.sources.daily_tables import SNAPSHOT_SCHEMA, cost_table, snapshot_table
+from roamledger.sources.scratch import scratch_namespace
+from roamledger.sources.tables import ParquetTables
 from tests.rows import NETWORKS, cards, product, record, tier
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_folder
 
 RUN_DATE, DAY = date(2025, 3, 21), date(2025, 3, 20)
 
@@ -111,9 +114,8 @@ def test_the_close_resumes_after_a_stop_and_follows_a_restatement(spark, tables_
         close_day(tables, RUN_DATE, *paths)
     snapshot_files = stored_files()
     assert_same_rows(close_day(tables, RUN_DATE, *paths).costs, [("p", "FR", 20.0, "Regular", DAY)])
-    all_files = stored_files()
-    close_day(tables, RUN_DATE, *paths)
-    assert snapshot_files and snapshot_files < all_files == stored_files()
+    assert_same_rows(close_day(tables, RUN_DATE, *paths).costs, [("p", "FR", 20.0, "Regular", DAY)])
+    assert snapshot_files and snapshot_files == set(tmp_path.glob("snapshots/**/part-*"))
 
     tables = tables_with(record(1), record(3, mcc="214", received="2025-03-22"))
     restate_snapshot(tables, RUN_DATE, paths[0])
@@ -121,3 +123,48 @@ def test_the_close_resumes_after_a_stop_and_follows_a_restatement(spark, tables_
     assert_same_rows(
         cost_table(spark, paths[1]).read(DAY), [("p", "FR", 5.0, "Regular", DAY), ("p", "ES", 15.0, "Regular", DAY)]
     )
+
+
+def test_closing_again_takes_in_a_changed_fee(tables_of, tmp_path):
+    for fee in (1.0, 5.0):
+        tables = tables_of(
+            usage_records=[record(1)],
+            sim_products=[product(package_type=1)],
+            network_countries=NETWORKS,
+            fee_tiers=[tier(0, -1, fee)],
+            **cards(("c", "p", "2025-03-01", "2025-03-31")),
+        )
+        closed = close_day(tables, RUN_DATE, str(tmp_path / "snapshots"), str(tmp_path / "costs"))
+        assert_same_rows(closed.costs.where("cost_type = 'Pooling'").select("cost_usd"), [(10 * fee,)])
+
+
+def test_the_ledger_follows_costs_across_a_month_end_and_a_rerun_doubles_nothing(spark, tables_of):
+    tables = tables_of(
+        usage_records=[record(1, "2025-02-26"), record(3, "2025-02-27", mcc="214"), record(1, "2025-03-01")],
+        sim_products=[product()],
+        network_countries=NETWORKS,
+        **cards(("c", "p", "2025-02-20", "2025-03-20")),
+    )
+    namespace, first, last = scratch_namespace(spark).name, date(2025, 2, 27), date(2025, 3, 2)
+    targets = InCatalog(f"{namespace}.snapshots"), InCatalog(f"{namespace}.costs")
+    close_days(tables, first, last, *targets)
+    close_days(tables, last, last, *targets)
+    expected = {
+        date(2025, 2, 26): [("FR", 1, 20.0, 20.0), ("ES", 0, 0.0, 0.0), (None, 0, 0.0, 0.0)],
+        date(2025, 2, 27): [("FR", 1, 5.0, -15.0), ("ES", 1, 15.0, 15.0), (None, 0, 0.0, 0.0)],
+        date(2025, 2, 28): [("FR", 0, 0.0, 0.0), ("ES", 0, 0.0, 0.0), (None, 1, 20.0, 20.0)],
+        date(2025, 3, 1): [("FR", 1, 20.0, 20.0), ("ES", 0, 0.0, 0.0), (None, 0, 0.0, -20.0)],
+    }
+    assert_same_rows(
+        reports.cost_movements(spark.table(targets[1].name), first, last).drop("cost_type"),
+        [(period, *row) for period, rows in expected.items() for row in rows],
+    )
+
+
+def test_days_costed_together_equal_days_costed_alone(spark, tmp_path):
+    tables, snapshots = ParquetTables(spark, data_folder("sf0.01")), str(tmp_path / "snapshots")
+    run_dates = date(2025, 3, 11), date(2025, 3, 12)
+    together = close_days(tables, *run_dates, snapshots, str(tmp_path / "costs"))
+    first, second = (month_to_date_cost(tables, run_date, snapshots) for run_date in run_dates)
+    assert together.select("cost_type", "period").distinct().count() == 4
+    assert_same_rows(together, first.union(second))
