@@ -28,6 +28,11 @@ def purchase_decision(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.decide_purchases(ParquetTables(spark, folder))
 
 
+def cheapest_purchase_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest local cards that cover each plan's usage, margin and peak, beside the buyer's own cost."""
+    return purchases.plan_cheapest_purchases(ParquetTables(spark, folder))
+
+
 def forecast_purchase_decision(spark: SparkSession, folder: str) -> DataFrame:
     """Run the forecast job, and then the purchase job on its figures."""
     return purchases.decide_on_forecast(ParquetTables(spark, folder))

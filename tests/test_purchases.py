@@ -1,4 +1,11 @@
-from roamledger.plans.purchases import decide_purchases
+import math
+import random
+from functools import cache
+
+import pytest
+
+from roamledger.models.pack_mix import cheapest_mix
+from roamledger.plans.purchases import decide_purchases, plan_cheapest_purchases
 from tests.support import assert_same_rows
 
 
@@ -43,3 +50,55 @@ def test_each_kind_of_advice(tables_of):
             (6, "FR", 0.0, 0.0, 0.0, None, None, "incomplete", None),
         ],
     )
+
+
+def test_the_cheapest_plan_exceeds_the_need_and_covers_the_peak(tables_of):
+    stock = [
+        pack(1, "local"),
+        pack(2, "small", package_size=10.0, unit_cost_usd=3.0),
+        pack(3, "dear", package_size=50.0, unit_cost_usd=2.0),
+        pack(4, "free", unit_cost_usd=0.0),
+        pack(5, "endless", package_size=math.nan, country_code="ES"),
+    ]
+    plans = [plan(1), plan(2, assumed_usage_gb=0.0, assumed_peak=0.0), plan(3, country_code="ES")]
+    plans += [plan(4, assumed_peak=None), plan(5, inflate_factor=-2.0)]
+    assert_same_rows(
+        plan_cheapest_purchases(tables_of(sim_stock=stock, purchase_plans=plans)),
+        [
+            (1, "FR", "planned", 100.0, 100.0, [("local", 1), ("small", 3)], 4, 130.0, 190.0),
+            (2, "FR", "planned", 0.0, 100.0, [("small", 1)], 1, 10.0, 30.0),
+            (3, "ES", "no_packs", 100.0, 0.0, None, None, None, None),
+            (4, "FR", "incomplete", 100.0, 100.0, None, None, None, None),
+            (5, "FR", "incomplete", -80.0, 100.0, None, None, None, None),
+        ],
+    )
+
+
+def least_cost(sizes, prices, need_gb, peak):
+    @cache
+    def rest(gb, cards):
+        if gb < 0 and cards == 0:
+            return 0
+        return min(price + rest(max(gb - size, -1), max(cards - 1, 0)) for size, price in zip(sizes, prices))
+
+    return rest(need_gb, peak)
+
+
+def test_mixes_cost_within_one_percent_of_the_least():
+    rng = random.Random(8)
+    for _ in range(600):
+        sizes = sorted(rng.sample(range(1, 60), rng.randrange(1, 8)))
+        prices = rng.choice([sizes, sorted(size * rng.uniform(1, rng.choice([1.05, 3])) for size in sizes)])
+        need_gb, peak = rng.randrange(200), rng.choice([0, 2, rng.randrange(25)])
+        counts = cheapest_mix(sizes, prices, need_gb, peak)
+        assert sum(counts) >= peak and sum(count * size for count, size in zip(counts, sizes)) > need_gb
+        cost = sum(count * price for count, price in zip(counts, prices))
+        assert cost <= 1.01 * least_cost(sizes, prices, need_gb, peak)
+
+
+@pytest.mark.parametrize(("need_gb", "peak"), [(900, 3), (1e12, 0), (1e12, 3e10), (5, 1e12)])
+def test_many_equally_good_packs_and_huge_demand_are_settled(need_gb, peak):
+    sizes = [10.0 * number for number in range(1, 40)]
+    counts = cheapest_mix(sizes, sizes, need_gb, peak)
+    bought = sum(count * size for count, size in zip(counts, sizes))
+    assert sum(counts) >= peak and need_gb < bought <= 1.01 * max(need_gb + 10, 10 * peak)
