@@ -11,21 +11,23 @@ from pyspark.sql import DataFrame
 
 from roamledger.models.settings import DEFAULT_FORECAST, ForecastSettings
 from roamledger.operators import reports
-from roamledger.plans import costs, forecasts, ingest, prices, purchases, sheets, snapshots
+from roamledger.plans import costs, forecasts, ingest, prices, purchases, reconciliation, sheets, snapshots
 from roamledger.queries.catalog import QUERIES
 from roamledger.rules import DEFAULT_RULES, BillingRules
 from roamledger.session import build_session
+from roamledger.sources.catalog import InCatalog, Target
 from roamledger.sources.tables import CatalogTables, ParquetTables, SourceTables
 from roamledger.streaming import usage as streams
 from roamledger.streaming.jobs import Sink
 
 Job = Callable[[SourceTables, Namespace], DataFrame]
 
+CATALOG_PREFIX = "catalog:"
+
 
 def run_ingest(tables: SourceTables, args: Namespace) -> DataFrame:
     """Load delivered usage files into the usage table and the quarantine."""
-    ingest.ingest_usage_files(tables, args.deliveries, args.usage, args.quarantine)
-    return ingest.load_report(tables.spark, args.usage, args.quarantine)
+    return ingest.ingest_usage_files(tables, args.deliveries, args.usage, args.quarantine, single_line=args.single_line)
 
 
 def run_snapshot(tables: SourceTables, args: Namespace) -> DataFrame:
@@ -57,6 +59,18 @@ def run_close(tables: SourceTables, args: Namespace) -> DataFrame:
     return reports.unit_economics(*closed)
 
 
+def run_ledger(tables: SourceTables, args: Namespace) -> DataFrame:
+    """Rebuild the snapshots and costs of a range of run dates, and report how costs moved."""
+    run_dates = args.first_run_date, args.run_date
+    stored = costs.close_days(tables, *run_dates, args.snapshots, args.costs, _rules(args))
+    return reports.cost_movements(stored, *run_dates)
+
+
+def run_reconcile(tables: SourceTables, args: Namespace) -> DataFrame:
+    """Check usage records against what their cards were billed under, and store the exceptions."""
+    return reconciliation.reconcile_usage(tables, args.warehouse)
+
+
 def run_import_sheets(tables: SourceTables, args: Namespace) -> DataFrame:
     """Load vendors' sheet files into one table each, and stack those as the table price_sheets."""
     ending = "\r\n" if args.crlf else "\n"
@@ -66,9 +80,15 @@ def run_import_sheets(tables: SourceTables, args: Namespace) -> DataFrame:
 
 
 def run_prices(tables: SourceTables, args: Namespace) -> DataFrame:
-    """Merge all vendors' price sheets into one comparison."""
-    settings = prices.MatchSettings(args.named_cutoff, args.band_cutoff)
-    return prices.compare_vendor_prices(tables, args.warehouse, settings)
+    """Merge all vendors' price sheets into stored tables, and report on them."""
+    stored = prices.PriceTables(tables, args.warehouse, prices.MatchSettings(args.named_cutoff, args.band_cutoff))
+    comparison = stored.comparison
+    match args.report:
+        case "matches":
+            return prices.review_matches(stored)
+        case "omissions":
+            return prices.list_omissions(stored)
+    return comparison
 
 
 def run_forecast(tables: SourceTables, args: Namespace) -> DataFrame:
@@ -78,9 +98,16 @@ def run_forecast(tables: SourceTables, args: Namespace) -> DataFrame:
 
 def run_decide(tables: SourceTables, args: Namespace) -> DataFrame:
     """Price and judge every purchase plan."""
-    if args.on_forecast:
-        return purchases.decide_on_forecast(tables, _forecast_settings(args))
-    return purchases.decide_purchases(tables)
+    if not (args.on_forecast or args.stored_forecast):
+        return purchases.decide_purchases(tables)
+    stored = tables.spark.read.parquet(args.stored_forecast) if args.stored_forecast else None
+    settings = _forecast_settings(args)
+    return purchases.decide_on_forecast(tables, settings, forecast=stored, demand_floor=args.demand_floor)
+
+
+def run_cheapest(tables: SourceTables, _: Namespace) -> DataFrame:
+    """Find the cheapest mix of local cards for every purchase plan."""
+    return purchases.plan_cheapest_purchases(tables)
 
 
 def run_stream(tables: SourceTables, args: Namespace) -> DataFrame:
@@ -123,27 +150,33 @@ def build_parser() -> ArgumentParser:
     options.add_argument("deliveries", nargs="+", help="CSV files or folders")
     options.add_argument("--usage", required=True, help="path of the usage table")
     options.add_argument("--quarantine", required=True, help="path of the table of rejected records")
+    options.add_argument("--single-line", action="store_true", help="no field has a line break, so files can be split")
 
     snapshot_groups = _date_option, _billing_options, _snapshot_option
     options = command("snapshot", run_snapshot, *snapshot_groups)
     options.add_argument("--on-time-only", action="store_true", help="skip records received from the run date on")
-    options = command("backfill", run_backfill, *snapshot_groups)
-    options.add_argument("--first-run-date", type=date.fromisoformat, required=True)
+    command("backfill", run_backfill, *snapshot_groups, _range_option)
     command("restate", run_restate, *snapshot_groups)
     command("cost", run_cost, *snapshot_groups)
-    options = command("close", run_close, *snapshot_groups)
-    options.add_argument("--costs", required=True, help="path of the cost table")
+    command("close", run_close, *snapshot_groups, _cost_option)
+    command("ledger", run_ledger, *snapshot_groups, _cost_option, _range_option)
+    command("reconcile", run_reconcile, _warehouse_option)
 
-    options = command("import-sheets", run_import_sheets, _warehouse_option)
+    options = command("import-sheets", run_import_sheets)
+    options.add_argument("--warehouse", required=True, help="folder of the imported sheets")
     options.add_argument("files", nargs="+", type=_assignment, metavar="SHEET=PATH")
     options.add_argument("--crlf", action="store_true", help="rows end in CR LF, as spreadsheets write them")
     options = command("prices", run_prices, _warehouse_option)
+    options.add_argument("--report", choices=["comparison", "matches", "omissions"], default="comparison")
     options.add_argument("--named-cutoff", type=float, default=prices.DEFAULT_MATCHING.named_cutoff)
     options.add_argument("--band-cutoff", type=float, default=prices.DEFAULT_MATCHING.band_cutoff)
 
     command("forecast", run_forecast, _forecast_options)
     options = command("decide", run_decide, _forecast_options)
     options.add_argument("--on-forecast", action="store_true", help="use the forecast, not the buyers' figures")
+    options.add_argument("--stored-forecast", metavar="PATH", help="use this output of the forecast job")
+    options.add_argument("--demand-floor", type=float, help="the least that a day's forecast counts as, such as 0")
+    command("cheapest", run_cheapest)
 
     options = command("stream", run_stream, _date_option, _billing_options)
     options.add_argument("kind", choices=["month-to-date", "hourly", "cap-alerts", "utilization"])
@@ -191,11 +224,19 @@ def _date_option(options: ArgumentParser) -> None:
 
 
 def _snapshot_option(options: ArgumentParser) -> None:
-    options.add_argument("--snapshots", required=True, help="path of the snapshot table")
+    options.add_argument("--snapshots", type=_target, required=True, help="snapshot table: PATH or catalog:NAME")
+
+
+def _cost_option(options: ArgumentParser) -> None:
+    options.add_argument("--costs", type=_target, required=True, help="cost table: PATH or catalog:NAME")
+
+
+def _range_option(options: ArgumentParser) -> None:
+    options.add_argument("--first-run-date", type=date.fromisoformat, required=True)
 
 
 def _warehouse_option(options: ArgumentParser) -> None:
-    options.add_argument("--warehouse", required=True, help="folder of the price tables")
+    options.add_argument("--warehouse", type=_target, required=True, help="for the tables: FOLDER or catalog:NAMESPACE")
 
 
 def _billing_options(options: ArgumentParser) -> None:
@@ -209,6 +250,13 @@ def _forecast_options(options: ArgumentParser) -> None:
     options.add_argument("--min-rows", type=int, default=DEFAULT_FORECAST.min_rows, help="shortest series")
     options.add_argument("--trees", nargs="+", type=int, help="forest sizes to try")
     options.add_argument("--depths", nargs="+", type=int, help="tree depths to try; 0 is unlimited")
+    options.add_argument(
+        "--features", nargs="*", default=DEFAULT_FORECAST.features, help="numeric columns; without names, all of them"
+    )
+
+
+def _target(text: str) -> Target:
+    return InCatalog(text.removeprefix(CATALOG_PREFIX)) if text.startswith(CATALOG_PREFIX) else text
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -228,4 +276,4 @@ def _forecast_settings(args: Namespace) -> ForecastSettings:
         for model, grid in DEFAULT_FORECAST.grids.items()
     }
     lengths = {"holdout": args.holdout, "horizon": args.horizon, "min_rows": args.min_rows}
-    return replace(DEFAULT_FORECAST, grids=grids, **lengths)
+    return replace(DEFAULT_FORECAST, grids=grids, features=tuple(args.features) or None, **lengths)

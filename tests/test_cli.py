@@ -40,6 +40,9 @@ def test_close_takes_the_run_date_exclusions_and_tables(spark, run, tables_of, t
         "backfill --first-run-date 2025-03-03 --run-date 2025-03-04 --snapshots {work}/snapshots",
         "prices --warehouse {work} --named-cutoff 70",
         "decide --on-forecast --holdout 10 --horizon 30 --trees 5 --depths 3",
+        "ledger --first-run-date 2025-03-20 --run-date 2025-03-21 --snapshots catalog:daily --costs {work}/costs",
+        "reconcile --warehouse catalog:default",
+        "cheapest",
         "stream hourly --result {work}/result --state {work}/state",
         "query product_terms --run-date 2025-02-10",
     ],
@@ -56,7 +59,7 @@ def test_a_stream_reads_catalog_tables_and_its_report_replaces_one(spark, tmp_pa
     spark.range(1).write.saveAsTable("traffic.hours")
     paths = f"--result {tmp_path}/result --state {tmp_path}/state"
     main(f"stream hourly --catalog traffic {paths} --output-table traffic.hours".split())
-    hours = spark.table("traffic.hours").drop("last_batch", "month_start")
+    hours = spark.table("traffic.hours").drop("month_start")
     assert_matches_statement(hours, STATEMENTS["stream_hourly_country_usage"], folder)
 
 
