@@ -7,27 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import roamledger
+from roamledger.operators.tasks import ship_code
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, ArrayLike]
 
 
-def ship_code() -> None:
-    """Let this package's functions travel with their tasks, so that executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(roamledger)
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a step with few bytes and much work, which adaptive execution would merge."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], output: str) -> DataFrame:
     """Apply `function` to each partition. It yields the columns that the DDL string `output` declares."""
     schema = StructType.fromDDL(output)

@@ -19,11 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamledger.llm.batches import Batches, Columns, by_text_size, map_batches, ship_code, task_count
-from roamledger.llm.columns import carried, maybe_among, named, with_carried
+from roamledger.functions.text import named
+from roamledger.llm.batches import Batches, Columns, by_text_size, map_batches
+from roamledger.llm.columns import carried, maybe_among, with_carried
 from roamledger.llm.shingles import FREQUENCY_CELLS, Sets, blocking_keys, frequency_cells, shingle_sets, similar_sets
 from roamledger.operators.combine import spread_join
 from roamledger.operators.components import connected_groups
+from roamledger.operators.tasks import ship_code, task_count
 from roamledger.sources.scratch import materialize
 
 _TEXT_BYTES = 1 << 20

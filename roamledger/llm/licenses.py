@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.llm.columns import carried, let, named, text_or_empty, with_carried
+from roamledger.functions.text import named
+from roamledger.llm.columns import carried, let, text_or_empty, with_carried
 from roamledger.llm.license_templates import standard_templates
 from roamledger.operators.combine import spread_join
 from roamledger.sources.scratch import materialize

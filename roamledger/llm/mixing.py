@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamledger.llm.columns import WORD, carried, document_key, named, text_or_empty, with_carried
+from roamledger.functions.text import named
+from roamledger.llm.columns import WORD, carried, document_key, text_or_empty, with_carried
 from roamledger.operators.combine import spread_join
 from roamledger.sources.scratch import materialize
 

@@ -16,9 +16,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamledger.llm.batches import Batches, Columns, by_text_size, map_batches, runs_of, task_count
-from roamledger.llm.columns import named, text_or_empty
+from roamledger.functions.text import named
+from roamledger.llm.batches import Batches, Columns, by_text_size, map_batches, runs_of
+from roamledger.llm.columns import text_or_empty
 from roamledger.llm.tokens import TOKEN_TYPE, Encoder, share_encoder
+from roamledger.operators.tasks import task_count
 
 POOL_BYTES = 8 << 20
 # An example fills a pool by this much at least, so a pool has a few thousand examples at most.

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.llm.columns import carried, document_key, let, maybe_among, named, text_or_empty, with_carried
+from roamledger.functions.text import named
+from roamledger.llm.columns import carried, document_key, let, maybe_among, text_or_empty, with_carried
 from roamledger.llm.pii_forms import PHONE, form_spans, has_known_form
 from roamledger.llm.spans import masked, matches, span_of
 from roamledger.operators.combine import spread_join

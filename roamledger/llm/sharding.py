@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamledger.llm.batches import ship_code
 from roamledger.llm.columns import carried, with_carried
+from roamledger.operators.tasks import ship_code
 from roamledger.sources.scratch import materialize
 
 RANGES_PER_SHARD = 128

@@ -18,10 +18,12 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamledger.llm.batches import Batches, Columns, by_text_size, map_batches, runs_of, task_count
-from roamledger.llm.columns import named, text_or_empty
+from roamledger.functions.text import named
+from roamledger.llm.batches import Batches, Columns, by_text_size, map_batches, runs_of
+from roamledger.llm.columns import text_or_empty
 from roamledger.llm.warc_format import MAX_RECORD_BYTES, Record, WarcError, format_record, read_archive, write_archive
 from roamledger.operators.combine import spread_join
+from roamledger.operators.tasks import task_count
 from roamledger.sources.folders import Folder
 from roamledger.sources.scratch import materialize
 
