@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roamledger.llm.columns import carried, text_or_empty, with_carried
 from roamledger.llm.text_signals import text_signals
+from roamledger.operators.combine import spread_join
 from roamledger.sources.scratch import materialize
 
 # Each rule has three outcomes, so the model is fitted to 3^12 patterns of votes at most.
@@ -115,14 +116,23 @@ def judge_quality(
     equal to `min_probability` is enough. Repeated rows each count in the fit and get the same verdict.
     """
     measured = docs.select(carried(keep), text_signals(text_or_empty(text)).alias("signals"))
-    judged = _judged(materialize(measured, "text_signals"), settings)
-    return with_carried(judged, {name: F.col(name) for name in ("signals", "votes", "quality", "below_floor", "kept")})
+    signals, votes = F.col("signals"), F.col("votes")
+    all_votes = F.array(*(rule.vote(signals) for rule in settings.rules))
+    voted = materialize(measured, "text_signals").withColumn("votes", all_votes)
+    quality = fit_label_model(voted, len(settings.rules)).probability(votes)
+    too_repetitive = 100 * signals["n_repeat_words"] > settings.max_repeat_percent * signals["n_words"]
+    below_floor = (signals["n_words"] < settings.min_words) | too_repetitive
+    kept = ~below_floor & (quality >= settings.min_probability)
+    results = {"signals": signals, "votes": votes, "quality": quality, "below_floor": below_floor, "kept": kept}
+    return with_carried(voted, results)
 
 
 def filter_quality(docs: DataFrame, *, text: str = "text", settings: QualitySettings = QualitySettings()) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns unchanged. No text is shuffled."""
-    measured = docs.select(carried(docs.columns), text_signals(text_or_empty(text)).alias("signals"))
-    return with_carried(_judged(materialize(measured, "text_signals"), settings).where("kept"), {})
+    """The rows that `judge_quality` keeps, with all their columns unchanged. Equal texts have equal verdicts."""
+    whole = text_or_empty(text)
+    rows = docs.select(carried(docs.columns), whole.alias("text"), F.md5(whole).alias("digest"))
+    rejected = judge_quality(rows, keep=["digest"], settings=settings).where(~F.col("kept")).select("digest")
+    return with_carried(spread_join(rows.drop("text"), rejected.distinct(), ["digest"], "left_anti"), {})
 
 
 def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
@@ -152,14 +162,3 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
         if np.all(np.abs(good - earlier) <= _TOLERANCE * documents):
             break
     return model
-
-
-def _judged(measured: DataFrame, settings: QualitySettings) -> DataFrame:
-    signals = F.col("signals")
-    voted = measured.withColumn("votes", F.array(*(rule.vote(signals) for rule in settings.rules)))
-    model = fit_label_model(voted, len(settings.rules))
-    too_short = signals["n_words"] < settings.min_words
-    too_repetitive = 100 * signals["n_repeat_words"] > settings.max_repeat_percent * signals["n_words"]
-    return voted.withColumns(
-        {"quality": model.probability(F.col("votes")), "below_floor": too_short | too_repetitive}
-    ).withColumn("kept", ~F.col("below_floor") & (F.col("quality") >= settings.min_probability))
