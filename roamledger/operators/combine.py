@@ -11,7 +11,7 @@ from roamledger.operators.tasks import task_count
 from roamledger.sources.scratch import materialize
 
 # About how many rows one cell of a full outer join may produce.
-ROWS_PER_CELL = 65_536
+ROWS_PER_CELL = 4096
 
 
 def stack(*tables: DataFrame) -> DataFrame:

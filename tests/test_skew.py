@@ -98,4 +98,4 @@ def test_rows_that_multiply_under_a_null_key_are_written_by_many_tasks(spark, ta
     folder, counts = tables_of(price_sheets=nameless + unmatched).root, []
     tasks = task_metrics(spark, lambda: counts.append(QUERIES[name](spark, folder).count()))
     assert counts == [2000 * 2000]
-    assert max(task["Output Metrics"]["Records Written"] for task in tasks) < counts[0] / 3
+    assert max(task["Output Metrics"]["Records Written"] for task in tasks) < counts[0] / 5

@@ -12,7 +12,7 @@ from roamledger.streaming import tables as batch_tables
 from roamledger.streaming import usage as streams
 from roamledger.streaming.jobs import Sink
 from roamledger.streaming.tables import BatchTable, KeyedTable, TotalsTable, key_bucket
-from tests.rows import NETWORKS, at, product, record
+from tests.rows import NETWORKS, at, cards, product, record
 from tests.support import STATEMENTS, assert_matches_statement, assert_same_rows, data_folder, task_metrics, write_rows
 
 JOBS = {
