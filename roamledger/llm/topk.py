@@ -20,8 +20,8 @@ from roamledger.functions.text import named
 from roamledger.operators.tasks import ship_code, task_count
 from roamledger.sources.scratch import materialize
 
-# Inner products of vectors under this squared length, and their differences, fit in 64 bits.
-MAX_SQUARED_LENGTH = 2.0**61
+# Scores are held within this size, so that their differences fit in 64 bits too.
+MAX_SCORE = 1 << 61
 
 _OWN_ROW = -(1 << 62)
 _STRIP_QUERIES = 128
@@ -56,8 +56,8 @@ def top_k(
     """Each query's `k` best candidates, or all if there are fewer: `query_id`, `rank`, `candidate_id`, `score`.
 
     Ids and components are integers. Ties go to the smaller id, and a candidate with the query's own id
-    is left out. A row takes no part if its id, its vector or a component is null, or if its squared
-    length reaches `MAX_SQUARED_LENGTH`. Shorter vectors, also empty ones, count as padded with zeros.
+    is left out. A row takes no part if its id, its vector or a component is null. Shorter vectors,
+    also empty ones, count as padded with zeros. A score beyond plus or minus `MAX_SCORE` counts as that.
     Repeated rows are separate queries or candidates.
     """
     if k < 1:
@@ -67,7 +67,7 @@ def top_k(
     over_tiles = partial(_over_tiles, candidates=scored, query_blocks=query_blocks, candidate_blocks=candidate_blocks)
 
     # A query's k-th score is the `needed`-th highest of those from `low` to below `low + 2^bits`.
-    highest = math.ceil(longest_query * longest_candidate * (1 + 1e-9))
+    highest = min(math.ceil(longest_query * longest_candidate * (1 + 1e-9)), MAX_SCORE)
     bits = (2 * highest).bit_length()
     ranges = searched.select("row", F.lit(-highest).cast("long").alias("low"), F.lit(k).cast("long").alias("needed"))
     while bits:
@@ -87,7 +87,7 @@ def _in_blocks(rows: DataFrame, id_column: str, vector: str, settings: SearchSet
     usable = (
         rows.select(named(id_column).cast("long").alias("id"), named(vector).cast("array<long>").alias("vector"))
         .withColumns({"squared": squared, "row": F.monotonically_increasing_id()})
-        .where(F.col("id").isNotNull() & (F.col("squared") < MAX_SQUARED_LENGTH))
+        .where(F.col("id").isNotNull() & F.col("squared").isNotNull())
     )
     stored = materialize(usable, "vectors")
     n_rows, most = stored.agg(F.count("*"), F.max("squared")).first()
@@ -122,17 +122,23 @@ def _scored_strips(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[pa
         return
     ids, left, right = candidates["id"].to_numpy(), _matrix(queries), _matrix(candidates)
     width = min(left.shape[1], right.shape[1])
-    # Floating-point products are far faster, and exact while no partial sum can reach 2^53.
-    largest_sum = width * int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0))
-    exact_type = np.float64 if largest_sum < 1 << 53 else np.int64
-    left, right = left[:, :width].astype(exact_type), right[:, :width].astype(exact_type)
     for start in range(0, len(queries), _STRIP_QUERIES):
         strip = queries.slice(start, _STRIP_QUERIES)
-        scores = (left[start : start + _STRIP_QUERIES] @ right.T).astype(np.int64)
+        scores = _inner_products(left[start : start + _STRIP_QUERIES, :width], right[:, :width])
         scores[_column(strip, "id") == ids] = _OWN_ROW
         yield strip, ids, scores
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Floating point is fast, and exact while no partial sum can reach 2^53. Other rows take unbounded integers."""
+    rough_left, rough_right = left.astype(float), right.astype(float)
+    scores = (rough_left @ rough_right.T).clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
+    for own, rough, other, view in ((left, rough_left, right, scores), (right, rough_right, left, scores.T)):
+        if (is_huge := np.einsum("ij,ij->i", rough, rough) >= 2**52).any():
+            view[is_huge] = (own[is_huge].astype(object) @ other.T.astype(object)).clip(-MAX_SCORE, MAX_SCORE)
+    return scores
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     vectors = rows["vector"].combine_chunks()
     lengths = vectors.value_lengths().to_numpy()

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from roamledger.llm import queries
-from roamledger.llm.topk import SearchSettings, top_k
+from roamledger.llm.topk import MAX_SCORE, SearchSettings, top_k
 from tests.llm.corpus import assert_matches_sql, given_rows, stored, table
 from tests.support import assert_same_rows
 
@@ -33,12 +33,20 @@ def test_ties_across_many_tiles_and_scores_beyond_float_precision(spark, scale,
     rng = random.Random(4)
     rows = [(n, [scale * rng.randint(-2, 2) + n % 2 for _ in range(rng.choice([0, 2, 4, 4]))]) for n in range(150)]
     rows += [(n, [2 * scale] * 4) for n in range(150, 220)] + rows[:5]
-    unusable = [(None, [9]), (-1, None), (-2, [9, None]), (-3, [2**31])]
+    unusable = [(None, [9]), (-1, None), (-2, [9, None])]
     asked, settings = rows[::11] + rows[:1], SearchSettings(block_rows=16, bin_bits=bin_bits)
     found = top_k(table(spark, asked + unusable, VECTORS), table(spark, rows + unusable, VECTORS), 7, settings=settings)
     assert_same_rows(found, plain_top_k(asked, rows, 7))
 
 
+def test_huge_vectors_take_part_and_their_scores_saturate(spark):
+    vectors = table(spark, [(1, [2**40 + 1]), (2, [-(2**40)]), (3, [2**20 + 1])], VECTORS)
+    assert_same_rows(
+        top_k(vectors.where("vec_id = 1"), vectors, 5, settings=SearchSettings(bin_bits=16)),
+        [(1, 1, 3, (2**40 + 1) * (2**20 + 1)), (1, 2, 2, -MAX_SCORE)],
+    )
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [3])], [(1, [0]), (2, [])], [(1, [3]), (2, [-3]), (3, [1])]])
 def test_fewer_candidates_than_asked_for(spark, rows):
     vectors = table(spark, rows, VECTORS)
