@@ -12,6 +12,7 @@ from roamledger.sources.scratch import materialize
 
 # About how many rows one cell of a full outer join may produce.
 ROWS_PER_CELL = 4096
+_MAX_BROADCAST_KEYS = 10_000
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -50,6 +51,9 @@ def outer_merge(
     grids = counts.select(
         "key", _parts("ours", "theirs"), _parts("theirs", "ours"), (F.least("ours", "theirs") > 0).alias("is_paired")
     ).where(F.greatest("ours_parts", "theirs_parts") > 1)
+    grids = materialize(grids, "merge_grids")
+    if grids.count() <= _MAX_BROADCAST_KEYS:
+        grids = F.broadcast(grids)
     cell = ["key", "ours_part", "theirs_part"]
 
     def dealt(side: str, other: str) -> DataFrame:
