@@ -46,7 +46,8 @@ class DemandModels:
 
     @cached_property
     def selection(self) -> DataFrame:
-        return fitting.select_features(self.decomposed, self.settings)
+        seen = self.decomposed.where(F.col("step") <= 0) if self.settings.strict_holdout else self.decomposed
+        return fitting.select_features(seen, self.settings)
 
     @cached_property
     def forest_inputs(self) -> DataFrame:
