@@ -8,15 +8,17 @@ model is kept: the rows to predict descend while the trees grow.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 UNLIMITED_DEPTH = 0
 
-# Targets are scaled to this many integer steps, so that running sums over many nodes stay exact.
-_TARGET_STEPS = 2**36
-_SORTED_ROW = np.dtype([("target", "i8"), ("row", "i4"), ("rank", "i4")])
+# A node's residuals are scaled to so many integer steps in all, so that running sums over many nodes stay exact.
+_RESIDUAL_STEPS = 2**30
+# Cuts are scored for about so many samples at a time, which keeps the arrays in the processor's cache.
+_SAMPLES_PER_PASS = 6000
 # Lifts a cut that gains nothing above no cut at all, since the cuts below it may still gain.
 _LEAST_SCORE = np.float32(1e-20)
 
@@ -46,22 +48,19 @@ class TreeRules:
 
 
 class _Problem(NamedTuple):
-    """The training rows with their scaled targets, and the rows to predict.
+    """The training targets above their minimum, and the rows to predict.
 
-    Per feature, `table` has the training rows in its order, with a rank that equal values share, and
-    `positions` has each row's place there.
+    Per feature, `values` has its training values in order, and `ranks` has the first place there of each row's.
     """
 
-    x: np.ndarray
     y: np.ndarray
-    queries: np.ndarray
-    step: float
     target: np.ndarray
-    table: np.ndarray
-    positions: np.ndarray
+    values: np.ndarray
+    ranks: np.ndarray
+    queries: np.ndarray
 
-    def unscaled(self, targets: np.ndarray) -> np.ndarray:
-        return np.minimum(self.y.min() + self.step * targets, self.y.max())
+    def restored(self, targets: np.ndarray) -> np.ndarray:
+        return np.minimum(self.y.min() + targets, self.y.max())
 
 
 class _Level(NamedTuple):
@@ -80,23 +79,23 @@ class _Level(NamedTuple):
     query_node: np.ndarray
 
     def only(self, nodes: np.ndarray) -> "_Level":
-        samples, queries = np.flatnonzero(nodes.repeat(self.sizes)), np.flatnonzero(nodes[self.query_node])
+        chosen, queries = np.flatnonzero(nodes), np.flatnonzero(nodes.take(self.query_node))
+        sizes = self.sizes.take(chosen)
+        samples = (self.sizes.cumsum().take(chosen) - sizes.cumsum()).repeat(sizes) + np.arange(sizes.sum())
         return _Level(
             *(values.take(samples) for values in (self.rows, self.weights)),
-            *(values[nodes] for values in (self.sizes, self.tree, self.parent)),
-            self.query[queries],
-            (nodes.cumsum() - 1)[self.query_node[queries]],
+            *(values.take(chosen) for values in (self.sizes, self.tree, self.parent)),
+            self.query.take(queries),
+            nodes.cumsum().take(self.query_node.take(queries)) - 1,
         )
 
 
 class _Splits(NamedTuple):
-    """Each node's best split, between the two `rows_around` it. Node n has the children 2n and 2n + 1."""
+    """Each node's best split. Node n has the children 2n and 2n + 1, and without a gain the second is empty."""
 
     gain: np.ndarray
     feature: np.ndarray
-    rows_around: np.ndarray
     child_means: np.ndarray
-    child_samples: tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def tree_predictions(
@@ -123,7 +122,7 @@ def tree_predictions(
         predictions[np.ix_(depth <= limits, children.query)] = best.child_means[children.query_node]
         is_reached = np.bincount(children.query_node, minlength=len(children.sizes)) > 0
         level, depth = children.only(_may_split(best, children) & is_reached), depth + 1
-    return problem.unscaled(predictions).reshape(len(limits), trees, len(queries))
+    return problem.restored(predictions).reshape(len(limits), trees, len(queries))
 
 
 def eliminate_features(
@@ -149,28 +148,22 @@ def eliminate_features(
 
         gains = np.zeros((trees, x.shape[1]))
         for numbers, nodes, feature, gain in grown:
-            np.add.at(gains.ravel(), nodes.tree * x.shape[1] + feature, gain.astype(float) * is_current[numbers])
-        importance = (gains / gains.sum(axis=1, keepdims=True).clip(min=_LEAST_SCORE)).sum(axis=0)
+            np.add.at(gains.ravel(), nodes.tree * x.shape[1] + feature, gain * is_current[numbers])
+        importance = (gains / gains.sum(axis=1, keepdims=True).clip(min=1e-300)).sum(axis=0)
         weakest = min(sorted(columns[0]), key=importance.item)
-        yield problem.unscaled(predictions).reshape(trees, len(queries)), int(weakest)
+        yield problem.restored(predictions).reshape(trees, len(queries)), int(weakest)
 
         columns, stumps = columns[columns != weakest].reshape(trees, remaining - 1), []
         for numbers, nodes, feature, _ in grown:
             is_attached = is_current[numbers] & is_current[nodes.parent]
             is_current[numbers] = is_attached & (feature != weakest)
             stumps.append(nodes.only(is_attached & (feature == weakest)))
-        level = _joined(stumps)
+        level, grown = _joined(stumps), [part for part in grown if is_current[part[0]].any()]
 
 
 def _prepare(x: np.ndarray, y: np.ndarray, queries: np.ndarray) -> _Problem:
-    step = np.ptp(y) / _TARGET_STEPS or 1.0
-    target = np.rint((y - y.min()) / step)
-    order = np.argsort(x.T, axis=1, kind="stable")
-    values = np.take_along_axis(x.T, order, axis=1)
-    table = np.zeros(order.shape, _SORTED_ROW)
-    table["target"], table["row"] = target[order], order
-    table["rank"][:, 1:] = (values[:, 1:] > values[:, :-1]).cumsum(axis=1)
-    return _Problem(x, y, queries, step, target, table, order.argsort(axis=1).astype(np.int32))
+    values = np.sort(x.T, axis=1)
+    return _Problem(y, y - y.min(), values, np.array(list(map(np.searchsorted, values, x.T))), queries)
 
 
 def _roots(draws: np.ndarray, n_queries: int) -> _Level:
@@ -188,72 +181,89 @@ def _joined(levels: Sequence[_Level]) -> _Level:
 
 def _split(problem: _Problem, level: _Level, columns: np.ndarray, first_number: int) -> tuple[_Splits, _Level]:
     """Split each node on the best of its tree's `columns`. The nodes are numbered from `first_number`."""
-    best = _best_splits(problem, level, columns.T[:, level.tree])
-    threshold = np.where(best.gain > 0, problem.x[best.rows_around, best.feature].sum(axis=0) / 2, np.inf)
-    values = problem.queries[level.query % max(len(problem.queries), 1), best.feature[level.query_node]]
+    rows, weights, sizes = level[:3]
+    node, targets = np.arange(len(sizes)).repeat(sizes), problem.target.take(rows)
+    residuals, step, weight = _residuals(level, node, targets)
+    score, feature, ranks_around = _best_cuts(problem, level, residuals, weight, columns)
+    gain = score * weight * step**2
+    last_left = np.where(gain > 0, ranks_around[0], len(problem.y))
+    child = 2 * node + (problem.ranks.take((feature * len(problem.y)).take(node) + rows) > last_left.take(node))
+    amounts = weights * targets, weights, None
+    total, child_weight, child_sizes = (np.bincount(child, amount, 2 * len(sizes)) for amount in amounts)
+    order = np.sort(child << 32 | np.arange(len(child))) & 0xFFFFFFFF
+
+    threshold = np.where(gain > 0, problem.values[feature, ranks_around].sum(axis=0) / 2, np.inf)
+    values = problem.queries[level.query % max(len(problem.queries), 1), feature[level.query_node]]
     query_child = 2 * level.query_node + (values > threshold[level.query_node])
-    parent = first_number + np.arange(2 * len(level.sizes)) // 2
-    return best, _Level(*best.child_samples, level.tree.repeat(2), parent, level.query, query_child)
+    lineage = level.tree.repeat(2), first_number + np.arange(2 * len(sizes)) // 2
+    children = _Level(rows.take(order), weights.take(order), child_sizes, *lineage, level.query, query_child)
+    return _Splits(gain, feature, total / child_weight.clip(min=1)), children
 
 
 def _may_split(best: _Splits, children: _Level) -> np.ndarray:
     return (best.gain > 0).repeat(2) & (children.sizes > 1)
 
 
-def _sort_nodes(problem: _Problem, level: _Level, features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The level's samples and their weights as arrays [try, sample], each node sorted by `features[try, node]`.
+def _residuals(level: _Level, node: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The samples' weighted residuals in whole steps that add up to 0 per node; each node's step; its weight.
 
-    One sort of integers made of (node, position in the feature's order, weight) sorts all nodes at once.
+    The step is 0 where all targets are equal.
+    """
+    starts = level.sizes.cumsum() - level.sizes
+    weight, shifted = np.add.reduceat(level.weights, starts), targets - targets.take(starts).take(node)
+    exact = level.weights * (shifted - (np.bincount(node, level.weights * shifted) / weight).take(node))
+    step = np.bincount(node, np.abs(exact)) / _RESIDUAL_STEPS
+    residuals = np.rint(exact / np.where(step > 0, step, 1).take(node)).astype(np.int64)
+    residuals[starts] -= np.add.reduceat(residuals, starts)
+    return residuals, step, weight
+
+
+def _best_cuts(
+    problem: _Problem, level: _Level, residuals: np.ndarray, weight: np.ndarray, columns: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Try every threshold of every feature: each node's top score, its feature, and the ranks on both sides.
+
+    A cut scores (sum of residuals on its left)² / (left weight * right weight), or 0 if there is no cut.
+    Of tied features, the one earlier in the tree's `columns` wins. One sort of integers made of (node,
+    rank, weight, residual) orders many nodes at once, and as a node's residuals add up to 0, one running
+    sum serves them all.
     """
-    table, positions, (rows, weights, sizes) = problem.table, problem.positions, level[:3]
-    weight_bits, position_bits = int(weights.max()).bit_length(), table.shape[1].bit_length()
-    low_bits = position_bits + weight_bits
-    nodes = np.arange(len(sizes), dtype=np.int32 if len(sizes) << low_bits < 2**31 else np.int64)
-    offsets = (features * table.shape[1]).repeat(sizes, axis=1)
-    keys = positions.take(offsets + rows) << weight_bits | ((nodes << low_bits).repeat(sizes) | weights)
-    keys.sort(axis=1)
-    return table.take(offsets + (keys >> weight_bits & (2**position_bits - 1))), keys & (2**weight_bits - 1)
-
-
-def _best_splits(problem: _Problem, level: _Level, features: np.ndarray) -> _Splits:
-    """Try every threshold of `features[:, node]`. A node that can't be split sends all its samples left."""
-    samples, weights = _sort_nodes(problem, level, features)
-    sizes, sample_count = level.sizes, len(level.rows)
-    ends = sizes.cumsum() - 1
-    starts = ends + 1 - sizes
-
-    def running(values: np.ndarray) -> np.ndarray:
-        sums = values.cumsum(axis=1, dtype=values.dtype)
-        sums -= (sums[0].take(starts) - values[0].take(starts)).repeat(sizes)
-        return sums
-
-    def halves(whole: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return np.array([left, whole - left]).ravel(order="F")
-
-    # A cut reduces the squared error by the node's weight * surplus² / (left weight * right weight).
-    left_total, left_weight = running(samples["target"] * weights), running(weights).astype(np.float32)
-    total, weight = left_total[0].take(ends), left_weight[0].take(ends)
-    surplus = left_total.astype(np.float32) - left_weight * (total / weight).astype(np.float32).repeat(sizes)
-    balance = left_weight * (weight.repeat(sizes) - left_weight)
-    targets = problem.target.take(level.rows)
-    is_mixed = np.minimum.reduceat(targets, starts) < np.maximum.reduceat(targets, starts)
-    separates = (balance > 0) & is_mixed.repeat(sizes)
-    separates[:, :-1] &= samples["rank"][:, 1:] != samples["rank"][:, :-1]
-    score = (surplus * surplus + _LEAST_SCORE) * separates / np.maximum(balance, 1)
-
-    by_position = score.max(axis=0)
-    top = np.maximum.reduceat(by_position, starts)
-    winners = np.flatnonzero(by_position == top.repeat(sizes))
-    last_left = winners[np.searchsorted(winners, ends, side="right") - 1]
-    best_try = score.take(last_left, axis=1).argmax(axis=0)
-
-    cut = best_try * sample_count + last_left
-    in_split_order = (best_try * sample_count).repeat(sizes) + np.arange(sample_count)
-    rows = samples.take(in_split_order)["row"].copy()
-    return _Splits(
-        gain=top * weight,
-        feature=features[best_try, np.arange(len(sizes))],
-        rows_around=rows.take([last_left, last_left + 1], mode="clip"),
-        child_means=halves(total, left_total.take(cut)) / np.maximum(halves(weight, left_weight.take(cut)), 1),
-        child_samples=(rows, weights.take(in_split_order), halves(sizes, last_left + 1 - starts)),
-    )
+    features = np.flatnonzero(np.bincount(columns.ravel()))
+    priority = np.zeros((len(problem.ranks), len(columns)), np.int16)
+    priority[columns, np.arange(len(columns))[:, None]] = np.arange(columns.shape[1], 0, -1)
+    weight_bits, rank_bits = int(level.weights.max()).bit_length(), len(problem.y).bit_length()
+    rank_keys, weight_mask = problem.ranks[features] << 32 + weight_bits, 2**weight_bits - 1
+    own_keys = level.weights.astype(np.int64) << 32 | residuals & 0xFFFFFFFF
+    offsets = np.append(0, level.sizes.cumsum())
+    passes = offsets[:-1] // min(_SAMPLES_PER_PASS, 2 ** (31 - rank_bits - weight_bits))
+
+    found = []
+    for first, past in pairwise([0, *np.flatnonzero(np.diff(passes)) + 1, len(passes)]):
+        sizes, samples = level.sizes[first:past], slice(offsets[first], offsets[past])
+        node, ends = np.arange(len(sizes)).repeat(sizes), sizes.cumsum() - 1
+        keys = rank_keys.take(level.rows[samples], axis=1)
+        keys |= node << 32 + weight_bits + rank_bits | own_keys[samples]
+        keys.sort(axis=1)
+
+        places = (keys >> 32).astype(np.int32)
+        left_weight = places & weight_mask
+        left_weight[:, ends[:-1] + 1] -= weight[first : past - 1]
+        left_weight = left_weight.cumsum(axis=1, dtype=np.int32).astype(np.float32)
+        whole = weight[first:past].astype(np.float32).take(node)
+        whole[ends] = np.inf
+        score = np.square(keys.astype(np.int32).cumsum(axis=1, dtype=np.int32), dtype=np.float32)
+        score += _LEAST_SCORE
+        score /= left_weight * (whole - left_weight)
+        score[:, :-1] *= places[:, 1:] ^ places[:, :-1] > weight_mask
+        preference = priority[features].take(level.tree[first:past], axis=1)
+        if len(features) > columns.shape[1]:
+            score *= (preference > 0).take(node, axis=1)
+
+        by_position = score.max(axis=0)
+        top = np.maximum.reduceat(by_position, ends + 1 - sizes)
+        winners = np.flatnonzero(by_position == top.take(node))
+        cut = winners[np.searchsorted(winners, ends, side="right") - 1]
+        best = ((score.take(cut, axis=1) == top) * preference).argmax(axis=0)
+        around = places[best, [cut, np.minimum(cut + 1, ends)]] >> weight_bits & 2**rank_bits - 1
+        found.append((top, features[best], around))
+    return tuple(np.concatenate(parts, axis=-1) for parts in zip(*found))
