@@ -18,6 +18,7 @@ from roamledger.llm.spans import listed
 from roamledger.llm.tokens import tokenizer_file
 from roamledger.llm.topk import quantized, top_k
 from roamledger.llm.warc import index_pages, read_warc, write_warc
+from roamledger.operators.tasks import task_count
 from roamledger.sources.scratch import scratch_path
 
 # The training recipe: weights of the sources in turn, the tokenizer, and the id that ends a document.
@@ -33,9 +34,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_for_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, for steps with much work per byte. A lone file may be one row group, so it is dealt out."""
+    docs = read_table(spark, folder, "documents")
+    return docs.repartition(task_count(spark)) if len(docs.inputFiles()) == 1 else docs
+
+
 def secret_ownership(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets. A source is an owner, and its documents in one language are a repository."""
-    found = scan_secrets(read_table(spark, folder, "documents"), owner="source", repository="lang")
+    found = scan_secrets(read_for_analysis(spark, folder), owner="source", repository="lang")
     findings = F.col("findings")
     return found.select(
         "doc_id",
@@ -50,7 +57,7 @@ def secret_ownership(spark: SparkSession, folder: str) -> DataFrame:
 def quality_posterior(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main signals, whether it is kept, and its probability of being good."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_quality(read_table(spark, folder, "documents")).select(
+    return judge_quality(read_for_analysis(spark, folder)).select(
         "doc_id", *(f"signals.{name}" for name in counts), F.col("below_floor").alias("base_failed"), "kept", "quality"
     )
 
@@ -105,7 +112,7 @@ def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's emails, IP addresses, card and phone numbers, and the identifiers learned from them."""
     known = F.col("known")
-    return find_personal_data(read_table(spark, folder, "documents")).select(
+    return find_personal_data(read_for_analysis(spark, folder)).select(
         "doc_id",
         *(_count(known, "kind", form.kind) for form in FORMS),
         F.sha2(listed(known), 256).alias("base_sha256"),
