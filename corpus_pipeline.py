@@ -11,7 +11,7 @@ from roamledger.llm.jaccard import drop_near_duplicates
 from roamledger.llm.mixing import cyclic_weights, mix_sources
 from roamledger.llm.pii import mask_personal_data
 from roamledger.llm.quality import filter_quality
-from roamledger.llm.queries import SOURCE_WEIGHTS, pack_documents, read_table
+from roamledger.llm.queries import SOURCE_WEIGHTS, pack_documents, read_for_analysis
 from roamledger.sources.scratch import materialize
 
 
@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in `sf_dir`, storing each one's result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_for_analysis(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
