@@ -1,8 +1,8 @@
 """Finding personal data by bootstrapping from the words around it (Agichtein and Gravano, 2000).
 
 Identifiers of a known form are the seeds. The words next to them become patterns, such as
-`reach me _`. A pattern is trusted if most of its occurrences in the corpus stand next to accepted
-identifiers; whatever else fills its slot is then accepted too, and supports further patterns.
+`reach me _`. A pattern is trusted if, over the whole corpus, its slot holds accepted identifiers more
+than ordinary words. Whatever else fills the slot is then accepted too, and supports further patterns.
 """
 
 from collections.abc import Sequence
@@ -34,11 +34,13 @@ _PATTERN = ["side", "phrase"]
 class BootstrapSettings:
     """A pattern is trusted from `min_confidence`, if `min_support` distinct accepted identifiers fill its slot.
 
+    An ordinary word in the slot counts against a pattern in full, and an unknown identifier by `unknown_weight`.
     `max_rounds` limits how many steps a discovery may lie from the seeds, against drift in meaning.
     """
 
     min_confidence: float = 0.5
     min_support: int = 3
+    unknown_weight: float = 0.25
     min_length: int = 5
     max_rounds: int = 5
 
@@ -81,15 +83,17 @@ def bootstrap(graph: DataFrame, settings: BootstrapSettings) -> DataFrame:
     """Each accepted `value` with its `confidence`, from the graph between patterns and identifiers.
 
     A row of `graph` says that `value`, which may be a seed (`is_seed`), fills the pattern (`side`,
-    `phrase`) `fills` times, and that the phrase has so many `occurrences` in the corpus. A pattern's
-    confidence is the share of its occurrences that accepted values fill, each weighed by its own
-    confidence. A value's is the chance that any of its trusted patterns is right. Rounds end when one
-    accepts nothing new.
+    `phrase`) `fills` times, and that of the phrase's `occurrences` in the corpus, identifiers fill
+    `all_fills`. A pattern's confidence is the share of the evidence that speaks for it, where each accepted
+    value counts by its own confidence. A value's is the chance that any of its trusted patterns is right.
+    Rounds end when one accepts nothing new.
     """
     seeds = graph.where("is_seed").select("value", F.lit(1.0).alias("confidence")).distinct()
     accepted, n_accepted = seeds, seeds.count()
+    for_it, all_fills = F.sum(F.col("fills") * F.col("confidence")), F.max("all_fills")
+    against = F.max("occurrences") - all_fills + settings.unknown_weight * (all_fills - for_it)
+    share = for_it / (for_it + against + 1)
     for _ in range(settings.max_rounds if n_accepted else 0):
-        share = F.sum(F.col("fills") * F.col("confidence")) / (F.max("occurrences") + 1)
         trusted = (
             spread_join(graph, accepted, ["value"])
             .groupBy(*_PATTERN)
@@ -182,7 +186,7 @@ def _pattern_graph(rows: DataFrame, mentions: DataFrame, settings: BootstrapSett
         .withColumn("occurrences", F.greatest("count", "all_fills"))
         .where(F.col("all_fills") >= settings.min_confidence * F.col("occurrences"))
     )
-    return spread_join(edges, promising.select(*_PATTERN, "occurrences"), _PATTERN)
+    return spread_join(edges, promising.select(*_PATTERN, "occurrences", "all_fills"), _PATTERN)
 
 
 def _phrase_counts(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -67,13 +67,15 @@ def test_patterns_discover_identifiers_step_by_step(spark):
     # Seeds follow "the" too, but mostly words do. Too few distinct seeds follow "host".
     texts += [f"{prose(number)} the 10.0.0.{number}" for number in range(9)] + ["the ISO-9001", "order 77120"]
     texts += ["host 10.1.1.1"] * 20 + ["host web_01"]
+    # A few version numbers look like addresses, but most don't.
+    texts += [f"version 1.2.{number}" + ".0" * (number < 3) for number in range(30)]
     assert learned_values(spark, texts) == sorted(handles * 4 + ["555-0142"] * 2)
     assert learned_values(spark, texts, settings=BootstrapSettings(max_rounds=1)) == sorted(handles * 4)
 
 
 def test_listed_seeds_teach_a_new_kind(spark):
     codes = [f"PT-{number}000" for number in range(6)]
-    seeds = table(spark, [(code,) for code in [*codes[:4], codes[0], None]], "value string")
+    seeds = table(spark, [(code,) for code in [*codes[:3], codes[0], None]], "value string")
     assert learned_values(spark, [f"{code} was admitted" for code in codes], seeds=seeds) == codes
 
 
