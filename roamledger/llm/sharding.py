@@ -24,6 +24,7 @@ RANGE_BYTES = 128 << 20
 SAMPLES_PER_RANGE = 8
 # Beyond this number, ranges grow instead. It bounds the samples and boundaries held and broadcast.
 MAX_RANGES = 1 << 18
+MAX_SHARDS = MAX_RANGES // 4
 
 # A record's place in the order: whether it has a key, the key, and a hash that orders equal keys.
 Position = tuple[bool, object, int]
@@ -53,10 +54,11 @@ def assign_shards(
     shard; null comes first. Records with equal keys share a shard unless they overfill a range. Then
     they are divided by a hash of `tie_break`, such as an id. Rows equal in both always share a shard,
     in adjacent slots. A null `size`, or one under 1, counts as 1. A shard's size is within 1/64 of the
-    mean, or within the largest record if that is more, so with few records shards can stay empty.
+    mean, or within the largest record if that is more, so with few records shards can stay empty. Beyond
+    2048 shards, that tolerance grows in proportion to their number.
     """
-    if not 1 <= shards <= MAX_RANGES // RANGES_PER_SHARD:
-        raise ValueError(f"shards must be between 1 and {MAX_RANGES // RANGES_PER_SHARD}")
+    if not 1 <= shards <= MAX_SHARDS:
+        raise ValueError(f"shards must be between 1 and {MAX_SHARDS}")
     rows = records.select(
         carried(keep or records.columns),
         key.alias("key"),
