@@ -53,7 +53,10 @@ def share_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
 
     def open_encoder() -> Encoder:
         state = shared.value
+        pa.default_memory_pool().release_unused()
         if "tokenizer" not in state:
+            # A task has one core, and further threads would only hold on to memory.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["tokenizer"] = Tokenizer.from_str(state["definition"])
             state["tokenizer"].no_truncation()
             state["tokenizer"].no_padding()

@@ -39,7 +39,8 @@ def grouped(rows, key, order):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(spark, name):
     rng = random.Random(1)
-    parts = [*"aAzÉéßİΣ𠮷9.,!' \t\n\x0b\x1c\x00 ́̌", "J", "'s", "'LL", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts = [*"aAzJÉéßİΣ𠮷9.,!' \t\n\x0b\x1c\x00\xa0\u0301\u030c", "'s", "'LL", "The"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4000)]
     tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), share_encoder(spark, tokenizer_file(name))()
     for some in (texts[:3000], texts[2000:], [""]):
