@@ -134,8 +134,9 @@ def _rarity(texts: DataFrame, settings: JoinSettings) -> np.ndarray:
                 totals[number] = totals.get(number, 0) + np.frombuffer(counts.as_buffer(), np.float32)
         yield {"slice": list(totals), "counts": [counts.tobytes() for counts in totals.values()]}
 
-    layout = "slice int, counts binary"
-    slices = map_batches(map_batches(texts, count, layout).repartition("slice"), add_up, layout).collect()
+    # Each task sends a whole table, so their number follows the cluster's cores and not the input.
+    shares, layout = texts.coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism), "slice int, counts binary"
+    slices = map_batches(map_batches(shares, count, layout).repartition("slice"), add_up, layout).collect()
     if not slices:
         return np.ones(FREQUENCY_CELLS, np.uint8)
     counts = np.frombuffer(b"".join(counts for _, counts in sorted(slices)), np.float32)
