@@ -51,9 +51,8 @@ def outer_merge(
     grids = counts.select(
         "key", _parts("ours", "theirs"), _parts("theirs", "ours"), (F.least("ours", "theirs") > 0).alias("is_paired")
     ).where(F.greatest("ours_parts", "theirs_parts") > 1)
-    grids = materialize(grids, "merge_grids")
-    if grids.count() <= _MAX_BROADCAST_KEYS:
-        grids = F.broadcast(grids)
+    if (n_grids := grids.count()) <= _MAX_BROADCAST_KEYS:
+        grids = F.broadcast(grids) if n_grids else grids.limit(0)
     cell = ["key", "ours_part", "theirs_part"]
 
     def dealt(side: str, other: str) -> DataFrame:
