@@ -77,7 +77,8 @@ STANDARD_TEXTS = {
     "Unlicense": _UNLICENSE,
 }
 
-# The names by which a one-line notice ("Licensed under ...") refers to each licence.
+# How one-line notices begin, and the names by which they refer to each licence.
+LEAD_INS = ["Licensed under", "Released under", "This work is licensed under", "This project is licensed under"]
 NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
@@ -98,16 +99,29 @@ NAMES = {
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
 }
 
+# The titles with which the full texts of the long licences begin.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
+
 PROPRIETARY = "LicenseRef-Proprietary"
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """Rows of `license` and `text`: the standard texts, one-line notices, SPDX tags, and the reservation of rights."""
+    """Rows of `license` and `text`: standard texts, titles, one-line notices, SPDX tags, and reserved rights."""
     templates = [
         *STANDARD_TEXTS.items(),
-        *((spdx, f"Licensed under {name}.") for spdx, names in NAMES.items() for name in names),
+        *TITLES.items(),
+        *((spdx, f"{lead} {name}.") for spdx, names in NAMES.items() for name in names for lead in LEAD_INS),
         *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
         (PROPRIETARY, "All rights reserved."),
     ]
-    rows = (F.struct(F.lit(spdx).alias("license"), F.lit(text).alias("text")) for spdx, text in templates)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    rows = F.arrays_zip(*(F.lit(list(column)) for column in zip(*templates)))
+    return spark.range(1, numPartitions=1).select(F.inline(rows)).toDF("license", "text")

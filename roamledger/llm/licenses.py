@@ -1,13 +1,14 @@
 """Licence scanning: notices are matched to templates, and files without one inherit from their folders."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.text import named
 from roamledger.llm.columns import carried, let, text_or_empty, with_carried
-from roamledger.llm.license_templates import standard_templates
+from roamledger.llm.license_templates import PROPRIETARY, standard_templates
 from roamledger.operators.combine import spread_join
 from roamledger.sources.scratch import materialize
 
@@ -25,6 +26,12 @@ _LEGAL_WORDS = (
     _NOTICE_WORDS + r"|permi[st]|distribut|software|liab|conditions|damages|disclaim|express or implied|"
     r"merchantab|later version|applicable law|documentation|contributors|terms of|obtain"
 )
+_SENTENCE_END = r"\n|(?<=\.)\x20"
+_BLANK_LINE = r"\n[\t\r\x20]*+\n\s*+"
+# A licence file is matched in runs of so many paragraphs, as it may hold several licences or a long one.
+_PARAGRAPH_RUNS = (1, 2, 3, 5, 8)
+# With more legal sentences it is a full text, whose single sentences may well mention other licences.
+_SHORT_FILE_SENTENCES = 20
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 
 
@@ -42,8 +49,9 @@ def scan_licenses(
 
     `origin` is `license_file` for files named like LICENSE or COPYING; `header` for a file with a notice of
     its own, anywhere in its whole text; `inherited` from the licence file of the nearest folder at or above
-    it in the same repository; or `none`, with nulls. Of several notices in a file, or licence files in a
-    folder, the one that matches the most wording wins, and ties go to the first licence and path by name.
+    it in the same repository; or `none`, with nulls. A licence file has the first licence found in it. Of
+    several notices in a header, or licence files in a folder, the one that matches the most wording wins.
+    Ties go to the first licence and path by name. Reserved rights count only in the absence of a licence.
 
     Paths are separated by `/`; empty and `.` steps are ignored. Null is one repository. A file with a null
     path inherits nothing, and a null or empty text has no notice. Repeated rows each get the same result.
@@ -57,11 +65,11 @@ def scan_licenses(
         F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         text_or_empty(text).alias("text"),
     )
-    read = located.withColumns({"notices": _notices(), "row": F.monotonically_increasing_id()}).drop("text")
-    read = materialize(read, "license_notices")
+    read = located.withColumns({"excerpt": _excerpt(), "row": F.monotonically_increasing_id()}).drop("text")
+    read = materialize(read, "license_excerpts")
     stated = materialize(_stated_licenses(read, templates, min_cosine), "stated_licenses")
     resolved = spread_join(
-        read.drop("notices").join(stated.select("row", "stated"), "row", "left"),
+        read.drop("excerpt").join(stated.select("row", "stated"), "row", "left"),
         _inherited_licenses(read.select("repository", "folder").distinct(), stated.where("is_license_file")),
         ["repository", "folder"],
         "left",
@@ -82,22 +90,22 @@ def match_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     """For each `key` of `notices` (key, text), its closest template's `license`, their `cosine` and `overlap`.
 
     Vectors count words and pairs of words, with logarithmic term frequencies. Inverse document
-    frequencies are taken over the templates (license, text), so that words which tell licences apart
-    weigh most and a notice scores the same in any corpus. `overlap` is the inner product. A notice
+    frequencies are taken over the licences in `templates` (license, text), so that words which tell them
+    apart weigh most and a notice scores the same in any corpus. `overlap` is the inner product. A notice
     that shares no term with any template gets no row.
     """
     keyed = templates.select(F.struct("license", F.xxhash64("text").alias("variant")).alias("key"), "text").distinct()
     template_terms = materialize(_term_frequencies(keyed), "template_terms")
-    n_templates = keyed.count()
-    vocabulary = template_terms.groupBy("term").agg(F.count("*").alias("n_templates"))
-    # A term that no template has weighs like one that a single template has.
-    weight = F.col("frequency") * F.log(1 + n_templates / F.coalesce("n_templates", F.lit(1)))
+    n_licenses = templates.select("license").distinct().count()
+    vocabulary = template_terms.groupBy("term").agg(F.count_distinct("key.license").alias("n_licenses"))
+    # A term that no template has weighs like one that a single licence has.
+    weight = F.col("frequency") * F.log(1 + n_licenses / F.coalesce("n_licenses", F.lit(1)))
 
     def vectors(terms: DataFrame, name: str) -> DataFrame:
         weighted = spread_join(terms, vocabulary, ["term"], "left").withColumn("weight", weight)
         weighted = materialize(weighted, name)
         lengths = weighted.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-        return weighted.where(F.col("n_templates") > 0).join(lengths, "key").select("key", "term", "weight", "length")
+        return weighted.where(F.col("n_licenses") > 0).join(lengths, "key").select("key", "term", "weight", "length")
 
     postings = vectors(template_terms, "template_weights").toDF("template", "term", "its_weight", "its_length")
     products = (
@@ -115,29 +123,49 @@ def match_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     return products.groupBy("key").agg(F.min(ranked).alias("best")).select("key", "best.*").drop("order")
 
 
-def _notices() -> Column:
-    """What may state a file's licence: its legal sentences together, each key one alone, and a licence file whole."""
+def _excerpt() -> Column:
+    """What may state a file's licence: all of a licence file, and the legal sentences of any other."""
     text = F.col("text")
+    legal = F.array_join(_legal_sentences(text), "\n")
+    return F.when(F.col("is_license_file"), text).when(text.rlike(_NOTICE_WORDS), legal)
+
+
+def _notices() -> Column:
+    """The parts of an `excerpt` to match: its `text` whole, in sentences, and in paragraphs from a `place` on."""
+    excerpt, is_license_file = F.col("excerpt"), F.col("is_license_file")
 
-    def of_sentences(legal: Column) -> Column:
-        alone = F.filter(legal, lambda sentence: sentence.rlike(_NOTICE_WORDS))
-        together = F.array(F.array_join(legal, " "), F.when(F.col("is_license_file"), text))
-        return F.array_distinct(F.array_compact(F.concat(alone, together)))
+    def notice(text: Column, place: Column | int = 0) -> Column:
+        return F.struct(F.lit(place).alias("place"), text.alias("text"))
 
-    legal = let(F.split(text, r"\n|(?<=\.)\x20"), _legal_sentences)
-    return F.when(F.col("is_license_file") | text.rlike(_NOTICE_WORDS), let(legal, of_sentences))
+    def single(legal: Column) -> Column:
+        stands_alone = ~is_license_file | (F.size(legal) <= _SHORT_FILE_SENTENCES)
+        key_sentences = F.filter(legal, lambda one: stands_alone & one.rlike(_NOTICE_WORDS))
+        return F.transform(key_sentences, lambda one: notice(one))
 
+    def in_runs(paragraphs: Column) -> Column:
+        def runs_from(_: Column, at: Column) -> Column:
+            runs = (F.concat_ws("\n", *(F.get(paragraphs, at + step) for step in range(n))) for n in _PARAGRAPH_RUNS)
+            return F.array(*(notice(run, at) for run in runs))
 
-def _legal_sentences(sentences: Column) -> Column:
+        return F.flatten(F.transform(paragraphs, runs_from))
+
+    runs = F.when(is_license_file, let(F.split(excerpt, _BLANK_LINE), in_runs)).otherwise(F.array())
+    return F.concat(F.array(notice(excerpt)), let(_legal_sentences(excerpt), single), runs)
+
+
+def _legal_sentences(text: Column) -> Column:
     """The lines and sentences with a legal word, and those with one close by on both sides."""
 
-    def chosen(is_legal: Column) -> Column:
+    def chosen(sentences: Column, is_legal: Column) -> Column:
         def within_two(at: Column, direction: int) -> Column:
             return F.get(is_legal, at + direction) | F.get(is_legal, at + 2 * direction)
 
         return F.filter(sentences, lambda _, at: is_legal[at] | (within_two(at, -1) & within_two(at, 1)))
 
-    return let(F.transform(sentences, lambda sentence: sentence.rlike(_LEGAL_WORDS)), chosen)
+    def of_sentences(sentences: Column) -> Column:
+        return let(F.transform(sentences, lambda one: one.rlike(_LEGAL_WORDS)), partial(chosen, sentences))
+
+    return let(F.split(text, _SENTENCE_END), of_sentences)
 
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:
@@ -152,21 +180,25 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
 
 def _stated_licenses(read: DataFrame, templates: DataFrame | None, min_cosine: float) -> DataFrame:
     """The licence files and the files with a recognised notice, each with the licence that it has `stated`."""
-    place = ["row", "repository", "folder", "is_license_file"]
-    notices = read.select(*place, "path", F.explode("notices").alias("text")).withColumn("key", F.md5("text"))
+    content = F.md5(F.concat(F.col("is_license_file").cast("string"), "excerpt"))
+    files = read.where(F.col("excerpt").isNotNull()).withColumn("content", content)
+    distinct = files.select("content", "is_license_file", "excerpt").distinct()
+    notices = distinct.select("content", F.inline(_notices())).withColumn("key", F.md5("text"))
     templates = standard_templates(read.sparkSession) if templates is None else templates
     matched = match_templates(notices.select("key", "text").distinct(), templates).where(F.col("cosine") >= min_cosine)
+    order = (-F.col("overlap")).alias("order")
+    precedence = F.struct(F.col("license") == PROPRIETARY, "place", order, "license", "cosine")
+    best = spread_join(notices.drop("text"), matched, ["key"]).groupBy("content").agg(F.min(precedence).alias("best"))
     stated = F.struct(
-        (-F.coalesce("overlap", F.lit(0.0))).alias("order"),
-        F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"),
+        F.coalesce("best.order", F.lit(0.0)).alias("order"),
+        F.coalesce("best.license", F.lit(UNRECOGNISED)).alias("license"),
         "path",
-        "cosine",
+        "best.cosine",
     )
     return (
-        spread_join(notices.drop("text"), matched, ["key"], "left")
-        .where(F.col("license").isNotNull() | F.col("is_license_file"))
-        .groupBy(*place)
-        .agg(F.min(stated).alias("stated"))
+        spread_join(files.drop("excerpt"), best, ["content"], "left")
+        .where(F.col("best").isNotNull() | F.col("is_license_file"))
+        .select("row", "repository", "folder", "is_license_file", stated.alias("stated"))
     )
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from roamledger.llm.license_templates import PROPRIETARY, STANDARD_TEXTS, standard_templates
+from roamledger.llm.license_templates import PROPRIETARY, STANDARD_TEXTS, TITLES, standard_templates
 from roamledger.llm.licenses import UNRECOGNISED, match_templates, scan_licenses
 from tests.llm.corpus import prose, table
 from tests.support import assert_same_rows
@@ -33,11 +33,11 @@ def test_cosines_equal_dense_tf_idf(spark):
         return {term: 1 + math.log(n) for term, n in Counter([*words, *zip(words, words[1:])]).items()}
 
     templates = standard_templates(spark).collect()
-    holders = Counter(term for _, text in templates for term in frequencies(text))
+    holders = Counter(term for _, term in {(name, term) for name, text in templates for term in frequencies(text)})
 
     def unit_vector(text):
         terms = frequencies(text).items()
-        weights = {term: n * math.log(1 + len(templates) / (holders[term] or 1)) for term, n in terms}
+        weights = {term: n * math.log(1 + len(dict(templates)) / (holders[term] or 1)) for term, n in terms}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     vectors = [(name, unit_vector(text)) for name, text in templates]
@@ -60,6 +60,18 @@ def test_headers_are_recognised_anywhere_in_a_text(spark):
     assert_same_rows(result.select("path", "license"), [(path, expected[text]) for _, path, text in rows])
 
 
+def test_a_long_licence_file_has_its_first_licence_whatever_else_it_mentions(spark):
+    # The clauses are made up for this test.
+    mention = "See the GNU Affero General Public License, version 3."
+    clauses = "\n\n".join(f"{prose(n, 24)} This license permits {prose(-n, 12)} {mention}" for n in range(30))
+    bundle = "\n\n".join(["Copyright Someone.", "All rights reserved.", STANDARD_TEXTS["ISC"], clauses])
+    expected = {f"{title}\n\n{clauses}": name for name, title in TITLES.items()}
+    expected |= {f"{bundle}\n\n{STANDARD_TEXTS['BSD-3-Clause']}": "ISC", clauses: UNRECOGNISED}
+    rows = [(str(number), "LICENSE", text) for number, text in enumerate(expected)]
+    result = scan_licenses(table(spark, rows, FILES), keep=("repository",))
+    assert_same_rows(result.select("repository", "license"), [(name, expected[text]) for name, _, text in rows])
+
+
 def test_files_inherit_from_the_nearest_folder_of_their_own_repository(spark):
     expected = [
         (("r", "LICENSE", STANDARD_TEXTS["MIT"]), ("MIT", "license_file", "LICENSE")),
