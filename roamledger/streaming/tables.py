@@ -49,6 +49,8 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, or its changes to the table."""
         spark, before, after = rows.sparkSession, _folders_after(batch_id), _folders_after(batch_id + 1)
+        if self._batches_written(spark) not in (batch_id, batch_id + 1):
+            raise ValueError(f"the table at {self.path} doesn't belong to a stream that is at batch {batch_id}")
         rows = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch"))
         if absorbed := [folder for folder in before if folder not in after]:
             rows = self._merged(self._stored(spark, absorbed).drop("bucket").unionByName(rows))
@@ -62,10 +64,8 @@ class BatchTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table, as of the last batch that was completely written."""
-        folders = (Folder(spark, f"{self.path}/{name}") for name in Folder(spark, self.path).names())
-        markers = [name for folder in folders for name in folder.names() if name.startswith(_MARKER)]
-        batches = max((int(marker.removeprefix(_MARKER)) + 1 for marker in markers), default=0)
-        return self._merged(self._stored(spark, _folders_after(batches))).select(*self.schema.names)
+        changes = self._stored(spark, _folders_after(self._batches_written(spark)))
+        return self._merged(changes).select(*self.schema.names)
 
     def look_up(self, wanted: DataFrame, batches: int) -> DataFrame:
         """The rows in the partitions and buckets of `wanted`, as they were after so many batches."""
@@ -77,6 +77,11 @@ class BatchTable:
         near = self._stored(wanted.sparkSession, folders).where(_is_among(buckets))
         return self._merged(near).select(*self.schema.names)
 
+    def _batches_written(self, spark: SparkSession) -> int:
+        folders = (Folder(spark, f"{self.path}/{name}") for name in Folder(spark, self.path).names())
+        markers = [name for folder in folders for name in folder.names() if name.startswith(_MARKER)]
+        return max((int(marker.removeprefix(_MARKER)) + 1 for marker in markers), default=0)
+
     def _stored(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, *schema_of(batch=BIGINT, bucket=INT)])
         return read_partitions(spark, self.path, schema, folders)

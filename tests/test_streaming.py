@@ -116,6 +116,8 @@ def test_batches_that_stop_or_repeat_while_merging_lose_and_double_nothing(
         table.write(rows, batch)
     assert_same_rows(table.read(spark), [(None, merged_value, 1), *((f"key {batch}", 7, batch) for batch in range(5))])
     assert len(list(tmp_path.iterdir())) == 3
+    with pytest.raises(ValueError, match="doesn't belong"):
+        table.write(rows, 0)
 
 
 @pytest.mark.parametrize("name", JOBS)
