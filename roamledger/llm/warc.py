@@ -5,29 +5,27 @@ that module reach from every executor.
 """
 
 import io
-import math
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.functions.text import named
-from roamledger.llm.batches import Batches, Columns, by_text_size, map_batches, runs_of
+from roamledger.llm.batches import Batches, Columns, by_text_size, map_batches
 from roamledger.llm.columns import text_or_empty
 from roamledger.llm.warc_format import MAX_RECORD_BYTES, Record, WarcError, format_record, read_archive, write_archive
 from roamledger.operators.combine import spread_join
-from roamledger.operators.tasks import task_count
 from roamledger.sources.folders import Folder
 from roamledger.sources.scratch import materialize
 
-ARCHIVE_BYTES = 32 << 20
 MIN_REVISIT_BYTES = 100
 
 _SUFFIX = ".warc.zst"
@@ -44,15 +42,14 @@ def write_warc(
     id_column: str = "page_id",
     url: str = "url",
     html: str = "html",
-    archive_bytes: int = ARCHIVE_BYTES,
     level: int = 3,
 ) -> DataFrame:
     """Write one record per page into an empty or new folder, and return each archive's `name` and `n_records`.
 
     Of pages with equal payloads of `MIN_REVISIT_BYTES` or more, the one with the smallest integer id is
-    a `response`, and the others are `revisit` records that refer to it. Pages are dealt by hash into
-    archives of about `archive_bytes` before compression. An archive gets its name only when complete, so
-    a retried task replaces it and doubles nothing, and `_SUCCESS` marks the finished folder.
+    a `response`, and the others are `revisit` records that refer to it. Each task writes one archive, so
+    payloads are shuffled once at most. An archive gets its name only when complete, so a retried task
+    replaces it and doubles nothing, and `_SUCCESS` marks the finished folder.
 
     Null html is an empty payload, and long html is stored whole. A null or empty URL is `about:blank`.
     Pages with a null id are responses that nothing refers to. Repeated rows each get a record.
@@ -65,25 +62,20 @@ def write_warc(
         named(url).alias("url"),
         text_or_empty(html).cast("binary").alias("payload"),
     ).withColumns({"digest": F.sha2("payload", 256), "size": F.length("payload")})
-    payloads = rows.groupBy("digest", "size").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n_pages"))
-    payloads = materialize(payloads, "payloads")
-    total = payloads.agg(F.sum(F.col("size") + F.col("n_pages") * _HEADER_BYTES)).first()[0] or 1
-
-    repeated = payloads.where((F.col("n_pages") > 1) & (F.col("size") >= MIN_REVISIT_BYTES))
+    payloads = rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
+    repeated = payloads.agg(F.min("page_id").alias("first_id"), F.count("*").alias("n_pages")).where("n_pages > 1")
+    repeated = materialize(repeated.drop("n_pages"), "repeated_payloads")
     is_revisit = F.coalesce(F.col("page_id") > F.col("first_id"), F.lit(False))
-    records = spread_join(rows, repeated.select("digest", "first_id"), ["digest"], "left").withColumns(
+    records = spread_join(rows, repeated, ["digest"], "left").withColumns(
         {
             "record_id": _record_id(F.col("page_id")),
             "refers_to": F.when(is_revisit, _record_id(F.col("first_id"))),
             "payload": F.when(~is_revisit, F.col("payload")),
-            "archive": F.pmod(F.xxhash64("page_id", "url", "digest"), F.lit(math.ceil(total / archive_bytes))),
         }
     )
-    dealt = records.repartition(task_count(pages.sparkSession), "archive")
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_archives, folder=target.uri(), date=date, level=level)
-    ordered = dealt.sortWithinPartitions("archive", "page_id", "digest", "url")
-    written = materialize(map_batches(ordered, write, "name string, n_records long"), "archives")
+    write = partial(_write_partition, folder=target.uri(), date=date, level=level)
+    written = materialize(map_batches(records, write, "name string, n_records long"), "archives")
     target.touch("_SUCCESS")
     return written
 
@@ -139,22 +131,22 @@ def _ascii_uri(uri: str) -> str:
     return quote(uri, safe="!#$%&'()*+,/:;=?@[]")
 
 
-def _write_archives(batches: Batches, folder: str, date: str, level: int) -> Iterator[Columns]:
-    small = by_text_size(batches, "payload", _BATCH_BYTES)
-    runs = (run for batch in small for run in runs_of(batch, batch["archive"].to_numpy()))
-    for number, of_archive in groupby(runs, key=lambda run: run["archive"][0].as_py()):
-        records = (_page_record(page, date) for run in of_archive for page in run.to_pylist())
-        samples, sampled_bytes = [], 0
-        while sampled_bytes < _SAMPLE_BYTES and (record := next(records, None)):
-            samples.append(record)
-            sampled_bytes += len(record)
-        storage, path = fs.FileSystem.from_uri(folder)
-        storage.create_dir(path)
-        name, unfinished = f"pages-{number:08d}{_SUFFIX}", f"{path}/_attempt-{uuid.uuid4().hex}"
-        with storage.open_output_stream(unfinished, compression=None, buffer_size=_BATCH_BYTES) as sink:
-            n_records = write_archive(sink, samples, chain(samples, records), level)
-        storage.move(unfinished, f"{path}/{name}")
-        yield {"name": [name], "n_records": [n_records]}
+def _write_partition(batches: Batches, folder: str, date: str, level: int) -> Iterator[Columns]:
+    pages = (page for batch in by_text_size(batches, "payload", _BATCH_BYTES) for page in batch.to_pylist())
+    records = (_page_record(page, date) for page in pages)
+    samples, sampled_bytes = [], 0
+    while sampled_bytes < _SAMPLE_BYTES and (record := next(records, None)):
+        samples.append(record)
+        sampled_bytes += len(record)
+    if not samples:
+        return
+    storage, path = fs.FileSystem.from_uri(folder)
+    storage.create_dir(path)
+    name, unfinished = f"pages-{TaskContext.get().partitionId():08d}{_SUFFIX}", f"{path}/_attempt-{uuid.uuid4().hex}"
+    with storage.open_output_stream(unfinished, compression=None, buffer_size=_BATCH_BYTES) as sink:
+        n_records = write_archive(sink, samples, chain(samples, records), level)
+    storage.move(unfinished, f"{path}/{name}")
+    yield {"name": [name], "n_records": [n_records]}
 
 
 def _page_record(page: dict, date: str) -> bytes:

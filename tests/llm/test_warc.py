@@ -49,7 +49,7 @@ def test_revisits_resolve_across_archives_whose_frames_decode_alone(spark, tmp_p
     rows = [(n, f"http://example.org/{n}", prose(n % 100)) for n in range(300)]
     rows += [rows[0], rows[100], (None, None, prose(0))]
     folder = tmp_path / "crawl é%20"
-    written = write_warc(table(spark, rows, PAGES), str(folder), CAPTURED_AT, archive_bytes=80_000).collect()
+    written = write_warc(table(spark, rows, PAGES).repartition(3), str(folder), CAPTURED_AT).collect()
     assert sorted(row.name for row in written) == sorted(file.name for file in folder.glob("*.warc.zst"))
     assert len(written) == 3 and sum(row.n_records for row in written) == len(rows)
 
