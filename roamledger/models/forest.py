@@ -120,8 +120,7 @@ def tree_predictions(
     while len(level.sizes) and depth <= limits.max():
         best, children = _split(problem, level, columns, first_number=0)
         predictions[np.ix_(depth <= limits, children.query)] = best.child_means[children.query_node]
-        is_reached = np.bincount(children.query_node, minlength=len(children.sizes)) > 0
-        level, depth = children.only(_may_split(best, children) & is_reached), depth + 1
+        level, depth = _still_growing(best, children, only_reached=True), depth + 1
     return problem.restored(predictions).reshape(len(limits), trees, len(queries))
 
 
@@ -144,7 +143,7 @@ def eliminate_features(
             predictions[children.query] = best.child_means[children.query_node]
             grown.append((slice(len(is_current), len(is_current) + len(level.sizes)), level, best.feature, best.gain))
             is_current = np.append(is_current, np.ones(len(level.sizes), bool))
-            level = children.only(_may_split(best, children))
+            level = _still_growing(best, children, only_reached=remaining == 1)
 
         gains = np.zeros((trees, x.shape[1]))
         for numbers, nodes, feature, gain in grown:
@@ -200,8 +199,11 @@ def _split(problem: _Problem, level: _Level, columns: np.ndarray, first_number:
     return _Splits(gain, feature, total / child_weight.clip(min=1)), children
 
 
-def _may_split(best: _Splits, children: _Level) -> np.ndarray:
-    return (best.gain > 0).repeat(2) & (children.sizes > 1)
+def _still_growing(best: _Splits, children: _Level, only_reached: bool) -> _Level:
+    grows = (best.gain > 0).repeat(2) & (children.sizes > 1)
+    if only_reached:
+        grows &= np.bincount(children.query_node, minlength=len(grows)) > 0
+    return children.only(grows)
 
 
 def _residuals(level: _Level, node: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -28,11 +28,17 @@ def task_count(spark: SparkSession) -> int:
 
 
 def apply_per_group(
-    rows: DataFrame, keys: Sequence[str], order: str, kernel: Callable[[Group], Result], output: StructType
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    kernel: Callable[[Group], Result],
+    output: StructType,
+    waves: int = 1,
 ) -> DataFrame:
     """Apply `kernel` to each group, sorted by `order`, and return its `output` columns beside the keys.
 
-    A group has to fit in a task, so `keys` must bound its size.
+    A group has to fit in a task, so `keys` must bound its size. Several `waves` of tasks even out
+    groups that take seconds each.
     """
     schema = StructType([*(rows.schema[name] for name in keys), *output])
     arrow_schema = to_arrow_schema(schema)
@@ -44,7 +50,7 @@ def apply_per_group(
         columns = [result[name] for name in output.names]
         return pa.table([*(pa.repeat(part, len(columns[0])) for part in key), *columns], schema=arrow_schema)
 
-    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(run, schema)
+    return rows.repartition(waves * task_count(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(run, schema)
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:
