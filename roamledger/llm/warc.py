@@ -10,25 +10,37 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamledger.functions.text import named
 from roamledger.llm.batches import Batches, Columns, by_text_size, map_batches
 from roamledger.llm.columns import text_or_empty
-from roamledger.llm.warc_format import MAX_RECORD_BYTES, Record, WarcError, format_record, read_archive, write_archive
+from roamledger.llm.warc_format import (
+    MAX_RECORD_BYTES,
+    Record,
+    WarcError,
+    format_record,
+    read_archive,
+    walk_frames,
+    write_archive,
+)
 from roamledger.operators.combine import spread_join
+from roamledger.operators.tasks import task_count
 from roamledger.sources.folders import Folder
 from roamledger.sources.scratch import materialize
 
 MIN_REVISIT_BYTES = 100
+SPLIT_BYTES = 128 << 20
 
 _SUFFIX = ".warc.zst"
+_SPLIT = ["uri", "start", "end"]
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _HEADER_BYTES, _SAMPLE_BYTES, _BATCH_BYTES = 512, 1 << 20, 4 << 20
@@ -81,7 +93,12 @@ def write_warc(
 
 
 def read_warc(
-    spark: SparkSession, path: str, *, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    *,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """One row per record of the `.warc.zst` files under `path`. A folder without any gives no rows.
 
@@ -89,11 +106,16 @@ def read_warc(
     lower-case name, and its `payload`, without any HTTP header. Frame checksums, mandatory fields,
     lengths and digests are checked. A fault, or a record above `max_record_bytes`, fails the job; with
     `strict` off it becomes a row with an `error`, and reading goes on at the next frame.
+
+    Several tasks share an archive of more than `split_bytes`, and return just what one would.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be at least 1")
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
-    archives = reader.load(path).select(F.col("_metadata.file_path").alias("uri"))
+    archives = reader.load(path).select(F.col("_metadata.file_path").alias("uri"), "length")
+    splits = _splits(archives, split_bytes, max_record_bytes)
     output = "archive string, offset long, frame_bytes long, headers map<string,string>, payload binary, error string"
-    return map_batches(archives, partial(_read_archives, strict=strict, max_record_bytes=max_record_bytes), output)
+    return map_batches(splits, partial(_read_splits, strict=strict, max_record_bytes=max_record_bytes), output)
 
 
 def index_pages(records: DataFrame) -> DataFrame:
@@ -166,21 +188,61 @@ def _page_record(page: dict, date: str) -> bytes:
     return format_record(headers, _HTTP_HEAD % page["size"] + (page["payload"] or b""))
 
 
-def _read_archives(batches: Batches, strict: bool, max_record_bytes: int) -> Iterator[Columns]:
+def _splits(archives: DataFrame, split_bytes: int, max_record_bytes: int) -> DataFrame:
+    """Ranges of bytes that cover the archives, each starting where a read from the beginning would come by.
+
+    Every range of a large archive is walked from its first byte, which finds frames by their magic number.
+    As that number can also occur inside a frame, a walk is trusted only if the one before leads into it.
+    Any other is repeated from where the one before stopped.
+    """
+    length = F.col("length")
+    small = archives.where(length <= split_bytes).select("uri", F.lit(0), length).toDF(*_SPLIT)
+    cuts = F.explode(F.sequence(F.lit(0), length - 1, F.lit(split_bytes))).alias("start")
+    ranges = archives.where(length > split_bytes).select("uri", cuts).withColumn("end", F.col("start") + split_bytes)
+    tasks = min(ranges.count(), 4 * task_count(archives.sparkSession))
+    if not tasks:
+        return small
+
+    def walked(splits: DataFrame) -> DataFrame:
+        walk = partial(_walk_splits, max_record_bytes=max_record_bytes)
+        return map_batches(splits.repartition(tasks), walk, "uri string, end long, entries array<long>, stop long")
+
+    start = F.lag("stop", 1, 0).over(Window.partitionBy("uri").orderBy("end"))
+    is_trusted = F.array_contains("entries", F.col("start"))
+    walks = walked(ranges)
+    while True:
+        chained = materialize(walks, "archive_walks").withColumn("start", start)
+        if chained.where(~is_trusted).isEmpty():
+            return small.union(chained.select(*_SPLIT).repartition(tasks))
+        walks = chained.where(is_trusted).drop("start").union(walked(chained.where(~is_trusted)))
+
+
+def _opened(splits: Batches) -> Iterator[tuple[str, BinaryIO, int, int]]:
+    for split in (split for batch in splits for split in batch.to_pylist()):
+        storage, path = fs.FileSystem.from_uri(_ascii_uri(split["uri"]))
+        with io.BufferedReader(storage.open_input_file(path), _BATCH_BYTES) as source:
+            yield split["uri"], source, split["start"], split["end"]
+
+
+def _walk_splits(splits: Batches, max_record_bytes: int) -> Iterator[Columns]:
+    for uri, source, start, end in _opened(splits):
+        first, stop = walk_frames(source, max_record_bytes, start, end)
+        yield {"uri": [uri], "end": [end], "entries": [[start, first]], "stop": [stop]}
+
+
+def _read_splits(splits: Batches, strict: bool, max_record_bytes: int) -> Iterator[Columns]:
     def columns(uri: str, records: list[Record]) -> Columns:
         return {"archive": pa.repeat(uri, len(records)), **dict(zip(Record._fields, zip(*records)))}
 
-    for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-        storage, path = fs.FileSystem.from_uri(_ascii_uri(uri))
+    for uri, source, start, end in _opened(splits):
         held, held_bytes = [], 0
-        with io.BufferedReader(storage.open_input_file(path), _BATCH_BYTES) as source:
-            for record in read_archive(source, max_record_bytes):
-                if strict and record.error:
-                    raise WarcError(f"{uri} at byte {record.offset}: {record.error}")
-                held.append(record)
-                held_bytes += _HEADER_BYTES + len(record.payload or b"")
-                if held_bytes >= _BATCH_BYTES:
-                    yield columns(uri, held)
-                    held, held_bytes = [], 0
+        for record in read_archive(source, max_record_bytes, start, end):
+            if strict and record.error:
+                raise WarcError(f"{uri} at byte {record.offset}: {record.error}")
+            held.append(record)
+            held_bytes += _HEADER_BYTES + len(record.payload or b"")
+            if held_bytes >= _BATCH_BYTES:
+                yield columns(uri, held)
+                held, held_bytes = [], 0
         if held:
             yield columns(uri, held)

@@ -6,6 +6,7 @@ Every other frame is skippable too, or holds exactly one record.
 
 import base64
 import hashlib
+import math
 import re
 import struct
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -52,6 +53,13 @@ class Record(NamedTuple):
     error: str | None
 
 
+class _Frame(NamedTuple):
+    offset: int
+    size: int
+    data: bytes | None
+    error: str | None
+
+
 def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items()), f"Content-Length: {len(block)}"]
     return b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
@@ -104,27 +112,50 @@ def write_archive(sink: BinaryIO, samples: Sequence[bytes], records: Iterable[by
     return n_records
 
 
-def read_archive(source: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
-    """The records of a seekable archive, one frame in memory at a time. After a fault, the next frame is sought."""
+def read_archive(
+    source: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES, start: int = 0, end: float = math.inf
+) -> Iterator[Record]:
+    """The records of a seekable archive whose frames begin from `start` to before `end`, one in memory at a time.
+
+    After a fault, the next frame is sought.
+    """
+    for frame in _frames(source, max_record_bytes, start, end):
+        try:
+            content = (None, None, frame.error) if frame.error else (*parse_record(frame.data), None)
+        except WarcError as fault:
+            content = None, None, str(fault)
+        yield Record(frame.offset, frame.size, *content)
+
+
+def walk_frames(source: BinaryIO, max_record_bytes: int, start: int, end: int) -> tuple[int, int]:
+    """Where reading from any byte `start` first meets a sound frame, and where it goes on beyond `end`.
+
+    Without a sound frame on the way, both places are the same.
+    """
+    sound = (frame.offset for frame in _frames(source, max_record_bytes, start, end) if not frame.error)
+    first = min(sound, default=math.inf)
+    return min(first, source.tell()), source.tell()
+
+
+def _frames(source: BinaryIO, max_bytes: int, start: int, end: float) -> Iterator[_Frame]:
     try:
         decompressor = zstandard.ZstdDecompressor(_read_dictionary(source))
     except (WarcError, zstandard.ZstdError) as fault:
-        yield Record(0, source.seek(0, 2), None, None, f"unreadable dictionary: {fault}")
+        size = source.seek(0, 2)
+        if start == 0:
+            yield _Frame(0, size, None, f"unreadable dictionary: {fault}")
         return
-    while start := source.read(4):
-        offset = source.tell() - len(start)
+    source.seek(max(start, source.tell()))
+    while (offset := source.tell()) < end and (magic := source.read(4)):
         try:
-            if int.from_bytes(start, "little") >> 4 == _DICTIONARY_MAGIC >> 4:
-                _read_skippable(source, max_record_bytes)
+            if int.from_bytes(magic, "little") >> 4 == _DICTIONARY_MAGIC >> 4:
+                _read_skippable(source, max_bytes)
                 continue
-            data = _decompress(decompressor, _read_frame(source, start, max_record_bytes), max_record_bytes)
+            data = _decompress(decompressor, _read_frame(source, magic, max_bytes), max_bytes)
         except (WarcError, zstandard.ZstdError) as fault:
-            yield Record(offset, _seek_frame(source, offset + 1) - offset, None, None, str(fault))
-            continue
-        try:
-            yield Record(offset, source.tell() - offset, *parse_record(data), None)
-        except WarcError as fault:
-            yield Record(offset, source.tell() - offset, None, None, str(fault))
+            yield _Frame(offset, _seek_frame(source, offset + 1) - offset, None, str(fault))
+        else:
+            yield _Frame(offset, source.tell() - offset, data, None)
 
 
 def _check_digest(headers: Mapping[str, str], name: str, data: bytes) -> None:

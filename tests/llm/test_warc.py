@@ -3,11 +3,14 @@
 import base64
 import hashlib
 import io
+import random
 import struct
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from roamledger.llm import queries
 from roamledger.llm.warc import index_pages, read_warc, write_warc
@@ -76,6 +79,32 @@ def test_a_fault_fails_the_job_or_becomes_a_row(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_tasks_share_a_large_archive_and_return_what_one_read_does(spark, tmp_path):
+    def plain(records):
+        return archive(records, samples=[])
+
+    inner, long = plain(RECORDS[:20]), format_record(HEADERS, random.Random(1).randbytes(20_000))
+    nested = struct.pack("<II", 0x184D2A50, len(inner)) + inner
+    damaged = bytearray(plain(RECORDS))
+    damaged[-30_000::5_000] = bytes(6)
+    files = {
+        "sound": archive([*RECORDS, long, *RECORDS]) + nested + plain(RECORDS[:30]),
+        "damaged": bytes(damaged[:-9]),
+        "keyless": archive(RECORDS)[:20] + bytes(30_000),
+        "small": plain(RECORDS[:2]),
+        "empty": b"",
+    }
+    for name, data in files.items():
+        (tmp_path / f"{name}.warc.zst").write_bytes(data)
+    records = read_warc(spark, str(tmp_path), strict=False, split_bytes=6_000)
+    rows = sorted(records.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: row.offset)
+    for name, data in files.items():
+        assert [row[1:-1] for row in rows if row.archive.endswith(f"/{name}.warc.zst")] == read(data)
+    assert [record.error for record in read(files["sound"])] == [None] * 431
+    assert sum(record.error is not None for record in read(files["damaged"])) == 7
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 5
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_warc(table(spark, [], PAGES), str(tmp_path), CAPTURED_AT).collect() == []
     assert index_pages(read_warc(spark, str(tmp_path))).collect() == []
