@@ -3,7 +3,8 @@
 Every query is scored against every candidate, in tiles. A pass counts each query's scores in bins;
 the counts of all tiles together show which bin holds the k-th score, and the next pass divides that
 bin. Once the bin is a single value, a last pass keeps what lies above it and enough of what ties
-with it. Scores are computed anew in each pass and never stored or shuffled.
+with it. Scores are computed anew in each pass and never stored or shuffled. After the first pass, a query
+returns only to the blocks of candidates that reached its bin, so the later passes cost little.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.functions.text import named
+from roamledger.operators.combine import spread_join
 from roamledger.operators.tasks import ship_code, task_count
 from roamledger.sources.scratch import materialize
 
@@ -62,27 +64,30 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    searched, query_blocks, longest_query = _in_blocks(queries, id_column, vector, settings)
-    scored, candidate_blocks, longest_candidate = _in_blocks(candidates, id_column, vector, settings)
-    over_tiles = partial(_over_tiles, candidates=scored, query_blocks=query_blocks, candidate_blocks=candidate_blocks)
+    searched, _, longest_query = _usable(queries, id_column, vector)
+    scored, n_candidates, longest_candidate = _usable(candidates, id_column, vector)
+    n_blocks = F.lit(max(1, math.ceil(n_candidates / settings.block_rows))).cast("long")
+    in_blocks = scored.select("id", "vector", F.pmod(F.xxhash64("row"), n_blocks).alias("block"))
+    over_tiles = partial(_over_tiles, candidates=in_blocks, tile_queries=settings.block_rows)
 
-    # A query's k-th score is the `needed`-th highest of those from `low` to below `low + 2^bits`.
+    # A query's k-th score lies from `low` to below `low + 2^bits`. It visits each block that may reach `low`.
     highest = min(math.ceil(longest_query * longest_candidate * (1 + 1e-9)), MAX_SCORE)
     bits = (2 * highest).bit_length()
-    ranges = searched.select("row", F.lit(-highest).cast("long").alias("low"), F.lit(k).cast("long").alias("needed"))
+    visits = searched.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    visits = visits.withColumns({"low": F.lit(-highest).cast("long"), "needed": F.lit(k)})
     while bits:
         shift = max(0, bits - settings.bin_bits)
-        count_bins = partial(_count_bins, shift=shift, n_bins=1 << (bits - shift))
-        counts = over_tiles(searched.join(ranges, "row"), count_bins, ["row", "needed", "low", "n"])
-        ranges, bits = materialize(_bin_of_kth(counts), "score_ranges"), shift
+        count_bins = partial(_count_bins, k=k, shift=shift, n_bins=1 << (bits - shift))
+        counts = materialize(over_tiles(visits, count_bins, ["row", "block", "low", "n"]), "score_counts")
+        visits, bits = searched.join(materialize(_narrowed(counts, k), "block_visits"), "row"), shift
 
-    kept = over_tiles(searched.join(ranges, "row"), _reaching_kth, ["row", "query_id", "candidate_id", "score"])
+    kept = over_tiles(visits, _reaching_kth, ["row", "query_id", "candidate_id", "score"])
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "candidate_id"))
     return kept.select("query_id", rank.alias("rank"), "candidate_id", "score").where(F.col("rank") <= k)
 
 
-def _in_blocks(rows: DataFrame, id_column: str, vector: str, settings: SearchSettings) -> tuple[DataFrame, int, float]:
-    """The usable rows, numbered and dealt into blocks; the number of blocks; the greatest length of a vector."""
+def _usable(rows: DataFrame, id_column: str, vector: str) -> tuple[DataFrame, int, float]:
+    """The usable rows, each with a unique `row`; their number; the greatest length of a vector."""
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = (
         rows.select(named(id_column).cast("long").alias("id"), named(vector).cast("array<long>").alias("vector"))
@@ -91,29 +96,30 @@ def _in_blocks(rows: DataFrame, id_column: str, vector: str, settings: SearchSet
     )
     stored = materialize(usable, "vectors")
     n_rows, most = stored.agg(F.count("*"), F.max("squared")).first()
-    blocks = max(1, math.ceil(n_rows / settings.block_rows))
-    block = F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")
-    return stored.select("row", "id", "vector", block.alias("block")), blocks, math.sqrt(most or 0)
+    return stored.select("row", "id", "vector"), n_rows, math.sqrt(most or 0)
 
 
 def _over_tiles(
-    queries: DataFrame, step: _Step, output: list[str], candidates: DataFrame, query_blocks: int, candidate_blocks: int
+    visits: DataFrame, step: _Step, output: list[str], candidates: DataFrame, tile_queries: int
 ) -> DataFrame:
-    """Score every block of queries against every block of candidates, and return what `step` makes of it."""
-    tile = ["query_block", "candidate_block"]
+    """Score each block of candidates against the queries that visit it, and return what `step` makes of it.
+
+    A block is copied once for every `tile_queries` visitors, and not at all if it has none.
+    """
     schema = pa.schema(dict.fromkeys(output, pa.int64()))
+    demand = visits.groupBy("block").agg(F.ceil(F.count("*") / tile_queries).alias("tiles"))
 
-    def tiled(rows: DataFrame, own: str, other: str, n_others: int):
-        others = F.explode(F.sequence(F.lit(0), F.lit(n_others - 1)))
-        copies = rows.withColumnRenamed("block", own).withColumn(other, others)
-        return copies.repartition(task_count(rows.sparkSession), *tile).groupBy(*tile)
+    def tiled(rows: DataFrame, tile: Column):
+        seated = spread_join(rows, demand, ["block"]).withColumn("tile", tile).drop("tiles")
+        return seated.repartition(task_count(rows.sparkSession), "block", "tile").groupBy("block", "tile")
 
     def run(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
         strips = _scored_strips(some_queries, some_candidates.sort_by("id"))
         return pa.Table.from_batches([pa.record_batch(step(*strip), schema) for strip in strips], schema)
 
     ship_code()
-    pairs = tiled(queries, *tile, candidate_blocks).cogroup(tiled(candidates, *reversed(tile), query_blocks))
+    one_tile, every_tile = F.pmod(F.hash("row"), "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    pairs = tiled(visits, one_tile).cogroup(tiled(candidates, every_tile))
     return pairs.applyInArrow(run, ", ".join(f"{name} long" for name in output))
 
 
@@ -151,22 +157,32 @@ def _column(rows: pa.Table, name: str) -> np.ndarray:
     return rows[name].to_numpy()[:, None]
 
 
-def _count_bins(queries: pa.Table, ids: np.ndarray, scores: np.ndarray, shift: int, n_bins: int) -> list[np.ndarray]:
-    """Each query's histogram, without the low bins that this tile's counts alone already rule out."""
-    low, needed = _column(queries, "low"), _column(queries, "needed")
+def _count_bins(
+    queries: pa.Table, ids: np.ndarray, scores: np.ndarray, k: int, shift: int, n_bins: int
+) -> list[np.ndarray]:
+    """Each query's histogram, without the low bins that this tile's counts alone already rule out.
+
+    One further bin holds all scores above the query's range.
+    """
+    row, block, low = (_column(queries, name) for name in ("row", "block", "low"))
     cells = ((scores - low) >> shift).clip(-1, n_bins) + 1 + (n_bins + 2) * np.arange(len(queries))[:, None]
-    counts = np.bincount(cells.ravel(), minlength=len(queries) * (n_bins + 2)).reshape(len(queries), -1)[:, 1:-1]
+    counts = np.bincount(cells.ravel(), minlength=len(queries) * (n_bins + 2)).reshape(len(queries), -1)[:, 1:]
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-    query, bins = np.nonzero((counts > 0) & (above < needed))
-    return [_column(queries, "row")[query, 0], needed[query, 0], low[query, 0] + (bins << shift), counts[query, bins]]
+    query, bins = np.nonzero((counts > 0) & (above < k))
+    return [row[query, 0], block[query, 0], low[query, 0] + (bins << shift), counts[query, bins]]
+
 
+def _narrowed(counts: DataFrame, k: int) -> DataFrame:
+    """Add up the tiles' histograms, and narrow each query's range to the lowest bin that it still needs.
 
-def _bin_of_kth(counts: DataFrame) -> DataFrame:
-    """Add up the tiles' histograms, and narrow each query's range to the lowest bin that it still needs."""
-    histogram = counts.groupBy("row", "needed", "low").agg(F.sum("n").alias("n"))
+    A row has the bin's `low` end, how many of its scores are `needed`, and a `block` that reaches it.
+    """
+    histogram = counts.groupBy("row", "low").agg(F.sum("n").alias("n"))
     above = F.sum("n").over(Window.partitionBy("row").orderBy(F.desc("low"))) - F.col("n")
-    open_bins = histogram.withColumn("needed", F.col("needed") - above).where(F.col("needed") > 0)
-    return open_bins.groupBy("row").agg(F.min("low").alias("low"), F.min("needed").alias("needed"))
+    open_bins = histogram.withColumn("needed", k - above).where(F.col("needed") > 0)
+    ranges = open_bins.groupBy("row").agg(F.min("low").alias("low"), F.min("needed").alias("needed"))
+    reached = counts.select("row", "block", F.col("low").alias("reached")).join(ranges, "row")
+    return reached.where(F.col("reached") >= F.col("low")).drop("reached").distinct()
 
 
 def _reaching_kth(queries: pa.Table, ids: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:

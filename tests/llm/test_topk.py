@@ -39,6 +39,14 @@ def test_ties_across_many_tiles_and_scores_beyond_float_precision(spark, scale,
     assert_same_rows(found, plain_top_k(asked, rows, 7))
 
 
+def test_all_queries_return_to_the_block_of_a_common_favourite(spark):
+    rng = random.Random(5)
+    rows = [(n, [rng.randint(1, 9) for _ in range(3)]) for n in range(120)] + [(120, [30, 30, 30])]
+    vectors = table(spark, rows, VECTORS)
+    found = top_k(vectors, vectors, 2, settings=SearchSettings(block_rows=10, bin_bits=7))
+    assert_same_rows(found, plain_top_k(rows, rows, 2))
+
+
 def test_huge_vectors_take_part_and_their_scores_saturate(spark):
     vectors = table(spark, [(1, [2**40 + 1]), (2, [-(2**40)]), (3, [2**20 + 1])], VECTORS)
     assert_same_rows(
