@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.text import named
+from roamledger.operators.tasks import task_count
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FILTER_BUCKETS = 1 << 20
+_COPIES_PER_RUN = 4096
 
 
 def text_or_empty(name: str) -> Column:
@@ -54,6 +56,14 @@ def with_carried(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def numbered_copies(rows: DataFrame, count: str, number: str) -> DataFrame:
+    """Each row as often as its positive `count` says, with a `number` from 0. Tasks share a row's copies."""
+    last = F.col(count) - 1
+    runs = rows.withColumn(number, F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))))
+    numbers = F.sequence(number, F.least(F.col(number) + _COPIES_PER_RUN - 1, last))
+    return runs.repartition(task_count(rows.sparkSession)).withColumn(number, F.explode(numbers)).drop(count)
+
+
 def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose `key` is in `wanted`, and by chance some others, to thin out a coming shuffle.
 

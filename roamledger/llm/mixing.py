@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.functions.text import named
-from roamledger.llm.columns import WORD, carried, document_key, text_or_empty, with_carried
+from roamledger.llm.columns import WORD, carried, document_key, numbered_copies, text_or_empty, with_carried
 from roamledger.operators.combine import spread_join
 from roamledger.sources.scratch import materialize
 
@@ -55,8 +55,7 @@ def plan_mix(
     texts have size 0, and long ones are counted whole. Equal sizes are ordered by a seeded hash, so
     reruns agree. Rows equal in id, text and source are drawn together, as one larger document.
     """
-    plan = _planned(docs, weights, id_column, text, source, settings)
-    per_row = plan.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
+    per_row = numbered_copies(_planned(docs, weights, id_column, text, source, settings), "n_rows", "repeat")
     return per_row.select(F.col("document")["id"].alias(id_column), "size", "copies", "source_size", "target")
 
 

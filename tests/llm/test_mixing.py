@@ -1,7 +1,8 @@
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from roamledger.llm import queries
 from roamledger.llm.mixing import MixSettings, cyclic_weights, mix_sources, plan_mix
@@ -62,6 +63,13 @@ def test_a_budget_beyond_all_sources_stops_at_the_most_epochs(spark):
     assert_same_rows(plan, [(1, 1, 2, 1, 2.0), (2, 2, 2, 4, 8.0), (2, 2, 2, 4, 8.0)])
 
 
+def test_several_tasks_share_the_plan_of_a_much_repeated_row(spark):
+    plan = plan_mix(table(spark, [(1, "a b", "x")] * 30_000, DOCUMENTS), table(spark, [("x", 1.0)], WEIGHTS))
+    rows = plan.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in rows) == {(1, 2, 1, 60_000, 60_000.0): 30_000}
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+
+
 def test_no_documents_give_no_rows(spark):
     docs = table(spark, [], DOCUMENTS)
     assert plan_mix(docs, cyclic_weights(docs, [1])).collect() == []
