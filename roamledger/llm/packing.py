@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.text import named
 from roamledger.llm.batches import Batches, Columns, by_text_size, map_batches, runs_of
-from roamledger.llm.columns import text_or_empty
+from roamledger.llm.columns import numbered_copies, text_or_empty
 from roamledger.llm.tokens import TOKEN_TYPE, Encoder, share_encoder
+from roamledger.operators.combine import spread_join
 from roamledger.operators.tasks import task_count
+from roamledger.sources.scratch import materialize
 
 POOL_BYTES = 8 << 20
 # An example fills a pool by this much at least, so a pool has a few thousand examples at most.
 _MIN_EXAMPLE_BYTES = 2048
-# A pool with more pieces than this, as a much repeated row can cause, is packed in several turns.
+# A pool with more pieces than this, as tight limits can cause, is packed in several turns.
 _PIECES_PER_TURN = 8192
 _ENCODED_BYTES = 4 << 20
 
@@ -74,29 +76,20 @@ def pack_examples(
     Examples are dealt by hash into pools of about `pool_bytes`, which are packed separately, so the
     result doesn't depend on the input's order or partitions. Ties follow that hash too. Null texts
     and prompts are empty, and ids may be null. Repeated rows are each packed, with `copy` counting
-    from 0, and share a sequence only when nothing else fits.
+    from 0, and share a sequence only when nothing else fits. If they overfill a pool, all pools share them.
     """
     rows = examples.select(
         named(id_column).alias("example_id"),
         (text_or_empty(prompt) if prompt else F.lit("")).alias("prompt"),
         text_or_empty(text).alias("text"),
     )
-    weight = F.greatest(F.octet_length("prompt").cast("long") + F.octet_length("text"), F.lit(_MIN_EXAMPLE_BYTES))
-    n_pools = math.ceil((rows.agg(F.sum(weight)).first()[0] or 1) / pool_bytes)
-    dealt = (
-        rows.withColumn("draw", F.xxhash64(*rows.columns))
-        .withColumn("pool", F.pmod("draw", F.lit(n_pools)))
-        .repartition(task_count(rows.sparkSession), "pool")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("pool", "draw").orderBy("example_id")) - 1)
-        .sortWithinPartitions("pool", "draw", "example_id")
-    )
     open_encoder = share_encoder(rows.sparkSession, tokenizer_path)
     output = (
-        f"example_id {rows.schema['example_id'].dataType.simpleString()}, copy int, start long, length long, "
+        f"example_id {rows.schema['example_id'].dataType.simpleString()}, copy long, start long, length long, "
         "loss_tokens long, example_tokens long, token_ids binary, sequence_id long, offset long"
     )
     pack = partial(_pack_pools, open_encoder=open_encoder, end_id=end_id, capacity=astuple(limits))
-    return map_batches(dealt, pack, output)
+    return map_batches(_in_pools(rows, pool_bytes), pack, output)
 
 
 def place_by_dot_product(demands: np.ndarray, capacity: Iterable[int], families: np.ndarray) -> Iterator[list[int]]:
@@ -121,6 +114,31 @@ def place_by_dot_product(demands: np.ndarray, capacity: Iterable[int], families:
         yield taken
 
 
+def _in_pools(rows: DataFrame, pool_bytes: int) -> DataFrame:
+    """The rows, pool after pool, with their `pool`, a hash `draw` that equal rows share, and their `copy` number."""
+    rows = rows.withColumn("draw", F.xxhash64(*rows.columns))
+    weight = F.greatest(F.octet_length("prompt").cast("long") + F.octet_length("text"), F.lit(_MIN_EXAMPLE_BYTES))
+    loads = rows.groupBy("draw").agg(F.sum(weight).alias("bytes"), F.count("*").alias("copies"))
+    overfull = F.when((F.col("bytes") > pool_bytes) & (F.col("copies") > 1), F.col("draw")).alias("draw")
+    loads = materialize(loads.groupBy(overfull).agg(F.sum("bytes").alias("bytes")), "pool_loads")
+    total_bytes, n_overfull = loads.agg(F.sum("bytes"), F.count("draw")).first()
+
+    # Equal rows meet in one pool and are numbered there. Those too many for that are counted and made anew.
+    dealt = rows.withColumn("number", F.lit(None).cast("long"))
+    if n_overfull:
+        counted = spread_join(rows, loads, ["draw"], "left_semi").groupBy(*rows.columns).count()
+        dealt = spread_join(dealt, loads, ["draw"], "left_anti")
+        dealt = dealt.unionByName(numbered_copies(counted, "count", "number"))
+    lot = F.when(F.isnull("number"), F.col("draw")).otherwise(F.xxhash64("draw", "number"))
+    among_equals = Window.partitionBy("pool", "draw").orderBy("example_id", "number")
+    return (
+        dealt.withColumn("pool", F.pmod(lot, F.lit(math.ceil((total_bytes or 1) / pool_bytes))))
+        .repartition(task_count(rows.sparkSession), "pool")
+        .withColumn("copy", F.coalesce("number", F.row_number().over(among_equals) - 1))
+        .sortWithinPartitions("pool", "draw", "example_id", "number")
+    )
+
+
 def _pack_pools(
     batches: Batches, open_encoder: Callable[[], Encoder], end_id: int, capacity: tuple[int, int, int]
 ) -> Iterator[Columns]:
@@ -128,11 +146,11 @@ def _pack_pools(
     for pool, of_pool in groupby(runs, key=lambda run: run["pool"][0].as_py()):
         stream = _pieces(of_pool, open_encoder(), end_id, capacity)
         sequence_id = pool << 32
-        while pieces := list(islice(stream, _PIECES_PER_TURN)):
+        while turn := list(islice(stream, _PIECES_PER_TURN)):
+            draws, pieces = zip(*turn)
             demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pieces]).T.copy()
-            families = np.cumsum([piece.copy == piece.start == 0 for piece in pieces])
             placed = []
-            for items in place_by_dot_product(demands, capacity, families):
+            for items in place_by_dot_product(demands, capacity, np.array(draws)):
                 offset = 0
                 for item in items:
                     placed.append((*pieces[item], sequence_id, offset))
@@ -141,17 +159,20 @@ def _pack_pools(
             yield dict(zip([*_Piece._fields, "sequence_id", "offset"], zip(*placed)))
 
 
-def _pieces(batches: Batches, encode: Encoder, end_id: int, capacity: tuple[int, int, int]) -> Iterator[_Piece]:
+def _pieces(
+    batches: Batches, encode: Encoder, end_id: int, capacity: tuple[int, int, int]
+) -> Iterator[tuple[int, _Piece]]:
+    """Each piece, after the `draw` of its example."""
     max_tokens, _, max_loss_tokens = capacity
     width, end_mark = TOKEN_TYPE.itemsize, np.array([end_id], TOKEN_TYPE).tobytes()
     for batch in by_text_size(by_text_size(batches, "text", _ENCODED_BYTES), "prompt", _ENCODED_BYTES):
-        labels = zip(batch["example_id"].to_pylist(), batch["copy"].to_pylist())
-        for label, prompt, answer in zip(labels, encode(batch["prompt"]), encode(batch["text"])):
+        labels = zip(*(batch[name].to_pylist() for name in ("draw", "example_id", "copy")))
+        for (draw, *label), prompt, answer in zip(labels, encode(batch["prompt"]), encode(batch["text"])):
             ids = prompt + answer + end_mark
             start, total = 0, len(ids) // width
             while start < total:
                 loss_start = max(start, len(prompt) // width)
                 end = min(total, start + max_tokens, loss_start + max_loss_tokens)
                 own_ids = ids[start * width : end * width]
-                yield _Piece(*label, start, end - start, max(0, end - loss_start), total, own_ids)
+                yield draw, _Piece(*label, start, end - start, max(0, end - loss_start), total, own_ids)
                 start = end

@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +84,17 @@ def test_instruction_data_keeps_all_three_limits_in_any_input_order(spark, path,
     assert_same_rows(packed(table(spark, rows[::-1], EXAMPLES).repartition(3)), pieces)
 
 
+def test_all_pools_share_a_row_that_makes_up_a_third_of_the_table(spark, path, encode):
+    rows = [(n, prose(n, 10)) for n in range(10_000)] + [(None, "the same again")] * 5_000
+    pieces = pack_examples(table(spark, rows), path, 2, pool_bytes=2 << 20).collect()
+    repeats = [piece for piece in pieces if piece.example_id is None]
+    assert sorted(piece.copy for piece in repeats) == list(range(5_000))
+    assert {piece.length for piece in repeats} == {len(encode("the same again")) + 1}
+    assert sorted(piece[:2] for piece in pieces if piece.example_id is not None) == [(n, 0) for n in range(10_000)]
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < len(rows) / 10
+    assert max(map(len, grouped(pieces, lambda piece: piece.sequence_id, "offset").values())) <= 64
+
+
 def test_complementary_items_share_a_bin_and_copies_keep_apart():
     long_prompts, long_answers = [(70, 1, 10)] * 3, [(30, 1, 30)] * 3
     demands = np.array(long_prompts + long_answers).T
