@@ -25,6 +25,7 @@ SAMPLES_PER_RANGE = 8
 # Beyond this number, ranges grow instead. It bounds the samples and boundaries held and broadcast.
 MAX_RANGES = 1 << 18
 MAX_SHARDS = MAX_RANGES // 4
+MAX_UNDIVIDED_ROWS = 1024
 
 # A record's place in the order: whether it has a key, the key, and a hash that orders equal keys.
 Position = tuple[bool, object, int]
@@ -52,10 +53,10 @@ def assign_shards(
 
     `key` is an integer, string or binary value, and never decreases from slot to slot and shard to
     shard; null comes first. Records with equal keys share a shard unless they overfill a range. Then
-    they are divided by a hash of `tie_break`, such as an id. Rows equal in both always share a shard,
-    in adjacent slots. A null `size`, or one under 1, counts as 1. A shard's size is within 1/64 of the
-    mean, or within the largest record if that is more, so with few records shards can stay empty. Beyond
-    2048 shards, that tolerance grows in proportion to their number.
+    they are divided by a hash of `tie_break`, such as an id. Up to `MAX_UNDIVIDED_ROWS` rows equal in both
+    lie in adjacent slots, like one record; more are divided in no set order. A null `size`, or one under 1,
+    counts as 1. A shard's size is within 1/64 of the mean, or within the largest record if that is more, so
+    with few records shards can stay empty. Beyond 2048 shards, that tolerance grows with their number.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be between 1 and {MAX_SHARDS}")
@@ -65,8 +66,10 @@ def assign_shards(
         F.xxhash64(tie_break).alias("tie"),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
     )
-    positions = materialize(rows.select("key", "tie", "size"), "shard_keys")
-    boundaries, ranges = _split_into_ranges(positions, shards, seed)
+    boundaries, ranges = _split_into_ranges(rows, shards, seed)
+    if jammed := [part.index for part in ranges if not part.divisible and part.n_rows > MAX_UNDIVIDED_ROWS]:
+        rows = _told_apart(_with_range(rows, boundaries), jammed)
+        boundaries, ranges = _split_into_ranges(rows, shards, seed)
     layout = records.sparkSession.createDataFrame(_layout(ranges, shards))
     within_range = F.row_number().over(Window.partitionBy("range").orderBy("key", "tie")) - 1
     placed = _with_range(rows, boundaries).join(F.broadcast(layout), "range")
@@ -79,8 +82,9 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _split_into_ranges(positions: DataFrame, shards: int, seed: int) -> tuple[list[Position], list[_Range]]:
+def _split_into_ranges(rows: DataFrame, shards: int, seed: int) -> tuple[list[Position], list[_Range]]:
     """Boundaries that leave no divisible range above twice the target size, and the ranges that hold rows."""
+    positions = materialize(rows.select("key", "tie", "size"), "shard_keys")
     boundaries: list[Position] = []
     located = positions.withColumn("range", F.lit(0))
     ranges = _measure(located)
@@ -96,6 +100,17 @@ def _split_into_ranges(positions: DataFrame, shards: int, seed: int) -> tuple[li
     return boundaries, ranges
 
 
+def _told_apart(located: DataFrame, ranges: list[int]) -> DataFrame:
+    """All rows, where each in the listed ranges has a `tie` of its own. Those are stored, so a retry finds the same."""
+    numbered = _joined(located, ranges, "left_semi").withColumn("tie", F.xxhash64(F.monotonically_increasing_id()))
+    return _joined(located, ranges, "left_anti").union(materialize(numbered, "equal_records")).drop("range")
+
+
+def _joined(located: DataFrame, ranges: list[int], how: str) -> DataFrame:
+    listed = located.sparkSession.createDataFrame(pa.table({"range": pa.array(ranges, pa.int32())}))
+    return located.join(F.broadcast(listed), "range", how)
+
+
 def _measure(located: DataFrame) -> list[_Range]:
     position = F.xxhash64("key", "tie")
     totals = located.groupBy("range").agg(F.sum("size"), F.count("*"), F.min(position) != F.max(position))
@@ -105,8 +120,7 @@ def _measure(located: DataFrame) -> list[_Range]:
 def _sample(located: DataFrame, ranges: list[int], target: float, seed: int) -> list[tuple[int, Position, float]]:
     """Sorted positions from the listed ranges, drawn in proportion to size, each with the bytes it stands for."""
     stride = target / SAMPLES_PER_RANGE
-    listed = located.sparkSession.createDataFrame(pa.table({"range": pa.array(ranges, pa.int32())}))
-    merged = located.join(F.broadcast(listed), "range").groupBy("range", "key", "tie").agg(F.sum("size").alias("size"))
+    merged = _joined(located, ranges, "left_semi").groupBy("range", "key", "tie").agg(F.sum("size").alias("size"))
     chance = F.pmod(F.xxhash64(F.lit(seed), "key", "tie"), F.lit(1 << 53)) / (1 << 53)
     drawn = merged.where(chance * stride < F.col("size")).collect()
     return sorted((index, (key is not None, key, tie), max(size, stride)) for index, key, tie, size in drawn)

@@ -55,6 +55,15 @@ def test_keys_stay_in_order_and_only_an_overfull_key_is_divided(spark, tmp_path)
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(len(shards[2])))
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_divided_too(spark):
+    rows = [(number, f"host {number}", 10) for number in range(8_000)] + [(None, "host 5", 10)] * 4_000
+    result = sharded(spark, rows, 6).select("doc_id", "host", "bytes", "shard", "slot").collect()
+    assert_same_rows([row[:3] for row in result], rows)
+    shards = by_shard(result)
+    assert [row.host for own in shards.values() for row in own] == sorted(host for _, host, _ in rows)
+    assert all(abs(len(own) / 2_000 - 1) <= 1 / 64 for own in shards.values())
+
+
 def test_fewer_records_than_shards_and_sizes_that_are_missing_or_huge(spark):
     rows = [(1, "a", None), (2, "b", 0), (3, "c", 10**12), (3, "c", 10**12), (4, "d", -5)]
     shards = by_shard(sharded(spark, rows, 40).collect())
