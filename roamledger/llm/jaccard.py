@@ -6,7 +6,8 @@ Pairs never become rows: a task returns each set's number of links and one set t
 
 Three steps that lose no link keep the number of tiles small. Documents that can't be similar are put in
 different blocks. Equal sets are compared once. Sets very close to the centre of a large block are
-linked by the triangle inequality, and aren't compared with each other.
+linked by the triangle inequality, and aren't compared with each other. Where links needn't be counted,
+neither are any sets that link to the block's most central one.
 """
 
 import math
@@ -65,7 +66,7 @@ def jaccard_join(
         return ({"id": ids, "n_shingles": sets.sizes()} for ids, sets in _read_sets(batches, settings))
 
     sizes = map_batches(texts, measure, "id long, n_shingles long")
-    return spread_join(sizes, _linked_documents(texts, settings), ["id"], "left").select(
+    return spread_join(sizes, _linked_documents(texts, settings, count_links=True), ["id"], "left").select(
         F.col("id").alias(id_column),
         "n_shingles",
         F.coalesce("component_id", "id").alias("component_id"),
@@ -78,7 +79,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """All columns of the rows without links in `jaccard_join`, and of one row with each component's smallest id."""
     rows = docs.select(carried(docs.columns), named(id_column).cast("long").alias("id"), named(text).alias("text"))
-    linked = _linked_documents(rows.select("id", "text"), settings)
+    linked = _linked_documents(rows.select("id", "text"), settings, count_links=False)
     is_first, is_repeated = F.col("id") == F.col("component_id"), F.col("n_rows") > 1
     unique = spread_join(rows, linked.where(~is_first | is_repeated).select("id"), ["id"], "left_anti")
     repeated = linked.where(is_first & is_repeated).select("id")
@@ -86,14 +87,14 @@ def drop_near_duplicates(
     return with_carried(unique.select("carried").union(one_of_each.agg(F.min_by("carried", "text")).drop("id")), {})
 
 
-def _linked_documents(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """`component_id`, `n_links` and `n_rows` for each `id` that shares a block with another row."""
+def _linked_documents(texts: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """`component_id`, `n_rows` and, if asked for, `n_links` of each `id` that shares a block with another row."""
     texts = texts.where(F.col("id").isNotNull())
     members = materialize(_block_members(texts, _blocks(texts, settings), settings), "block_members")
     sets = members.groupBy("block", "digest", "size").agg(
         F.min("id").alias("set_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")
     )
-    sets = _with_core(materialize(sets, "distinct_sets"), settings)
+    sets = _with_core(materialize(sets, "distinct_sets"), settings, count_links)
     links = materialize(_links_in_tiles(sets, settings).unionByName(_links_in_cores(sets)), "set_links")
 
     components = connected_groups(links.select(F.col("set_id").alias("node"), F.col("connected_to").alias("other")))
@@ -108,7 +109,7 @@ def _linked_documents(texts: DataFrame, settings: JoinSettings) -> DataFrame:
         F.max(F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.count("*").alias("n_rows"),
     )
-    return materialize(linked, "linked_documents")
+    return materialize(linked if count_links else linked.drop("n_links"), "linked_documents")
 
 
 def _read_sets(batches: Batches, settings: JoinSettings) -> Iterator[tuple[pa.Array, Sets]]:
@@ -190,8 +191,11 @@ def _block_members(texts: DataFrame, blocks: DataFrame, settings: JoinSettings)
     return map_batches(in_blocks, describe, "id long, block long, size long, digest string, shingles array<long>")
 
 
-def _with_core(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Mark as `is_core` the sets within half the allowed distance of their block's centre.
+def _with_core(sets: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """Mark as `is_core` those sets of a block that are known to be connected without comparing them in pairs.
+
+    To count links, these are the sets within half the allowed distance of the block's centre, which all link
+    with each other. Otherwise they are the sets that link to the one nearest to the centre, which are no fewer.
 
     Only blocks that overflow a tile get a centre: the shingles that most of their sets have. There
     are fewer of those than twice the mean size of a set.
@@ -209,7 +213,10 @@ def _with_core(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     union = F.size(F.array_union("shingles", "centre")).cast("long")
     different = 2 * union - F.col("size") - F.size("centre")
     near = spread_join(sets, materialize(centres, "block_centres"), ["block"])
-    core = near.where(200 * different <= (100 - settings.percent) * union)
+    if not count_links:
+        hubs = near.groupBy("block").agg(F.min_by("shingles", F.struct(different / union, "digest")).alias("centre"))
+        near = spread_join(sets, materialize(hubs, "block_hubs"), ["block"])
+    core = near.where((200 if count_links else 100) * different <= (100 - settings.percent) * union)
     core = materialize(core.select("digest", F.lit(True).alias("is_core")), "core_sets")
     return sets.join(core, "digest", "left").fillna({"is_core": False})
 

@@ -24,6 +24,14 @@ def plain_links(texts, width, percent):
     return {(i, j) for (i, a), (j, b) in combinations(sets, 2) if a and 100 * len(a & b) >= percent * len(a | b)}
 
 
+def plain_components(n_texts, links):
+    component = list(range(n_texts))
+    while unsettled := [(i, j) for i, j in links if component[i] != component[j]]:
+        for i, j in unsettled:
+            component[i] = component[j] = min(component[i], component[j])
+    return component
+
+
 def families(seed):
     """Texts of many lengths with variants at all distances, half of them under one common opening."""
     rng, texts = random.Random(seed), list(ODD_TEXTS)
@@ -61,10 +69,8 @@ def test_small_tiles_a_crowd_and_a_chain_give_the_links_of_all_pairs(spark):
     crowd = [" ".join([*words[: 200 - rng.choice([0, 1, 3, 15, 30, 45])], f"own{number}"]) for number in range(70)]
     chain = [" ".join(words[start : start + 49]) for start in range(200, 350, 5)]
     texts = families(9) + crowd + crowd[:20] + chain
-    links, component = plain_links(texts, 5, 80), list(range(len(texts)))
-    while unsettled := [(i, j) for i, j in links if component[i] != component[j]]:
-        for i, j in unsettled:
-            component[i] = component[j] = min(component[i], component[j])
+    links = plain_links(texts, 5, 80)
+    component = plain_components(len(texts), links)
     docs = table(spark, [*enumerate(texts), (None, crowd[0])])
     sizes = [len(plain_set(text, 5)) for text in texts]
     expected = [(n, size, component[n], sum(n in ends for ends in links)) for n, size in enumerate(sizes)]
@@ -75,6 +81,20 @@ def test_small_tiles_a_crowd_and_a_chain_give_the_links_of_all_pairs(spark):
     assert len(set(component[-len(chain) :])) == 1
 
 
+def test_loose_variants_of_one_text_are_dropped_as_all_pairs_would_have_it(spark):
+    def edited(words, changes):
+        places = rng.sample(range(len(words)), changes)
+        return [str(rng.random()) if place in places else word for place, word in enumerate(words)]
+
+    rng, original = random.Random(6), prose(7, 200).split()
+    variants = [edited(original, rng.choice([3, 3, 4, 5, 7])) for _ in range(90)]
+    texts = [" ".join(words) for words in [*(edited(variant, 3) for variant in variants[:30]), *variants, original]]
+    firsts = sorted(set(plain_components(len(texts), plain_links(texts, 5, 80))))
+    kept = drop_near_duplicates(table(spark, list(enumerate(texts))), settings=JoinSettings(tile_sets=8))
+    assert sorted(row.doc_id for row in kept.collect()) == firsts
+    assert 10 < len(firsts) < 45
+
+
 def test_the_given_documents_match_the_sql(spark, tmp_path):
     folder = stored(spark, tmp_path, "documents", given_rows("documents", "doc_id", "text"))
     assert_matches_sql(queries.jaccard_components(spark, folder), "jaccard_components", folder, "documents")
