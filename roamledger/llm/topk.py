@@ -4,7 +4,7 @@ Every query is scored against every candidate, in tiles. A pass counts each quer
 the counts of all tiles together show which bin holds the k-th score, and the next pass divides that
 bin. Once the bin is a single value, a last pass keeps what lies above it and enough of what ties
 with it. Scores are computed anew in each pass and never stored or shuffled. After the first pass, a query
-returns only to the blocks of candidates that reached its bin, so the later passes cost little.
+returns only to the blocks of candidates that reached its bin: about k, unless many scores tie.
 """
 
 import math
