@@ -12,10 +12,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.functions.text import named
-from roamledger.llm.columns import WORD, carried, document_key, numbered_copies, text_or_empty, with_carried
-from roamledger.operators.combine import spread_join
+from roamledger.llm.columns import (
+    WORD,
+    carried,
+    document_key,
+    maybe_among,
+    numbered_copies,
+    text_or_empty,
+    with_carried,
+)
+from roamledger.operators.combine import spread_join, stack
+from roamledger.operators.tasks import task_count
 from roamledger.sources.scratch import materialize
 
+# What the repeats of a row have in common: id, text and source.
+_ROW_KEY = ["document", "group"]
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -33,7 +45,7 @@ class MixSettings:
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], *, source: str = "source") -> DataFrame:
     """A `weight` per `source`: the values of `cycle`, repeated over the sources by code point, null last."""
     sources = docs.select(named(source).alias("source"), F.lit(0).alias("group")).distinct()
-    ranked = _ranked(sources, [F.col("source").asc_nulls_last()])
+    ranked = _ranked(sources, ["group"], [F.col("source").asc_nulls_last()])
     weight = F.array(*(F.lit(float(value)) for value in cycle))[(F.col("rank") % len(cycle)).cast("int")]
     return ranked.select("source", weight.alias("weight"))
 
@@ -53,10 +65,10 @@ def plan_mix(
     supply within `max_epochs` is shared again among the others. Null is a source like any other. One
     with no positive weight or no words gets nothing, and weights listed twice add up. Null and empty
     texts have size 0, and long ones are counted whole. Equal sizes are ordered by a seeded hash, so
-    reruns agree. Rows equal in id, text and source are drawn together, as one larger document.
+    reruns agree. Each repeat of a row is drawn by itself, so repeats may differ by one copy.
     """
-    per_row = numbered_copies(_planned(docs, weights, id_column, text, source, settings), "n_rows", "repeat")
-    return per_row.select(F.col("document")["id"].alias(id_column), "size", "copies", "source_size", "target")
+    plan = _planned(docs, weights, id_column, text, source, settings)
+    return plan.select(F.col("document")["id"].alias(id_column), "size", "copies", "source_size", "target")
 
 
 def mix_sources(
@@ -68,17 +80,33 @@ def mix_sources(
     source: str = "source",
     settings: MixSettings = MixSettings(),
 ) -> DataFrame:
-    """The mix itself: every row, with all its columns, as many times as `plan_mix` says."""
-    plan = _planned(docs, weights, id_column, text, source, settings).where(F.col("copies") > 0)
+    """The mix itself: every row, with all its columns, as many times as `plan_mix` says.
+
+    Rows equal in id, text and source take their places in the plan by a hash of their other columns.
+    """
+    plan = _planned(docs, weights, id_column, text, source, settings)
     rows = docs.select(
         carried(docs.columns),
         document_key(id_column, text).alias("document"),
         F.struct(named(source).alias("source")).alias("group"),
     )
-    drawn = spread_join(rows, plan.select("document", "group", "copies"), ["document", "group"])
+    repeats = _numbered_repeats(rows, plan.where(F.col("repeat") == 1).select(*_ROW_KEY))
+    drawn = stack(
+        spread_join(rows, plan.where(~F.col("is_repeated")), _ROW_KEY),
+        repeats.join(plan.where("is_repeated"), [*_ROW_KEY, "repeat"]),
+    ).where(F.col("copies") > 0)
     return with_carried(drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), {})
 
 
+def _numbered_repeats(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows that have a key of `repeated`, numbered from 0 per key as `repeat`."""
+    repeats = spread_join(maybe_among(rows, repeated, "document"), repeated, _ROW_KEY)
+    # `tie` lets ranges divide rows that are equal throughout. It is stored, so that a retry sees the same.
+    order = {"variant": F.xxhash64(F.to_json("carried")), "tie": F.monotonically_increasing_id()}
+    ranked = _ranked(materialize(repeats.withColumns(order), "repeated_rows"), _ROW_KEY, list(order))
+    return ranked.select(*rows.columns, F.col("rank").alias("repeat"))
+
+
 def _planned(
     docs: DataFrame, weights: DataFrame, id_column: str, text: str, source: str, settings: MixSettings
 ) -> DataFrame:
@@ -87,10 +115,10 @@ def _planned(
         F.struct(named(source).alias("source")).alias("group"),
         F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long").alias("size"),
     )
-    units = sizes.groupBy(*sizes.columns).agg(F.count("*").alias("n_rows"))
-    words = F.col("size") * F.col("n_rows")
-    ranked = _ranked(units, [words, F.xxhash64(F.lit(settings.seed), "document"), F.col("document")])
-    sources = _targets(ranked.groupBy("group").agg(F.sum(words).alias("source_size")), weights, settings)
+    units = sizes.groupBy(*sizes.columns).agg(F.count("*").alias("n_rows"), (F.count("*") > 1).alias("is_repeated"))
+    order = ["size", F.xxhash64(F.lit(settings.seed), "document"), "document", "repeat"]
+    ranked = _ranked(numbered_copies(units, "n_rows", "repeat"), ["group"], order)
+    sources = _targets(ranked.groupBy("group").agg(F.sum("size").alias("source_size")), weights, settings)
 
     # All documents of a source expect `rate` copies, so the prefix sum before one is its rank times
     # that. Whole copies are left out of the sum, where rounding could add one beyond the limit.
@@ -128,16 +156,16 @@ def _targets(sources: DataFrame, weights: DataFrame, settings: MixSettings) -> D
     return weighted.select("group", size, F.least(weight * level, ceiling).alias("target"), rate.alias("rate"))
 
 
-def _ranked(rows: DataFrame, order: Sequence) -> DataFrame:
-    """Add each row's `rank` from 0 within its `group`, however large the group is.
+def _ranked(rows: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+    """Add each row's `rank` from 0 among those with its non-null `keys`, however many they are.
 
     Rows are sorted over many ranges and stored. Only each range's count goes through a window.
     """
-    ordered = rows.repartitionByRange("group", *order).sortWithinPartitions("group", *order)
+    ordered = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order).sortWithinPartitions(*keys, *order)
     numbered = ordered.withColumns({"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
     numbered = materialize(numbered, "sorted_rows")
-    ranges = numbered.groupBy("group", "range").agg(F.count("*").alias("n"), F.min("number").alias("first"))
-    before = F.sum("n").over(Window.partitionBy("group").orderBy("range")) - F.col("n")
-    shifts = materialize(ranges.select("group", "range", (before - F.col("first")).alias("shift")), "range_offsets")
-    ranked = spread_join(numbered, shifts, ["group", "range"])
+    ranges = numbered.groupBy(*keys, "range").agg(F.count("*").alias("n"), F.min("number").alias("first"))
+    before = F.sum("n").over(Window.partitionBy(*keys).orderBy("range")) - F.col("n")
+    shifts = materialize(ranges.select(*keys, "range", (before - F.col("first")).alias("shift")), "range_offsets")
+    ranked = spread_join(numbered, shifts, [*keys, "range"])
     return ranked.select(*rows.columns, (F.col("number") + F.col("shift")).alias("rank"))

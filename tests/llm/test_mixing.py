@@ -70,6 +70,18 @@ def test_several_tasks_share_the_plan_of_a_much_repeated_row(spark):
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
 
 
+def test_repeats_of_a_row_are_drawn_one_by_one(spark):
+    rows = [(1, "a b", "x", {"crawl": number % 100}) for number in range(900)]
+    rows += [(number, "c d", "y", None) for number in range(2, 302)]
+    docs = spark.createDataFrame(rows, f"{DOCUMENTS}, repeat map<string, int>")
+    weights = table(spark, [("x", 1.0), ("y", 1.0)], WEIGHTS)
+    planned = Counter((row.doc_id == 1, row.copies) for row in plan_mix(docs, weights).collect())
+    assert planned == {(True, 1): 600, (True, 0): 300, (False, 2): 300}
+
+    mixed = mix_sources(docs.repartition(7), weights).select("source", F.col("repeat")["crawl"])
+    assert Counter(map(tuple, mixed.collect())) == {("y", None): 600} | {("x", crawl): 6 for crawl in range(100)}
+
+
 def test_no_documents_give_no_rows(spark):
     docs = table(spark, [], DOCUMENTS)
     assert plan_mix(docs, cyclic_weights(docs, [1])).collect() == []
