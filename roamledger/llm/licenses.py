@@ -1,9 +1,10 @@
 """Licence scanning: notices are matched to templates, and files without one inherit from their folders."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamledger.functions.text import named
@@ -20,10 +21,10 @@ _LICENSE_FILE = (
     r"(?i)^([a-z0-9]+[-_])?((un)?licen[cs]e|copying|copyright)([-_][a-z0-9-]+(\.[0-9]+)?)?"
     r"(\.(txt|md|rst|lesser|lib|mit|bsd|gpl|apache))?$"
 )
-# Words without which a text holds no notice, and words that mark the further sentences of a notice.
-_NOTICE_WORDS = r"(?i)licen[cs]|copyright|rights reserved|public domain|warrant"
+# Words that mark the sentences of a notice, besides the wording of the templates.
 _LEGAL_WORDS = (
-    _NOTICE_WORDS + r"|permi[st]|distribut|software|liab|conditions|damages|disclaim|express or implied|"
+    r"(?i)licen[cs]|copyright|rights reserved|public domain|warrant|"
+    r"permi[st]|distribut|software|liab|conditions|damages|disclaim|express or implied|"
     r"merchantab|later version|applicable law|documentation|contributors|terms of|obtain"
 )
 _SENTENCE_END = r"\n|(?<=\.)\x20"
@@ -33,6 +34,39 @@ _PARAGRAPH_RUNS = (1, 2, 3, 5, 8)
 # With more legal sentences it is a full text, whose single sentences may well mention other licences.
 _SHORT_FILE_SENTENCES = 20
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
+# Key terms avoid these words where they can. That saves work and doesn't change which texts reach the threshold.
+_COMMON_WORDS = r"\b(a|an|and|are|as|at|be|by|for|if|in|is|it|not|of|on|or|that|the|this|to|was|with|you)\b|\x20"
+
+
+@dataclass(frozen=True)
+class _Gate:
+    """Two tests that every text passes whose cosine with some template reaches `min_cosine`.
+
+    By Cauchy-Schwarz, a cosine is at most the share of either vector's length that lies in the shared terms.
+    """
+
+    key_terms: list[str]
+    vocabulary: list[str]
+    min_cosine: float
+
+    def has_key_term(self, terms: Column) -> Column:
+        return F.exists(terms, lambda term: term.isin(self.key_terms))
+
+    def is_familiar(self, terms: Column) -> Column:
+        """Whether terms of the templates may make up enough of the text's length.
+
+        None of them weighs more than an unknown term, and n uses have a squared frequency from 1 to 2n - 1.
+        """
+
+        def suffices(known: Column) -> Column:
+            n_distinct = F.size(F.array_distinct(known))
+            most, rest = 2 * F.size(known) - n_distinct, F.size(F.array_distinct(terms)) - n_distinct
+            return F.sqrt(most) >= self.min_cosine * F.sqrt(most + rest)
+
+        return let(F.filter(terms, lambda term: term.isin(self.vocabulary)), suffices)
+
+    def admits(self, text: Column) -> Column:
+        return let(_terms(text), lambda terms: self.has_key_term(terms) & self.is_familiar(terms))
 
 
 def scan_licenses(
@@ -52,6 +86,7 @@ def scan_licenses(
     it in the same repository; or `none`, with nulls. A licence file has the first licence found in it. Of
     several notices in a header, or licence files in a folder, the one that matches the most wording wins.
     Ties go to the first licence and path by name. Reserved rights count only in the absence of a licence.
+    A scrap of a template that speaks of no licence, such as `version = 2`, is not a notice.
 
     Paths are separated by `/`; empty and `.` steps are ignored. Null is one repository. A file with a null
     path inherits nothing, and a null or empty text has no notice. Repeated rows each get the same result.
@@ -65,9 +100,11 @@ def scan_licenses(
         F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         text_or_empty(text).alias("text"),
     )
-    read = located.withColumns({"excerpt": _excerpt(), "row": F.monotonically_increasing_id()}).drop("text")
+    templates = standard_templates(files.sparkSession) if templates is None else templates
+    gate = _gate(templates, min_cosine)
+    read = located.withColumns({"excerpt": _excerpt(gate), "row": F.monotonically_increasing_id()}).drop("text")
     read = materialize(read, "license_excerpts")
-    stated = materialize(_stated_licenses(read, templates, min_cosine), "stated_licenses")
+    stated = materialize(_stated_licenses(read, templates, gate, min_cosine), "stated_licenses")
     resolved = spread_join(
         read.drop("excerpt").join(stated.select("row", "stated"), "row", "left"),
         _inherited_licenses(read.select("repository", "folder").distinct(), stated.where("is_license_file")),
@@ -92,18 +129,12 @@ def match_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     Vectors count words and pairs of words, with logarithmic term frequencies. Inverse document
     frequencies are taken over the licences in `templates` (license, text), so that words which tell them
     apart weigh most and a notice scores the same in any corpus. `overlap` is the inner product. A notice
-    that shares no term with any template gets no row.
+    that shares no term with any template gets no row. `template_words` is the length of the template.
     """
-    keyed = templates.select(F.struct("license", F.xxhash64("text").alias("variant")).alias("key"), "text").distinct()
-    template_terms = materialize(_term_frequencies(keyed), "template_terms")
-    n_licenses = templates.select("license").distinct().count()
-    vocabulary = template_terms.groupBy("term").agg(F.count_distinct("key.license").alias("n_licenses"))
-    # A term that no template has weighs like one that a single licence has.
-    weight = F.col("frequency") * F.log(1 + n_licenses / F.coalesce("n_licenses", F.lit(1)))
+    template_terms, with_weights = _weighting(templates)
 
     def vectors(terms: DataFrame, name: str) -> DataFrame:
-        weighted = spread_join(terms, vocabulary, ["term"], "left").withColumn("weight", weight)
-        weighted = materialize(weighted, name)
+        weighted = materialize(with_weights(terms), name)
         lengths = weighted.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
         return weighted.where(F.col("n_licenses") > 0).join(lengths, "key").select("key", "term", "weight", "length")
 
@@ -117,17 +148,41 @@ def match_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
         )
     )
     cosine = F.round(F.col("overlap") / F.col("lengths"), 9)
-    ranked = F.struct(
-        (-cosine).alias("order"), "template.license", cosine.alias("cosine"), F.round("overlap", 6).alias("overlap")
-    )
+    scores = cosine.alias("cosine"), F.round("overlap", 6).alias("overlap")
+    template_words = F.col("template.n_words").alias("template_words")
+    ranked = F.struct((-cosine).alias("order"), "template.license", *scores, template_words)
     return products.groupBy("key").agg(F.min(ranked).alias("best")).select("key", "best.*").drop("order")
 
 
-def _excerpt() -> Column:
+def _weighting(templates: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The term frequencies of the templates, and a function that adds a `weight` to any term frequencies."""
+    key = F.struct("license", F.xxhash64("text").alias("variant"), F.size(_words(F.col("text"))).alias("n_words"))
+    keyed = templates.select(key.alias("key"), "text").distinct()
+    template_terms = materialize(_term_frequencies(keyed), "template_terms")
+    n_licenses = templates.select("license").distinct().count()
+    vocabulary = template_terms.groupBy("term").agg(F.count_distinct("key.license").alias("n_licenses"))
+    # A term that no template has weighs like one that a single licence has.
+    weight = F.col("frequency") * F.log(1 + n_licenses / F.coalesce("n_licenses", F.lit(1)))
+    return template_terms, lambda terms: spread_join(terms, vocabulary, ["term"], "left").withColumn("weight", weight)
+
+
+def _gate(templates: DataFrame, min_cosine: float) -> _Gate:
+    """A template's key terms are all but its commonest and shortest, whose share is too small for a match."""
+    # Cosines are rounded to nine places before they are compared.
+    least = min_cosine - 1e-9
+    template_terms, with_weights = _weighting(templates)
+    template, square = Window.partitionBy("key"), F.sum(F.col("weight") ** 2)
+    so_far = template.orderBy(F.length(F.regexp_replace("term", _COMMON_WORDS, "")), F.length("term"), "term")
+    shares = with_weights(template_terms).withColumn("share", F.sqrt(square.over(so_far) / square.over(template)))
+    terms = sorted(shares.groupBy("term").agg(F.max("share")).collect())
+    return _Gate([term for term, share in terms if share >= least], [term for term, _ in terms], least)
+
+
+def _excerpt(gate: _Gate) -> Column:
     """What may state a file's licence: all of a licence file, and the legal sentences of any other."""
     text = F.col("text")
-    legal = F.array_join(_legal_sentences(text), "\n")
-    return F.when(F.col("is_license_file"), text).when(text.rlike(_NOTICE_WORDS), legal)
+    legal = F.array_join(_legal_sentences(text, gate), "\n")
+    return F.when(F.col("is_license_file"), text).when(gate.has_key_term(_terms(text)), legal)
 
 
 def _notices() -> Column:
@@ -137,10 +192,9 @@ def _notices() -> Column:
     def notice(text: Column, place: Column | int = 0) -> Column:
         return F.struct(F.lit(place).alias("place"), text.alias("text"))
 
-    def single(legal: Column) -> Column:
-        stands_alone = ~is_license_file | (F.size(legal) <= _SHORT_FILE_SENTENCES)
-        key_sentences = F.filter(legal, lambda one: stands_alone & one.rlike(_NOTICE_WORDS))
-        return F.transform(key_sentences, lambda one: notice(one))
+    def single(stands_alone: Column) -> Column:
+        sentences = F.when(stands_alone, F.split(excerpt, _SENTENCE_END)).otherwise(F.array())
+        return F.transform(sentences, lambda one: notice(one))
 
     def in_runs(paragraphs: Column) -> Column:
         def runs_from(_: Column, at: Column) -> Column:
@@ -150,11 +204,12 @@ def _notices() -> Column:
         return F.flatten(F.transform(paragraphs, runs_from))
 
     runs = F.when(is_license_file, let(F.split(excerpt, _BLANK_LINE), in_runs)).otherwise(F.array())
-    return F.concat(F.array(notice(excerpt)), let(_legal_sentences(excerpt), single), runs)
+    stands_alone = ~is_license_file | (F.size(_legal_sentences(excerpt)) <= _SHORT_FILE_SENTENCES)
+    return F.concat(F.array(notice(excerpt)), let(stands_alone, single), runs)
 
 
-def _legal_sentences(text: Column) -> Column:
-    """The lines and sentences with a legal word, and those with one close by on both sides."""
+def _legal_sentences(text: Column, gate: _Gate | None = None) -> Column:
+    """The lines and sentences with a legal word or a template's wording, and those with one close by on both sides."""
 
     def chosen(sentences: Column, is_legal: Column) -> Column:
         def within_two(at: Column, direction: int) -> Column:
@@ -163,32 +218,65 @@ def _legal_sentences(text: Column) -> Column:
         return F.filter(sentences, lambda _, at: is_legal[at] | (within_two(at, -1) & within_two(at, 1)))
 
     def of_sentences(sentences: Column) -> Column:
-        return let(F.transform(sentences, lambda one: one.rlike(_LEGAL_WORDS)), partial(chosen, sentences))
+        def quotes_a_template(words: Column, at: Column) -> Column:
+            before, after = F.try_element_at(F.get(words, at - 1), F.lit(-1)), F.get(F.get(words, at + 1), 0)
+            touched = F.concat(words[at], let(F.concat(F.array(before), words[at], F.array(after)), _pairs))
+            return gate.has_key_term(touched) & let(_terms(sentences[at]), gate.is_familiar)
+
+        def with_quotes(words: Column) -> Column:
+            return F.transform(has_legal_word, lambda has_one, at: has_one | quotes_a_template(words, at))
+
+        has_legal_word = F.transform(sentences, lambda one: one.rlike(_LEGAL_WORDS))
+        marks = let(F.transform(sentences, _words), with_quotes) if gate else has_legal_word
+        return let(marks, partial(chosen, sentences))
 
     return let(F.split(text, _SENTENCE_END), of_sentences)
 
 
-def _term_frequencies(texts: DataFrame) -> DataFrame:
-    def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-        return F.concat(words, F.array_compact(pairs))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+
 
-    terms = F.explode(let(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0), with_pairs))
+def _pairs(words: Column) -> Column:
+    return F.array_compact(F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))))
+
+
+def _terms(text: Column) -> Column:
+    return let(_words(text), lambda words: F.concat(words, _pairs(words)))
+
+
+def _term_frequencies(texts: DataFrame) -> DataFrame:
+    terms = F.explode(_terms(F.col("text")))
     counts = texts.select("key", terms.alias("term")).groupBy("key", "term")
     return counts.agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
-def _stated_licenses(read: DataFrame, templates: DataFrame | None, min_cosine: float) -> DataFrame:
+def _states_a_license() -> Column:
+    """Whether a match is a notice. Its text's `plain_words` are null if it has a legal word.
+
+    A few rare terms carry most of a short template's weight, so `version = 2`, a date or the German `Mit.`
+    score well. A notice also has a legal word, half its template's length, or a phrase that names the licence.
+    """
+    words = F.col("plain_words")
+    names_it = F.arrays_overlap(words, F.regexp_extract_all(F.lower("license"), F.lit(r"\p{L}+"), 0))
+    is_named = names_it & ((F.size(words) > 1) | F.col("is_license_file"))
+    return words.isNull() | (2 * F.size(words) >= F.col("template_words")) | is_named
+
+
+def _stated_licenses(read: DataFrame, templates: DataFrame, gate: _Gate, min_cosine: float) -> DataFrame:
     """The licence files and the files with a recognised notice, each with the licence that it has `stated`."""
     content = F.md5(F.concat(F.col("is_license_file").cast("string"), "excerpt"))
-    files = read.where(F.col("excerpt").isNotNull()).withColumn("content", content)
+    files = read.where(F.col("is_license_file") | (F.col("excerpt") != "")).withColumn("content", content)
     distinct = files.select("content", "is_license_file", "excerpt").distinct()
-    notices = distinct.select("content", F.inline(_notices())).withColumn("key", F.md5("text"))
-    templates = standard_templates(read.sparkSession) if templates is None else templates
+    admitted = F.filter(_notices(), lambda notice: gate.admits(notice["text"]))
+    notices = distinct.select("content", "is_license_file", F.inline(admitted))
+    notices = notices.withColumn("key", F.md5("text"))
     matched = match_templates(notices.select("key", "text").distinct(), templates).where(F.col("cosine") >= min_cosine)
     order = (-F.col("overlap")).alias("order")
     precedence = F.struct(F.col("license") == PROPRIETARY, "place", order, "license", "cosine")
-    best = spread_join(notices.drop("text"), matched, ["key"]).groupBy("content").agg(F.min(precedence).alias("best"))
+    plain_words = F.when(~F.col("text").rlike(_LEGAL_WORDS), _words(F.col("text")))
+    scored = spread_join(notices.withColumn("plain_words", plain_words).drop("text"), matched, ["key"])
+    best = scored.where(_states_a_license()).groupBy("content").agg(F.min(precedence).alias("best"))
     stated = F.struct(
         F.coalesce("best.order", F.lit(0.0)).alias("order"),
         F.coalesce("best.license", F.lit(UNRECOGNISED)).alias("license"),

@@ -60,6 +60,30 @@ def test_headers_are_recognised_anywhere_in_a_text(spark):
     assert_same_rows(result.select("path", "license"), [(path, expected[text]) for _, path, text in rows])
 
 
+def test_every_template_is_found_as_the_only_notice_of_a_file(spark):
+    templates = list(enumerate(standard_templates(spark).collect()))
+    rows = [("r", f"{number}.txt", f"{prose(1)}\n{text}\n{prose(2)}") for number, (_, text) in templates]
+    result = scan_licenses(table(spark, rows, FILES), keep=("path",)).select("path", "license", "origin")
+    assert_same_rows(result, [(f"{number}.txt", name, "header") for number, (name, _) in templates])
+
+
+def test_scraps_of_a_template_count_only_if_they_name_the_licence(spark):
+    expected = {"Mit.": None, "version = 2": None, "January 2004": None, "GPL v3": "GPL-3.0", "MIT License": "MIT"}
+    rows = [("r", line, f"{prose(1)}\n{line}\n{prose(2)}") for line in expected] + [("other", "LICENSE", "MIT")]
+    result = scan_licenses(table(spark, rows, FILES), keep=("path",))
+    assert_same_rows(result.select("path", "license"), [*expected.items(), ("LICENSE", "MIT")])
+
+
+def test_the_given_templates_and_threshold_decide_what_is_a_notice(spark):
+    # The licence is made up for this test.
+    wording = "Jeder darf dieses Werk frei nutzen,\nsolange er den Urheber nennt."
+    faint = "den er Werk darf nennt jeder"
+    templates = table(spark, [("Frei", wording)], "license string, text string")
+    rows = [("r", "whole", f"{prose(1)}\n{wording}"), ("r", "faint", faint), ("r", "other", "code")]
+    result = scan_licenses(table(spark, rows, FILES), keep=("path",), templates=templates, min_cosine=0.2)
+    assert_same_rows(result.select("path", "license"), [("whole", "Frei"), ("faint", "Frei"), ("other", None)])
+
+
 def test_a_long_licence_file_has_its_first_licence_whatever_else_it_mentions(spark):
     # The clauses are made up for this test.
     mention = "See the GNU Affero General Public License, version 3."
