@@ -179,14 +179,16 @@ def _gate(templates: DataFrame, min_cosine: float) -> _Gate:
 
 
 def _excerpt(gate: _Gate) -> Column:
-    """What may state a file's licence: all of a licence file, and the legal sentences of any other."""
+    """What may state a file's licence: all of a licence file, and the legal passages of any other."""
     text = F.col("text")
-    legal = F.array_join(_legal_sentences(text, gate), "\n")
+    legal = F.array_join(_legal_passages(text, gate), "\n\n")
     return F.when(F.col("is_license_file"), text).when(gate.has_key_term(_terms(text)), legal)
 
 
-def _notices() -> Column:
-    """The parts of an `excerpt` to match: its `text` whole, in sentences, and in paragraphs from a `place` on."""
+def _notices(gate: _Gate) -> Column:
+    """The parts of an `excerpt` to match: its `text` whole, in sentences, in paragraphs from a `place` on, and
+    in legal passages. Passages are also matched in stretches, as further legal lines may adjoin a notice.
+    """
     excerpt, is_license_file = F.col("excerpt"), F.col("is_license_file")
 
     def notice(text: Column, place: Column | int = 0) -> Column:
@@ -203,19 +205,56 @@ def _notices() -> Column:
 
         return F.flatten(F.transform(paragraphs, runs_from))
 
+    def in_passages(stands_alone: Column) -> Column:
+        def parts(lines: Column) -> Column:
+            whole = F.array(F.array_join(lines, "\n"))
+            return F.when(F.size(lines) < 2, F.array()).when(stands_alone, _stretches(lines)).otherwise(whole)
+
+        passages = F.when(is_license_file, _legal_passages(excerpt, gate)).otherwise(F.split(excerpt, "\n\n"))
+        texts = F.flatten(F.transform(passages, lambda passage: let(F.split(passage, "\n"), parts)))
+        # Only its paragraphs tell which licence of a licence file comes first, so its passages rank after them.
+        place = F.when(is_license_file, F.length(excerpt)).otherwise(0)
+        return let(place, lambda at: F.transform(texts, lambda text: notice(text, at)))
+
     runs = F.when(is_license_file, let(F.split(excerpt, _BLANK_LINE), in_runs)).otherwise(F.array())
-    stands_alone = ~is_license_file | (F.size(_legal_sentences(excerpt)) <= _SHORT_FILE_SENTENCES)
-    return F.concat(F.array(notice(excerpt)), let(stands_alone, single), runs)
+    legal = F.array_compact(_legal_sentences(F.split(excerpt, _SENTENCE_END)))
+    stands_alone = ~is_license_file | (F.size(legal) <= _SHORT_FILE_SENTENCES)
+    pieces = let(stands_alone, lambda alone: F.concat(single(alone), in_passages(alone)))
+    return F.concat(F.array(notice(excerpt)), pieces, runs)
+
+
+def _stretches(lines: Column) -> Column:
+    """Texts of 2, 4, 8 and so on up to all of the `lines`, those of one length a quarter of it apart."""
+
+    def of_length(length: Column) -> Column:
+        last, step = F.greatest(F.size(lines) - length, F.lit(0)), F.ceil(length / 4).cast("int")
 
+        def stretch(start: Column) -> Column:
+            return F.array_join(F.transform(F.sequence(start, start + length - 1), lambda at: F.get(lines, at)), "\n")
 
-def _legal_sentences(text: Column, gate: _Gate | None = None) -> Column:
-    """The lines and sentences with a legal word or a template's wording, and those with one close by on both sides."""
+        return F.transform(F.sequence(F.lit(0), last + step - 1, step), lambda start: stretch(F.least(start, last)))
+
+    powers = F.sequence(F.lit(1), F.ceil(F.log2(F.size(lines))))
+    return F.flatten(F.transform(powers, lambda power: let(F.pow(2, power).cast("int"), of_length)))
+
+
+def _legal_passages(text: Column, gate: _Gate) -> Column:
+    """Each unbroken run of legal sentences, one to a line. Lines without a word or number don't break a run."""
+    worded = F.filter(F.split(text, _SENTENCE_END), lambda one: one.rlike(_TERM))
+    with_gaps = F.array_join(_legal_sentences(worded, gate), "\n", null_replacement="")
+    return F.split(F.btrim(with_gaps, F.lit("\n")), r"\n{2,}")
+
+
+def _legal_sentences(all_sentences: Column, gate: _Gate | None = None) -> Column:
+    """The sentences with a legal word or a template's wording, or with one close by on both sides. Others are null."""
 
     def chosen(sentences: Column, is_legal: Column) -> Column:
         def within_two(at: Column, direction: int) -> Column:
             return F.get(is_legal, at + direction) | F.get(is_legal, at + 2 * direction)
 
-        return F.filter(sentences, lambda _, at: is_legal[at] | (within_two(at, -1) & within_two(at, 1)))
+        return F.transform(
+            sentences, lambda one, at: F.when(is_legal[at] | (within_two(at, -1) & within_two(at, 1)), one)
+        )
 
     def of_sentences(sentences: Column) -> Column:
         def quotes_a_template(words: Column, at: Column) -> Column:
@@ -230,7 +269,7 @@ def _legal_sentences(text: Column, gate: _Gate | None = None) -> Column:
         marks = let(F.transform(sentences, _words), with_quotes) if gate else has_legal_word
         return let(marks, partial(chosen, sentences))
 
-    return let(F.split(text, _SENTENCE_END), of_sentences)
+    return let(all_sentences, of_sentences)
 
 
 def _words(text: Column) -> Column:
@@ -268,12 +307,12 @@ def _stated_licenses(read: DataFrame, templates: DataFrame, gate: _Gate, min_cos
     content = F.md5(F.concat(F.col("is_license_file").cast("string"), "excerpt"))
     files = read.where(F.col("is_license_file") | (F.col("excerpt") != "")).withColumn("content", content)
     distinct = files.select("content", "is_license_file", "excerpt").distinct()
-    admitted = F.filter(_notices(), lambda notice: gate.admits(notice["text"]))
+    admitted = F.filter(_notices(gate), lambda notice: gate.admits(notice["text"]))
     notices = distinct.select("content", "is_license_file", F.inline(admitted))
     notices = notices.withColumn("key", F.md5("text"))
     matched = match_templates(notices.select("key", "text").distinct(), templates).where(F.col("cosine") >= min_cosine)
     order = (-F.col("overlap")).alias("order")
-    precedence = F.struct(F.col("license") == PROPRIETARY, "place", order, "license", "cosine")
+    precedence = F.struct(F.col("license") == PROPRIETARY, "place", order, "license", -F.col("cosine"), "cosine")
     plain_words = F.when(~F.col("text").rlike(_LEGAL_WORDS), _words(F.col("text")))
     scored = spread_join(notices.withColumn("plain_words", plain_words).drop("text"), matched, ["key"])
     best = scored.where(_states_a_license()).groupBy("content").agg(F.min(precedence).alias("best"))

@@ -84,6 +84,22 @@ def test_the_given_templates_and_threshold_decide_what_is_a_notice(spark):
     assert_same_rows(result.select("path", "license"), [("whole", "Frei"), ("faint", "Frei"), ("other", None)])
 
 
+def test_a_header_is_found_beside_a_long_body_with_legal_words(spark):
+    body = "\n".join(f"The distribution {prose(n, 8)}" for n in range(150))
+    code = "\n".join(f"x{n} = {n}" for n in range(6))
+    layouts = ["{header}\n{code}\n{body}", "{header}\n{body}", "{body}\n{header}\n{body}"]
+    expected = {
+        layout.format(header=as_comment(text), code=code, body=body): name
+        for name, text in STANDARD_TEXTS.items()
+        for layout in layouts
+    }
+    expected |= {f"# Released under the GNU GPL\n# v3.\n{body}": "GPL-3.0", body: None}
+    rows = [("r", f"{number}.py", text) for number, text in enumerate(expected)]
+    rows.append(("other", "LICENSE", next(iter(expected))))
+    result = scan_licenses(table(spark, rows, FILES), keep=("path",))
+    assert_same_rows(result.select("path", "license"), [(path, expected[text]) for _, path, text in rows])
+
+
 def test_a_long_licence_file_has_its_first_licence_whatever_else_it_mentions(spark):
     # The clauses are made up for this test.
     mention = "See the GNU Affero General Public License, version 3."
