@@ -3,16 +3,19 @@
 Identifiers of a known form are the seeds. The words next to them become patterns, such as
 `reach me _`. A pattern is trusted if, over the whole corpus, its slot holds accepted identifiers more
 than ordinary words. Whatever else fills the slot is then accepted too, and supports further patterns.
+A name or a short token looks like an ordinary word, and is told from one by occurring mostly in such slots.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, islice
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.text import named
-from roamledger.llm.columns import carried, document_key, let, maybe_among, text_or_empty, with_carried
+from roamledger.llm.columns import carried, document_key, let, maybe_among, running, text_or_empty, with_carried
 from roamledger.llm.pii_forms import PHONE, form_spans, has_known_form
 from roamledger.llm.spans import masked, matches, span_of
 from roamledger.operators.combine import spread_join
@@ -20,12 +23,15 @@ from roamledger.sources.scratch import materialize
 
 LEARNED_KIND = "identifier"
 
-# What can fill a pattern's slot: a phone number, or a token with a digit, `@` or `_` in it.
+# What looks like an identifier: a phone number, or a token with a digit, `@` or `_` in it.
 # Single marks inside it, and single spaces between digits, don't end the token.
 _SLOT_FILLER = (
     rf"{PHONE.pattern}|(?<![\p{{L}}0-9@_.%+/-])(?=[\p{{L}}.%+/-]*+[0-9@_])"
     r"(?:[\p{L}0-9@_]|[.%+/-](?=[\p{L}0-9@_])|(?<=[0-9])\x20(?=[0-9]))++"
 )
+_TOKEN = rf"{_SLOT_FILLER}|\p{{L}}(?:[\p{{L}}\p{{M}}]|[.'-](?=\p{{L}}))*+"
+# Pieces tile a text, so that any value that doesn't begin or end inside a word is a run of them.
+_PIECE = r"(?s)[\p{L}\p{M}0-9]++|."
 _CONTEXT_CHARS = 60
 _PATTERN = ["side", "phrase"]
 
@@ -35,14 +41,16 @@ class BootstrapSettings:
     """A pattern is trusted from `min_confidence`, if `min_support` distinct accepted identifiers fill its slot.
 
     An ordinary word in the slot counts against a pattern in full, and an unknown identifier by `unknown_weight`.
-    `max_rounds` limits how many steps a discovery may lie from the seeds, against drift in meaning.
+    A token of only letters, or shorter than `min_length`, is an ordinary word unless it is a listed seed or
+    trusted slots hold a share of `min_confidence` of its occurrences.
+    `max_rounds`, if given, limits how many steps a discovery may lie from the seeds, against drift in meaning.
     """
 
     min_confidence: float = 0.5
     min_support: int = 3
     unknown_weight: float = 0.25
     min_length: int = 5
-    max_rounds: int = 5
+    max_rounds: int | None = None
 
 
 def find_personal_data(
@@ -57,7 +65,8 @@ def find_personal_data(
     """Each document's `known` spans (see `form_spans`) and its `learned` ones, by start.
 
     `seeds` may list further known identifiers in a column `value`. Those, and the discovered ones,
-    are marked wherever they occur. Null and empty texts have no spans, and long ones are read whole.
+    are marked wherever they occur, though not as part of a longer word. A seed may have several words.
+    Null and empty texts have no spans, and long ones are read whole.
     Ids may be null or repeated. Repeated rows each get their spans, but add no support to a pattern.
     """
     found = _with_spans(docs, id_column, text, keep, seeds, settings)
@@ -90,16 +99,8 @@ def bootstrap(graph: DataFrame, settings: BootstrapSettings) -> DataFrame:
     """
     seeds = graph.where("is_seed").select("value", F.lit(1.0).alias("confidence")).distinct()
     accepted, n_accepted = seeds, seeds.count()
-    for_it, all_fills = F.sum(F.col("fills") * F.col("confidence")), F.max("all_fills")
-    against = F.max("occurrences") - all_fills + settings.unknown_weight * (all_fills - for_it)
-    share = for_it / (for_it + against + 1)
-    for _ in range(settings.max_rounds if n_accepted else 0):
-        trusted = (
-            spread_join(graph, accepted, ["value"])
-            .groupBy(*_PATTERN)
-            .agg(F.round(share, 12).alias("trust"), F.count("*").alias("support"))
-            .where((F.col("trust") >= settings.min_confidence) & (F.col("support") >= settings.min_support))
-        )
+    for _ in islice(count(), settings.max_rounds if n_accepted else 0):
+        trusted = _trusted_patterns(graph, accepted, settings)
         discovered = (
             spread_join(graph.where(~F.col("is_seed")), trusted, _PATTERN)
             .groupBy("value")
@@ -112,6 +113,18 @@ def bootstrap(graph: DataFrame, settings: BootstrapSettings) -> DataFrame:
     return accepted
 
 
+def _trusted_patterns(graph: DataFrame, accepted: DataFrame, settings: BootstrapSettings) -> DataFrame:
+    for_it, all_fills = F.sum(F.col("fills") * F.col("confidence")), F.max("all_fills")
+    against = F.max("occurrences") - all_fills + settings.unknown_weight * (all_fills - for_it)
+    share = for_it / (for_it + against + 1)
+    return (
+        spread_join(graph, accepted, ["value"])
+        .groupBy(*_PATTERN)
+        .agg(F.round(share, 12).alias("trust"), F.count("*").alias("support"))
+        .where((F.col("trust") >= settings.min_confidence) & (F.col("support") >= settings.min_support))
+    )
+
+
 def _with_spans(
     docs: DataFrame,
     id_column: str,
@@ -122,7 +135,14 @@ def _with_spans(
 ) -> DataFrame:
     rows = docs.select(carried(keep), document_key(id_column, text).alias("document"), named(text).alias("text"))
     mentions = materialize(_mentions(rows, seeds, settings), "identifier_mentions")
-    accepted = bootstrap(materialize(_pattern_graph(rows, mentions, settings), "pattern_graph"), settings)
+    while True:
+        graph = materialize(_pattern_graph(rows, mentions, settings), "pattern_graph")
+        accepted = bootstrap(graph, settings)
+        trusted = materialize(_trusted_patterns(graph, accepted, settings), "trusted_patterns")
+        if trusted.isEmpty() or (names := _new_names(rows, trusted, mentions, settings)).isEmpty():
+            break
+        further = _mentions_of(rows, names).withColumn("is_seed", F.col("has_form"))
+        mentions = materialize(mentions.unionByName(further), "identifier_mentions")
     formless = mentions.where(~F.col("has_form"))
     identifiers = accepted.select("value").union(formless.where("is_seed").select("value")).distinct()
     learned = (
@@ -139,42 +159,141 @@ def _context_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
+def _context(before: Column, after: Column) -> list[Column]:
+    reach = F.lit(_CONTEXT_CHARS)
+    return [
+        F.slice(F.reverse(_context_words(F.right(before, reach))), 1, 2).alias("leftwards"),
+        F.slice(_context_words(F.left(after, reach)), 1, 2).alias("rightwards"),
+    ]
+
+
+def _described(places: DataFrame) -> DataFrame:
+    """Each `mention` as a span and a value, with the words on both sides of it."""
+    mention = F.col("mention")
+    return places.select(
+        "document",
+        span_of(LEARNED_KIND, mention).alias("span"),
+        mention["value"].alias("value"),
+        has_known_form(mention["value"]).alias("has_form"),
+        *_context(mention["before"], mention["after"]),
+    )
+
+
 def _mentions(rows: DataFrame, seeds: DataFrame | None, settings: BootstrapSettings) -> DataFrame:
-    """Every place where something could fill a slot, with the words on both sides of it."""
-    mention, reach = F.col("mention"), F.lit(_CONTEXT_CHARS)
-    mentions = (
+    """Every place where something looks like an identifier or is a listed seed."""
+    mentions = _described(
         rows.where(F.col("text").rlike("[0-9@_]"))
         .select("document", F.explode(matches(F.col("text"), _SLOT_FILLER)).alias("mention"))
-        .where(F.length(mention["value"]) >= settings.min_length)
-        .select(
-            "document",
-            span_of(LEARNED_KIND, mention).alias("span"),
-            mention["value"].alias("value"),
-            has_known_form(mention["value"]).alias("has_form"),
-            F.slice(F.reverse(_context_words(F.right(mention["before"], reach))), 1, 2).alias("leftwards"),
-            F.slice(_context_words(F.left(mention["after"], reach)), 1, 2).alias("rightwards"),
-        )
+        .where(F.length("mention.value") >= settings.min_length)
     )
     if seeds is None:
         return mentions.withColumn("is_seed", F.col("has_form"))
-    listed = seeds.select("value", F.lit(True).alias("is_seed")).distinct()
+    listed = seeds.select(F.col("value").cast("string"), F.lit(True).alias("is_seed"))
+    listed = listed.where(F.col("value").rlike(r"\S")).distinct()
+    mentions = materialize(mentions, "token_mentions")
+    further = spread_join(_mentions_of(rows, listed), mentions, ["document", "span"], "left_anti")
+    mentions = mentions.unionByName(further)
     return spread_join(mentions, listed, ["value"], "left").withColumn("is_seed", F.coalesce("is_seed", "has_form"))
 
 
-def _pattern_graph(rows: DataFrame, mentions: DataFrame, settings: BootstrapSettings) -> DataFrame:
-    """The input of `bootstrap`, without the patterns that would fail even if all their values were accepted."""
+def _pieces(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PIECE), 0)
+
+
+def _joined(pieces: Column, first: Column, last: Column) -> Column:
+    return F.array_join(F.transform(F.sequence(first, last), lambda at: F.get(pieces, at)), "")
+
+
+def _occurrences(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each occurrence of a wanted `value`, and of some others, as its `document` and its `first` and `last` piece."""
+    sizes = [size for (size,) in wanted.select(F.size(_pieces("value"))).distinct().collect()]
+
+    def runs(pieces: Column) -> Column:
+        def run(first: Column, last: Column) -> Column:
+            value = F.when(last < F.size(pieces), _joined(pieces, first, last))
+            return F.struct(first.alias("first"), last.alias("last"), value.alias("value"))
+
+        return F.transform(pieces, lambda _, at: run(at, at + F.col("size") - 1))
+
+    sized = rows.select("document", "text", F.explode(F.lit(sizes).cast("array<int>")).alias("size"))
+    return maybe_among(sized.select("document", F.inline(let(_pieces("text"), runs))), wanted, "value")
+
+
+def _mentions_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every place where a wanted `value` stands, whatever it looks like."""
+
+    def located(pieces: Column, ends: Column) -> Column:
+        def mention(hit: Column) -> Column:
+            first, last = hit["first"], hit["last"]
+            before = _joined(pieces, first - _CONTEXT_CHARS, first - 1)
+            after = _joined(pieces, last + 1, last + _CONTEXT_CHARS)
+            return F.struct(
+                (ends[last] - F.length(hit["value"])).alias("start"),
+                ends[last].alias("end"),
+                hit["value"].alias("value"),
+                F.element_at(F.split(before, _SLOT_FILLER), -1).alias("before"),
+                F.split(after, _SLOT_FILLER)[0].alias("after"),
+            )
+
+        return F.transform("hits", mention)
+
+    def of_pieces(pieces: Column) -> Column:
+        return let(running(F.transform(pieces, lambda one: F.length(one)), add), lambda ends: located(pieces, ends))
+
+    hits = (
+        spread_join(_occurrences(rows, wanted), wanted.select("value"), ["value"])
+        .groupBy("document")
+        .agg(F.collect_set(F.struct("first", "last", "value")).alias("hits"))
+    )
+    hits = materialize(hits, "value_hits")
+    holders = spread_join(maybe_among(rows, hits, "document"), hits, ["document"])
+    return _described(holders.select("document", F.explode(let(_pieces("text"), of_pieces)).alias("mention")))
+
+
+def _new_names(rows: DataFrame, trusted: DataFrame, mentions: DataFrame, settings: BootstrapSettings) -> DataFrame:
+    """Each token `value` without a mention so far, of whose occurrences enough lie in trusted slots."""
+
+    def with_neighbours(tokens: Column) -> Column:
+        def word(at: Column) -> Column:
+            return F.when(~F.get(tokens, at).rlike("[0-9@_]"), F.get(tokens, at))
+
+        def placed(token: Column, at: Column) -> Column:
+            before = F.when(word(at - 1).isNotNull(), F.concat_ws(" ", word(at - 2), word(at - 1)))
+            after = F.when(word(at + 1).isNotNull(), F.concat_ws(" ", word(at + 1), word(at + 2)))
+            return F.struct(token.alias("value"), before.alias("before"), after.alias("after"))
+
+        return F.transform(tokens, placed)
+
+    holders = maybe_among(rows, maybe_among(_phrases(rows), trusted, "phrase"), "document")
+    tokens = holders.select(F.inline(let(F.regexp_extract_all("text", F.lit(_TOKEN), 0), with_neighbours)))
+    tokens = tokens.select("value", *_context(F.col("before"), F.col("after")))
+    slots = tokens.withColumn("place", F.monotonically_increasing_id()).select("value", "place", F.inline(_around()))
+    fillers = spread_join(slots, trusted, _PATTERN).groupBy("value").agg(F.count_distinct("place").alias("in_slots"))
+    fillers = materialize(fillers.join(mentions.select("value").distinct(), "value", "left_anti"), "plain_fillers")
+    if fillers.isEmpty():
+        return fillers
+    counted = fillers.join(_occurrences(rows, fillers).groupBy("value").count(), "value")
+    return materialize(counted.where(F.col("in_slots") >= settings.min_confidence * F.col("count")), "new_names")
+
+
+def _around() -> Column:
+    """The patterns whose slot lies between `leftwards` and `rightwards`."""
 
     def pattern(side: str, phrase: Column) -> Column:
         return F.struct(F.lit(side).alias("side"), phrase.alias("phrase"))
 
     space = F.lit(" ")
-    around = F.array(
+    return F.array(
         pattern("left", F.get("leftwards", 0)),
         pattern("left", F.concat(F.get("leftwards", 1), space, F.get("leftwards", 0))),
         pattern("right", F.concat(F.get("rightwards", 0), space, F.get("rightwards", 1))),
     )
+
+
+def _pattern_graph(rows: DataFrame, mentions: DataFrame, settings: BootstrapSettings) -> DataFrame:
+    """The input of `bootstrap`, without the patterns that would fail even if all their values were accepted."""
     edges = (
-        mentions.select("value", "is_seed", F.inline(around))
+        mentions.select("value", "is_seed", F.inline(_around()))
         .where(F.col("phrase").isNotNull())
         .groupBy(*_PATTERN, "value", "is_seed")
         .agg(F.count("*").alias("fills"))
@@ -191,10 +310,12 @@ def _pattern_graph(rows: DataFrame, mentions: DataFrame, settings: BootstrapSett
 
 def _phrase_counts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """How often each wanted `phrase` of one or two words occurs in the whole corpus."""
+    return maybe_among(_phrases(rows), wanted, "phrase").groupBy("phrase").count()
+
 
+def _phrases(rows: DataFrame) -> DataFrame:
     def phrases(words: Column) -> Column:
         pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
         return F.concat(words, pairs)
 
-    every_phrase = rows.select(F.explode(let(_context_words(F.col("text")), phrases)).alias("phrase"))
-    return maybe_among(every_phrase, wanted, "phrase").groupBy("phrase").count()
+    return rows.select("document", F.explode(let(_context_words(F.col("text")), phrases)).alias("phrase"))

@@ -4,7 +4,7 @@ import hashlib
 import re
 
 from roamledger.llm import queries
-from roamledger.llm.pii import BootstrapSettings, find_personal_data, mask_personal_data
+from roamledger.llm.pii import BootstrapSettings, bootstrap, find_personal_data, mask_personal_data
 from tests.llm.corpus import given_rows, listed, prose, stored, table
 from tests.support import assert_same_rows
 
@@ -79,6 +79,28 @@ def test_listed_seeds_teach_a_new_kind(spark):
     assert learned_values(spark, [f"{code} was admitted" for code in codes], seeds=seeds) == codes
 
 
+def test_listed_seeds_are_marked_whatever_they_look_like(spark):
+    values = ["Zorv", "k9", "Ila van Quen", "@bo"]
+    seeds = table(spark, [(value,) for value in [*values, "", " "]], "value string")
+    texts = ["𠮷 Zorv's dog is k9.", "Ask Ila van Quen (@bo)", "Zorvian k99 Ila van", None]
+    assert learned_values(spark, texts, seeds=seeds) == sorted(values)
+
+
+def test_names_in_trusted_slots_are_discovered_and_teach_further_patterns(spark):
+    names = ["zorv", "Ila-Quen", "k9", "brulm"]
+    texts = [f"reach me user{number}@example.org" for number in range(12)] + [f"reach me {name}." for name in names]
+    texts += [f"My pager {name}" for name in names] + ["my pager plim", "It was plim"]
+    texts += ["reach me tomorrow", *["It rains tomorrow"] * 3]
+    assert learned_values(spark, texts) == sorted(names * 2 + ["plim"] * 2)
+
+
+def test_rounds_go_on_until_nothing_new_is_accepted(spark):
+    chain = [("left", f"p{n}", f"v{n + step}", n + step == 0, 50, 100, 100) for n in range(7) for step in (0, 1)]
+    schema = "side string, phrase string, value string, is_seed boolean, fills long, occurrences long, all_fills long"
+    accepted = bootstrap(table(spark, chain, schema), BootstrapSettings(min_support=1))
+    assert_same_rows(accepted.select("value"), [(f"v{n}",) for n in range(8)])
+
+
 def test_masking_merges_overlaps_and_changes_nothing_else(spark):
     cases = [
         (1, "𠮷 a@b.org, 10.0.0.1 é", "𠮷 [EMAIL], [IP] é"),
