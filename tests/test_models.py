@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from roamledger.models import arima, seasonal
+from roamledger.models import arima, forest, seasonal
 from roamledger.models.forest import UNLIMITED_DEPTH, TreeRules, eliminate_features, tree_predictions
 from roamledger.models.settings import DEFAULT_FORECAST, ForecastSettings
 
@@ -93,6 +93,36 @@ def test_elimination_drops_the_weakest_first_and_equals_refitting_without_it():
     assert dropped == [3, 2, 1, 0]
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_elimination_leaves_out_splits_that_cannot_change_its_results(monkeypatch, seed):
+    x, y = sample(200, seed)
+    x, split = np.column_stack([x[:, :3], np.random.default_rng(9).random(len(y))]), forest._split
+
+    def eliminate(queries):
+        nodes = []
+
+        def counted(problem, level, *others, **named):
+            nodes.append(len(level.sizes))
+            return split(problem, level, *others, **named)
+
+        monkeypatch.setattr(forest, "_split", counted)
+        rounds = eliminate_features(x, y, queries, 100, np.random.default_rng(3))
+        return [(by_tree[:, :2].tolist(), weakest) for by_tree, weakest in rounds], sum(nodes)
+
+    # The training rows reach every node, so predicting them all takes complete trees.
+    (results, splits), (complete_results, all_splits) = eliminate(x[:2]), eliminate(x)
+    assert results == complete_results
+    assert splits < all_splits / 2
+
+
+@pytest.mark.parametrize("rules", KINDS)
+def test_a_series_too_long_for_narrow_sort_keys_is_split_rightly(rules):
+    signal = np.random.default_rng(0).permutation(70_000)
+    x, queries = np.column_stack([signal, signal]), np.array([[59_900, 59_900], [60_100, 60_100]])
+    (by_tree,) = tree_predictions(x, 1.0 * (signal > 60_000), queries, rules, 2, [1], np.random.default_rng(1))
+    assert by_tree.tolist() == [[0, 1], [0, 1]]
+
+
 @pytest.mark.parametrize("rules", KINDS)
 def test_a_constant_target_is_predicted_exactly(rules):
     x, _ = sample(40)
