@@ -64,35 +64,68 @@ def prorated(cycles: DataFrame, days: str, terms: DataFrame) -> DataFrame:
     return spread_join(cycles, terms, ["product_id"]).withColumns(package_value(packages))
 
 
-def cycle_summary(cards: DataFrame, current: DataFrame, carried: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """One row per run date and product with a current cycle, holding all that billing needs.
+def cycle_summary(
+    cards: DataFrame, current: DataFrame, carried: DataFrame, run_dates: Sequence[date], terms: DataFrame
+) -> DataFrame:
+    """One row per run date and product of `terms` with a current cycle, holding all that billing needs.
 
     `cycle_class` tells how the product is billed. For few cycles, `first_cycle` and `last_cycle` are
     all there are, with `distinct_cards` between them. For many, the month accrues the cycles that cover
     the run date and the tails carried in: `accrued_cards` and `card_days` sum them, and `accrued_cycles`
     counts those with a day.
+
+    Cycles are first summed per stretch of run dates that they cover, of which a month has a bounded number.
+    A product is repeated for the run dates last, so nothing is sorted or joined once per run date.
     """
     distinct_cards = cards.groupBy("product_id").agg(F.count_distinct("imsi").alias("distinct_cards"))
     cycles = stack(current.withColumn("is_current", F.lit(True)), carried.withColumn("is_current", F.lit(False)))
-    is_current = F.col("is_current")
-    accrues = ~is_current | F.col("run_date").between(date_of("cycle_time"), date_of("cycle_end_time"))
-    accrued_days = F.when(accrues, F.coalesce("active_days", "tail_days"))
+    is_current, days = F.col("is_current"), F.coalesce("active_days", "tail_days")
+    since = F.greatest(F.when(is_current, date_of("cycle_time")), F.lit(min(run_dates)))
+    until = F.least(F.when(is_current, date_of("cycle_end_time")), F.lit(max(run_dates)))
     cycle = F.when(is_current, F.struct("cycle_time", "cycle_end_time", "cards"))
-    has_few = F.col("cycle_count") <= MAX_FEW_CYCLES
-    return (
-        cycles.withColumn("run_date", _each_of(run_dates))
-        .groupBy("run_date", "product_id")
+    products = (
+        cycles.groupBy("product_id", since.alias("since"), until.alias("until"))
         .agg(
             F.count_if(is_current).alias("cycle_count"),
             F.min(cycle).alias("first_cycle"),
             F.max(cycle).alias("last_cycle"),
-            F.count_if(accrued_days > 0).alias("accrued_cycles"),
-            F.sum(F.when(accrues, F.col("cards"))).alias("accrued_cards"),
-            F.sum(accrued_days * F.col("cards")).alias("card_days"),
+            F.count_if(days > 0).alias("cycles"),
+            F.sum("cards").alias("cards"),
+            F.sum(days * F.col("cards")).alias("card_days"),
+        )
+        .groupBy("product_id")
+        .agg(
+            F.sum("cycle_count").alias("cycle_count"),
+            F.min("first_cycle").alias("first_cycle"),
+            F.max("last_cycle").alias("last_cycle"),
+            F.collect_list(F.struct("since", "until", "cycles", "cards", "card_days")).alias("stretches"),
         )
         .where(F.col("cycle_count") > 0)
-        .withColumn("cycle_class", F.when(has_few, FEW_CYCLES).otherwise(MANY_CYCLES))
-        .join(distinct_cards, "product_id", "left")
+    )
+    accruing = F.filter("stretches", lambda stretch: F.col("run_date").between(stretch["since"], stretch["until"]))
+
+    def accrued(name: str) -> Column:
+        return F.aggregate(F.col("accruing")[name], F.lit(0).cast("bigint"), lambda total, part: total + part)
+
+    accrues, has_few = F.size("accruing") > 0, F.col("cycle_count") <= MAX_FEW_CYCLES
+    return (
+        products.join(distinct_cards, "product_id", "left")
+        .join(terms, "product_id")
+        .withColumn("run_date", _each_of(run_dates))
+        .withColumn("accruing", accruing)
+        .select(
+            "product_id",
+            "run_date",
+            "cycle_count",
+            "first_cycle",
+            "last_cycle",
+            accrued("cycles").alias("accrued_cycles"),
+            F.when(accrues, accrued("cards")).alias("accrued_cards"),
+            F.when(accrues, accrued("card_days")).alias("card_days"),
+            F.when(has_few, FEW_CYCLES).otherwise(MANY_CYCLES).alias("cycle_class"),
+            "distinct_cards",
+            *terms.drop("product_id").columns,
+        )
     )
 
 
@@ -112,18 +145,18 @@ def purchased_traffic(summary: DataFrame) -> DataFrame:
     )
 
 
-def package_charges(summary: DataFrame) -> DataFrame:
+def package_charges(summary: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """What the month's packages cost, from a `cycle_summary` joined with product terms.
 
     A product with few cycles has a row for each, described by `cycle`; one with many has a single
-    row. Charges that buy no traffic are left out.
+    row. Charges that buy no traffic are left out. `per` names further keys to keep, such as `run_date`.
     """
     batches = F.when(_has_few_cycles(), F.array_distinct(F.array("first_cycle", "last_cycle")))
     return (
         summary.withColumn("cycle", F.explode_outer(batches))
         .withColumns(package_value(_packages(F.col("cycle.cards"))))
         .where(F.col("traffic_gb") > 0)
-        .select("run_date", "product_id", "cycle_class", "cycle", "accrued_cycles", "traffic_gb", "cost_usd")
+        .select(*per, "product_id", "cycle_class", "cycle", "accrued_cycles", "traffic_gb", "cost_usd")
     )
 
 

@@ -74,16 +74,17 @@ def network_usage_as_seen(records: DataFrame, first_run: date, last_run: date) -
     )
 
 
-def country_usage(usage: DataFrame, networks: DataFrame, billable: DataFrame) -> DataFrame:
+def country_usage(usage: DataFrame, networks: DataFrame, billable: DataFrame, tasks: int | None = None) -> DataFrame:
     """`network_usage` of the billable products, regrouped from mcc to country_code.
 
-    Usage counts once for each row that `networks` has for its mcc.
+    Usage counts once for each row that `networks` has for its mcc. The products are dealt over so many
+    `tasks`, or as many as Spark sees fit.
     """
+    located = usage.join(networks.select("mcc", "country_code"), "mcc")
+    # One shuffle serves the join with the catalogue, this sum and the per-product windows.
+    by_product = located.repartition(tasks, "product_id") if tasks else located.repartition("product_id")
     return (
-        usage.join(networks.select("mcc", "country_code"), "mcc")
-        # One shuffle serves the join with the catalogue, this sum and the per-product windows.
-        .repartition("product_id")
-        .join(billable.select("product_id"), "product_id")
+        by_product.join(billable.select("product_id"), "product_id")
         .groupBy(*PRODUCT_RUN, "country_code", "is_local")
         .agg(F.sum("usage_gb").alias("usage_gb"))
     )

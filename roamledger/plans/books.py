@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from roamledger.functions.dates import Month, day_before, days_between
 from roamledger.operators import cycles, usage
 from roamledger.operators.products import product_terms
+from roamledger.operators.tasks import task_count
 from roamledger.rules import DEFAULT_RULES, BillingRules
 from roamledger.sources.scratch import materialize
 from roamledger.sources.tables import SourceTables
@@ -70,14 +71,25 @@ class MonthBooks:
     @cached_property
     def cycle_summary(self) -> DataFrame:
         """The cycle summary of the billable products, with their terms."""
-        summary = cycles.cycle_summary(self.cycle_cards, self.current_cycles, self.carried_cycles, self.run_dates)
-        summary = summary.join(self.billable_terms, "product_id")
-        return materialize(summary, "cycle_summary") if self.store_cycles else summary
+        summary = cycles.cycle_summary(
+            self.cycle_cards, self.current_cycles, self.carried_cycles, self.run_dates, self.billable_terms
+        )
+        return self.by_product_run(materialize(summary, "cycle_summary") if self.store_cycles else summary)
 
     @cached_property
     def purchased(self) -> DataFrame:
         return cycles.purchased_traffic(self.cycle_summary)
 
+    def by_product_run(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows of a range of run dates over all tasks, by run date and product.
+
+        A product's rows differ little from day to day, and compress so well that Spark would take them for
+        few. It would then merge their tasks or broadcast them, and a task would hold a large share.
+        """
+        if not self._range_tasks:
+            return rows
+        return rows.repartition(self._range_tasks, *usage.PRODUCT_RUN).hint("merge")
+
     def network_usage(self, *, on_time_only: bool = False) -> DataFrame:
         """The month's usage per network: of all records, or of those received before the run date."""
         records = self.tables["usage_records"]
@@ -89,7 +101,8 @@ class MonthBooks:
         """Billable usage per country, of all the month's records unless `network_usage` is given."""
         if network_usage is None:
             network_usage = self.network_usage()
-        return usage.country_usage(network_usage, self.tables["network_countries"], self.billable_terms)
+        networks = self.tables["network_countries"]
+        return usage.country_usage(network_usage, networks, self.billable_terms, self._range_tasks)
 
     def allocated_traffic(self, network_usage: DataFrame | None = None) -> DataFrame:
         return usage.allocate_traffic(usage.credited_usage(self.country_usage(network_usage)), self.purchased)
@@ -98,6 +111,10 @@ class MonthBooks:
         allocated = self.allocated_traffic(network_usage)
         return usage.snapshot_rows(allocated, self.tables["network_countries"], self.rules)
 
+    @property
+    def _range_tasks(self) -> int | None:
+        return task_count(self.tables.spark) if len(self.run_dates) > 1 else None
+
 
 def books_by_month(
     tables: SourceTables, first_run: date, last_run: date, rules: BillingRules, *, store_cycles: bool = False

@@ -41,7 +41,8 @@ class Costing:
 
     @cached_property
     def regular(self) -> DataFrame:
-        return costs.regular_cost(cycles.package_charges(self.books.cycle_summary), self.books.rules, self._per)
+        charges = cycles.package_charges(self.books.cycle_summary, self._per)
+        return costs.regular_cost(charges, self.books.rules, self._per)
 
     @cached_property
     def split(self) -> DataFrame:
@@ -71,7 +72,8 @@ class Costing:
 
     @property
     def _dated_snapshot(self) -> DataFrame:
-        return self.snapshot.withColumn("run_date", F.date_add(F.make_date("snap_year", "snap_month", "snap_day"), 1))
+        run_date = F.date_add(F.make_date("snap_year", "snap_month", "snap_day"), 1)
+        return self.books.by_product_run(self.snapshot.withColumn("run_date", run_date))
 
 
 class ClosedDay(NamedTuple):

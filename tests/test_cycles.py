@@ -6,7 +6,7 @@ from roamledger.operators import costs, cycles
 from roamledger.plans.books import MonthBooks
 from roamledger.rules import BillingRules
 from tests.rows import cards, ended, product
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured, task_metrics
 
 RUN_DATE = date(2025, 3, 21)
 
@@ -82,3 +82,25 @@ def test_accrual_splits_a_cycle_by_the_length_of_each_month(tables_of):
             ("p", date(2025, 2, 1), 1, 14, 5.0, 10.0),
         ],
     )
+
+
+def test_a_range_of_run_dates_equals_its_single_days_and_shuffles_only_its_result_per_day(spark, tables_of):
+    names = [str(number) for number in range(50)]
+    spans = [("2025-02-04", "2025-03-03"), ("2025-03-10 08:00", "2025-03-12 08:00"), ("2025-03-21", "2025-04-20")]
+    tables = tables_of(
+        sim_products=map(product, names),
+        cycle_history=[ended("old", "0", "2025-02-11", "2025-03-11")],
+        **cards(*((f"{name} {start}", name, start, end) for name in names for start, end in spans)),
+    )
+
+    def summary_of(books):
+        rows = []
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            tasks = task_metrics(spark, lambda: rows.extend(books.cycle_summary.collect()))
+        return rows, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+    of_month, shuffled = summary_of(MonthBooks(tables, date(2025, 3, 31), first_run_date=date(2025, 3, 1)))
+    for day in (date(2025, 3, 4), date(2025, 3, 12), RUN_DATE):
+        of_day, shuffled_for_day = summary_of(MonthBooks(tables, day))
+        assert_same_rows([row for row in of_month if row.run_date == day], of_day)
+        assert shuffled <= shuffled_for_day + len(of_month)
