@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.dates import Month, hour_of, midnight
 from roamledger.functions.numbers import BYTES_PER_GB, record_gb
-from roamledger.operators.combine import spread_join, stack
+from roamledger.operators.combine import spread_join, stack, without_copies
 from roamledger.operators.intervals import FEW_SPANS, with_covering_labels
 from roamledger.operators.running import LARGE_GROUP_ROWS, with_running_total
 from roamledger.operators.usage import filed_in
@@ -150,7 +150,8 @@ def billing_findings(
     )
     mentions = stack(billing, current.select("imsi"), history.select("imsi"))
     known_cards = mentions.groupBy("imsi").agg(F.collect_set("product_id").alias("card_products"))
-    covered = with_covering_labels(records.distinct(), cycles, "imsi", _micros("start_time"), few_cycles)
+    distinct = without_copies(records, "record_id")
+    covered = with_covering_labels(distinct, cycles, "imsi", _micros("start_time"), few_cycles, known_cards)
 
     labels, billed = F.col("labels"), F.col("billed_products")
     of_latest = F.when(F.array_contains(labels["is_latest"], True), F.col("card_products")).otherwise(F.array())
@@ -162,11 +163,8 @@ def billing_findings(
         .when(F.size(billed) > 1, "several_products")
         .otherwise(MATCHED)
     )
-    return (
-        spread_join(covered, known_cards, ["imsi"], "left")
-        .withColumn("billed_products", F.sort_array(F.array_union(F.array_compact(labels["product_id"]), of_latest)))
-        .select(*records.columns, finding.alias("finding"), billed)
-    )
+    products = F.sort_array(F.array_union(F.array_compact(labels["product_id"]), of_latest))
+    return covered.withColumn("billed_products", products).select(*records.columns, finding.alias("finding"), billed)
 
 
 def _micros(time: str) -> Column:

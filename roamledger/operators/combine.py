@@ -13,6 +13,8 @@ from roamledger.sources.scratch import materialize
 # About how many rows one cell of a full outer join may produce.
 ROWS_PER_CELL = 4096
 _MAX_BROADCAST_KEYS = 10_000
+# The bitmap of repeated keys has at most so many words of 64 bits, however large the table is.
+_BITMAP_WORDS = 2**19
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -31,6 +33,24 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
+def without_copies(rows: DataFrame, key: str, bitmap_words: int = _BITMAP_WORDS) -> DataFrame:
+    """The distinct rows of a stored table in which few rows share their `key`.
+
+    Only the keys are shuffled to find the repeated ones, which are marked in a bitmap of bounded size.
+    A row whose bit is clear has no copy and stays where it is. The others are compared whole, so keys
+    that share a bit cost some shuffling but never a row.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(bitmap_words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
+    bitmap = materialize(repeated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")), "repeated_keys")
+    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    may_repeat = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    single, doubtful = (marked.where(condition).select(*rows.columns) for condition in (~may_repeat, may_repeat))
+    return single.union(doubtful.distinct())
+
+
 def outer_merge(
     left: DataFrame,
     right: DataFrame,

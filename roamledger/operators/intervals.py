@@ -10,7 +10,12 @@ FEW_SPANS = 200
 
 
 def with_covering_labels(
-    points: DataFrame, spans: DataFrame, key: str, position: Column, few_spans: int = FEW_SPANS
+    points: DataFrame,
+    spans: DataFrame,
+    key: str,
+    position: Column,
+    few_spans: int = FEW_SPANS,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each of the distinct `points` the distinct `labels` of its key's spans that cover its `position`.
 
@@ -18,6 +23,9 @@ def with_covering_labels(
     bound it covers nothing. The spans of an ordinary key travel to its points as one short array. Those of a
     key with more than `few_spans` are cut into aligned cells whose sizes are powers of two, and a point looks
     up its one cell of each size. Either way no point meets many spans, and the result is the same.
+
+    `details` has at most one row per key. Its other columns are added too, as by a left join, but travel
+    with the spans, so that the points are shuffled once.
     """
     spans = spans.where(F.col("since") < F.col("until"))
     crowded = materialize(spans.groupBy(key).count().where(F.col("count") > few_spans).select(key), "crowded_keys")
@@ -26,16 +34,22 @@ def with_covering_labels(
         return spread_join(rows, crowded, [key], how).select(*rows.columns)
 
     if crowded.isEmpty():
-        return _by_array(points, spans, key, position)
-    ordinary = _by_array(of_keys(points, "left_anti"), of_keys(spans, "left_anti"), key, position)
-    return ordinary.unionByName(_by_cells(of_keys(points, "left_semi"), of_keys(spans, "left_semi"), key, position))
+        return _by_array(points, spans, key, position, details)
+    ordinary = _by_array(of_keys(points, "left_anti"), of_keys(spans, "left_anti"), key, position, details)
+    of_crowded = _by_cells(of_keys(points, "left_semi"), of_keys(spans, "left_semi"), key, position)
+    if details is not None:
+        of_crowded = spread_join(of_crowded, of_keys(details, "left_semi"), [key], "left")
+    return ordinary.unionByName(of_crowded)
 
 
-def _by_array(points: DataFrame, spans: DataFrame, key: str, position: Column) -> DataFrame:
+def _by_array(points: DataFrame, spans: DataFrame, key: str, position: Column, details: DataFrame | None) -> DataFrame:
     listed = spans.groupBy(key).agg(F.collect_list(F.struct("since", "until", "label")).alias("spans"))
+    if details is not None:
+        listed = listed.join(details, key, "full")
     covering = F.filter("spans", lambda span: (span["since"] <= position) & (position < span["until"]))
     labels = F.coalesce(F.array_distinct(covering["label"]), F.array())
-    return spread_join(points, listed, [key], "left").select(*points.columns, labels.alias("labels"))
+    added = [labels.alias("labels"), *listed.drop(key, "spans").columns]
+    return spread_join(points, listed, [key], "left").select(*points.columns, *added)
 
 
 def _by_cells(points: DataFrame, spans: DataFrame, key: str, position: Column) -> DataFrame:

@@ -63,6 +63,10 @@ def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict
     return [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics(spark, action))
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write one Parquet file in a source table's schema. Columns that a row lacks are null."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roamledger.operators import combine
-from roamledger.operators.combine import outer_merge
+from roamledger.operators.combine import outer_merge, without_copies
 from roamledger.operators.components import connected_groups
 from roamledger.operators.intervals import with_covering_labels
 from roamledger.operators.running import large_groups, with_running_total
@@ -77,3 +77,11 @@ def test_covering_labels_equal_a_range_join_for_crowded_and_ordinary_keys(spark)
         for key, at in points
     ]
     assert_same_rows(found.withColumn("labels", F.sort_array("labels")), expected)
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 1000])
+def test_without_copies_equals_distinct_however_many_keys_share_a_bit(spark, bitmap_words):
+    rng = random.Random(4)
+    values = [(rng.randrange(600), rng.choice(["a", "b", None])) for _ in range(300)]
+    rows = spark.createDataFrame([*values, (None, "a"), (None, "a"), (None, "b")], "id bigint, value string")
+    assert_same_rows(without_copies(rows, "id", bitmap_words), rows.distinct())

@@ -7,7 +7,7 @@ from roamledger.operators.cards import billing_findings, usage_per_cycle
 from roamledger.plans.reconciliation import EXCEPTION_TABLE, reconcile_usage
 from roamledger.queries import usage
 from tests.rows import GB, NETWORKS, at, cards, ended, product, record
-from tests.support import assert_same_rows, data_folder, executed_plan
+from tests.support import assert_same_rows, configured, data_folder, executed_plan, shuffled_bytes
 
 
 @pytest.mark.parametrize("busy_rows", [1, 100, 10_000])
@@ -80,6 +80,18 @@ def test_a_rerun_replaces_the_billing_exceptions(spark, tables_of, tmp_path):
         assert_same_rows(exceptions.select("record_id"), [(stray["record_id"],)])
 
 
+def test_reconciling_shuffles_each_record_once(spark, tables_of, tmp_path):
+    # The network codes are made up: long and random, so that the records outweigh all else that is shuffled.
+    rng, count, width = random.Random(1), 500, 4000
+    records = [record(plmn=rng.randbytes(width // 2).hex()) for _ in range(count)]
+    tables = tables_of(usage_records=records + records[:5], **cards(("c", "p", "2025-03-01", "2025-03-31")))
+    report = []
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_bytes(spark, lambda: report.extend(reconcile_usage(tables, str(tmp_path)).collect()))
+    assert_same_rows(report, [(2025, 3, "p", "matched", count, 1, float(count))])
+    assert shuffled < 1.5 * count * width
+
+
 def test_peaks_count_sessions_from_earlier_days_but_not_those_ending_at_midnight(spark, tables_of):
     hour, day = 3600, 86400
     first = record(start="2025-03-01 23:00", duration_s=hour)
