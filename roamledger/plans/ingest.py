@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roamledger.functions.numbers import parse_number, record_gb
-from roamledger.operators.combine import spread_join
+from roamledger.operators.combine import spread_join, stack, without_copies
 from roamledger.operators.usage import has_valid_flag
 from roamledger.sources.csv_files import read_csv
 from roamledger.sources.parquet import clustered, partitions_of, read_partitions, read_table
@@ -41,19 +41,25 @@ def read_deliveries(spark: SparkSession, deliveries: Sequence[str], *, single_li
 
 
 def with_status(records: DataFrame, products: DataFrame, networks: DataFrame) -> DataFrame:
-    """Add each delivered record's `status`: the first check that it fails, or 'accepted'."""
+    """Add each delivered record's `status`: the first check that it fails, or 'accepted'.
+
+    `records` is read twice: first for the product ids that the catalogue lacks. Those are usually few enough
+    to broadcast, however large the catalogue is, so the records need no shuffle.
+    """
     status = (
         F.when(F.col("bad_line").isNotNull(), "malformed")
         .when(F.isnull("up_bytes") | F.isnull("down_bytes"), "bad_flux")
         .when(F.least("up_bytes", "down_bytes") < 0, "negative_flux")
-        .when(F.col("known_product").isNull(), "unknown_product")
+        .when(F.isnull("product_id") | F.col("is_unlisted"), "unknown_product")
         .when(F.col("known_mcc").isNull(), "unknown_mcc")
         .when(~has_valid_flag(), "bad_flag")
         .otherwise(ACCEPTED)
     )
-    known_products = products.select("product_id", F.lit(True).alias("known_product"))
+    mentions = stack(records.select("product_id"), products.select("product_id", F.lit(True).alias("is_listed")))
+    unlisted = mentions.groupBy("product_id").agg((F.count("is_listed") == 0).alias("is_unlisted"))
+    unlisted = materialize(unlisted.where("is_unlisted").hint("rebalance"), "unlisted_products")
     known_networks = networks.select("mcc", F.lit(True).alias("known_mcc")).distinct()
-    with_product = spread_join(records, known_products, ["product_id"], "left")
+    with_product = spread_join(records, unlisted, ["product_id"], "left")
     return (
         spread_join(with_product, known_networks, ["mcc"], "left")
         .withColumns({"up_bytes": parse_number("up_flux"), "down_bytes": parse_number("down_flux")})
@@ -72,10 +78,10 @@ def ingest_usage_files(
 
     `single_line` promises that no field holds a line break, so that many tasks can share a large file.
     """
-    delivered = read_deliveries(tables.spark, deliveries, single_line=single_line).distinct()
+    delivered = materialize(read_deliveries(tables.spark, deliveries, single_line=single_line), "delivery")
     checked = with_status(delivered, tables["sim_products"], tables["network_countries"])
-    checked = materialize(checked, "delivery")
-    loaded = _loaded_on_days_of(checked, usage_path, quarantine_path)
+    checked = without_copies(checked, "record_id")
+    loaded = _loaded_on_days_of(delivered, usage_path, quarantine_path)
     # A malformed line may have no id, and is known by its text.
     is_same = [checked[column].eqNullSafe(loaded[column]) for column in ("record_id", "bad_line")]
     new = checked.join(loaded, is_same, "left_anti")
@@ -83,7 +89,7 @@ def ingest_usage_files(
     clustered(accepted, USAGE_DAY).write.parquet(usage_path, mode="append", partitionBy=USAGE_DAY)
     rejected = new.where(F.col("status") != ACCEPTED)
     clustered(rejected, USAGE_MONTH).write.parquet(quarantine_path, mode="append", partitionBy=USAGE_MONTH)
-    return _by_day_and_status(_loaded_on_days_of(checked, usage_path, quarantine_path))
+    return _by_day_and_status(_loaded_on_days_of(delivered, usage_path, quarantine_path))
 
 
 def loaded_records(spark: SparkSession, usage_path: str, quarantine_path: str) -> DataFrame:

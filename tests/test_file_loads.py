@@ -1,3 +1,4 @@
+import random
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from roamledger.sources.csv_files import ColumnCollisionError, safe_column_names
 from roamledger.sources.schemas import USAGE_RECORDS
 from roamledger.sources.tables import ParquetTables
 from tests.rows import NETWORKS, product, record
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, configured, executed_plan, shuffled_bytes
 
 
 def write_csv(path, *lines, ending="\n"):
@@ -77,6 +78,23 @@ def test_late_records_join_their_own_day_in_a_table_that_the_jobs_can_prune(spar
     assert "PartitionFilters: [isnotnull(usage_year" in executed_plan(usage)
 
 
+def test_loading_shuffles_each_record_once_beside_a_large_catalogue(spark, tables_of, tmp_path):
+    # The network codes are made up: long and random, so that the records outweigh all else that is shuffled.
+    rng, count, width = random.Random(1), 500, 4000
+    records = [record(product_id=str(number), plmn=rng.randbytes(width // 2).hex()) for number in range(count)]
+    tables = tables_of(sim_products=[product(str(number)) for number in range(1, 5000)], network_countries=NETWORKS)
+    files, report = [delivery(tmp_path / "monday.csv", *records, *records[:5])], []
+
+    def load():
+        report.extend(ingest_usage_files(tables, files, f"{tmp_path}/usage", f"{tmp_path}/quarantine").collect())
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4KB"}):
+        assert shuffled_bytes(spark, load) < 1.5 * count * width
+    assert_same_rows(
+        report, [(2025, 3, 10, "accepted", count - 1, count - 1.0), (2025, 3, 10, "unknown_product", 1, 1.0)]
+    )
+
+
 def test_a_file_with_other_columns_is_refused(load, tmp_path):
     with pytest.raises(Exception, match="header does not conform"):
         load(write_csv(tmp_path / "swapped.csv", USAGE_RECORDS.names[::-1], [1] * len(USAGE_RECORDS)))
