@@ -9,7 +9,7 @@ import pytest
 
 from roamledger.models.forest import TreeRules
 from roamledger.models.settings import FOREST, SAMPLED_FOREST, ForecastSettings, ForestGrid
-from roamledger.operators import ensemble
+from roamledger.operators import ensemble, fitting
 from roamledger.operators.series import SERIES
 from roamledger.plans.forecasts import MODELS, DemandModels, forecast_demand
 from roamledger.plans.purchases import decide_on_forecast
@@ -23,6 +23,8 @@ from tests.support import (
     configured,
     connect,
     data_folder,
+    rows_of,
+    shuffled_bytes,
     write_tables,
 )
 
@@ -219,6 +221,31 @@ def test_under_a_strict_holdout_no_prediction_depends_on_the_rows_that_it_is_sco
     assert tripled[MODELS].equals(plain[MODELS])
 
 
+def test_more_folds_shuffle_no_more_copies_of_a_series(spark, tables_of):
+    rng = np.random.default_rng(0)
+    models = DemandModels(tables_of(country_days=days("FR", 500, lambda _: rng.uniform(100, 200))), SMALL)
+    history, inputs = models.decomposed, models.forest_inputs
+
+    def shuffled(stage, rows, folds):
+        settings = replace(SMALL, selection_folds=folds, tuning_folds=folds)
+        return shuffled_bytes(spark, stage(rows, settings).collect)
+
+    for stage, rows in (fitting.select_features, history), (fitting.tune_forests, inputs):
+        assert shuffled(stage, rows, 8) < 1.25 * shuffled(stage, rows, 2)
+
+
+def test_folds_dealt_over_several_tasks_give_the_same_features_and_scores(tables_of, monkeypatch):
+    tables = tables_of(country_days=days("FR", 80, lambda day: 300.0 + day * 37 % 11, active_devices=int))
+
+    def fitted():
+        models = DemandModels(tables, SMALL)
+        return rows_of(models.selection), rows_of(models.scores)
+
+    in_one_task = fitted()
+    monkeypatch.setattr(fitting, "_TREE_ROWS_PER_TASK", 5_000)
+    assert fitted() == in_one_task
+
+
 def test_a_further_numeric_column_is_audited_and_can_be_selected(spark, tables_of, tmp_path):
     rows = tables_of(country_days=days("FR", 100, lambda day: float(day * 37 % 101)))["country_days"]
     gaps = "if(stat_month = 12 AND stat_day <= 20, NULL, int(usage_gb) * -2) AS promotions"

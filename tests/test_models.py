@@ -115,6 +115,45 @@ def test_elimination_leaves_out_splits_that_cannot_change_its_results(monkeypatc
     assert splits < all_splits / 2
 
 
+def left_out_in_turn(rows):
+    """A fold that leaves nothing out, and three of unequal size."""
+    own = np.arange(rows) ** 2 % 7 % 3
+    return [
+        forest.Fold(np.flatnonzero(own != number), np.flatnonzero(own == number), np.random.default_rng(number + 1))
+        for number in range(-1, 3)
+    ]
+
+
+def test_folds_eliminated_together_give_what_each_gives_alone():
+    x, y = sample(150)
+    together = zip(*forest.eliminate_in_folds(x, y, left_out_in_turn(150), 20))
+    for (train, test, rng), by_size in zip(left_out_in_turn(150), together, strict=True):
+        alone = eliminate_features(x[train], y[train], x[test], 20, rng)
+        for (by_tree, weakest), (by_tree_alone, weakest_alone) in zip(by_size, alone, strict=True):
+            assert np.array_equal(by_tree, by_tree_alone) and weakest == weakest_alone
+
+
+@pytest.mark.parametrize("rules", KINDS)
+def test_folds_fitted_together_give_what_each_gives_alone(rules):
+    (x, y), depths = sample(150), [2, UNLIMITED_DEPTH]
+    together = forest.predict_folds(x, y, left_out_in_turn(150), rules, 20, depths)
+    for (train, test, rng), by_tree in zip(left_out_in_turn(150), together, strict=True):
+        assert np.array_equal(by_tree, tree_predictions(x[train], y[train], x[test], rules, 20, depths, rng))
+
+
+@pytest.mark.parametrize("rules", KINDS)
+def test_a_node_splits_the_same_alone_as_padded_among_others(monkeypatch, rules):
+    (x, y), (queries, _) = sample(400), sample(30, seed=1)
+
+    def predict():
+        return tree_predictions(x, y.round(1), queries, rules, 5, [1, 4, UNLIMITED_DEPTH], np.random.default_rng(2))
+
+    among_others = predict()
+    monkeypatch.setattr(forest, "_SAMPLES_PER_PASS", 0)
+    monkeypatch.setattr(forest, "_CUTS_PER_BLOCK", 50)
+    assert np.array_equal(predict(), among_others)
+
+
 @pytest.mark.parametrize("rules", KINDS)
 def test_a_series_too_long_for_narrow_sort_keys_is_split_rightly(rules):
     signal = np.random.default_rng(0).permutation(70_000)
