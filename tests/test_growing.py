@@ -85,6 +85,7 @@ def test_without_a_compiler_the_same_forests_are_grown_after_a_warning(spark, ma
     ("query", "rows"),
     [
         (forecasts.sampled_forest_forecast, 180),
+        (forecasts.country_demand_forecast, 180),
     ],
 )
 def test_no_tree_is_grown_in_python(spark, market, monkeypatch, query, rows):
