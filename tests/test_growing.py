@@ -11,7 +11,7 @@ from roamledger.models.fits import ForestFit, elimination
 from roamledger.models.forest import UNLIMITED_DEPTH, Fold, TreeRules
 from roamledger.operators import growing
 from roamledger.plans.forecasts import DemandModels
-from roamledger.queries import forecasts
+from roamledger.queries import forecasts, purchases
 from roamledger.sources.schemas import DOUBLE, schema_of
 from roamledger.sources.tables import ParquetTables
 from tests.rows import days
@@ -86,6 +86,7 @@ def test_without_a_compiler_the_same_forests_are_grown_after_a_warning(spark, ma
     [
         (forecasts.sampled_forest_forecast, 180),
         (forecasts.country_demand_forecast, 180),
+        (purchases.forecast_purchase_decision, 1),
     ],
 )
 def test_no_tree_is_grown_in_python(spark, market, monkeypatch, query, rows):
