@@ -89,6 +89,7 @@ def test_without_a_compiler_the_same_forests_are_grown_after_a_warning(spark, ma
         (purchases.forecast_purchase_decision, 1),
         (forecasts.forecast_totals, 2),
         (forecasts.forest_forecast, 180),
+        (forecasts.forest_grid_search, 48),
     ],
 )
 def test_no_tree_is_grown_in_python(spark, market, monkeypatch, query, rows):
