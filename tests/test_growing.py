@@ -15,7 +15,7 @@ from roamledger.queries import forecasts, purchases
 from roamledger.sources.schemas import DOUBLE, schema_of
 from roamledger.sources.tables import ParquetTables
 from tests.rows import days
-from tests.support import rows_of, write_tables
+from tests.support import rows_of, task_metrics, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +53,35 @@ def test_the_jvm_and_numpy_agree_to_the_last_bit(spark):
             assert np.array_equal(found.predictions, expected.predictions) and found.weakest == expected.weakest, seed
 
 
+@pytest.mark.parametrize("rows", [600, 2**15 - 1])
+@pytest.mark.parametrize("eliminates", [False, True])
+def test_the_jvm_and_numpy_agree_on_long_series(spark, rows, eliminates):
+    def fit():
+        rng = np.random.default_rng(0)
+        x = 1.0 * rng.integers([1, 3, 40, 10**6, 10**6], size=(rows, 5))
+        fold = Fold(np.arange(50, rows), np.arange(50), rng)
+        return ForestFit(x, x[:, 2] + rng.standard_t(2, rows), [fold], TreeRules(), [2], [UNLIMITED_DEPTH], eliminates)
+
+    assert growing._register(spark)
+    (reply,) = spark.createDataFrame([(fit().request(),)]).select(F.call_udf(growing._FUNCTION, "_1")).first()
+    (found,), (expected,) = fit().read(reply), fit().grown()
+    assert np.array_equal(found.predictions, expected.predictions) and found.weakest == expected.weakest
+
+
+def test_features_that_never_vary_are_not_searched_for_cuts(spark):
+    def cpu_time(varying):
+        rng = np.random.default_rng(0)
+        x = rng.random((400, 200)) * (np.arange(200) < varying)
+        fold = Fold(np.arange(400), np.arange(400), rng)
+        request = ForestFit(x, rng.random(400), [fold], TreeRules(), [200], [UNLIMITED_DEPTH]).request()
+        grown = spark.createDataFrame([(request,)]).select(F.call_udf(growing._FUNCTION, "_1"))
+        return max(task["Executor CPU Time"] for task in task_metrics(spark, grown.collect))
+
+    assert growing._register(spark)
+    with_all, with_one = (min(cpu_time(varying) for _ in range(3)) for varying in (200, 1))
+    assert with_one < with_all / 3
+
+
 def test_a_series_beyond_the_limits_of_the_jvm_is_still_fitted(spark):
     def describe(task):
         signal = np.arange(task["rows"])
