@@ -195,6 +195,18 @@ def test_arima_stays_finite_on_a_flat_series_with_one_spike(spike):
     assert np.isfinite(arima.forecast(1e6 * (np.arange(60) == spike), 90, 12).values).all()
 
 
+def test_arima_finds_roots_only_until_a_model_is_stable(monkeypatch):
+    polynomials, roots = [], np.roots
+    monkeypatch.setattr(np, "roots", lambda terms: polynomials.append(terms) or roots(terms))
+    arima.forecast(np.random.default_rng(0).normal(size=300).cumsum(), 90, 12)
+    assert 2 <= len(polynomials) < 20
+
+
+def test_arima_passes_over_explosive_models_that_fit_better():
+    values = 1.1 ** np.arange(90) + np.random.default_rng(0).normal(size=90) / 100
+    assert np.abs(arima.forecast(values, 90, 12).values).max() < 1.1**179 / 10
+
+
 def test_decomposition_recovers_trend_week_and_year():
     days = np.flatnonzero(np.random.default_rng(0).random(1200) < 0.9)
     dates = np.datetime64("2022-01-01") + days
